@@ -1,0 +1,115 @@
+"""Zipped report files, given as a table with one row per archive."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gridsheaf.functions import records
+from gridsheaf.plans.projections import compute_once
+from gridsheaf.plans.scratch import scratch_table
+from gridsheaf.sources import unzip
+from gridsheaf.sources.base import FILE_COLUMNS, FILE_SECTION_COLUMNS, Condition, FileSource
+
+ARCHIVE_SCHEMA = "path string, content binary"
+
+# The unpacking code travels with each job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(unzip)
+
+
+class ArchiveSource(FileSource):
+    """Reads reports from ``path`` and ``content``, as a batch or as a stream.
+
+    An archive's lines are those of its first entry named like the archive, with ``.CSV`` in place
+    of ``.zip``. Other entries are skipped, and a broken archive has no lines; both are logged as
+    warnings on the executor and neither stops a job.
+    """
+
+    def __init__(
+        self,
+        archives: DataFrame,
+        conditions: tuple[Condition, ...] = (),
+        unpacked: DataFrame | None = None,
+    ):
+        self._archives = archives
+        self._conditions = conditions
+        self._unpacked = unpacked
+
+    def where(self, condition: Condition) -> ArchiveSource:
+        return ArchiveSource(self._archives, (*self._conditions, condition), self._unpacked)
+
+    def where_path(self, condition: Condition) -> ArchiveSource:
+        unpacked = None if self._unpacked is None else self._unpacked.where(condition)
+        return ArchiveSource(self._archives.where(condition), self._conditions, unpacked)
+
+    def reusable(self) -> ArchiveSource:
+        """Unpack once, now, and store the text of the kept sections for all later passes."""
+        if self._unpacked is not None:
+            return self
+        unpacked = scratch_table(self._section_pieces(), "unpacked")
+        return ArchiveSource(self._archives, self._conditions, unpacked)
+
+    def inspect(self) -> DataFrame:
+        """:meth:`files`, with each archive's ``n_entries`` and ``status``.
+
+        The status is ``unreadable``, ``no_entry``, ``empty`` or ``read``.
+        """
+        closing_rows = self._pieces(with_text=False).where("status IS NOT NULL")
+        return closing_rows.selectExpr(
+            "*",
+            "true AS is_zip",
+            "header IS NOT NULL AS has_header",
+            "footer IS NOT NULL AS has_footer",
+            f"{records.declared_count('footer')} AS declared_lines",
+        ).selectExpr(*FILE_COLUMNS, "n_entries", "status")
+
+    def files(self) -> DataFrame:
+        return self.inspect().selectExpr(*FILE_COLUMNS)
+
+    def lines(self) -> DataFrame:
+        return _explode_lines(self._pieces().selectExpr("path", "first_line", "text"))
+
+    def sections(self) -> DataFrame:
+        first_pieces = self._section_pieces(with_text=False).where("first_line = section_line")
+        return first_pieces.selectExpr(*FILE_SECTION_COLUMNS)
+
+    def data_lines(self, *columns: str) -> DataFrame:
+        pieces = self._section_pieces().selectExpr(
+            "path", "section_line", *columns, "first_line", "text"
+        )
+        return _explode_lines(pieces).where(records.is_data_record("line"))
+
+    def _pieces(self, with_text: bool = True) -> DataFrame:
+        pieces = self._archives.selectExpr("path", "content").mapInArrow(
+            partial(unzip.unpack_batches, with_text=with_text),
+            from_arrow_schema(unzip.PIECE_SCHEMA),
+        )
+        return compute_once(
+            pieces,
+            ["*"],
+            header_fields=records.fields("header"),
+            opening_fields=records.fields("opening"),
+        ).selectExpr(
+            "*",
+            *records.header_columns("header_fields"),
+            *records.section_columns("opening_fields"),
+        )
+
+    def _section_pieces(self, with_text: bool = True) -> DataFrame:
+        pieces = self._unpacked
+        if pieces is None:
+            pieces = self._pieces(with_text).where("section_line IS NOT NULL")
+            pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
+        return reduce(lambda kept, condition: kept.where(condition), self._conditions, pieces)
+
+
+def _explode_lines(pieces: DataFrame) -> DataFrame:
+    """One row per line. Pieces are dealt out first, so a large archive is parsed by many tasks."""
+    return (
+        pieces.repartition("path", "first_line")
+        .selectExpr("* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (offset, line)")
+        .selectExpr("* EXCEPT (first_line, offset)", "first_line + offset AS line_no")
+    )

@@ -1,0 +1,67 @@
+"""One stored source per report, for jobs that go on to read every report by itself.
+
+A download can hold hundreds of reports. Filtering it once for each would read it hundreds of
+times; sorting its rows into a folder per report reads it once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+from gridsheaf.functions.values import string_literal
+from gridsheaf.plans.joins import broadcast_if_small
+from gridsheaf.plans.scratch import checkpoint_measuring, scratch_table
+from gridsheaf.sources.base import REPORT_KEY, Condition, FileSource, ReportSource, split_lines
+
+Report = TypeVar("Report", bound=tuple[str, str, int])
+
+
+def sort_by_report(source: FileSource, reports: Sequence[Report]) -> dict[Report, ReportSource]:
+    """Store the data lines of the given reports apart, in one pass, and give a source for each."""
+    if not reports:
+        return {}
+    cases = " ".join(
+        f"WHEN report_type = {string_literal(kind)} AND report_subtype = {string_literal(subtype)}"
+        f" AND report_version = {version:d} THEN {number}"
+        for number, (kind, subtype, version) in enumerate(reports)
+    )
+    report_no = f"CASE {cases} END"
+    source = source.where(f"{report_no} IS NOT NULL")
+    lines = scratch_table(source.data_lines(f"{report_no} AS report_no"), "reports", "report_no")
+    sections, measured = checkpoint_measuring(
+        source.sections().selectExpr("*", f"{report_no} AS report_no"),
+        n_bytes=f"sum(256 + octet_length(concat_ws('', path, {', '.join(REPORT_KEY)}, column_headers)))",
+    )
+    return {
+        report: _StoredReport(
+            lines.where(f"report_no = {number}").drop("report_no"),
+            sections.where(f"report_no = {number}").drop("report_no"),
+            measured["n_bytes"] or 0,
+        )
+        for number, report in enumerate(reports)
+    }
+
+
+class _StoredReport(ReportSource):
+    """Data lines that already know their section, and those sections."""
+
+    def __init__(self, lines: DataFrame, sections: DataFrame, section_bytes: int):
+        self._lines = lines
+        self._sections = sections
+        self._section_bytes = section_bytes
+
+    def where(self, condition: Condition) -> _StoredReport:
+        return _StoredReport(self._lines, self._sections.where(condition), self._section_bytes)
+
+    def sections(self) -> DataFrame:
+        return self._sections
+
+    def rows(self, *columns: str) -> DataFrame:
+        section = ["path", "section_line"]
+        described = self._sections.selectExpr(*section, *columns)
+        return split_lines(
+            self._lines.join(broadcast_if_small(described, self._section_bytes), section)
+        )

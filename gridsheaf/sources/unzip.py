@@ -1,0 +1,188 @@
+"""The part of reading archives that Spark has no function for: inflating them inside a task.
+
+A zip entry can only be inflated from its start, so one task sees its lines in order. That task
+hands the text on in bounded *pieces* and notes on each which header and I record stand above it.
+It does not look into data lines; those are split and typed by Spark, on any executor.
+"""
+
+import io
+import logging
+import lzma
+import re
+import struct
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator
+from typing import IO, Any
+
+import pyarrow as pa
+
+_log = logging.getLogger(__name__)
+
+# One row per piece of text, then one closing row per archive, which alone has a status.
+PIECE_SCHEMA = pa.schema(
+    [
+        ("path", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("header", pa.string()),
+        ("opening", pa.string()),
+        ("section_line", pa.int64()),
+        ("section_no", pa.int32()),
+        ("first_line", pa.int64()),
+        ("text", pa.string()),
+        ("status", pa.string()),
+        ("n_entries", pa.int32()),
+        ("n_lines", pa.int64()),
+        ("footer", pa.string()),
+    ]
+)
+PIECE_CHARS = 1 << 19
+
+_BATCH_BYTES = 8 << 20
+_ROW_BYTES = 512
+_MOST_BYTES_TO_INFLATE_AT_ONCE = 16 << 20
+_RECORD_START = re.compile(r"\n([CID],.*)")
+_CONTROL_START = re.compile(r"\n([CI],.*)")
+# Everything that the standard library raises on damaged, encrypted or exotic archives.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def unpack_batches(
+    batches: Iterable[pa.RecordBatch], with_text: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``path`` and ``content`` into batches of pieces of bounded size."""
+    rows, n_bytes = [], 0
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            for row in unpack(path.as_py(), content.as_py()):
+                if not with_text:
+                    row.pop("text", None)
+                rows.append(row)
+                n_bytes += _ROW_BYTES + len(row.get("text", ""))
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, PIECE_SCHEMA)
+                    rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, PIECE_SCHEMA)
+
+
+def unpack(path: str, content: bytes, piece_chars: int = PIECE_CHARS) -> Iterator[dict[str, Any]]:
+    """The pieces of one archive and its closing row. A broken archive gives the latter only."""
+    archive = {"path": path, "size_bytes": len(content)}
+    try:
+        entry, n_entries = _open_report_entry(path, content)
+    except _DAMAGE as damage:
+        _log.warning("%s gives no lines: it is unreadable (%s)", path, damage)
+        yield archive | {"status": "unreadable", "n_lines": 0}
+        return
+
+    outline = _Outline()
+    if entry is None:
+        _log.warning("%s gives no lines: it has no entry %s", path, entry_name(path))
+    else:
+        for block in _text_blocks(entry, piece_chars):
+            yield from (archive | piece for piece in outline.cut(block))
+        if outline.n_lines == 0:
+            _log.warning("%s gives no lines: its entry is empty", path)
+    yield archive | {
+        "status": "no_entry" if entry is None else "read" if outline.n_lines else "empty",
+        "n_entries": n_entries,
+        "n_lines": outline.n_lines,
+        "header": outline.header,
+        "footer": outline.footer,
+    }
+
+
+def entry_name(path: str) -> str:
+    """The entry that holds an archive's report: its file name with ``.CSV`` for ``.zip``."""
+    return path.rpartition("/")[2].removesuffix(".zip") + ".CSV"
+
+
+def _open_report_entry(path: str, content: bytes) -> tuple[IO[bytes] | None, int]:
+    """Open the report entry, having checked all of it, so that damage never shows halfway."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    entries = archive.infolist()
+    wanted = next((entry for entry in entries if entry.filename == entry_name(path)), None)
+    if skipped := [entry.filename for entry in entries if entry is not wanted]:
+        _log.warning("%s: skipping entries %s", path, ", ".join(skipped))
+    if wanted is None:
+        return None, len(entries)
+    if wanted.file_size <= _MOST_BYTES_TO_INFLATE_AT_ONCE:
+        with archive.open(wanted) as entry:
+            return io.BytesIO(entry.read(wanted.file_size + 1)), len(entries)
+    with archive.open(wanted) as trial:
+        while trial.read(_MOST_BYTES_TO_INFLATE_AT_ONCE):
+            pass
+    return archive.open(wanted), len(entries)
+
+
+def _text_blocks(entry: IO[bytes], chars: int) -> Iterator[str]:
+    """The entry in blocks of whole lines, with a line feed *before* each line."""
+    with io.TextIOWrapper(entry, encoding="utf-8", errors="replace", newline=None) as text:
+        while block := text.read(chars):
+            yield "\n" + (block + text.readline()).removesuffix("\n")
+
+
+def _records(start: re.Pattern, block: str) -> Iterator[re.Match]:
+    return (match for match in start.finditer(block) if match[1].count('"') % 2 == 0)
+
+
+class _Outline:
+    """Follows one file through its header, sections and footer, block by block."""
+
+    def __init__(self) -> None:
+        self.n_lines = 0
+        self.header: str | None = None
+        self.footer: str | None = None
+        self._seen_record = False
+        self._section: dict[str, Any] = {}
+
+    def cut(self, block: str) -> Iterator[dict[str, Any]]:
+        """Cut the next block before each I record and before the footer."""
+        header_at = self._look_for_header(block)
+        start = 0
+        for match in _records(_CONTROL_START, block):
+            if self.footer is not None:
+                break
+            if match.start() == header_at:
+                continue
+            yield from self._piece(block[start : match.start()])
+            start = match.start()
+            self._enter(match[1])
+        yield from self._piece(block[start:])
+
+    def _look_for_header(self, block: str) -> int | None:
+        first = None if self._seen_record else next(_records(_RECORD_START, block), None)
+        if first is None:
+            return None
+        self._seen_record = True
+        if not first[1].startswith("C"):
+            return None
+        self.header = first[1]
+        return first.start()
+
+    def _enter(self, record: str) -> None:
+        if record.startswith("C"):
+            self.footer, self._section = record, {}
+        else:
+            self._section = {
+                "opening": record,
+                "section_line": self.n_lines + 1,
+                "section_no": self._section.get("section_no", 0) + 1,
+            }
+
+    def _piece(self, lines: str) -> Iterator[dict[str, Any]]:
+        if lines:
+            first_line = self.n_lines + 1
+            self.n_lines += lines.count("\n")
+            yield self._section | {"header": self.header, "first_line": first_line, "text": lines[1:]}
