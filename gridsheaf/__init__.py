@@ -4,7 +4,7 @@ from gridsheaf.reports.flatten import ReportKey, ReportNotFound, discover_report
 from gridsheaf.reports.model import ReportModel, current_rows
 from gridsheaf.reports.views import query_files, register_reports, register_typing_functions
 from gridsheaf.session import build_session
-from gridsheaf.sources.archives import ArchiveSource
+from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.base import CombinedSource, FileSource, ReportSource
 from gridsheaf.sources.chunks import ChunkLimits, ChunkSource, to_chunks
 from gridsheaf.sources.files import open_files, read_chunks, watch_archives
@@ -12,7 +12,7 @@ from gridsheaf.sources.landing import Landing
 from gridsheaf.sources.lines import LineSource
 
 __all__ = [
-    "ArchiveSource",
+    "BinarySource",
     "ChunkLimits",
     "ChunkSource",
     "CombinedSource",

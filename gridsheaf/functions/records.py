@@ -13,9 +13,10 @@ opens. Any other line is skipped.
 
 from gridsheaf.functions.values import as_bare_time
 
-_WITHOUT_QUOTED_COMMA = r'^(?:[^"]*"[^",]*")*+[^"]*\z'
-_FIELD_AND_COMMA = r'((?>[^,"]*)(?:"[^"]*"[^,"]*)*+),'
+_FIELD_AND_COMMA = r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 _TO_THE_END = 1 << 30
+# Rows seldom quote more than their few times, and those that do take the slower way to be split.
+_USUAL_QUOTED_VALUES = 4
 
 
 def starts_like_record(line: str) -> str:
@@ -23,9 +24,22 @@ def starts_like_record(line: str) -> str:
     return f"(left({line}, 2) IN ('D,', 'I,', 'C,'))"
 
 
-def closes_quotes(line: str) -> str:
-    """Whether a line holds an even number of double quotes."""
-    return f"""(size(split({line}, '"')) % 2 = 1)"""
+def starts_like_data(line: str) -> str:
+    """Whether a line starts as D records do. This test can be pushed into a Parquet scan."""
+    return f"startswith({line}, 'D,')"
+
+
+def quote_parts(line: str) -> str:
+    """A line cut at its double quotes, so that every second part is quoted text."""
+    return f"""split({line}, '"')"""
+
+
+def closes_quotes(line: str, parts: str | None = None) -> str:
+    """Whether a line holds an even number of double quotes.
+
+    ``parts`` are its :func:`quote_parts`, if they are at hand.
+    """
+    return f"(size({parts or quote_parts(line)}) % 2 = 1)"
 
 
 def record_kind(line: str) -> str:
@@ -33,22 +47,12 @@ def record_kind(line: str) -> str:
     return f"IF({starts_like_record(line)} AND {closes_quotes(line)}, left({line}, 1), NULL)"
 
 
-def is_data_record(line: str) -> str:
-    """Whether a line is a D record. The prefix test can be pushed into a Parquet scan."""
-    return f"(startswith({line}, 'D,') AND {closes_quotes(line)})"
-
-
 def fields(record: str) -> str:
-    """A record split at the commas outside double quotes.
+    """A record split at the commas outside double quotes, in time linear in its length.
 
-    Quotes and spaces stay, inner empty fields stay empty and trailing ones are dropped. Most
-    records have no comma inside quotes and take a plain split; both ways are linear in length.
+    Quotes and spaces stay, inner empty fields stay empty and trailing ones are dropped.
     """
-    trimmed = f"IF(endswith({record}, ','), trim(TRAILING ',' FROM {record}), {record})"
-    return (
-        f"IF({record} RLIKE r'{_WITHOUT_QUOTED_COMMA}', split({trimmed}, ','), "
-        f"regexp_extract_all({trimmed} || ',', r'{_FIELD_AND_COMMA}', 1))"
-    )
+    return f"regexp_extract_all({_trimmed(record)} || ',', r'{_FIELD_AND_COMMA}', 1)"
 
 
 def label(record_fields: str) -> str:
@@ -61,9 +65,19 @@ def payload(record_fields: str) -> str:
     return f"slice({record_fields}, 5, {_TO_THE_END})"
 
 
-def row_values(record: str) -> str:
-    """The values of a D record."""
-    return payload(fields(record))
+def row_values(record: str, parts: str) -> str:
+    """The values of a D record, given its :func:`quote_parts`.
+
+    Most records have no comma inside quotes and take a plain split, which is five times as fast
+    as :func:`fields`.
+    """
+    quoted = ", ".join(f"get({parts}, {2 * index + 1})" for index in range(_USUAL_QUOTED_VALUES))
+    is_plain = (
+        f"size({parts}) <= {2 * _USUAL_QUOTED_VALUES + 1}"
+        f" AND NOT contains(concat_ws('', {quoted}), ',')"
+    )
+    plain_fields = f"split(IF(endswith({record}, ','), {_trimmed(record)}, {record}), ',')"
+    return payload(f"IF({is_plain}, {plain_fields}, {fields(record)})")
 
 
 def header_columns(header_fields: str) -> list[str]:
@@ -91,9 +105,9 @@ def section_columns(opening_fields: str) -> list[str]:
     ]
 
 
-def declared_count(footer: str) -> str:
-    """The line count that a footer record declares, null unless it is a number."""
-    return _digits(f"get({fields(footer)}, 2)", 18, "BIGINT")
+def declared_count(footer_fields: str) -> str:
+    """The line count in the fields of a footer record, null unless it is a number."""
+    return _digits(f"get({footer_fields}, 2)", 18, "BIGINT")
 
 
 def position_of(name: str, column_headers: str = "column_headers") -> str:
@@ -102,5 +116,9 @@ def position_of(name: str, column_headers: str = "column_headers") -> str:
     return f"CAST(size({column_headers}) - {from_end} AS INT)"
 
 
+def _trimmed(record: str) -> str:
+    return f"trim(TRAILING ',' FROM {record})"
+
+
 def _digits(field: str, most: int, sql_type: str) -> str:
     return rf"CAST(regexp_substr({field}, r'^\d{{1,{most}}}\z') AS {sql_type})"

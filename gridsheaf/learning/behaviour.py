@@ -12,7 +12,7 @@ from gridsheaf.functions.arithmetic import denoised
 from gridsheaf.functions.market_time import INTERVALS_PER_DAY, slot_of_day
 from gridsheaf.plans.concurrency import run_together
 from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint_measuring
+from gridsheaf.plans.scratch import checkpoint
 
 PERCENTILES = (5, 25, 50, 75, 95)
 # A reported value's rank is off by at most one part in this many.
@@ -59,8 +59,8 @@ def daily_profiles(output: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 6, n_starts: int = 3) -> DataFrame:
     """Add a ``cluster_id`` by k-means. One start can end badly, so the tightest of several wins."""
-    profiles, measured = checkpoint_measuring(profiles, n_units="count(*)")
-    if not measured["n_units"]:
+    profiles = checkpoint(profiles)
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     starts = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id") for seed in range(n_starts)]

@@ -20,8 +20,8 @@ from gridsheaf.functions.market_time import (
 )
 from gridsheaf.market.prices import REGION_INTERVAL, SPIKE_PRICE
 from gridsheaf.operators.series import with_earlier
-from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint_measuring
+from gridsheaf.plans.projections import measure, named
+from gridsheaf.plans.scratch import checkpoint
 
 REGULARISATION = 0.01
 
@@ -35,8 +35,9 @@ def spike_risk(
     interval gets the same smoothed rate.
     """
     is_history = f"settlementdate <= {time_literal(cutoff)}"
-    examples, counts = checkpoint_measuring(
-        _examples(prices, demand, is_history, threshold),
+    examples = checkpoint(_examples(prices, demand, is_history, threshold))
+    counts = measure(
+        examples,
         n_history=f"count_if({is_history})",
         n_spikes=f"count_if({is_history} AND is_spike)",
     )

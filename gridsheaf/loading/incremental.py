@@ -9,7 +9,7 @@ from gridsheaf.loading.screening import ROW_DESCRIPTION
 from gridsheaf.loading.tables import Versions
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.reports.inventory import with_row_counts
-from gridsheaf.sources.archives import ArchiveSource
+from gridsheaf.sources.binary import BinarySource
 
 _LEDGER_SCHEMA = "path string, run_no int"
 _ROW_SCHEMA = (
@@ -51,7 +51,7 @@ class IncrementalLoad:
             return None
         version = self._versions.next_version()
         folder, stamp = self._versions.folder(version), f"{run_no:d} AS run_no"
-        new_archives = ArchiveSource(archives.join(new_paths, "path", "left_semi"))
+        new_archives = BinarySource(archives.join(new_paths, "path", "left_semi"))
         new_archives.rows(stamp, *ROW_DESCRIPTION).write.parquet(f"{folder}/rows")
         new_paths.selectExpr("path", stamp).write.parquet(f"{folder}/ledger")
         return StagedRun(run_no, version)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.records import row_values
+from gridsheaf.functions.records import fields, payload
 from gridsheaf.loading.tables import Table
 from gridsheaf.plans.concurrency import run_together
 from gridsheaf.plans.joins import lookup_side
@@ -33,7 +33,7 @@ def screen_lines(source: LineSource, target: str) -> Screened:
     spark = source.lines().sparkSession
     lines = judge_lines(source, "section_line", *ROW_DESCRIPTION)
     many_commas = "octet_length(line) - octet_length(replace(line, ',')) > size(column_headers) + 3"
-    too_long = f"IF({many_commas}, size({row_values('line')}) > size(column_headers), false)"
+    too_long = f"IF({many_commas}, size({payload(fields('line'))}) > size(column_headers), false)"
     faulty = lines.where(
         f"IF(verdict = 'row', {too_long}, verdict NOT IN ('section', 'header_or_footer'))"
     ).selectExpr("path", "line_no", "IF(verdict = 'row', 'too_long', verdict) AS reason", "line")

@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
-from gridsheaf.plans.scratch import checkpoint_measuring
+from gridsheaf.plans.projections import measure
+from gridsheaf.plans.scratch import checkpoint
 
 _VERSION_PREFIX = "table_version="
 
@@ -122,10 +123,9 @@ class Table:
         ``combine`` gets the stored rows of those partitions, or None for a new table, and the
         incoming rows. The cost follows the partitions touched, not the size of the table.
         """
-        incoming, measured = checkpoint_measuring(
-            incoming, touched=f"collect_set(CAST({self.partition_by} AS STRING))"
-        )
-        touched = F.col(self.partition_by).cast("string").isin(list(measured["touched"]))
+        incoming = checkpoint(incoming)
+        partitions = measure(incoming, touched=f"collect_set({self.partition_by})").touched
+        touched = F.col(self.partition_by).isin(partitions)
         stored = self.read().where(touched) if self.exists() else None
         self.replace_partitions(combine(stored, incoming), batch_id)
         return self.read().where(touched)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.operators import shortcuts
 from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint, checkpoint_measuring
+from gridsheaf.plans.scratch import checkpoint
 
 # The in-task code travels with each job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(shortcuts)
@@ -77,8 +77,8 @@ def find_roots(parents: DataFrame, slab_rows: int = shortcuts.SLAB_ROWS) -> Data
     )
     chains = nearby.mapInArrow(partial(shortcuts.climb_chains, slab_rows=slab_rows), nearby.schema)
     while True:
-        chains, measured = checkpoint_measuring(chains, climbing="count_if(NOT at_root)")
-        if not measured["climbing"]:
+        chains = checkpoint(chains)
+        if chains.where("NOT at_root").isEmpty():
             return chains.selectExpr("node", "ancestor AS root", "depth")
         chains = chains.where("at_root").unionByName(_jump(chains))
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -117,7 +118,7 @@ def with_running_total(
         .selectExpr(*cell, *(f"sum({name}) {earlier_buckets} AS _before_{name}" for name in totals))
         .dropna()
     )
-    so_far = over(cell, order, _SO_FAR)
+    so_far = over(cell, order, SO_FAR)
     return bucketed.join(carried.hint("shuffle_hash"), cell, "left").selectExpr(
         *(f"`{name}`" for name in frame.columns),
         *(

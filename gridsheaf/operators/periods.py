@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.plans.joins import broadcast_if_small, total_bytes
-from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint_measuring, scratch_table
+from gridsheaf.plans.joins import broadcast_if_small, row_bytes
+from gridsheaf.plans.projections import measure, named
+from gridsheaf.plans.scratch import checkpoint, scratch_table
 
 MOST_PERIODS_TO_LIST = 128
 
@@ -32,14 +32,14 @@ def with_period_in_force(
     a key with more than ``most_to_list`` are matched through cells of time instead, so that no
     key compares all its events with all its periods.
     """
-    periods, measured = checkpoint_measuring(periods, n_bytes=total_bytes(periods))
-    n_bytes = measured["n_bytes"]
-    crowded = periods.groupBy(key).count().where(f"count > {most_to_list:d}").select(key)
-    if crowded.isEmpty():
+    periods = checkpoint(periods)
+    sizes = periods.groupBy(key).agg(*named(n="count(*)", n_bytes=f"sum({row_bytes(periods)})"))
+    n_bytes, most = measure(sizes, n_bytes="coalesce(sum(n_bytes), 0)", most="coalesce(max(n), 0)")
+    if most <= most_to_list:
         return _search_lists(events, periods, key, time, start, end, n_bytes)
 
     events = scratch_table(events, "events")
-    crowded = broadcast_if_small(crowded, n_bytes)
+    crowded = broadcast_if_small(sizes.where(f"n > {most_to_list:d}").select(key), n_bytes)
     few = [frame.join(crowded, key, "left_anti") for frame in (events, periods)]
     many = [frame.join(crowded, key, "left_semi") for frame in (events, periods)]
     return _search_lists(*few, key, time, start, end, n_bytes).unionByName(

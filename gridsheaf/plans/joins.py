@@ -1,13 +1,17 @@
 """Broadcasting behind a size check. Nothing else in the library asks for a broadcast."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from gridsheaf.plans.scratch import checkpoint_measuring
+from gridsheaf.plans.projections import measure
+from gridsheaf.plans.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.gridsheaf.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
+# What a value takes in memory beside its content: a slot, a length and padding.
+_SLOT_BYTES = 16
+
 
 def fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
     """Whether a frame of a measured size may be sent to every executor."""
@@ -20,14 +24,30 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int, otherwise: str = "merge")
     return frame.hint("broadcast" if fits_broadcast(frame, n_bytes) else otherwise)
 
 
-def total_bytes(frame: DataFrame) -> str:
-    """A SQL aggregate for the size in memory of a frame of strings and fixed-width values."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    sizes = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    return f"coalesce(sum({' + '.join([f'{16 * len(frame.columns)}L', *sizes])}), 0)"
+def row_bytes(frame: DataFrame) -> str:
+    """A SQL expression for about the size in memory of each row of a frame."""
+    sizes = [_content_bytes(f"`{field.name}`", field.dataType) for field in frame.schema]
+    contents = [f"coalesce({size}, 0)" for size in sizes if size]
+    return f"({' + '.join([f'{_SLOT_BYTES * len(sizes)}L', *contents])})"
+
+
+def total_bytes(frame: DataFrame) -> int:
+    """About the size in memory of a frame that is cheap to read."""
+    return measure(frame, n_bytes=f"coalesce(sum({row_bytes(frame)}), 0)").n_bytes
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Compute the usually small side of a join, measure it, and mark it accordingly."""
-    stored, measured = checkpoint_measuring(frame, n_bytes=total_bytes(frame))
-    return broadcast_if_small(stored, measured["n_bytes"])
+    stored = checkpoint(frame)
+    return broadcast_if_small(stored, total_bytes(stored))
+
+
+def _content_bytes(column: str, data_type: DataType) -> str | None:
+    nested = (ArrayType, MapType, StructType)
+    if isinstance(data_type, StringType):
+        return f"octet_length({column})"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
+        return f"{_SLOT_BYTES} * array_size({column}) + octet_length(concat_ws('', {column}))"
+    if isinstance(data_type, ArrayType) and not isinstance(data_type.elementType, nested):
+        return f"{_SLOT_BYTES} * array_size({column})"
+    return f"2 * octet_length(to_json({column}))" if isinstance(data_type, nested) else None

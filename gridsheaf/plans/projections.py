@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def measure(frame: DataFrame, **aggregates: str) -> Row:
+    """SQL aggregates over all rows of a frame, as one row named by the keywords."""
+    return frame.selectExpr(*(f"{sql} AS `{name}`" for name, sql in aggregates.items())).first()
+
+
 def compute_once(frame: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
     """Select ``keep`` and costly expressions that later filters must not evaluate again.
 

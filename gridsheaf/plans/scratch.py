@@ -3,15 +3,12 @@
 Nothing is kept on an executor alone, so losing executors costs no more than their running tasks.
 """
 
-import json
 import tempfile
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
-from gridsheaf.plans.projections import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,18 +35,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measuring(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a frame and, in the same pass, evaluate SQL aggregates over all its rows.
-
-    The metrics are observed by name. In Spark 4.1, using an ``Observation`` object instead would
-    leave the session unserialisable, and fitted ML models, which hold the session, unusable.
-    """
-    observed = frame.observe("measures", *named(**measures))
-    stored = checkpoint(observed)
-    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
-    return stored, {name: values.get(name) for name in measures}
-
-
 def scratch_table(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write a frame as Parquet and read it back, so that later passes can prune and skip."""
     spark = frame.sparkSession

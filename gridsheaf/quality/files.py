@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.functions import records
 from gridsheaf.plans.projections import compute_once, named
-from gridsheaf.sources.archives import ArchiveSource
+from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.lines import LineSource
 
 # Whether a file has fully arrived, from the columns of ``FileSource.files``.
@@ -78,7 +78,7 @@ def check_files(source: LineSource) -> DataFrame:
     )
 
 
-def check_archives(source: ArchiveSource) -> DataFrame:
+def check_archives(source: BinarySource) -> DataFrame:
     """One row per archive: ``unreadable``, ``no_entry``, ``empty``, ``incomplete`` or ``ok``."""
     once_read = f"IF({COMPLETENESS} = 'complete', 'ok', 'incomplete')"
     return source.inspect().selectExpr(

@@ -118,9 +118,12 @@ def typed_rows(source: ReportSource, model: ReportModel, *columns: str) -> DataF
     The key, ``lastchanged`` and ``columns`` are typed. A value that does not fit is null.
     """
     names = list(dict.fromkeys([*model.key, *columns, "lastchanged"]))
-    rows, raw_values = rows_by_name(source.where(model.is_section), [name.upper() for name in names])
-    typed = {name: CONVERSIONS[model.value_types[name]](raw) for name, raw in zip(names, raw_values)}
-    return compute_once(rows, [*ROW_PLACE, "datarow"], **typed)
+    sections = source.where(model.is_section)
+    rows, raw_values = rows_by_name(sections, [name.upper() for name in names])
+    # Picking and typing in one step would make a wide report's code too long for the JVM to compile.
+    raw = compute_once(rows, [*ROW_PLACE, "datarow"], **dict(zip(names, raw_values)))
+    typed = {name: CONVERSIONS[model.value_types[name]](name) for name in names}
+    return compute_once(raw, [*ROW_PLACE, "datarow"], **typed)
 
 
 def revisions(source: ReportSource, model: ReportModel, *columns: str) -> DataFrame:

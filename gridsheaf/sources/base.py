@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsheaf import globs
-from gridsheaf.functions.records import row_values
-from gridsheaf.plans.projections import compute_once
+from gridsheaf.functions.records import closes_quotes, quote_parts, row_values
+from gridsheaf.plans.projections import named
 
 HEADER_VALUES = (
     "system",
@@ -105,8 +105,19 @@ class FileSource(ReportSource):
     def where_path(self, condition: Condition) -> FileSource:
         """Keep the files that meet a condition on ``path``. The others are not opened."""
 
-    def rows(self, *columns: str) -> DataFrame:
-        return split_lines(self.data_lines(*columns))
+    def where_size(self, condition: Condition) -> FileSource:
+        """Keep the sections of the files that meet a condition on ``size_bytes``.
+
+        A source that knows sizes beforehand does not open the other files.
+        """
+        return self.where(condition)
+
+    def whole_sections(self) -> DataFrame:
+        """The section columns with ``lines``, each section's data lines. For small files only.
+
+        Lines with an open quote may be among them, and sections without rows may be missing.
+        """
+        return gather_lines(self.data_lines(), self.sections())
 
     def matching(self, *patterns: str) -> FileSource:
         """Keep the files whose whole path matches one of the glob patterns."""
@@ -128,6 +139,9 @@ class CombinedSource(FileSource):
     def sections(self) -> DataFrame:
         return self._union(lambda part: part.sections())
 
+    def whole_sections(self) -> DataFrame:
+        return self._union(lambda part: part.whole_sections())
+
     def data_lines(self, *columns: str) -> DataFrame:
         return self._union(lambda part: part.data_lines(*columns))
 
@@ -140,6 +154,9 @@ class CombinedSource(FileSource):
     def where_path(self, condition: Condition) -> CombinedSource:
         return CombinedSource(part.where_path(condition) for part in self._parts)
 
+    def where_size(self, condition: Condition) -> CombinedSource:
+        return CombinedSource(part.where_size(condition) for part in self._parts)
+
     def reusable(self) -> CombinedSource:
         return CombinedSource(part.reusable() for part in self._parts)
 
@@ -147,7 +164,24 @@ class CombinedSource(FileSource):
         return reduce(DataFrame.unionByName, map(frame_of, self._parts))
 
 
-def split_lines(data_lines: DataFrame) -> DataFrame:
-    """Replace the ``line`` of D records by ``datarow``, the array of their values."""
-    others = [f"`{name}`" for name in data_lines.columns if name != "line"]
-    return compute_once(data_lines, others, datarow=row_values("line"))
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace the ``line`` of D records by ``datarow``, the array of their values.
+
+    Lines with an open quote are no records and are dropped.
+    """
+    others = [f"`{name}`" for name in lines.columns if name != "line"]
+    if_record = f"IF({closes_quotes('line', '_parts')}, array({row_values('line', '_parts')}), NULL)"
+    return lines.selectExpr("*", f"{quote_parts('line')} AS _parts").selectExpr(
+        *others, f"explode({if_record}) AS datarow"
+    )
+
+
+def gather_lines(data_lines: DataFrame, sections: DataFrame, *parts: str) -> DataFrame:
+    """The sections with their ``lines`` in order. The columns ``parts`` cut them into several."""
+    section = ["path", "section_line"]
+    return (
+        data_lines.groupBy(*section, *parts)
+        .agg(*named(lines="sort_array(collect_list(struct(line_no, line))).line"))
+        .join(sections, section)
+        .drop(*parts)
+    )

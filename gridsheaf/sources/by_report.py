@@ -12,8 +12,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.values import string_literal
-from gridsheaf.plans.joins import broadcast_if_small
-from gridsheaf.plans.scratch import checkpoint_measuring, scratch_table
+from gridsheaf.plans.joins import broadcast_if_small, total_bytes
+from gridsheaf.plans.scratch import checkpoint, scratch_table
 from gridsheaf.sources.base import REPORT_KEY, Condition, FileSource, ReportSource, split_lines
 
 Report = TypeVar("Report", bound=tuple[str, str, int])
@@ -31,15 +31,13 @@ def sort_by_report(source: FileSource, reports: Sequence[Report]) -> dict[Report
     report_no = f"CASE {cases} END"
     source = source.where(f"{report_no} IS NOT NULL")
     lines = scratch_table(source.data_lines(f"{report_no} AS report_no"), "reports", "report_no")
-    sections, measured = checkpoint_measuring(
-        source.sections().selectExpr("*", f"{report_no} AS report_no"),
-        n_bytes=f"sum(256 + octet_length(concat_ws('', path, {', '.join(REPORT_KEY)}, column_headers)))",
-    )
+    sections = checkpoint(source.sections().selectExpr("*", f"{report_no} AS report_no"))
+    section_bytes = total_bytes(sections)
     return {
         report: _StoredReport(
             lines.where(f"report_no = {number}").drop("report_no"),
             sections.where(f"report_no = {number}").drop("report_no"),
-            measured["n_bytes"] or 0,
+            section_bytes,
         )
         for number, report in enumerate(reports)
     }

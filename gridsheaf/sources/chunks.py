@@ -10,16 +10,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.records import row_values
-from gridsheaf.operators.ordered import with_running_total
-from gridsheaf.plans.projections import named
+from gridsheaf.functions.records import closes_quotes, quote_parts, row_values
+from gridsheaf.operators.ordered import SO_FAR, over, with_running_total
+from gridsheaf.plans.projections import compute_once, named
 from gridsheaf.sources.base import (
+    FILE_SECTION_COLUMNS,
     HEADER_VALUES,
     REPORT_KEY,
     SECTION_COLUMNS,
     Condition,
     FileSource,
     ReportSource,
+    gather_lines,
 )
 from gridsheaf.sources.line_index import BLOCK
 
@@ -29,7 +31,8 @@ CHUNK_SCHEMA = (
     "report_type string, report_subtype string, report_version int, "
     "column_headers array<string>, data array<array<string>>"
 )
-_CHUNK_KEY = ("path", "section_line", "range_no")
+# One task may hold a whole section of a file below this size, whatever the limits on chunks.
+_SMALL_FILE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,21 @@ class ChunkLimits:
 
 
 def to_chunks(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> DataFrame:
-    """The chunk rows of a source. Sections without data rows give none."""
-    source = source.reusable()
-    gathered = (
-        _lines_by_range(source, limits)
-        .groupBy(*_CHUNK_KEY)
-        .agg(*named(lines="sort_array(collect_list(struct(line_no, line))).line"))
-    )
-    return _with_sections(gathered, source).selectExpr(
-        "path AS original_filename",
-        *HEADER_VALUES,
-        *REPORT_KEY,
-        "column_headers",
-        f"transform(lines, line -> {row_values('line')}) AS data",
+    """The chunk rows of a source. Sections without data rows give none.
+
+    The sections of small files are taken whole and then cut, if need be. The lines of large files
+    are numbered block by block and only then gathered, so no task holds more than a chunk.
+    """
+    large_size = max(limits.min_split_size, _SMALL_FILE_BYTES)
+    of_small = _with_data(source.where_size(f"size_bytes < {large_size:d}").whole_sections())
+    if limits.min_split_size < large_size:
+        of_small = _cut_into_ranges(of_small, limits)
+
+    large = source.where_size(f"size_bytes >= {large_size:d}").reusable()
+    ranged = _with_range_no(large.data_lines(), limits)
+    of_large = _with_data(gather_lines(ranged, large.sections(), "range_no"))
+    return of_small.unionByName(of_large).selectExpr(
+        "path AS original_filename", *HEADER_VALUES, *REPORT_KEY, "column_headers", "data"
     )
 
 
@@ -71,13 +76,16 @@ def chunk_extents(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> Da
 
     Gives the section columns with ``first_line_no``, ``last_line_no`` and ``n_rows``.
     """
-    source = source.reusable()
-    extents = (
-        _lines_by_range(source, limits)
-        .groupBy(*_CHUNK_KEY)
+    source, section = source.reusable(), ["path", "section_line"]
+    is_split = f"size_bytes >= {limits.min_split_size:d}"
+    whole = source.where_size(f"NOT {is_split}").data_lines("0L AS range_no")
+    return (
+        whole.unionByName(_with_range_no(source.where_size(is_split).data_lines(), limits))
+        .groupBy(*section, "range_no")
         .agg(*named(first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"))
+        .join(source.sections(), section)
+        .drop("range_no")
     )
-    return _with_sections(extents, source).drop("range_no")
 
 
 def number_data_lines(data_lines: DataFrame) -> DataFrame:
@@ -85,17 +93,32 @@ def number_data_lines(data_lines: DataFrame) -> DataFrame:
     return with_running_total(data_lines, ["path"], ["line_no"], BLOCK, row_no="1")
 
 
-def _lines_by_range(source: FileSource, limits: ChunkLimits) -> DataFrame:
-    """The data lines with their ``range_no``. Only files that are split need numbering."""
-    whole = source.where(f"size_bytes < {limits.min_split_size:d}").data_lines("0L AS range_no")
-    split = number_data_lines(
-        source.where(f"size_bytes >= {limits.min_split_size:d}").data_lines()
-    ).selectExpr("* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} AS range_no")
-    return whole.unionByName(split)
-
-
-def _with_sections(chunks: DataFrame, source: FileSource) -> DataFrame:
-    return chunks.join(source.sections().hint("shuffle_hash"), ["path", "section_line"])
+def _with_range_no(data_lines: DataFrame, limits: ChunkLimits) -> DataFrame:
+    range_no = f"(row_no - 1) div {limits.max_rows:d} AS range_no"
+    return number_data_lines(data_lines).selectExpr("* EXCEPT (row_no)", range_no)
+
+
+def _with_data(sections: DataFrame) -> DataFrame:
+    """Replace ``lines`` by ``data``, their values, and drop the sections that have none."""
+    values = f"IF({closes_quotes('line', 'parts')}, {row_values('line', 'parts')}, NULL)"
+    parts = f"transform(lines, line -> {quote_parts('line')})"
+    data = f"array_compact(zip_with(lines, {parts}, (line, parts) -> {values}))"
+    return compute_once(sections, FILE_SECTION_COLUMNS, data=data).where("size(data) > 0")
+
+
+def _cut_into_ranges(sections: DataFrame, limits: ChunkLimits) -> DataFrame:
+    """Cut the ``data`` of the whole sections of small files wherever a range of rows ends."""
+    rows_before = f"sum(size(data)) {over(['path'], ['section_line'], SO_FAR)} - size(data)"
+    is_split = f"size_bytes >= {limits.min_split_size:d}"
+    # Offsets count from the section's first row, so its first range may start below 0.
+    starts = "sequence(-(rows_before % width), size(data) - 1L, width)"
+    length = "CAST(least(start + width, size(data)) - greatest(start, 0) AS INT)"
+    chunks = f"transform({starts}, start -> slice(data, int(greatest(start, 0) + 1), {length}))"
+    return sections.selectExpr(
+        "*",
+        f"IF({is_split}, {rows_before}, 0) AS rows_before",
+        f"IF({is_split}, {limits.max_rows:d}L, size(data)) AS width",
+    ).selectExpr(*FILE_SECTION_COLUMNS, f"explode({chunks}) AS data")
 
 
 class ChunkSource(ReportSource):

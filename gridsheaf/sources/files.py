@@ -16,15 +16,16 @@ from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import scratch_table
-from gridsheaf.sources.archives import ArchiveSource
 from gridsheaf.sources.base import CombinedSource, FileSource
+from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
-from gridsheaf.sources.lines import LINE_SCHEMA, LineSource
+from gridsheaf.sources.lines import LineSource
 
-# Plain files up to this size are read by one task each, larger ones by one task per split.
-WHOLE_FILE_BYTES = 8 << 20
+# A file with up to this much text is parsed by one task, without any shuffle; larger ones by many.
+WHOLE_FILE_BYTES = 16 << 20
+_USUAL_COMPRESSION = 16
 
 # A file that cannot be read fails the job, even in a session that would otherwise skip it.
 _READ_OPTIONS = {
@@ -85,24 +86,24 @@ def open_files(
     With ``base_path``, the pattern and all paths in results are relative to that folder.
     """
     selection = _Selection.of(spark, pattern, base_path)
-    kind = (
-        "CASE WHEN endswith(_metadata.file_name, '.zip') THEN 'zipped' "
-        f"WHEN _metadata.file_size <= {whole_file_bytes:d} THEN 'small' ELSE 'large' END"
-    )
+    is_zip = "endswith(_metadata.file_name, '.zip')"
+    text_bytes = f"_metadata.file_size * IF({is_zip}, {_USUAL_COMPRESSION}, 1)"
+    kind = f"IF({text_bytes} <= {whole_file_bytes:d}, 'small', IF({is_zip}, 'zipped', 'plain'))"
     binary = selection.load("binaryFile")
-    kinds = set() if binary is None else _distinct(binary, kind)
+    kinds = [] if binary is None else measure(binary, kinds=f"collect_set({kind})").kinds
+
+    def source_of(files_kind: str) -> FileSource:
+        is_of_kind = f"{kind} = '{files_kind}'"
+        if files_kind == "plain":
+            text = selection.load("text").where(is_of_kind)
+            return LineSource(_lines_of_large_files(text, selection.shown_path))
+        contents = binary.where(is_of_kind).selectExpr(
+            selection.shown_path, "_metadata.file_size AS size_bytes", "content"
+        )
+        return BinarySource(contents, all_small=files_kind == "small")
 
-    parts: list[FileSource] = []
-    if "small" in kinds:
-        small = binary.where(f"{kind} = 'small'")
-        parts.append(LineSource(_lines_of_small_files(small, selection.shown_path)))
-    if "large" in kinds:
-        large = selection.load("text").where(f"{kind} = 'large'")
-        parts.append(LineSource(_lines_of_large_files(large, selection.shown_path)))
-    if "zipped" in kinds:
-        zipped = binary.where(f"{kind} = 'zipped'")
-        parts.append(ArchiveSource(zipped.selectExpr(selection.shown_path, "content")))
-    return CombinedSource(parts or [LineSource(spark.createDataFrame([], LINE_SCHEMA))])
+    parts = [source_of(files_kind) for files_kind in sorted(kinds)]
+    return CombinedSource(parts or [BinarySource(spark.createDataFrame([], CONTENT_SCHEMA))])
 
 
 def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -162,22 +163,6 @@ class _Selection:
             raise
 
 
-def _distinct(frame: DataFrame, expression: str) -> set[str]:
-    return set(frame.selectExpr(f"collect_set({expression})").first()[0])
-
-
-def _lines_of_small_files(files: DataFrame, shown_path: str) -> DataFrame:
-    text = "make_valid_utf8(CAST(content AS STRING))"
-    ended = "slice(parts, 1, size(parts) - IF(element_at(parts, -1) = '', 1, 0))"
-    return (
-        files.selectExpr(shown_path, "length", rf"split({text}, r'\r\n?|\n') AS parts")
-        .selectExpr("path", "length", f"posexplode({ended}) AS (offset, line)")
-        .selectExpr(
-            "path", "offset + 1L AS line_no", "line", "IF(offset = 0, length, 0) AS line_bytes"
-        )
-    )
-
-
 def _lines_of_large_files(text: DataFrame, shown_path: str) -> DataFrame:
     """Number the lines of files that are read in splits, without shuffling them.
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
-from gridsheaf.sources.archives import ARCHIVE_SCHEMA, ArchiveSource
+from gridsheaf.plans.partitioning import tasks_to_fill_cluster
 from gridsheaf.sources.base import CombinedSource
+from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
 from gridsheaf.sources.chunks import CHUNK_SCHEMA, ChunkSource
 from gridsheaf.sources.lines import LINE_SCHEMA, LineSource
 
 TABLE_SCHEMAS = {
     "report_lines": LINE_SCHEMA,
-    "report_zips": ARCHIVE_SCHEMA,
+    "report_zips": CONTENT_SCHEMA,
     "report_chunks": f"chunk_id bigint, {CHUNK_SCHEMA}",
     "file_arrivals": "arrival_id bigint, path string, arrived_at timestamp",
     "unit_solution_store": (
@@ -44,9 +45,11 @@ class Landing:
         """The plain files."""
         return LineSource(self.table("report_lines"))
 
-    def archives(self) -> ArchiveSource:
+    def archives(self) -> BinarySource:
         """The zipped files."""
-        return ArchiveSource(self.table("report_zips"))
+        archives = self.table("report_zips")
+        parse_tasks = tasks_to_fill_cluster(self._spark, archives.rdd.getNumPartitions())
+        return BinarySource(archives, parse_tasks=parse_tasks)
 
     def all_files(self) -> CombinedSource:
         """The plain and the zipped files."""

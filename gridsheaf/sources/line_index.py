@@ -2,67 +2,39 @@
 
 What a line means depends on the records above it, yet one file may hold a large share of all
 lines. So no step here looks at the lines of a file together. Files are cut into *blocks* of
-4,096 line numbers; the scan boils each block down to its C and I records and a few totals; and
-only one short summary per block is put in file order, to tell each block what came before it.
+4,096 line numbers; the scan boils each block down to one row of totals and its C and I records;
+and only these few rows are put in file order.
 
 The result is a list of *spans*. A span runs from an I record to the line before the next one,
-and one more span covers the lines before a file's first I record. A span is listed again for each
-further block it reaches into, so that lines can be joined to it by file or by block.
+and one more span covers the lines before a file's first I record. A span is listed again, as
+``continued``, for each further block it reaches into, so lines can be joined to it by file or by
+block.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions import records
+from gridsheaf.operators.ordered import SO_FAR, WHOLE, over
 from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint_measuring
+from gridsheaf.plans.scratch import checkpoint
 
 BLOCK = "shiftright(line_no, 12)"
 
 _LEAST_LINE, _GREATEST_LINE = -(2**63), 2**63 - 1
-_FILE = "PARTITION BY path ORDER BY block"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-@dataclass(frozen=True)
-class LineIndex:
-    """The spans of all files, and what was measured while they were found."""
 
-    spans: DataFrame
-    bytes_by_file: int
-    bytes_by_block: int
-    most_sections_per_file: int
-    text_bytes: int
-    scan_tasks: int
 
-
-def build_index(lines: DataFrame) -> LineIndex:
-    """Index a table of ``path``, ``line_no`` and ``line``, whose rows may be in any order."""
-    blocks = _outline_blocks(lines)
-    placed = _place_in_file(blocks).join(
-        blocks.select("path", "block", "openings"), ["path", "block"]
-    )
-    spans, measured = checkpoint_measuring(
-        _describe(_cut_spans(placed)),
-        bytes_by_file="sum(IF(continued, 0, span_bytes))",
-        bytes_by_block="sum(span_bytes)",
-        most_sections_per_file="max(section_no)",
-        text_bytes="sum(IF(starts_file, size_bytes, 0))",
-        scan_tasks="max(task) + 1",
-    )
-    return LineIndex(spans, **{name: value or 0 for name, value in measured.items()})
+def build_index(lines: DataFrame) -> DataFrame:
+    """The spans of a table of ``path``, ``line_no`` and ``line``, whose rows are in any order."""
+    return checkpoint(_describe(_place_in_file(_outline(lines))))
 
 
-def _outline_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: its totals, its I records and its first two C records.
+def _outline(lines: DataFrame) -> DataFrame:
+    """One row per C or I record, ``at`` its line, and one for all other lines of each block.
 
-    Each C or I record is a group of its own and all other lines of a block share one, which
-    keeps the aggregation over the scan a plain hash aggregation of numbers.
+    That keeps the aggregation over the scan a plain hash aggregation of numbers.
     """
     line_bytes = "line_bytes" if "line_bytes" in lines.columns else "octet_length(line) + 2"
-    parts = (
+    return (
         lines.selectExpr(
             "path",
             "line_no",
@@ -86,86 +58,66 @@ def _outline_blocks(lines: DataFrame) -> DataFrame:
                 task="max(task)",
             )
         )
+        .selectExpr("*", f"{records.fields('record')} AS fields")
     )
-    gathered = "sort_array(collect_list(struct(at, record, n_lines, n_bytes, first_record, task)))"
+
+
+def _place_in_file(outline: DataFrame) -> DataFrame:
+    """The rows that start a span, with their file's totals and the records around them."""
+    in_order, so_far, whole = (over(["path"], ["block", "at"], f) for f in ("", SO_FAR, WHOLE))
     return (
-        parts.groupBy("path", "block")
-        .agg(*named(parts=gathered))
+        outline.selectExpr(
+            "* EXCEPT (record, fields)",
+            "IF(startswith(record, 'C'), struct(at, fields), NULL) AS comment",
+            "IF(startswith(record, 'I'), struct(at, fields), NULL) AS opens",
+        )
         .selectExpr(
             "path",
             "block",
-            "aggregate(parts.n_lines, 0L, (total, n) -> total + n) AS n_lines",
-            "aggregate(parts.n_bytes, 0L, (total, n) -> total + n) AS n_bytes",
-            "array_min(parts.first_record) AS first_record",
-            "array_max(parts.task) AS task",
-            "filter(parts, part -> startswith(part.record, 'I')) AS openings",
-            "slice(filter(parts, part -> startswith(part.record, 'C')), 1, 2) AS comments",
+            "opens IS NOT NULL AS is_opening",
+            f"sum(n_lines) {whole} AS n_lines",
+            f"sum(n_bytes) {whole} AS size_bytes",
+            f"count(opens) {whole} AS n_sections",
+            f"max(task) {whole} AS task",
+            f"min(first_record) {whole} AS first_record",
+            f"nth_value(comment, 1) IGNORE NULLS {whole} AS first_comment",
+            f"nth_value(comment, 2) IGNORE NULLS {whole} AS second_comment",
+            f"last(opens) IGNORE NULLS {so_far} AS opening",
+            f"count(opens) {so_far} AS section_no",
+            f"lead(opens) IGNORE NULLS {in_order} AS next_opening",
+            f"lag(block) {in_order} AS block_before",
         )
-    )
-
-
-def _place_in_file(blocks: DataFrame) -> DataFrame:
-    """Give each block its file's totals, header and footer, and the I records around it."""
-    not_the_header = "get(comments, IF(get(comments, 0).at = first_record, 1, 0))"
-    return blocks.selectExpr(
-        "path",
-        "block",
-        "task",
-        "comments",
-        "get(openings, 0).at AS first_opening",
-        f"sum(n_lines) OVER ({_FILE} {_ALL}) AS n_lines",
-        f"sum(n_bytes) OVER ({_FILE} {_ALL}) AS size_bytes",
-        f"min(first_record) OVER ({_FILE} {_ALL}) AS first_record",
-        f"min(get(comments, 0)) OVER ({_FILE} {_ALL}) AS first_comment",
-        f"max(try_element_at(openings, -1)) OVER ({_FILE} {_BEFORE}) AS opening_before",
-        f"sum(size(openings)) OVER ({_FILE} {_BEFORE}) AS openings_before",
-    ).selectExpr(
-        "* EXCEPT (comments, first_opening, first_record, first_comment)",
-        "IF(first_comment.at = first_record, first_comment.record, NULL) AS header",
-        f"min({not_the_header}) OVER ({_FILE} DESC {_ALL}) AS footer",
-        f"min(first_opening) OVER ({_FILE} DESC {_BEFORE}) AS opening_after",
-    )
-
-
-def _cut_spans(blocks: DataFrame) -> DataFrame:
-    """One row per block and span in it: the span it starts in, then one per I record."""
-    return blocks.selectExpr(
-        "* EXCEPT (openings, opening_before, openings_before, opening_after)",
-        """inline(transform(concat(array(opening_before), openings), (opening, i) -> struct(
-            opening.at AS section_line,
-            opening.record AS opening,
-            CAST(coalesce(openings_before, 0) + i AS INT) AS section_no,
-            coalesce(get(openings, i).at, opening_after) AS next_opening,
-            i = 0 AND openings_before IS NOT NULL AS continued)))""",
+        .where("is_opening OR NOT block <=> block_before")
     )
 
 
 def _describe(spans: DataFrame) -> DataFrame:
-    """Parse the header, I record and footer of each span."""
+    """Tell the header from the footer, and name their values and those of the I record."""
+    has_header = "first_comment.at = first_record"
     return spans.selectExpr(
         "*",
-        f"{records.fields('header')} AS header_fields",
-        f"{records.fields('opening')} AS opening_fields",
+        f"IF({has_header}, first_comment.fields, NULL) AS header",
+        f"IF({has_header}, second_comment, first_comment) AS footer",
     ).selectExpr(
         "path",
         "block",
-        "continued",
-        "section_no = 0 AND NOT continued AS starts_file",
-        "coalesce(section_line < footer.at, section_line IS NOT NULL) AS is_section",
-        f"coalesce(section_line, {_LEAST_LINE}L) AS first_line",
-        f"coalesce(next_opening - 1, {_GREATEST_LINE}L) AS last_line",
-        "section_line",
-        "section_no",
-        *records.section_columns("opening_fields"),
-        f"{records.label('opening_fields')} AS section_label",
-        *records.header_columns("header_fields"),
+        "block_before IS NULL AS starts_file",
+        "block_before IS NOT NULL AND NOT is_opening AS continued",
+        "coalesce(opening.at < footer.at, opening IS NOT NULL) AS is_section",
+        f"coalesce(opening.at, {_LEAST_LINE}L) AS first_line",
+        f"coalesce(next_opening.at - 1, {_GREATEST_LINE}L) AS last_line",
+        "opening.at AS section_line",
+        "CAST(section_no AS INT) AS section_no",
+        *records.section_columns("opening.fields"),
+        f"{records.label('opening.fields')} AS section_label",
+        *records.header_columns("header"),
         "false AS is_zip",
         "size_bytes",
         "n_lines",
+        "n_sections",
         "header IS NOT NULL AS has_header",
         "footer IS NOT NULL AS has_footer",
         "footer.at AS footer_line",
-        f"{records.declared_count('footer.record')} AS declared_lines",
-        "64 + octet_length(concat_ws('', path, header, opening)) AS span_bytes",
+        f"{records.declared_count('footer.fields')} AS declared_lines",
         "task",
     )

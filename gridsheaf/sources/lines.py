@@ -6,9 +6,12 @@ from collections.abc import Callable
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridsheaf.functions.records import is_data_record
-from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast
+from gridsheaf.functions.records import closes_quotes, starts_like_data
+from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, row_bytes
+from gridsheaf.plans.partitioning import tasks_to_fill_cluster
+from gridsheaf.plans.projections import measure
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
@@ -16,7 +19,7 @@ from gridsheaf.sources.base import (
     FileSource,
     split_lines,
 )
-from gridsheaf.sources.line_index import BLOCK, LineIndex, build_index
+from gridsheaf.sources.line_index import BLOCK, build_index
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -38,20 +41,20 @@ class LineSource(FileSource):
         self,
         lines: DataFrame,
         conditions: tuple[Condition, ...] = (),
-        index: Callable[[], LineIndex] | None = None,
+        spans: Callable[[], DataFrame] | None = None,
     ):
         self._lines = lines
         self._conditions = conditions
-        self._index = index or cache(lambda: build_index(lines))
+        self._spans = spans or cache(lambda: build_index(lines))
 
     def where(self, condition: Condition) -> LineSource:
-        return LineSource(self._lines, (*self._conditions, condition), self._index)
+        return LineSource(self._lines, (*self._conditions, condition), self._spans)
 
     def where_path(self, condition: Condition) -> LineSource:
         return LineSource(self._lines.where(condition), self._conditions)
 
     def files(self) -> DataFrame:
-        return self._index().spans.where("starts_file").selectExpr(*FILE_COLUMNS)
+        return self._spans().where("starts_file").selectExpr(*FILE_COLUMNS)
 
     def lines(self) -> DataFrame:
         return self._lines.selectExpr("path", "line_no", "line")
@@ -60,50 +63,62 @@ class LineSource(FileSource):
         return self._section_spans().where("NOT continued").selectExpr(*FILE_SECTION_COLUMNS)
 
     def data_lines(self, *columns: str) -> DataFrame:
-        before_footer = self._section_spans().selectExpr(
-            "* EXCEPT (last_line)", "least(last_line, footer_line) AS last_line"
-        )
-        data_records = self.lines().where(is_data_record("line"))
-        return self._join_spans(data_records, before_footer, ["section_line", *columns])
+        return self._lines_like_data(columns, spread=False).where(closes_quotes("line"))
 
     def rows(self, *columns: str) -> DataFrame:
-        return split_lines(self._spread(self.data_lines(*columns)))
+        return split_lines(self._lines_like_data(columns, spread=True))
 
-    def lines_in_context(self, *columns: str) -> DataFrame:
-        """Every line, with SQL expressions over the span of the index that it lies in."""
-        return self._join_spans(self.lines(), self._index().spans, list(columns))
+    def lines_in_context(self, *columns: str, spread: bool = False) -> DataFrame:
+        """Every line, with SQL expressions over the span of the index that it lies in.
+
+        ``spread`` is for costly work: it deals the lines out if the scan leaves most cores idle.
+        """
+        return _join_spans(self.lines(), self._spans(), list(columns), spread)
 
     def _section_spans(self) -> DataFrame:
-        return reduce(
-            lambda spans, condition: spans.where(condition),
-            self._conditions,
-            self._index().spans.where("is_section"),
+        sections = self._spans().where("is_section")
+        return reduce(lambda spans, condition: spans.where(condition), self._conditions, sections)
+
+    def _lines_like_data(self, columns: tuple[str, ...], spread: bool) -> DataFrame:
+        before_footer = self._section_spans().selectExpr(
+            "* EXCEPT (last_line)", "least(last_line, footer_line) AS last_line"
         )
+        lines = self.lines().where(starts_like_data("line"))
+        return _join_spans(lines, before_footer, ["section_line", *columns], spread)
 
-    def _join_spans(self, lines: DataFrame, spans: DataFrame, columns: list[str]) -> DataFrame:
-        """Attach to each line the one span that holds it.
 
-        While the spans are small they are broadcast and the lines stay where they were read.
-        Otherwise both are shuffled by block, which spreads even the largest file evenly.
-        """
-        index = self._index()
-        few_sections = index.most_sections_per_file <= _MOST_SECTIONS_TO_JOIN_BY_FILE
-        if few_sections and fits_broadcast(spans, index.bytes_by_file):
-            keys, n_bytes, spans = ["path"], index.bytes_by_file, spans.where("NOT continued")
-        else:
-            keys, n_bytes = ["path", "block"], index.bytes_by_block
-        spans = spans.selectExpr(*keys, "first_line", "last_line", *columns)
-        return (
-            lines.selectExpr("*", f"{BLOCK} AS block")
-            .join(broadcast_if_small(spans, n_bytes, otherwise="shuffle_hash"), keys)
-            .where("line_no >= first_line AND line_no <= last_line")
-            .drop("block", "first_line", "last_line")
-        )
+def _join_spans(lines: DataFrame, spans: DataFrame, columns: list[str], spread: bool) -> DataFrame:
+    """Attach to each line the one span that holds it.
 
-    def _spread(self, data_lines: DataFrame) -> DataFrame:
-        """Deal lines out to all cores if the scan alone would leave most of them idle."""
-        index = self._index()
-        cores = data_lines.sparkSession.sparkContext.defaultParallelism
-        if 2 * index.scan_tasks > cores or index.text_bytes < _LEAST_BYTES_WORTH_SPREADING:
-            return data_lines
-        return data_lines.repartition("path", "line_no")
+    The wanted spans are measured first. If they are small they are broadcast and the lines stay
+    where they were read. Otherwise both are shuffled by block, which spreads even the largest file
+    evenly. Their range of paths goes to the scan, which then skips the row groups outside it.
+    """
+    carried = ["first_line", "last_line", *columns]
+    span_bytes = row_bytes(spans.selectExpr("path", *carried))
+    facts = "struct(continued, task, n_sections, size_bytes) AS _span"
+    found = measure(
+        spans.selectExpr("path", *carried, facts),
+        bytes_by_file=f"coalesce(sum(IF(_span.continued, 0, {span_bytes})), 0)",
+        bytes_by_block=f"coalesce(sum({span_bytes}), 0)",
+        many_sections=f"max(_span.n_sections) > {_MOST_SECTIONS_TO_JOIN_BY_FILE}",
+        text_bytes="sum(IF(_span.continued, 0, _span.size_bytes / greatest(_span.n_sections, 1)))",
+        scan_tasks="max(_span.task) - min(_span.task) + 1",
+        first_path="min(path)",
+        last_path="max(path)",
+    )
+    if not found.many_sections and fits_broadcast(spans, found.bytes_by_file):
+        keys, n_bytes, spans = ["path"], found.bytes_by_file, spans.where("NOT continued")
+    else:
+        keys, n_bytes = ["path", "block"], found.bytes_by_block
+    joined = (
+        lines.where(F.col("path").between(found.first_path, found.last_path))
+        .selectExpr("*", f"{BLOCK} AS block")
+        .join(broadcast_if_small(spans.selectExpr(*keys, *carried), n_bytes, "shuffle_hash"), keys)
+        .where("line_no >= first_line AND line_no <= last_line")
+        .drop("block", "first_line", "last_line")
+    )
+    if spread and (found.text_bytes or 0) >= _LEAST_BYTES_WORTH_SPREADING:
+        if n_tasks := tasks_to_fill_cluster(lines.sparkSession, found.scan_tasks):
+            return joined.repartition(n_tasks, "path", F.expr("shiftright(line_no, 8)"))
+    return joined

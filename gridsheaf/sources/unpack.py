@@ -1,8 +1,9 @@
-"""The part of reading archives that Spark has no function for: inflating them inside a task.
+"""The part of reading whole files that Spark has no function for: unpacking them inside a task.
 
 A zip entry can only be inflated from its start, so one task sees its lines in order. That task
 hands the text on in bounded *pieces* and notes on each which header and I record stand above it.
-It does not look into data lines; those are split and typed by Spark, on any executor.
+It does not look into data lines; those are split and typed by Spark, on any executor. Small plain
+files go the same way, which spares them a join to their sections.
 """
 
 import io
@@ -19,7 +20,7 @@ import pyarrow as pa
 
 _log = logging.getLogger(__name__)
 
-# One row per piece of text, then one closing row per archive, which alone has a status.
+# One row per piece of text, then one closing row per file, which alone has a status.
 PIECE_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
@@ -58,13 +59,13 @@ _DAMAGE = (
 
 
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], with_text: bool = True
+    batches: Iterable[pa.RecordBatch], with_text: bool = True, piece_chars: int | None = PIECE_CHARS
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path`` and ``content`` into batches of pieces of bounded size."""
     rows, n_bytes = [], 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            for row in unpack(path.as_py(), content.as_py()):
+            for row in unpack(path.as_py(), content.as_py(), piece_chars):
                 if not with_text:
                     row.pop("text", None)
                 rows.append(row)
@@ -76,14 +77,19 @@ def unpack_batches(
         yield pa.RecordBatch.from_pylist(rows, PIECE_SCHEMA)
 
 
-def unpack(path: str, content: bytes, piece_chars: int = PIECE_CHARS) -> Iterator[dict[str, Any]]:
-    """The pieces of one archive and its closing row. A broken archive gives the latter only."""
-    archive = {"path": path, "size_bytes": len(content)}
+def unpack(
+    path: str, content: bytes, piece_chars: int | None = PIECE_CHARS
+) -> Iterator[dict[str, Any]]:
+    """The pieces of one file and its closing row. A broken archive gives the latter only.
+
+    Without ``piece_chars``, each section is one piece.
+    """
+    file = {"path": path, "size_bytes": len(content)}
     try:
-        entry, n_entries = _open_report_entry(path, content)
+        entry, n_entries = _open_report(path, content)
     except _DAMAGE as damage:
         _log.warning("%s gives no lines: it is unreadable (%s)", path, damage)
-        yield archive | {"status": "unreadable", "n_lines": 0}
+        yield file | {"status": "unreadable", "n_lines": 0}
         return
 
     outline = _Outline()
@@ -91,10 +97,10 @@ def unpack(path: str, content: bytes, piece_chars: int = PIECE_CHARS) -> Iterato
         _log.warning("%s gives no lines: it has no entry %s", path, entry_name(path))
     else:
         for block in _text_blocks(entry, piece_chars):
-            yield from (archive | piece for piece in outline.cut(block))
+            yield from (file | piece for piece in outline.cut(block))
         if outline.n_lines == 0:
-            _log.warning("%s gives no lines: its entry is empty", path)
-    yield archive | {
+            _log.warning("%s gives no lines: its report is empty", path)
+    yield file | {
         "status": "no_entry" if entry is None else "read" if outline.n_lines else "empty",
         "n_entries": n_entries,
         "n_lines": outline.n_lines,
@@ -108,8 +114,13 @@ def entry_name(path: str) -> str:
     return path.rpartition("/")[2].removesuffix(".zip") + ".CSV"
 
 
-def _open_report_entry(path: str, content: bytes) -> tuple[IO[bytes] | None, int]:
-    """Open the report entry, having checked all of it, so that damage never shows halfway."""
+def _open_report(path: str, content: bytes) -> tuple[IO[bytes] | None, int | None]:
+    """A file's report and an archive's number of entries.
+
+    All of an entry is checked first, so that damage never shows halfway.
+    """
+    if not path.endswith(".zip"):
+        return io.BytesIO(content), None
     archive = zipfile.ZipFile(io.BytesIO(content))
     entries = archive.infolist()
     wanted = next((entry for entry in entries if entry.filename == entry_name(path)), None)
@@ -126,7 +137,7 @@ def _open_report_entry(path: str, content: bytes) -> tuple[IO[bytes] | None, int
     return archive.open(wanted), len(entries)
 
 
-def _text_blocks(entry: IO[bytes], chars: int) -> Iterator[str]:
+def _text_blocks(entry: IO[bytes], chars: int | None) -> Iterator[str]:
     """The entry in blocks of whole lines, with a line feed *before* each line."""
     with io.TextIOWrapper(entry, encoding="utf-8", errors="replace", newline=None) as text:
         while block := text.read(chars):
@@ -185,4 +196,5 @@ class _Outline:
         if lines:
             first_line = self.n_lines + 1
             self.n_lines += lines.count("\n")
-            yield self._section | {"header": self.header, "first_line": first_line, "text": lines[1:]}
+            piece = {"header": self.header, "first_line": first_line, "text": lines[1:]}
+            yield self._section | piece

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.market_time import utc_date
-from gridsheaf.functions.records import declared_count, record_kind
+from gridsheaf.functions.records import declared_count, fields, record_kind
 from gridsheaf.loading.screening import ROW_DESCRIPTION
 from gridsheaf.loading.tables import Table
 from gridsheaf.operators.ordered import first_rows
 from gridsheaf.operators.series import daily_runs, join_runs
 from gridsheaf.plans.projections import named
 from gridsheaf.quality.files import COMPLETENESS
-from gridsheaf.sources.archives import ArchiveSource
+from gridsheaf.sources.binary import BinarySource
 from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
 
 BURST_GAP_SECONDS = 15 * 60
@@ -26,7 +26,7 @@ def ingest_archives(archives: DataFrame, target: str, every: str | None = None)
 
     Each row carries its section's column names, so new reports and versions need no restart.
     """
-    return append_to_files(ArchiveSource(archives).rows(*ROW_DESCRIPTION), target, "rows", every)
+    return append_to_files(BinarySource(archives).rows(*ROW_DESCRIPTION), target, "rows", every)
 
 
 def track_completion(
@@ -52,7 +52,8 @@ def track_completion(
 
 def _sightings(lines: DataFrame, n_buckets: int) -> DataFrame:
     """A batch of lines as one row per C record and one for the rest of each file."""
-    comment = f"IF(kind = 'C', struct(line_no, {declared_count('line')} AS declared), NULL)"
+    declared = declared_count(fields("line"))
+    comment = f"IF(kind = 'C', struct(line_no, {declared} AS declared), NULL)"
     return (
         lines.selectExpr("*", f"{record_kind('line')} AS kind")
         .groupBy("path", *named(comment=comment))

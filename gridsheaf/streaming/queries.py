@@ -7,7 +7,7 @@ Without a target it starts afresh in a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.plans.scratch import scratch_folder
-from gridsheaf.sources.archives import ArchiveSource
+from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.base import REPORT_KEY
 from gridsheaf.sources.chunks import ChunkSource
 from gridsheaf.sources.landing import Landing
@@ -23,7 +23,7 @@ def stream_zip_ingest(spark: SparkSession, folder: str, target: str | None = Non
 
 def stream_price_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep a table of current prices as trading files and late revisions arrive."""
-    archives = ArchiveSource(Landing(spark, folder).stream("report_zips"))
+    archives = BinarySource(Landing(spark, folder).stream("report_zips"))
     live = trading.maintain_prices(archives, target or scratch_folder(spark, "prices"))
     return live.finish().withColumnRenamed("path", "source_path")
 

@@ -1,6 +1,6 @@
 """Streams that follow the market: current prices, daily demand and spike alerts.
 
-Each takes a source over a streaming table, an ``ArchiveSource`` or a ``ChunkSource``.
+Each takes a source over a streaming table, a ``BinarySource`` or a ``ChunkSource``.
 """
 
 from functools import partial
