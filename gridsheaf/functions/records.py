@@ -14,9 +14,8 @@ opens. Any other line is skipped.
 from gridsheaf.functions.values import as_bare_time
 
 _FIELD_AND_COMMA = r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
+_NO_QUOTED_COMMA = r'^[^"]*+(?:"[^",]*+"[^"]*+)*+\z'
 _TO_THE_END = 1 << 30
-# Rows seldom quote more than their few times, and those that do take the slower way to be split.
-_USUAL_QUOTED_VALUES = 4
 
 
 def starts_like_record(line: str) -> str:
@@ -29,17 +28,9 @@ def starts_like_data(line: str) -> str:
     return f"startswith({line}, 'D,')"
 
 
-def quote_parts(line: str) -> str:
-    """A line cut at its double quotes, so that every second part is quoted text."""
-    return f"""split({line}, '"')"""
-
-
-def closes_quotes(line: str, parts: str | None = None) -> str:
-    """Whether a line holds an even number of double quotes.
-
-    ``parts`` are its :func:`quote_parts`, if they are at hand.
-    """
-    return f"(size({parts or quote_parts(line)}) % 2 = 1)"
+def closes_quotes(line: str) -> str:
+    """Whether a line holds an even number of double quotes."""
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0)"""
 
 
 def record_kind(line: str) -> str:
@@ -65,19 +56,16 @@ def payload(record_fields: str) -> str:
     return f"slice({record_fields}, 5, {_TO_THE_END})"
 
 
-def row_values(record: str, parts: str) -> str:
-    """The values of a D record, given its :func:`quote_parts`.
+def row_values(line: str) -> str:
+    """The values of a line that starts as D records do; null if it leaves a quote open.
 
-    Most records have no comma inside quotes and take a plain split, which is five times as fast
-    as :func:`fields`.
+    Most records have no comma inside quotes and take a plain split, which is several times as
+    fast as :func:`fields`.
     """
-    quoted = ", ".join(f"get({parts}, {2 * index + 1})" for index in range(_USUAL_QUOTED_VALUES))
-    is_plain = (
-        f"size({parts}) <= {2 * _USUAL_QUOTED_VALUES + 1}"
-        f" AND NOT contains(concat_ws('', {quoted}), ',')"
+    return payload(
+        f"CASE WHEN {line} RLIKE r'{_NO_QUOTED_COMMA}' THEN split({_quickly_trimmed(line)}, ',')"
+        f" WHEN {closes_quotes(line)} THEN {fields(line)} END"
     )
-    plain_fields = f"split(IF(endswith({record}, ','), {_trimmed(record)}, {record}), ',')"
-    return payload(f"IF({is_plain}, {plain_fields}, {fields(record)})")
 
 
 def header_columns(header_fields: str) -> list[str]:
@@ -120,5 +108,14 @@ def _trimmed(record: str) -> str:
     return f"trim(TRAILING ',' FROM {record})"
 
 
+def _quickly_trimmed(record: str) -> str:
+    """Trimming walks the whole record, so the usual cases of no or one last comma go without."""
+    but_last_byte = f"string(substring(binary({record}), 1, octet_length({record}) - 1))"
+    return (
+        f"CASE WHEN NOT endswith({record}, ',') THEN {record}"
+        f" WHEN NOT endswith({record}, ',,') THEN {but_last_byte} ELSE {_trimmed(record)} END"
+    )
+
+
 def _digits(field: str, most: int, sql_type: str) -> str:
     return rf"CAST(regexp_substr({field}, r'^\d{{1,{most}}}\z') AS {sql_type})"

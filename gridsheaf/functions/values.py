@@ -9,6 +9,18 @@ import re
 _NUMBER = r"-?\d+(?:\.\d+)?"
 _INTEGER = r"-?\d{1,18}"
 _TIME = r"(?!0000)\d\d\d\d/\d\d/\d\d \d\d:\d\d:\d\d"
+_DAY_OF_EVERY_YEAR = (
+    r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31"
+)
+_SURE_TIME = rf"[1-9]\d\d\d/(?:{_DAY_OF_EVERY_YEAR}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+# Patterns for the usual ways to write a value of each type. Whatever matches one is valid.
+SURELY_FITTING = {
+    "text": r'[^,"]++|"[^"]++"',
+    "number": _NUMBER,
+    "integer": _INTEGER,
+    "time": f'"{_SURE_TIME}"',
+}
 
 
 def is_quoted(raw: str) -> str:
@@ -54,6 +66,11 @@ def string_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def identifier(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _fits(raw: str, pattern: str) -> str:
     return rf"""{raw} RLIKE r'^("?){pattern}\1\z'"""
 

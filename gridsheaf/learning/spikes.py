@@ -20,6 +20,7 @@ from gridsheaf.functions.market_time import (
 )
 from gridsheaf.market.prices import REGION_INTERVAL, SPIKE_PRICE
 from gridsheaf.operators.series import with_earlier
+from gridsheaf.plans.joins import splittable
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint
 
@@ -85,6 +86,6 @@ def _examples(prices: DataFrame, demand: DataFrame, is_history: str, threshold:
     listed = ", ".join(f"nanvl(nvl(double({sign}), 0), 0)" for sign in signs)
     return (
         recent.where("rrp IS NOT NULL")
-        .join(usual, "regionid", "left")
+        .join(splittable(usual), "regionid", "left")
         .selectExpr(*interval, f"rrp >= {threshold} AS is_spike", f"array({listed}) AS signs")
     )

@@ -5,18 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
-from gridsheaf.loading.screening import ROW_DESCRIPTION
 from gridsheaf.loading.tables import Versions
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.reports.inventory import with_row_counts
 from gridsheaf.sources.binary import BinarySource
+from gridsheaf.sources.rows import ROW_DESCRIPTION, ROW_SCHEMA
 
 _LEDGER_SCHEMA = "path string, run_no int"
-_ROW_SCHEMA = (
-    "path string, section_line bigint, line_no bigint, run_no int, publish_datetime timestamp, "
-    "report_type string, report_subtype string, report_version int, "
-    "column_headers array<string>, datarow array<string>"
-)
 
 
 class StagedRun(NamedTuple):
@@ -66,7 +61,7 @@ class IncrementalLoad:
 
     def rows(self) -> DataFrame:
         """All data rows loaded so far."""
-        return self._read("rows", _ROW_SCHEMA)
+        return self._read("rows", f"{ROW_SCHEMA}, run_no int")
 
     def summary(self) -> DataFrame:
         """The ledger, with the ``n_rows`` that each archive has in the table."""

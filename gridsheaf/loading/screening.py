@@ -12,9 +12,7 @@ from gridsheaf.plans.projections import named
 from gridsheaf.quality.files import COMPLETENESS, judge_lines
 from gridsheaf.sources.base import REPORT_KEY, FileSource, split_lines
 from gridsheaf.sources.lines import LineSource
-
-# What a stored raw row says about its section, so that it can be read without its file.
-ROW_DESCRIPTION = ("publish_datetime", *REPORT_KEY, "column_headers")
+from gridsheaf.sources.rows import ROW_DESCRIPTION
 
 
 class Screened(NamedTuple):
@@ -31,15 +29,14 @@ def screen_lines(source: LineSource, target: str) -> Screened:
     values than its section has names. Short rows are sound: trailing empty fields may be left off.
     """
     spark = source.lines().sparkSession
-    lines = judge_lines(source, "section_line", *ROW_DESCRIPTION)
-    many_commas = "octet_length(line) - octet_length(replace(line, ',')) > size(column_headers) + 3"
-    too_long = f"IF({many_commas}, size({payload(fields('line'))}) > size(column_headers), false)"
+    lines = judge_lines(source, "section_line", *ROW_DESCRIPTION, "size(column_headers) AS n_names")
+    many_commas = "octet_length(line) - octet_length(replace(line, ',')) > n_names + 3"
+    too_long = f"IF({many_commas}, size({payload(fields('line'))}) > n_names, false)"
     faulty = lines.where(
         f"IF(verdict = 'row', {too_long}, verdict NOT IN ('section', 'header_or_footer'))"
     ).selectExpr("path", "line_no", "IF(verdict = 'row', 'too_long', verdict) AS reason", "line")
-    sound = split_lines(lines.where("verdict = 'row'").drop("verdict")).where(
-        "size(datarow) <= size(column_headers)"
-    )
+    rows = split_lines(lines.where("verdict = 'row'").drop("verdict"))
+    sound = rows.where("size(datarow) <= n_names").drop("n_names")
 
     accepted, quarantine = Table(spark, f"{target}/accepted"), Table(spark, f"{target}/quarantine")
     run_together(spark, [lambda: accepted.replace(sound), lambda: quarantine.replace(faulty)])

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
+from gridsheaf.functions.values import identifier
 from gridsheaf.plans.projections import measure
 from gridsheaf.plans.scratch import checkpoint
 
@@ -98,8 +99,7 @@ class Table:
         reader = self._spark.read.schema(schema)
         if "" not in latest["live"]:
             reader = reader.option("basePath", self._versions.root.path)
-        quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
-        return reader.parquet(*folders).selectExpr(*quoted)
+        return reader.parquet(*folders).selectExpr(*map(identifier, schema.names))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.functions.market_time import plus_seconds, time_bucket
 from gridsheaf.operators.graphs import find_roots
+from gridsheaf.operators.groups import with_group_totals
+from gridsheaf.plans.joins import splittable
 from gridsheaf.plans.projections import named
 
 AFTERMATH_SECONDS = 2 * 3600
@@ -31,8 +33,8 @@ def notice_aftermath(
         .join(bucketed_prices, ["regionid", "bucket"], "left")
         .groupBy(*described)
         .agg(*named(n_prices=f"count(rrp) {follows}", max_rrp=f"max(rrp) {follows}"))
-        .join(types.selectExpr("typeid", "description AS type_description"), "typeid", "left")
-        .selectExpr(*described, "type_description", "n_prices", "max_rrp")
+        .join(splittable(types.select("typeid", "description")), "typeid", "left")
+        .selectExpr(*described, "description AS type_description", "n_prices", "max_rrp")
     )
 
 
@@ -42,7 +44,6 @@ def threads(notices: DataFrame) -> DataFrame:
     A notice updates the one it refers to only if that exists and has a smaller id.
     """
     rooted = find_roots(notices.select("noticeid", "refersto"))
-    sizes = rooted.groupBy("root").agg(*named(thread_size="count(*)"))
-    return rooted.join(sizes, "root").selectExpr(
+    return with_group_totals(rooted, ["root"], "node", thread_size=("sum", "1")).selectExpr(
         "node AS noticeid", "root AS root_id", "CAST(depth AS INT) AS depth", "thread_size"
     )

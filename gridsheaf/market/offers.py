@@ -13,10 +13,11 @@ from gridsheaf.functions.market_time import (
     plus_seconds,
     utc_date,
 )
+from gridsheaf.functions.values import as_number
 from gridsheaf.market.prices import REGION_INTERVAL
 from gridsheaf.market.register import registrations, with_registration
 from gridsheaf.operators.ordered import last_row, over
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import compute_once, named
 from gridsheaf.reports.model import (
     BANDS,
     DAY_OFFER,
@@ -32,14 +33,14 @@ _VOLUMES = [f"bandavail{band}" for band in BANDS]
 
 
 def final_offers(source: ReportSource) -> DataFrame:
-    """Per unit, day and period: the ``prices`` and ``volumes`` of the day's highest version.
+    """Per unit, day and period: the ``prices`` and raw ``volumes`` of the day's highest version.
 
     If that version has no volumes, no earlier one stands in for it.
     """
     days = revisions(source, DAY_OFFER, *_PRICES)
     final_days = last_row(days, ["duid", "settlementdate"], ["versionno", *REVISION_ORDER])
     prices = final_days.selectExpr(*DAY_OFFER.key, f"array({', '.join(_PRICES)}) AS prices")
-    periods = revisions(source, PERIOD_OFFER, *_VOLUMES)
+    periods = revisions(source, PERIOD_OFFER, raw=_VOLUMES)
     return (
         latest_revisions(periods.where(f"periodid BETWEEN 1 AND {INTERVALS_PER_DAY}"), PERIOD_OFFER)
         .join(prices.hint("shuffle_hash"), list(DAY_OFFER.key))
@@ -57,10 +58,11 @@ def final_offers(source: ReportSource) -> DataFrame:
 
 def unfold_bands(offers: DataFrame) -> DataFrame:
     """One row per offer and ``band`` with a volume above 0: its ``price`` and ``mw``."""
-    return (
-        offers.selectExpr("* EXCEPT (volumes)", "posexplode(volumes) AS (offset, mw)")
-        .where("mw > 0")
-        .selectExpr("* EXCEPT (prices, offset)", "offset + 1 AS band", "prices[offset] AS price")
+    bands = offers.selectExpr("* EXCEPT (volumes)", "posexplode(volumes) AS (offset, volume)")
+    # Most bands are empty, and are dropped without being typed.
+    typed = compute_once(bands.where("volume != '0'"), ["*"], mw=as_number("volume"))
+    return typed.where("mw > 0").selectExpr(
+        "* EXCEPT (prices, offset, volume)", "offset + 1 AS band", "prices[offset] AS price"
     )
 
 

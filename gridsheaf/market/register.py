@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gridsheaf.operators.graphs import connected_components
+from gridsheaf.operators.groups import with_group_totals
 from gridsheaf.operators.periods import with_period_in_force
-from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.reports.model import REGISTRATION, UNIT_SOLUTION, current_rows
 from gridsheaf.sources.base import ReportSource
 
@@ -40,28 +39,21 @@ def portfolios(periods: DataFrame) -> DataFrame:
     """Group units that are linked, through any chain, by ever sharing a station or an owner.
 
     Units are linked to their stations and owners, not to each other, so an owner of many units
-    adds as many links and not all their pairs. Units' nodes sort first, which makes the least
-    node of a group its least unit.
+    adds as many links and not all their pairs. A node's first character tells its kind. Units
+    sort first, which makes the least node of a group its least unit.
     """
-    periods = checkpoint(
-        periods.selectExpr("'1' || duid AS node", "stationid", "participantid").distinct()
+    linked_to = "array_compact(array('1' || duid, '2' || stationid, '3' || participantid))"
+    nodes = connected_components(periods.selectExpr("'1' || duid", f"explode({linked_to})"))
+    sized = with_group_totals(
+        nodes,
+        ["component"],
+        "node",
+        n_units=("sum", "int(startswith(node, '1'))"),
+        n_participants=("sum", "int(startswith(node, '3'))"),
     )
-    links = periods.selectExpr(
-        "node", "explode(array_compact(array('2' || stationid, '3' || participantid)))"
-    )
-    members = checkpoint(
-        periods.join(connected_components(links), "node", "left").selectExpr(
-            "substring(node, 2) AS duid",
-            "substring(coalesce(component, node), 2) AS group_id",
-            "participantid",
-        )
-    )
-    groups = members.groupBy("group_id").agg(
-        *named(n_units="count(DISTINCT duid)", n_participants="count(DISTINCT participantid)")
-    )
-    return (
-        members.select("duid", "group_id")
-        .distinct()
-        .join(groups, "group_id")
-        .select("duid", "group_id", "n_units", "n_participants")
+    return sized.where("startswith(node, '1')").selectExpr(
+        "substring(node, 2) AS duid",
+        "substring(component, 2) AS group_id",
+        "n_units",
+        "n_participants",
     )

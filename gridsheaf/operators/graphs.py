@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from gridsheaf.operators import shortcuts
+from gridsheaf.plans.joins import splittable
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
 
@@ -19,21 +20,23 @@ cloudpickle.register_pickle_by_value(shortcuts)
 def connected_components(links: DataFrame, slab_rows: int = shortcuts.SLAB_ROWS) -> DataFrame:
     """The least node of each component, from a frame of two non-null columns of linked nodes.
 
-    Gives ``node`` and ``component`` for every node but those least ones themselves. Alternates
+    Gives ``node`` and ``component`` for every node, also one linked only to itself. Alternates
     the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Both are a minimum and a join, so no task has to hold a hub's neighbours.
     """
-    links = links.toDF("node", "lower")
+    links = checkpoint(links.toDF("node", "lower"))
+    nodes = links.selectExpr("explode(array(node, lower)) AS node").distinct()
     contract = partial(shortcuts.contract_links, slab_rows=slab_rows)
     while True:
         links = checkpoint(links.mapInArrow(contract, links.schema).distinct())
         if _are_stars(links):
-            return links.toDF("node", "component")
+            placed = nodes.join(links.hint("merge"), "node", "left")
+            return placed.selectExpr("node", "coalesce(lower, node) AS component")
         links = _small_star(_large_star(links))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least="min(lower)")).hint("merge")
+    return splittable(links.groupBy("node").agg(*named(least="min(lower)"))).hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

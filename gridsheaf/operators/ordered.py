@@ -1,4 +1,4 @@
-"""Operators over the rows of a key in order: first rows, neighbours, running totals, medians.
+"""Operators over the rows of a key in order: first rows, neighbours, totals, ranks, medians.
 
 A window partitioned by key sorts all rows of a busy key in one task. These operators also take a
 *bucket*: a SQL expression that follows the order and cuts each key's rows into stretches of
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gridsheaf.plans.joins import broadcast_if_small, splittable, total_bytes
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
 
@@ -128,6 +129,26 @@ def with_running_total(
     )
 
 
+def with_rank(frame: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+    """Number each key's rows from 1 by ``position``, a whole number that is unique within the key.
+
+    No row is sorted. Every 64 positions become one word with a bit for each that is taken, the
+    words are counted up, and a row's rank is its word's total less the bits above its own.
+    The frame is read twice, so it should be cheap or stored.
+    """
+    cell, bit_no = [*keys, "_word"], f"int({position} & 63)"
+    placed = frame.selectExpr("*", f"shiftright({position}, 6) AS _word")
+    words = checkpoint(
+        placed.groupBy(*cell).agg(*named(_bits=f"bit_or(shiftleft(1L, {bit_no}))", _n="count(*)"))
+    )
+    counted = with_running_total(words, keys, ["_word"], "shiftright(_word, 12)", _up_to="_n")
+    lookup = broadcast_if_small(counted.drop("_n"), total_bytes(words), "shuffle_hash")
+    return placed.join(lookup, cell).selectExpr(
+        *(f"`{column}`" for column in frame.columns),
+        f"_up_to + 1 - bit_count(shiftrightunsigned(_bits, {bit_no})) AS {name}",
+    )
+
+
 def exact_median(frame: DataFrame, keys: Sequence[str], value: str, bucket: str) -> DataFrame:
     """The ``median`` of a column's non-null values for each key that has any.
 
@@ -138,7 +159,7 @@ def exact_median(frame: DataFrame, keys: Sequence[str], value: str, bucket: str)
     sizes = counts.groupBy(*keys).agg(*named(_size="sum(_n)"))
     return (
         with_running_total(counts, keys, [value], bucket, _up_to="_n")
-        .join(sizes, list(keys))
+        .join(splittable(sizes), list(keys))
         .where("2 * _up_to >= _size AND 2 * (_up_to - _n) <= _size")
         .groupBy(*keys)
         .agg(*named(median=f"avg({value})"))

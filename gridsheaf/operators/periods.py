@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gridsheaf.operators.ordered import first_rows
 from gridsheaf.plans.joins import broadcast_if_small, row_bytes
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint, scratch_table
@@ -32,29 +33,33 @@ def with_period_in_force(
     a key with more than ``most_to_list`` are matched through cells of time instead, so that no
     key compares all its events with all its periods.
     """
-    periods = checkpoint(periods)
-    sizes = periods.groupBy(key).agg(*named(n="count(*)", n_bytes=f"sum({row_bytes(periods)})"))
-    n_bytes, most = measure(sizes, n_bytes="coalesce(sum(n_bytes), 0)", most="coalesce(max(n), 0)")
-    if most <= most_to_list:
-        return _search_lists(events, periods, key, time, start, end, n_bytes)
+    details = [start, *(name for name in periods.columns if name not in (key, start))]
+    latest = first_rows(periods, [key], [f"{start} DESC"], most_to_list + 1, "_place")
+    latest_first = f"sort_array(collect_list(struct({', '.join(details)})), false)"
+    lists = checkpoint(
+        latest.groupBy(key).agg(*named(_periods=latest_first, _bytes=f"sum({row_bytes(periods)})"))
+    )
+    is_crowded = f"size(_periods) > {most_to_list:d}"
+    found = measure(lists, n_bytes="coalesce(sum(_bytes), 0)", any_crowded=f"any({is_crowded})")
+    lookup = broadcast_if_small(lists, found.n_bytes)
+    if not found.any_crowded:
+        return _search_lists(events, lookup, key, time, start, end)
 
     events = scratch_table(events, "events")
-    crowded = broadcast_if_small(sizes.where(f"n > {most_to_list:d}").select(key), n_bytes)
-    few = [frame.join(crowded, key, "left_anti") for frame in (events, periods)]
-    many = [frame.join(crowded, key, "left_semi") for frame in (events, periods)]
-    return _search_lists(*few, key, time, start, end, n_bytes).unionByName(
-        _search_cells(*many, key, time, start, end)
+    crowded = broadcast_if_small(lists.where(is_crowded).select(key), found.n_bytes)
+    of_few = events.join(crowded, key, "left_anti")
+    of_many = events.join(crowded, key, "left_semi")
+    many = checkpoint(periods.join(crowded, key, "left_semi"))
+    return _search_lists(of_few, lookup, key, time, start, end).unionByName(
+        _search_cells(of_many, many, key, time, start, end)
     )
 
 
 def _search_lists(
-    events: DataFrame, periods: DataFrame, key: str, time: str, start: str, end: str, n_bytes: int
+    events: DataFrame, lists: DataFrame, key: str, time: str, start: str, end: str
 ) -> DataFrame:
-    details = [start, *(name for name in periods.columns if name not in (key, start))]
-    latest_first = f"sort_array(collect_list(struct({', '.join(details)})), false)"
-    lists = periods.groupBy(key).agg(*named(_periods=latest_first))
     covers = f"p.{start} < {time} AND (p.{end} IS NULL OR {time} <= p.{end})"
-    return events.join(broadcast_if_small(lists, n_bytes), key, "left").selectExpr(
+    return events.join(lists, key, "left").selectExpr(
         *events.columns, f"inline_outer(slice(filter(_periods, p -> {covers}), 1, 1))"
     )
 

@@ -9,12 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.market_time import DAY_SECONDS, plus_seconds, time_bucket
+from gridsheaf.operators.groups import check_mergeable
 from gridsheaf.operators.ordered import over
 from gridsheaf.plans.projections import named
 
-# How a run's value follows from those of its rows, or equally from those of its parts.
-MERGEABLE = ("sum", "min", "max")
-
 
 def find_runs(
     frame: DataFrame, keys: Sequence[str], time: str, continues: str, **merge: str
@@ -22,23 +20,19 @@ def find_runs(
     """Group each key's rows, in time order, into longest runs.
 
     ``continues`` is a SQL condition on ``step``, the seconds since the key's row before. Each
-    keyword names a column and one of ``MERGEABLE``. Gives one row per run: the keys,
+    keyword names a column and ``sum``, ``min`` or ``max``. Gives one row per run: the keys,
     ``first_time``, ``last_time`` and the merged columns.
     """
-    return join_runs(daily_runs(frame, keys, time, continues, **merge), keys, continues, **merge)
+    rows = frame.selectExpr(*keys, *merge, f"{time} AS first_time", f"{time} AS last_time")
+    return join_runs(daily_runs(rows, keys, continues, **merge), keys, continues, **merge)
 
 
-def daily_runs(
-    frame: DataFrame, keys: Sequence[str], time: str, continues: str, **merge: str
-) -> DataFrame:
-    """The runs within each calendar day; ``at_edge`` marks a key's first and last of the day."""
-    rows = frame.selectExpr(
-        *keys,
-        *merge,
-        f"{time} AS first_time",
-        f"{time} AS last_time",
-        f"{time_bucket(time, DAY_SECONDS)} AS _group",
-    )
+def daily_runs(parts: DataFrame, keys: Sequence[str], continues: str, **merge: str) -> DataFrame:
+    """Join parts of runs, each from ``first_time`` to ``last_time``, within each calendar day.
+
+    ``at_edge`` marks a key's first and last run of the day.
+    """
+    rows = parts.selectExpr("*", f"{time_bucket('first_time', DAY_SECONDS)} AS _group")
     in_day = over([*keys, "_group"], ["first_time"])
     edge = f"lag(first_time) {in_day} IS NULL OR lead(first_time) {in_day} IS NULL"
     marked = rows.selectExpr("*", f"{edge} AS at_edge")
@@ -56,8 +50,7 @@ def join_runs(runs: DataFrame, keys: Sequence[str], continues: str, **merge: str
 def _merge_neighbours(
     runs: DataFrame, keys: Sequence[str], continues: str, merge: dict[str, str]
 ) -> DataFrame:
-    if unknown := set(merge.values()) - set(MERGEABLE):
-        raise ValueError(f"runs cannot be merged with {', '.join(sorted(unknown))}")
+    check_mergeable(*merge.values())
     in_group = over([*keys, "_group"], ["first_time"])
     merged = {"first_time": "min", "last_time": "max", **merge}
     return (

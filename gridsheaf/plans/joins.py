@@ -1,9 +1,9 @@
-"""Broadcasting behind a size check. Nothing else in the library asks for a broadcast."""
+"""How the smaller side of a join travels. Nothing else in the library asks for a broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from gridsheaf.plans.projections import measure
+from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.gridsheaf.broadcastLimitBytes"
@@ -15,8 +15,7 @@ _SLOT_BYTES = 16
 
 def fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
     """Whether a frame of a measured size may be sent to every executor."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return n_bytes <= int(limit)
+    return n_bytes <= _broadcast_limit(frame)
 
 
 def broadcast_if_small(frame: DataFrame, n_bytes: int, otherwise: str = "merge") -> DataFrame:
@@ -42,6 +41,37 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, total_bytes(stored))
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a join side with one row per key for meeting a side in which one key is hot.
+
+    Spark splits a skewed join only if both sides are shuffled for it. A side that was just grouped
+    by the key is not, and would pull all rows of the hot key into its own task.
+    """
+    return lookup.hint("rebalance")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key is not in a frame too large to broadcast.
+
+    The wanted keys set bits in a bitmap whose size is fixed by the broadcast limit. Every matching
+    row passes, and the exact join that follows removes the few others.
+    """
+    n_words = max(1, _broadcast_limit(rows) // (4 * _SLOT_BYTES))
+    word = f"pmod(shiftright(xxhash64({key}), 6), {n_words}) AS _word"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63)) AS _bit"
+    bitmap = wanted.selectExpr(word, bit).groupBy("_word").agg(*named(_bits="bit_or(_bit)"))
+    return (
+        rows.selectExpr("*", word, bit)
+        .join(bitmap.hint("broadcast"), "_word")
+        .where("(_bits & _bit) != 0")
+        .drop("_word", "_bit", "_bits")
+    )
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _content_bytes(column: str, data_type: DataType) -> str | None:
     nested = (ArrayType, MapType, StructType)
     if isinstance(data_type, StringType):

@@ -1,13 +1,28 @@
-"""How many tasks the parsing of report text deserves.
+"""How many tasks the reading of report files deserves.
 
-Spark sizes tasks by stored bytes. Report text compresses about tenfold and is costly to parse, so
-a small input gets too few.
+Spark sizes tasks by stored bytes and by the number of files. Report text compresses about tenfold
+and is costly to parse, so a small table gets too few; a folder of tiny files gets too many.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
+# A task that starts Python costs about as much as parsing a megabyte of text.
+_LEAST_TEXT_BYTES_PER_TASK = 8 << 20
+# Spark puts the largest files into the first tasks, so joining many would make one a straggler.
+_MOST_TASKS_TO_JOIN = 8
 
-def tasks_to_fill_cluster(spark: SparkSession, scan_tasks: int) -> int | None:
+
+def tasks_to_fill_cluster(scan: DataFrame) -> int | None:
     """One task per core if a scan would leave half of the cores idle, else None."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if 2 * scan_tasks <= cores else None
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * scan.rdd.getNumPartitions() <= cores else None
+
+
+def join_tiny_tasks(scan: DataFrame, n_tasks: int, text_bytes: int) -> DataFrame:
+    """Join neighbouring tasks of a scan that hold very little text, keeping all cores busy."""
+    enough = max(
+        text_bytes // _LEAST_TEXT_BYTES_PER_TASK,
+        n_tasks // _MOST_TASKS_TO_JOIN,
+        3 * scan.sparkSession.sparkContext.defaultParallelism,
+    )
+    return scan.coalesce(enough) if enough < n_tasks else scan

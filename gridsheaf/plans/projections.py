@@ -1,6 +1,6 @@
 """Projections and aggregations written as SQL text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +16,21 @@ def measure(frame: DataFrame, **aggregates: str) -> Row:
     return frame.selectExpr(*(f"{sql} AS `{name}`" for name, sql in aggregates.items())).first()
 
 
+def collect_at_most(frame: DataFrame, most: int, what: str) -> list[Row]:
+    """All rows of a frame of schema information. More than ``most`` is an error, never a cut."""
+    rows = frame.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"found more than {most:,} {what}")
+    return rows
+
+
+def where_all(frame: DataFrame, conditions: Iterable[Column | str]) -> DataFrame:
+    """The rows that meet every condition."""
+    for condition in conditions:
+        frame = frame.where(condition)
+    return frame
+
+
 def compute_once(frame: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
     """Select ``keep`` and costly expressions that later filters must not evaluate again.
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.market_time import utc_date
-from gridsheaf.operators.ordered import exact_median
+from gridsheaf.operators.groups import with_group_totals
+from gridsheaf.operators.ordered import exact_median, with_rank
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.sources.base import FileSource
-from gridsheaf.sources.chunks import number_data_lines
 
 LATE_AFTER_SECONDS = 3600
+# A feed is named after the top folder of its files.
+FEED = "substring_index(path, '/', 1)"
 
 
 def find_copies(source: FileSource) -> DataFrame:
@@ -21,14 +23,12 @@ def find_copies(source: FileSource) -> DataFrame:
     rest get a digest of 240 bits: the sum of SHA-256 over each line with its rank in the file.
     """
     lines = source.lines()
-    rough = lines.groupBy("path").agg(
-        *named(n_lines="count(*)", digest=_sum_of("xxhash64(line)"))
-    )
+    rough = lines.groupBy("path").agg(*named(n_lines="count(*)", digest=_sum_of("xxhash64(line)")))
     suspects = lookup_side(_sharing_a_digest(rough).select("path"))
 
     words = [f"conv(substring(sha, {1 + 15 * index}, 15), 16, 10)" for index in range(4)]
     exact = (
-        number_data_lines(lines.join(suspects, "path", "left_semi"))
+        with_rank(source.only_files(suspects).lines(), ["path"], "line_no", "row_no")
         .selectExpr("path", "sha2(row_no || ':' || line, 256) AS sha")
         .groupBy("path")
         .agg(*named(n_lines="count(*)", digest=f"array({', '.join(map(_sum_of, words))})"))
@@ -43,11 +43,9 @@ def _sum_of(word: str) -> str:
 
 
 def _sharing_a_digest(files: DataFrame) -> DataFrame:
-    files = checkpoint(files)
-    groups = files.groupBy("n_lines", "digest").agg(
-        *named(n_copies="count(*)", first_path="min(path)")
-    )
-    return files.join(groups.where("n_copies > 1"), ["n_lines", "digest"])
+    totals = {"n_copies": ("sum", "1"), "first_path": ("min", "path")}
+    grouped = with_group_totals(checkpoint(files), ["n_lines", "digest"], "path", **totals)
+    return grouped.where("n_copies > 1")
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -31,16 +31,15 @@ _VERDICT = f"""CASE
 
 
 def judge_lines(source: LineSource, *columns: str) -> DataFrame:
-    """Every line with the named section ``columns`` and a ``verdict``.
+    """Every line with SQL expressions ``columns`` over its section, and a ``verdict``.
 
     Sound lines are a ``header_or_footer``, a ``section`` or a ``row``. Faulty ones get the first
     that applies of ``after_footer``, ``blank``, ``unknown_kind``, ``open_quote``, ``orphan`` (a D
     record before any section) and ``mislabelled`` (one that names another report than its section).
     """
-    lines = source.lines_in_context(
-        "footer_line", "is_section", "section_label", f"{_ROW_START} AS row_start", *columns
-    )
-    return compute_once(lines, ["path", "line_no", "line", *columns], verdict=_VERDICT)
+    context = ["footer_line", "is_section", "section_label"]
+    lines = source.lines_in_context(*context, f"{_ROW_START} AS row_start", *columns)
+    return compute_once(lines, ["*"], verdict=_VERDICT).drop(*context, "row_start")
 
 
 def check_files(source: LineSource) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.market.register import registered_output
-from gridsheaf.quality import consistency, deliveries, values
+from gridsheaf.quality import consistency, data_model, deliveries, values
 from gridsheaf.quality.files import check_archives, check_files
 from gridsheaf.reports.model import PRICE, REGION_SUMMARY, UNIT_SOLUTION, current_rows, revisions
 from gridsheaf.sources.landing import Landing
@@ -32,13 +32,13 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def check_values_against_model(spark: SparkSession, folder: str) -> DataFrame:
     """List the missing keys and mistyped values in the plain files."""
     landing = Landing(spark, folder)
-    return values.model_violations(landing.plain_files(), landing.table("model_columns"))
+    return data_model.model_violations(landing.plain_files(), landing.table("model_columns"))
 
 
 def repeated_report_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how often the primary key of each modelled report repeats in the archives."""
     landing = Landing(spark, folder)
-    return values.key_repeats(landing.archives(), landing.table("model_columns"))
+    return data_model.key_repeats(landing.archives(), landing.table("model_columns"))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,26 +1,16 @@
-"""Profiles of report values, and checks of them against a published data model.
-
-A data model is a table of ``report_type``, ``report_subtype``, ``column_name``, ``value_type`` and
-``in_key``. It applies to every version of a report.
-"""
+"""Profiles of report values: how they are written, which types they fit, how many differ."""
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.records import position_of
-from gridsheaf.functions.values import CONVERSIONS, as_text, is_quoted
-from gridsheaf.plans.projections import compute_once, named
+from gridsheaf.functions.values import CONVERSIONS, is_quoted
+from gridsheaf.plans.projections import named
 from gridsheaf.reports.cells import column_ids, column_values
 from gridsheaf.sources.base import REPORT_KEY, FileSource, ReportSource
 
 # 2**14 registers give a standard error of 0.8 percent, and small counts are all but exact.
 SKETCH_BITS = 14
 
-_FAMILY = ["report_type", "report_subtype"]
 _CHECKED_TYPES = ("integer", "number", "time")
-_POSITIONS = (
-    "map_from_entries(transform(array_distinct(array_compact(column_headers)),"
-    f" name -> struct(name, {position_of('name')}))) AS positions"
-)
 
 
 def profile_columns(source: FileSource) -> DataFrame:
@@ -77,56 +67,3 @@ def estimate_cardinality(source: ReportSource) -> DataFrame:
         .agg(*named(n_values="count(*)", approx_distinct=f"hll_sketch_estimate({sketch})"))
     )
     return column_ids(source).join(estimates, "column_id").drop("column_id")
-
-
-def model_violations(source: ReportSource, model: DataFrame) -> DataFrame:
-    """One row per value that is a ``missing_key`` or of a ``bad_type``, with its place."""
-    fits_type = " ".join(
-        f"WHEN '{kind}' THEN {CONVERSIONS[kind]('raw_value')} IS NOT NULL" for kind in _CHECKED_TYPES
-    )
-    problem = f"""CASE
-        WHEN {as_text("raw_value")} IS NULL THEN IF(in_key, 'missing_key', NULL)
-        WHEN NOT CASE value_type {fits_type} ELSE true END THEN 'bad_type' END"""
-    checks = model.where(f"in_key OR value_type IN {_CHECKED_TYPES}")
-    place = ["path", "line_no", "column_name", "report_subtype"]
-    cells = compute_once(
-        source.rows(*_FAMILY, _POSITIONS).join(checks, _FAMILY),
-        [*place, "value_type", "in_key"],
-        raw_value=_raw_value("column_name"),
-    )
-    return cells.selectExpr(*place, "raw_value", f"{problem} AS problem").where("problem IS NOT NULL")
-
-
-def key_repeats(source: ReportSource, model: DataFrame) -> DataFrame:
-    """Per modelled report: how often its key, compared as text, repeats in and across files."""
-    key_names = (
-        model.where("in_key")
-        .groupBy(*_FAMILY)
-        .agg(*named(key_names="sort_array(collect_set(column_name))"))
-    )
-    raw_key = f"transform(key_names, name -> {_raw_value('name')})"
-    return (
-        source.rows(*_FAMILY, _POSITIONS)
-        .join(key_names, _FAMILY)
-        .selectExpr(*_FAMILY, "path", f"transform({raw_key}, raw -> {as_text('raw')}) AS key")
-        .groupBy(*_FAMILY, "key", "path")
-        .agg(*named(n="count(*)"))
-        .groupBy(*_FAMILY, "key")
-        .agg(*named(n="sum(n)", n_files="count(*)"))
-        .selectExpr("*", "forall(key, part -> part IS NOT NULL) AS whole")
-        .groupBy(*_FAMILY)
-        .agg(
-            *named(
-                n_rows="sum(n)",
-                n_keyless="sum(IF(whole, 0, n))",
-                n_keys="count_if(whole)",
-                n_repeated_keys="count_if(whole AND n > 1)",
-                n_cross_file_keys="count_if(whole AND n_files > 1)",
-                max_copies="max(IF(whole, n, 0))",
-            )
-        )
-    )
-
-
-def _raw_value(name: str) -> str:
-    return f"get(datarow, try_element_at(positions, {name}))"

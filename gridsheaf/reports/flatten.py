@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.functions.records import position_of
 from gridsheaf.functions.values import string_literal
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import collect_at_most, named
 from gridsheaf.sources.base import REPORT_KEY, ROW_PLACE, ReportSource
 from gridsheaf.sources.chunks import as_source
 
@@ -33,6 +33,15 @@ class ReportKey(NamedTuple):
         """``TYPE_SUBTYPE_VERSION``, the name of the report's view or table."""
         return "_".join(map(str, self))
 
+    @property
+    def is_section(self) -> str:
+        """A SQL condition on section columns: the section is one of this report."""
+        return (
+            f"(report_type = {string_literal(self.report_type)}"
+            f" AND report_subtype = {string_literal(self.report_subtype)}"
+            f" AND report_version = {self.report_version:d})"
+        )
+
 
 class ReportNotFound(LookupError):
     """No section of the requested report exists."""
@@ -79,12 +88,9 @@ def discover_reports(source: ReportSource) -> dict[ReportKey, list[str]]:
         .groupBy(*REPORT_KEY, "name")
         .agg(*named(position="avg(position)"))
         .orderBy(*REPORT_KEY, "position", "name")
-        .take(MOST_DISCOVERED_COLUMNS + 1)
     )
-    if len(found) > MOST_DISCOVERED_COLUMNS:
-        raise ValueError(f"the files name more than {MOST_DISCOVERED_COLUMNS:,} report columns")
     reports: dict[ReportKey, list[str]] = {}
-    for *key, name, _ in found:
+    for *key, name, _ in collect_at_most(found, MOST_DISCOVERED_COLUMNS, "report columns"):
         columns = reports.setdefault(ReportKey(*key), [])
         if name is not None:
             columns.append(name)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from gridsheaf import globs
 from gridsheaf.functions.values import string_literal
-from gridsheaf.operators.ordered import first_rows
+from gridsheaf.operators.ordered import first_rows, with_rank
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
-from gridsheaf.sources.base import REPORT_KEY, FileSource, ReportSource, split_lines
-from gridsheaf.sources.chunks import number_data_lines
+from gridsheaf.sources.base import REPORT_KEY, SECTION_PLACE, FileSource, ReportSource, split_lines
 
 
 def reports_found(source: ReportSource) -> DataFrame:
@@ -34,12 +33,13 @@ def with_row_counts(frame: DataFrame, data_lines: DataFrame, *keys: str) -> Data
 def counted_sections(source: FileSource) -> DataFrame:
     """Every section with its ``n_rows``."""
     source = source.reusable()
-    return with_row_counts(source.sections(), source.data_lines(), "path", "section_line")
+    return with_row_counts(source.sections(), source.data_lines(), *SECTION_PLACE)
 
 
 def numbered_rows(source: FileSource, *columns: str) -> DataFrame:
     """The source's rows with ``row_no``, which counts a file's data rows from 1 across sections."""
-    return split_lines(number_data_lines(source.reusable().data_lines(*columns)))
+    lines = source.reusable().data_lines(*columns)
+    return split_lines(with_rank(lines, ["path"], "line_no", "row_no"))
 
 
 def preview(source: FileSource, n_rows: int = 10) -> DataFrame:

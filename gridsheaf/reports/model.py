@@ -1,6 +1,6 @@
 """The market's main reports as typed tables, with repeats and restatements resolved."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,7 @@ def _model(report: str, key: str, **names_by_type: str) -> ReportModel:
 
 UNIT_SOLUTION = _model(
     "TRADING/UNIT_SOLUTION",
-    key="settlementdate duid",
+    key="duid settlementdate",
     time="settlementdate lastchanged",
     text="duid",
     integer="runno tradetype periodid semidispatchcap",
@@ -112,23 +112,28 @@ def prepared_for(source: ReportSource, *models: ReportModel) -> ReportSource:
     return source.where(" OR ".join(model.is_section for model in models)).reusable()
 
 
-def typed_rows(source: ReportSource, model: ReportModel, *columns: str) -> DataFrame:
+def typed_rows(
+    source: ReportSource, model: ReportModel, *columns: str, raw: Sequence[str] = ()
+) -> DataFrame:
     """Every data row of a report: its place and ``datarow``, then its typed values.
 
-    The key, ``lastchanged`` and ``columns`` are typed. A value that does not fit is null.
+    The key, ``lastchanged`` and ``columns`` are typed. A value that does not fit is null. The
+    columns ``raw`` stay as written, for a job that types only those that it turns out to need.
     """
     names = list(dict.fromkeys([*model.key, *columns, "lastchanged"]))
     sections = source.where(model.is_section)
-    rows, raw_values = rows_by_name(sections, [name.upper() for name in names])
-    # Picking and typing in one step would make a wide report's code too long for the JVM to compile.
-    raw = compute_once(rows, [*ROW_PLACE, "datarow"], **dict(zip(names, raw_values)))
+    rows, raw_values = rows_by_name(sections, [name.upper() for name in [*names, *raw]])
+    # Picking and typing in one step would make a wide report's code too long for the JVM's JIT.
+    picked = compute_once(rows, [*ROW_PLACE, "datarow"], **dict(zip([*names, *raw], raw_values)))
     typed = {name: CONVERSIONS[model.value_types[name]](name) for name in names}
-    return compute_once(raw, [*ROW_PLACE, "datarow"], **typed)
+    return compute_once(picked, [*ROW_PLACE, "datarow", *raw], **typed)
 
 
-def revisions(source: ReportSource, model: ReportModel, *columns: str) -> DataFrame:
+def revisions(
+    source: ReportSource, model: ReportModel, *columns: str, raw: Sequence[str] = ()
+) -> DataFrame:
     """The typed rows that have a whole key, superseded ones included."""
-    return typed_rows(source, model, *columns).where(model.has_key).drop("datarow")
+    return typed_rows(source, model, *columns, raw=raw).where(model.has_key).drop("datarow")
 
 
 def latest_revisions(rows: DataFrame, model: ReportModel) -> DataFrame:

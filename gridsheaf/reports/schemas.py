@@ -6,9 +6,7 @@ from gridsheaf.functions.records import position_of
 from gridsheaf.operators.ordered import over
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
-from gridsheaf.sources.base import REPORT_KEY, ReportSource
-
-_FAMILY = ["report_type", "report_subtype"]
+from gridsheaf.sources.base import REPORT_FAMILY, REPORT_KEY, ReportSource
 
 
 def layouts(source: ReportSource) -> DataFrame:
@@ -61,7 +59,7 @@ def schema_catalog(source: ReportSource) -> DataFrame:
 def schema_changes(source: ReportSource) -> DataFrame:
     """The columns that each version of a report adds to or removes from the one before it."""
     seen = checkpoint(layouts(source))
-    by_version = over(_FAMILY, ["report_version"])
+    by_version = over(REPORT_FAMILY, ["report_version"])
     versions = (
         seen.select(*REPORT_KEY)
         .distinct()
@@ -76,13 +74,13 @@ def schema_changes(source: ReportSource) -> DataFrame:
     claims = report_columns(seen).join(versions, list(REPORT_KEY))
     return (
         claims.selectExpr(
-            *_FAMILY,
+            *REPORT_FAMILY,
             "column_name",
             "stack(2, report_version, before, 1, after, report_version, -1)"
             " AS (version, previous_version, claim)",
         )
         .where("version IS NOT NULL AND previous_version IS NOT NULL")
-        .groupBy(*_FAMILY, *named(report_version="version"), "column_name", "previous_version")
+        .groupBy(*REPORT_FAMILY, *named(report_version="version"), "column_name", "previous_version")
         .agg(*named(change="CASE sum(claim) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END"))
         .where("change IS NOT NULL")
     )

@@ -1,10 +1,12 @@
 """SQL over report files: one temporary view per report."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsheaf.functions.values import CONVERSIONS
+from gridsheaf.functions.values import CONVERSIONS, identifier
+from gridsheaf.plans.concurrency import run_together
 from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
 from gridsheaf.sources.base import ReportSource
 from gridsheaf.sources.chunks import as_source
@@ -29,9 +31,12 @@ def register_reports(data: ReportSource | DataFrame) -> list[ReportView]:
     reports = discover_reports(source)
     names = distinct_names([report.name for report in reports])
     views = [ReportView(report, name, reports[report]) for report, name in zip(reports, names)]
-    for view in views:
-        table = flatten(source.having(**view.report._asdict()), view.columns)
-        table.createOrReplaceTempView("`" + view.name.replace("`", "``") + "`")
+
+    def register(view: ReportView) -> None:
+        table = flatten(source.where(view.report.is_section), view.columns)
+        table.createOrReplaceTempView(identifier(view.name))
+
+    run_together(source.sections().sparkSession, [partial(register, view) for view in views])
     return views
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsheaf import globs
-from gridsheaf.functions.records import closes_quotes, quote_parts, row_values
-from gridsheaf.plans.projections import named
+from gridsheaf.functions.records import row_values
+from gridsheaf.plans.projections import compute_once
 
 HEADER_VALUES = (
     "system",
@@ -28,8 +28,10 @@ HEADER_VALUES = (
     "id2",
     "id3",
 )
-REPORT_KEY = ("report_type", "report_subtype", "report_version")
-SECTION_COLUMNS = ("path", "section_line", *HEADER_VALUES, *REPORT_KEY, "column_headers")
+REPORT_FAMILY = ("report_type", "report_subtype")
+REPORT_KEY = (*REPORT_FAMILY, "report_version")
+SECTION_PLACE = ("path", "section_line")
+SECTION_COLUMNS = (*SECTION_PLACE, *HEADER_VALUES, *REPORT_KEY, "column_headers")
 FILE_SECTION_COLUMNS = (*SECTION_COLUMNS, "section_no", "size_bytes")
 FILE_COLUMNS = (
     "path",
@@ -42,9 +44,11 @@ FILE_COLUMNS = (
     "n_lines",
 )
 # Identifies a data row, and sorts rows by file and by their place in it.
-ROW_PLACE = ("path", "section_line", "line_no")
+ROW_PLACE = (*SECTION_PLACE, "line_no")
 
 Condition = Column | str
+# Drops rows from a frame, judging them by its ``path`` column alone.
+FileFilter = Callable[[DataFrame], DataFrame]
 
 
 class ReportSource(ABC):
@@ -69,17 +73,25 @@ class ReportSource(ABC):
         The rows of other sections are dropped before they are split into values.
         """
 
+    def where_header(self, condition: Condition) -> ReportSource:
+        """Keep the sections of the files that meet a condition on the header values.
+
+        Of the other files, a source of archives unpacks no more than the header.
+        """
+        return self.where(condition)
+
     def reusable(self) -> ReportSource:
         """The same source, prepared so that each further pass over it is cheap."""
         return self
 
     def having(self, **wanted: object) -> ReportSource:
         """Keep the sections whose named columns equal a value or lie in a list of values."""
-        tests = [
-            F.col(name).isin(list(value) if isinstance(value, (list, tuple, set)) else [value])
-            for name, value in wanted.items()
-        ]
-        return reduce(lambda source, test: source.where(test), tests, self)
+        source = self
+        for name, value in wanted.items():
+            allowed = list(value) if isinstance(value, list | tuple | set) else [value]
+            test = F.col(name).isin(allowed)
+            source = source.where_header(test) if name in HEADER_VALUES else source.where(test)
+        return source
 
     def identified(self) -> ReportSource:
         """Keep the sections that belong to a report: type, subtype and version are all known."""
@@ -89,6 +101,9 @@ class ReportSource(ABC):
 class FileSource(ReportSource):
     """A source that holds whole files, and so also knows their lines, sizes and footers."""
 
+    # Whether every file is known to be small enough for one task to unpack and parse it.
+    all_small: bool = False
+
     @abstractmethod
     def files(self) -> DataFrame:
         """One row of ``FILE_COLUMNS`` per file, whichever sections are kept."""
@@ -102,8 +117,16 @@ class FileSource(ReportSource):
         """Like :meth:`rows`, but with the unsplit ``line`` in place of ``datarow``."""
 
     @abstractmethod
+    def select_files(self, keep: FileFilter) -> FileSource:
+        """Keep the files that a filter lets through. The others are not opened."""
+
     def where_path(self, condition: Condition) -> FileSource:
-        """Keep the files that meet a condition on ``path``. The others are not opened."""
+        """Keep the files that meet a condition on ``path``."""
+        return self.select_files(lambda frame: frame.where(condition))
+
+    def only_files(self, paths: DataFrame) -> FileSource:
+        """Keep the files whose ``path`` is in a frame."""
+        return self.select_files(lambda frame: frame.join(paths, "path", "left_semi"))
 
     def where_size(self, condition: Condition) -> FileSource:
         """Keep the sections of the files that meet a condition on ``size_bytes``.
@@ -112,12 +135,9 @@ class FileSource(ReportSource):
         """
         return self.where(condition)
 
-    def whole_sections(self) -> DataFrame:
-        """The section columns with ``lines``, each section's data lines. For small files only.
-
-        Lines with an open quote may be among them, and sections without rows may be missing.
-        """
-        return gather_lines(self.data_lines(), self.sections())
+    def parts(self) -> tuple[FileSource, ...]:
+        """The sources that this one is made of, each of which reads its files in one way."""
+        return (self,)
 
     def matching(self, *patterns: str) -> FileSource:
         """Keep the files whose whole path matches one of the glob patterns."""
@@ -128,7 +148,10 @@ class CombinedSource(FileSource):
     """The files of several sources, such as plain and zipped ones, taken together."""
 
     def __init__(self, parts: Iterable[FileSource]):
-        self._parts = tuple(parts)
+        self._parts = tuple(part for source in parts for part in source.parts())
+
+    def parts(self) -> tuple[FileSource, ...]:
+        return self._parts
 
     def files(self) -> DataFrame:
         return self._union(lambda part: part.files())
@@ -139,9 +162,6 @@ class CombinedSource(FileSource):
     def sections(self) -> DataFrame:
         return self._union(lambda part: part.sections())
 
-    def whole_sections(self) -> DataFrame:
-        return self._union(lambda part: part.whole_sections())
-
     def data_lines(self, *columns: str) -> DataFrame:
         return self._union(lambda part: part.data_lines(*columns))
 
@@ -151,8 +171,11 @@ class CombinedSource(FileSource):
     def where(self, condition: Condition) -> CombinedSource:
         return CombinedSource(part.where(condition) for part in self._parts)
 
-    def where_path(self, condition: Condition) -> CombinedSource:
-        return CombinedSource(part.where_path(condition) for part in self._parts)
+    def where_header(self, condition: Condition) -> CombinedSource:
+        return CombinedSource(part.where_header(condition) for part in self._parts)
+
+    def select_files(self, keep: FileFilter) -> CombinedSource:
+        return CombinedSource(part.select_files(keep) for part in self._parts)
 
     def where_size(self, condition: Condition) -> CombinedSource:
         return CombinedSource(part.where_size(condition) for part in self._parts)
@@ -170,18 +193,4 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Lines with an open quote are no records and are dropped.
     """
     others = [f"`{name}`" for name in lines.columns if name != "line"]
-    if_record = f"IF({closes_quotes('line', '_parts')}, array({row_values('line', '_parts')}), NULL)"
-    return lines.selectExpr("*", f"{quote_parts('line')} AS _parts").selectExpr(
-        *others, f"explode({if_record}) AS datarow"
-    )
-
-
-def gather_lines(data_lines: DataFrame, sections: DataFrame, *parts: str) -> DataFrame:
-    """The sections with their ``lines`` in order. The columns ``parts`` cut them into several."""
-    section = ["path", "section_line"]
-    return (
-        data_lines.groupBy(*section, *parts)
-        .agg(*named(lines="sort_array(collect_list(struct(line_no, line))).line"))
-        .join(sections, section)
-        .drop(*parts)
-    )
+    return compute_once(lines, others, datarow=row_values("line")).where("datarow IS NOT NULL")

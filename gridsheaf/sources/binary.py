@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridsheaf.functions import records
-from gridsheaf.plans.projections import compute_once
+from gridsheaf.plans.projections import compute_once, where_all
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources import unpack
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
+    SECTION_PLACE,
     Condition,
+    FileFilter,
     FileSource,
     split_lines,
 )
@@ -40,20 +43,27 @@ class BinarySource(FileSource):
         all_small: whether every file is known to be small enough for the task that unpacks it to
             parse it too. Otherwise the text is dealt out in pieces to many tasks first.
         parse_tasks: how many tasks get these pieces. None leaves that to Spark.
+        all_plain: whether no file is an archive, so that a stored copy would save no unpacking.
     """
 
     contents: DataFrame
     all_small: bool = False
     parse_tasks: int | None = None
+    all_plain: bool = False
     _conditions: tuple[Condition, ...] = ()
+    _header_conditions: tuple[Condition, ...] = ()
     _unpacked: DataFrame | None = None
 
     def where(self, condition: Condition) -> BinarySource:
         return replace(self, _conditions=(*self._conditions, condition))
 
-    def where_path(self, condition: Condition) -> BinarySource:
-        unpacked = None if self._unpacked is None else self._unpacked.where(condition)
-        return replace(self, contents=self.contents.where(condition), _unpacked=unpacked)
+    def where_header(self, condition: Condition) -> BinarySource:
+        header_conditions = (*self._header_conditions, condition)
+        return replace(self.where(condition), _header_conditions=header_conditions)
+
+    def select_files(self, keep: FileFilter) -> BinarySource:
+        unpacked = None if self._unpacked is None else keep(self._unpacked)
+        return replace(self, contents=keep(self.contents), _unpacked=unpacked)
 
     def where_size(self, condition: Condition) -> BinarySource:
         contents = self.contents
@@ -63,7 +73,7 @@ class BinarySource(FileSource):
 
     def reusable(self) -> BinarySource:
         """Unpack once, now, and store the text of the kept sections for all later passes."""
-        if self._unpacked is not None:
+        if self.all_plain or self._unpacked is not None:
             return self
         return replace(self, _unpacked=scratch_table(self._section_pieces(), "unpacked"))
 
@@ -72,7 +82,7 @@ class BinarySource(FileSource):
 
         The status is ``unreadable``, ``no_entry``, ``empty`` or ``read``.
         """
-        closing_rows = self._pieces(with_text=False).where("status IS NOT NULL")
+        closing_rows = _pieces(self.contents, with_text=False).where("status IS NOT NULL")
         return closing_rows.selectExpr(
             "*",
             "endswith(path, '.zip') AS is_zip",
@@ -85,16 +95,25 @@ class BinarySource(FileSource):
         return self.inspect().selectExpr(*FILE_COLUMNS)
 
     def lines(self) -> DataFrame:
-        return self._explode(self._pieces().selectExpr("path", "first_line", "text"))
+        return self._explode(_pieces(self.contents).selectExpr("path", "first_line", "text"))
 
     def sections(self) -> DataFrame:
         first_pieces = self._section_pieces(with_text=False).where("first_line = section_line")
         return first_pieces.selectExpr(*FILE_SECTION_COLUMNS)
 
-    def whole_sections(self) -> DataFrame:
-        uncut = replace(self, _unpacked=None)._section_pieces(piece_chars=None)
-        lines = rf"filter(split(text, '\n'), line -> {records.starts_like_data('line')})"
-        return compute_once(uncut, FILE_SECTION_COLUMNS, lines=lines)
+    def line_arrays(self, whole_sections: bool = False) -> DataFrame:
+        """The section columns with the ``first_line`` and the data ``lines`` of each piece.
+
+        Pieces without data lines are left out. With ``whole_sections``, a section is one piece.
+        """
+        if whole_sections:
+            pieces = replace(self, _unpacked=None)._section_pieces(piece_chars=None)
+        else:
+            pieces = self._section_pieces()
+        is_data = f"{records.starts_like_data('line')} AND {records.closes_quotes('line')}"
+        lines = rf"filter(split(text, '\n'), line -> {is_data})"
+        arrays = compute_once(pieces, [*FILE_SECTION_COLUMNS, "first_line"], lines=lines)
+        return arrays.where("size(lines) > 0")
 
     def data_lines(self, *columns: str) -> DataFrame:
         return self._lines_like_data(columns).where(records.closes_quotes("line"))
@@ -102,32 +121,25 @@ class BinarySource(FileSource):
     def rows(self, *columns: str) -> DataFrame:
         return split_lines(self._lines_like_data(columns))
 
-    def _pieces(self, **how: bool | int | None) -> DataFrame:
-        pieces = self.contents.selectExpr("path", "content").mapInArrow(
-            partial(unpack.unpack_batches, **how), from_arrow_schema(unpack.PIECE_SCHEMA)
-        )
-        return compute_once(
-            pieces,
-            ["*"],
-            header_fields=records.fields("header"),
-            opening_fields=records.fields("opening"),
-        ).selectExpr(
-            "*",
-            *records.header_columns("header_fields"),
-            *records.section_columns("opening_fields"),
-        )
+    def _wanted_files(self) -> DataFrame:
+        """The files that pass the conditions on headers, judged from their first bytes."""
+        if not self._header_conditions:
+            return self.contents
+        peek = F.arrow_udf(unpack.peek_headers, "string")
+        peeked = self.contents.select("path", "content", peek("path", "content").alias("header"))
+        split = compute_once(peeked, ["path", "content"], fields=records.fields("header"))
+        described = split.selectExpr("path", "content", *records.header_columns("fields"))
+        return where_all(described, self._header_conditions)
 
     def _section_pieces(self, **how: bool | int | None) -> DataFrame:
         pieces = self._unpacked
         if pieces is None:
-            pieces = self._pieces(**how).where("section_line IS NOT NULL")
+            pieces = _pieces(self._wanted_files(), **how).where("section_line IS NOT NULL")
             pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
-        return reduce(lambda kept, condition: kept.where(condition), self._conditions, pieces)
+        return where_all(pieces, self._conditions)
 
     def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
-        pieces = self._section_pieces().selectExpr(
-            "path", "section_line", *columns, "first_line", "text"
-        )
+        pieces = self._section_pieces().selectExpr(*SECTION_PLACE, *columns, "first_line", "text")
         return self._explode(pieces).where(records.starts_like_data("line"))
 
     def _explode(self, pieces: DataFrame) -> DataFrame:
@@ -138,3 +150,18 @@ class BinarySource(FileSource):
         return pieces.selectExpr(
             "* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (offset, line)"
         ).selectExpr("* EXCEPT (first_line, offset)", "first_line + offset AS line_no")
+
+
+def _pieces(contents: DataFrame, **how: bool | int | None) -> DataFrame:
+    """The rows of ``unpack.PIECE_SCHEMA``, with their header and I record split into columns."""
+    pieces = contents.selectExpr("path", "content").mapInArrow(
+        partial(unpack.unpack_batches, **how), from_arrow_schema(unpack.PIECE_SCHEMA)
+    )
+    return compute_once(
+        pieces,
+        ["*"],
+        header_fields=records.fields("header"),
+        opening_fields=records.fields("opening"),
+    ).selectExpr(
+        "*", *records.header_columns("header_fields"), *records.section_columns("opening_fields")
+    )

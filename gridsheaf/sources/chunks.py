@@ -7,23 +7,24 @@ file's header values. Chunks can be stored, and reports can be taken from them l
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.records import closes_quotes, quote_parts, row_values
-from gridsheaf.operators.ordered import SO_FAR, over, with_running_total
-from gridsheaf.plans.projections import compute_once, named
+from gridsheaf.functions.records import row_values
+from gridsheaf.operators.ordered import SO_FAR, over, with_rank
+from gridsheaf.plans.projections import named
 from gridsheaf.sources.base import (
     FILE_SECTION_COLUMNS,
     HEADER_VALUES,
     REPORT_KEY,
     SECTION_COLUMNS,
+    SECTION_PLACE,
     Condition,
     FileSource,
     ReportSource,
-    gather_lines,
 )
-from gridsheaf.sources.line_index import BLOCK
+from gridsheaf.sources.binary import BinarySource
 
 CHUNK_SCHEMA = (
     "original_filename string, system string, report_id string, report_from string, "
@@ -31,8 +32,6 @@ CHUNK_SCHEMA = (
     "report_type string, report_subtype string, report_version int, "
     "column_headers array<string>, data array<array<string>>"
 )
-# One task may hold a whole section of a file below this size, whatever the limits on chunks.
-_SMALL_FILE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,23 +50,28 @@ class ChunkLimits:
         if self.max_rows < 1:
             raise ValueError(f"a chunk needs room for at least one row, not {self.max_rows}")
 
+    @property
+    def is_split(self) -> str:
+        """A SQL condition on ``size_bytes``: the file is cut into ranges."""
+        return f"(size_bytes >= {self.min_split_size:d})"
+
 
 def to_chunks(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> DataFrame:
     """The chunk rows of a source. Sections without data rows give none.
 
-    The sections of small files are taken whole and then cut, if need be. The lines of large files
-    are numbered block by block and only then gathered, so no task holds more than a chunk.
+    Lines are split into values last, so Spark skips that work for the chunks that a later filter
+    drops, and altogether if ``data`` is not selected.
     """
-    large_size = max(limits.min_split_size, _SMALL_FILE_BYTES)
-    of_small = _with_data(source.where_size(f"size_bytes < {large_size:d}").whole_sections())
-    if limits.min_split_size < large_size:
-        of_small = _cut_into_ranges(of_small, limits)
-
-    large = source.where_size(f"size_bytes >= {large_size:d}").reusable()
-    ranged = _with_range_no(large.data_lines(), limits)
-    of_large = _with_data(gather_lines(ranged, large.sections(), "range_no"))
-    return of_small.unionByName(of_large).selectExpr(
-        "path AS original_filename", *HEADER_VALUES, *REPORT_KEY, "column_headers", "data"
+    chunks = [
+        _cut_pieces(part, limits) if part.all_small else _gather_lines(part, limits)
+        for part in source.parts()
+    ]
+    return reduce(DataFrame.unionByName, chunks).selectExpr(
+        "path AS original_filename",
+        *HEADER_VALUES,
+        *REPORT_KEY,
+        "column_headers",
+        f"transform(lines, line -> {row_values('line')}) AS data",
     )
 
 
@@ -76,49 +80,52 @@ def chunk_extents(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> Da
 
     Gives the section columns with ``first_line_no``, ``last_line_no`` and ``n_rows``.
     """
-    source, section = source.reusable(), ["path", "section_line"]
-    is_split = f"size_bytes >= {limits.min_split_size:d}"
-    whole = source.where_size(f"NOT {is_split}").data_lines("0L AS range_no")
-    return (
-        whole.unionByName(_with_range_no(source.where_size(is_split).data_lines(), limits))
-        .groupBy(*section, "range_no")
-        .agg(*named(first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"))
-        .join(source.sections(), section)
-        .drop("range_no")
+    return _per_chunk(
+        source, limits, first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"
     )
 
 
-def number_data_lines(data_lines: DataFrame) -> DataFrame:
-    """Add ``row_no``, which counts each file's given lines from 1, block by block."""
-    return with_running_total(data_lines, ["path"], ["line_no"], BLOCK, row_no="1")
+def _gather_lines(source: FileSource, limits: ChunkLimits) -> DataFrame:
+    """The ``lines`` of each chunk, for files of any size: no task holds more than a chunk."""
+    return _per_chunk(source, limits, lines="sort_array(collect_list(struct(line_no, line))).line")
 
 
-def _with_range_no(data_lines: DataFrame, limits: ChunkLimits) -> DataFrame:
-    range_no = f"(row_no - 1) div {limits.max_rows:d} AS range_no"
-    return number_data_lines(data_lines).selectExpr("* EXCEPT (row_no)", range_no)
-
+def _per_chunk(source: FileSource, limits: ChunkLimits, **aggregates: str) -> DataFrame:
+    """The section columns of each chunk, with aggregates over its lines."""
+    source = source.reusable()
+    whole = source.where_size(f"NOT {limits.is_split}").data_lines("0L AS range_no")
+    split = with_rank(source.where_size(limits.is_split).data_lines(), ["path"], "line_no", "row_no")
+    ranged = split.selectExpr("* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} range_no")
+    return (
+        whole.unionByName(ranged)
+        .groupBy(*SECTION_PLACE, "range_no")
+        .agg(*named(**aggregates))
+        .join(source.sections(), list(SECTION_PLACE))
+        .drop("range_no")
+    )
 
-def _with_data(sections: DataFrame) -> DataFrame:
-    """Replace ``lines`` by ``data``, their values, and drop the sections that have none."""
-    values = f"IF({closes_quotes('line', 'parts')}, {row_values('line', 'parts')}, NULL)"
-    parts = f"transform(lines, line -> {quote_parts('line')})"
-    data = f"array_compact(zip_with(lines, {parts}, (line, parts) -> {values}))"
-    return compute_once(sections, FILE_SECTION_COLUMNS, data=data).where("size(data) > 0")
 
+def _cut_pieces(source: BinarySource, limits: ChunkLimits) -> DataFrame:
+    """The ``lines`` of each chunk, for small files. They move in arrays rather than one by one.
 
-def _cut_into_ranges(sections: DataFrame, limits: ChunkLimits) -> DataFrame:
-    """Cut the ``data`` of the whole sections of small files wherever a range of rows ends."""
-    rows_before = f"sum(size(data)) {over(['path'], ['section_line'], SO_FAR)} - size(data)"
-    is_split = f"size_bytes >= {limits.min_split_size:d}"
-    # Offsets count from the section's first row, so its first range may start below 0.
-    starts = "sequence(-(rows_before % width), size(data) - 1L, width)"
-    length = "CAST(least(start + width, size(data)) - greatest(start, 0) AS INT)"
-    chunks = f"transform({starts}, start -> slice(data, int(greatest(start, 0) + 1), {length}))"
-    return sections.selectExpr(
-        "*",
-        f"IF({is_split}, {rows_before}, 0) AS rows_before",
-        f"IF({is_split}, {limits.max_rows:d}L, size(data)) AS width",
-    ).selectExpr(*FILE_SECTION_COLUMNS, f"explode({chunks}) AS data")
+    Files that are not split, as most are, need no shuffle at all.
+    """
+    whole = source.where_size(f"NOT {limits.is_split}").line_arrays(whole_sections=True)
+    width = f"{limits.max_rows:d}L"
+    rows_before = f"sum(size(lines)) {over(['path'], ['first_line'], SO_FAR)} - size(lines)"
+    ranges = f"sequence(rows_before div {width}, (rows_before + size(lines) - 1) div {width})"
+    start = f"int(greatest(range_no * {width} - rows_before, 0))"
+    end = f"int(least((range_no + 1) * {width} - rows_before, size(lines)))"
+    share = f"struct(range_no, slice(lines, {start} + 1, {end} - {start}) AS lines)"
+    split = (
+        source.where_size(limits.is_split)
+        .line_arrays()
+        .selectExpr("*", f"{rows_before} AS rows_before")
+        .selectExpr("* EXCEPT (lines)", f"inline(transform({ranges}, range_no -> {share}))")
+        .groupBy(*FILE_SECTION_COLUMNS, "range_no")
+        .agg(*named(lines="flatten(sort_array(collect_list(struct(first_line, lines))).lines)"))
+    )
+    return whole.drop("first_line").unionByName(split.drop("range_no"))
 
 
 class ChunkSource(ReportSource):
@@ -144,7 +151,7 @@ class ChunkSource(ReportSource):
 
     def rows(self, *columns: str) -> DataFrame:
         return (
-            self._chunks.selectExpr("path", "section_line", *columns, "data")
+            self._chunks.selectExpr(*SECTION_PLACE, *columns, "data")
             .selectExpr("* EXCEPT (data)", "posexplode(data) AS (offset, datarow)")
             .selectExpr("* EXCEPT (offset, datarow)", "offset + 1L AS line_no", "datarow")
         )

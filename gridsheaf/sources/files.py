@@ -16,6 +16,7 @@ from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
+from gridsheaf.plans.partitioning import join_tiny_tasks
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources.base import CombinedSource, FileSource
@@ -34,6 +35,8 @@ _READ_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_IS_ZIP = "endswith(_metadata.file_name, '.zip')"
+_TEXT_BYTES = f"_metadata.file_size * IF({_IS_ZIP}, {_USUAL_COMPRESSION}, 1)"
 _FULL_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
@@ -86,24 +89,10 @@ def open_files(
     With ``base_path``, the pattern and all paths in results are relative to that folder.
     """
     selection = _Selection.of(spark, pattern, base_path)
-    is_zip = "endswith(_metadata.file_name, '.zip')"
-    text_bytes = f"_metadata.file_size * IF({is_zip}, {_USUAL_COMPRESSION}, 1)"
-    kind = f"IF({text_bytes} <= {whole_file_bytes:d}, 'small', IF({is_zip}, 'zipped', 'plain'))"
     binary = selection.load("binaryFile")
-    kinds = [] if binary is None else measure(binary, kinds=f"collect_set({kind})").kinds
-
-    def source_of(files_kind: str) -> FileSource:
-        is_of_kind = f"{kind} = '{files_kind}'"
-        if files_kind == "plain":
-            text = selection.load("text").where(is_of_kind)
-            return LineSource(_lines_of_large_files(text, selection.shown_path))
-        contents = binary.where(is_of_kind).selectExpr(
-            selection.shown_path, "_metadata.file_size AS size_bytes", "content"
-        )
-        return BinarySource(contents, all_small=files_kind == "small")
-
-    parts = [source_of(files_kind) for files_kind in sorted(kinds)]
-    return CombinedSource(parts or [BinarySource(spark.createDataFrame([], CONTENT_SCHEMA))])
+    parts = [] if binary is None else list(_parts_by_size(selection, binary, whole_file_bytes))
+    no_files = BinarySource(spark.createDataFrame([], CONTENT_SCHEMA), all_small=True)
+    return CombinedSource(parts or [no_files])
 
 
 def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -163,6 +152,35 @@ class _Selection:
             raise
 
 
+def _parts_by_size(
+    selection: _Selection, binary: DataFrame, whole_file_bytes: int
+) -> Iterator[FileSource]:
+    """A source each for the small files, the large archives and the large plain files found."""
+    is_small = f"({_TEXT_BYTES} <= {whole_file_bytes:d})"
+    is_large_archive, is_large_text = (f"NOT {is_small} AND {no} {_IS_ZIP}" for no in ("", "NOT"))
+    found = measure(
+        binary.coalesce(binary.sparkSession.sparkContext.defaultParallelism),
+        small_text_bytes=f"sum({_TEXT_BYTES}) FILTER (WHERE {is_small})",
+        small_archives=f"any({is_small} AND {_IS_ZIP})",
+        large_archives=f"any({is_large_archive})",
+        large_text=f"any({is_large_text})",
+    )
+
+    def contents(test: str) -> DataFrame:
+        size = "_metadata.file_size AS size_bytes"
+        return binary.where(test).selectExpr(selection.shown_path, size, "content")
+
+    if found.small_text_bytes is not None:
+        n_tasks = binary.rdd.getNumPartitions()
+        small = join_tiny_tasks(contents(is_small), n_tasks, found.small_text_bytes)
+        yield BinarySource(small, all_small=True, all_plain=not found.small_archives)
+    if found.large_archives:
+        yield BinarySource(contents(is_large_archive))
+    if found.large_text:
+        text = selection.load("text").where(is_large_text)
+        yield LineSource(_lines_of_large_files(text, selection.shown_path))
+
+
 def _lines_of_large_files(text: DataFrame, shown_path: str) -> DataFrame:
     """Number the lines of files that are read in splits, without shuffling them.
 

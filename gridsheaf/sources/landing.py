@@ -48,8 +48,7 @@ class Landing:
     def archives(self) -> BinarySource:
         """The zipped files."""
         archives = self.table("report_zips")
-        parse_tasks = tasks_to_fill_cluster(self._spark, archives.rdd.getNumPartitions())
-        return BinarySource(archives, parse_tasks=parse_tasks)
+        return BinarySource(archives, parse_tasks=tasks_to_fill_cluster(archives))
 
     def all_files(self) -> CombinedSource:
         """The plain and the zipped files."""

@@ -42,7 +42,6 @@ def _outline(lines: DataFrame) -> DataFrame:
             f"{line_bytes} AS line_bytes",
             f"{BLOCK} AS block",
             f"{records.record_kind('line')} AS kind",
-            "spark_partition_id() AS task",
         )
         .where("path IS NOT NULL AND block IS NOT NULL")
         .groupBy(
@@ -55,7 +54,6 @@ def _outline(lines: DataFrame) -> DataFrame:
                 n_lines="count(*)",
                 n_bytes="sum(line_bytes)",
                 first_record="min(IF(kind IS NULL, NULL, line_no))",
-                task="max(task)",
             )
         )
         .selectExpr("*", f"{records.fields('record')} AS fields")
@@ -78,7 +76,6 @@ def _place_in_file(outline: DataFrame) -> DataFrame:
             f"sum(n_lines) {whole} AS n_lines",
             f"sum(n_bytes) {whole} AS size_bytes",
             f"count(opens) {whole} AS n_sections",
-            f"max(task) {whole} AS task",
             f"min(first_record) {whole} AS first_record",
             f"nth_value(comment, 1) IGNORE NULLS {whole} AS first_comment",
             f"nth_value(comment, 2) IGNORE NULLS {whole} AS second_comment",
@@ -119,5 +116,4 @@ def _describe(spans: DataFrame) -> DataFrame:
         "footer IS NOT NULL AS has_footer",
         "footer.at AS footer_line",
         f"{records.declared_count('footer.fields')} AS declared_lines",
-        "task",
     )

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, reduce
+from copy import copy
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsheaf.functions.records import closes_quotes, starts_like_data
-from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, row_bytes
-from gridsheaf.plans.partitioning import tasks_to_fill_cluster
-from gridsheaf.plans.projections import measure
+from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, likely_matches, row_bytes
+from gridsheaf.plans.projections import measure, where_all
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
     Condition,
+    FileFilter,
     FileSource,
     split_lines,
 )
@@ -25,7 +26,19 @@ LINE_SCHEMA = "path string, line_no bigint, line string"
 
 # A join by file compares each line with every span of its file. Beyond this many, join by block.
 _MOST_SECTIONS_TO_JOIN_BY_FILE = 64
-_LEAST_BYTES_WORTH_SPREADING = 16 << 20
+# Room for what is derived from the section columns, as a multiple of their own size.
+_DERIVED_SIZE_FACTOR = 4
+_BOUNDS = ("first_line", "last_line")
+
+
+class _Extent(NamedTuple):
+    """The size of some spans, listed once or once per block, and the range of their paths."""
+
+    bytes_by_file: int
+    bytes_by_block: int
+    most_sections: int
+    first_path: str | None
+    last_path: str | None
 
 
 class LineSource(FileSource):
@@ -37,21 +50,31 @@ class LineSource(FileSource):
     UTF-8, each ended by CRLF.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        conditions: tuple[Condition, ...] = (),
-        spans: Callable[[], DataFrame] | None = None,
-    ):
+    def __init__(self, lines: DataFrame):
         self._lines = lines
-        self._conditions = conditions
-        self._spans = spans or cache(lambda: build_index(lines))
+        self._spans = cache(lambda: build_index(lines))
+        self._conditions: tuple[Condition, ...] = ()
+        self._known_extent: _Extent | None = None
 
     def where(self, condition: Condition) -> LineSource:
-        return LineSource(self._lines, (*self._conditions, condition), self._spans)
-
-    def where_path(self, condition: Condition) -> LineSource:
-        return LineSource(self._lines.where(condition), self._conditions)
+        narrowed = copy(self)
+        narrowed._conditions += (condition,)
+        return narrowed
+
+    def select_files(self, keep: FileFilter) -> LineSource:
+        narrowed = LineSource(keep(self._lines))
+        narrowed._conditions = self._conditions
+        return narrowed
+
+    def reusable(self) -> LineSource:
+        """Measure the kept sections now. If all fit a broadcast, no part is measured again."""
+        if self._known_extent is not None:
+            return self
+        spans, prepared = self._section_spans(), copy(self)
+        extent = _measure(spans, FILE_SECTION_COLUMNS[1:])
+        if fits_broadcast(spans, _DERIVED_SIZE_FACTOR * extent.bytes_by_block):
+            prepared._known_extent = extent
+        return prepared
 
     def files(self) -> DataFrame:
         return self._spans().where("starts_file").selectExpr(*FILE_COLUMNS)
@@ -63,62 +86,64 @@ class LineSource(FileSource):
         return self._section_spans().where("NOT continued").selectExpr(*FILE_SECTION_COLUMNS)
 
     def data_lines(self, *columns: str) -> DataFrame:
-        return self._lines_like_data(columns, spread=False).where(closes_quotes("line"))
+        return self._lines_like_data(columns).where(closes_quotes("line"))
 
     def rows(self, *columns: str) -> DataFrame:
-        return split_lines(self._lines_like_data(columns, spread=True))
+        return split_lines(self._lines_like_data(columns))
 
-    def lines_in_context(self, *columns: str, spread: bool = False) -> DataFrame:
-        """Every line, with SQL expressions over the span of the index that it lies in.
-
-        ``spread`` is for costly work: it deals the lines out if the scan leaves most cores idle.
-        """
-        return _join_spans(self.lines(), self._spans(), list(columns), spread)
+    def lines_in_context(self, *columns: str) -> DataFrame:
+        """Every line, with SQL expressions over the span of the index that it lies in."""
+        return _join_spans(self.lines(), self._spans(), columns, _measure(self._spans(), columns))
 
     def _section_spans(self) -> DataFrame:
-        sections = self._spans().where("is_section")
-        return reduce(lambda spans, condition: spans.where(condition), self._conditions, sections)
+        return where_all(self._spans(), ["is_section", *self._conditions])
 
-    def _lines_like_data(self, columns: tuple[str, ...], spread: bool) -> DataFrame:
+    def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
+        columns = ("section_line", *columns)
         before_footer = self._section_spans().selectExpr(
             "* EXCEPT (last_line)", "least(last_line, footer_line) AS last_line"
         )
+        extent = self._known_extent or _measure(before_footer, columns)
         lines = self.lines().where(starts_like_data("line"))
-        return _join_spans(lines, before_footer, ["section_line", *columns], spread)
+        return _join_spans(lines, before_footer, columns, extent)
+
+
+def _measure(spans: DataFrame, columns: tuple[str, ...]) -> _Extent:
+    carried = spans.selectExpr("path", *_BOUNDS, *columns, "continued", "n_sections")
+    span_bytes = row_bytes(carried)
+    return _Extent(
+        *measure(
+            carried,
+            bytes_by_file=f"coalesce(sum(IF(continued, 0, {span_bytes})), 0)",
+            bytes_by_block=f"coalesce(sum({span_bytes}), 0)",
+            most_sections="coalesce(max(n_sections), 0)",
+            first_path="min(path)",
+            last_path="max(path)",
+        )
+    )
 
 
-def _join_spans(lines: DataFrame, spans: DataFrame, columns: list[str], spread: bool) -> DataFrame:
+def _join_spans(
+    lines: DataFrame, spans: DataFrame, columns: tuple[str, ...], extent: _Extent
+) -> DataFrame:
     """Attach to each line the one span that holds it.
 
-    The wanted spans are measured first. If they are small they are broadcast and the lines stay
-    where they were read. Otherwise both are shuffled by block, which spreads even the largest file
-    evenly. Their range of paths goes to the scan, which then skips the row groups outside it.
+    Spans that are small enough are broadcast, and the lines stay where they were read. Otherwise
+    the lines of the files concerned are shuffled by block, which spreads even the largest file
+    evenly. The range of paths goes to the scan, which then skips the row groups outside it.
     """
-    carried = ["first_line", "last_line", *columns]
-    span_bytes = row_bytes(spans.selectExpr("path", *carried))
-    facts = "struct(continued, task, n_sections, size_bytes) AS _span"
-    found = measure(
-        spans.selectExpr("path", *carried, facts),
-        bytes_by_file=f"coalesce(sum(IF(_span.continued, 0, {span_bytes})), 0)",
-        bytes_by_block=f"coalesce(sum({span_bytes}), 0)",
-        many_sections=f"max(_span.n_sections) > {_MOST_SECTIONS_TO_JOIN_BY_FILE}",
-        text_bytes="sum(IF(_span.continued, 0, _span.size_bytes / greatest(_span.n_sections, 1)))",
-        scan_tasks="max(_span.task) - min(_span.task) + 1",
-        first_path="min(path)",
-        last_path="max(path)",
-    )
-    if not found.many_sections and fits_broadcast(spans, found.bytes_by_file):
-        keys, n_bytes, spans = ["path"], found.bytes_by_file, spans.where("NOT continued")
+    lines = lines.where(F.col("path").between(extent.first_path, extent.last_path))
+    few_sections = extent.most_sections <= _MOST_SECTIONS_TO_JOIN_BY_FILE
+    if few_sections and fits_broadcast(spans, extent.bytes_by_file):
+        keys, n_bytes, spans = ["path"], extent.bytes_by_file, spans.where("NOT continued")
     else:
-        keys, n_bytes = ["path", "block"], found.bytes_by_block
-    joined = (
-        lines.where(F.col("path").between(found.first_path, found.last_path))
-        .selectExpr("*", f"{BLOCK} AS block")
-        .join(broadcast_if_small(spans.selectExpr(*keys, *carried), n_bytes, "shuffle_hash"), keys)
+        keys, n_bytes = ["path", "block"], extent.bytes_by_block
+        lines = lines.selectExpr("*", f"{BLOCK} AS block")
+    if not fits_broadcast(spans, n_bytes):
+        lines = likely_matches(lines, spans, "path")
+    spans = broadcast_if_small(spans.selectExpr(*keys, *_BOUNDS, *columns), n_bytes, "shuffle_hash")
+    return (
+        lines.join(spans, keys)
         .where("line_no >= first_line AND line_no <= last_line")
-        .drop("block", "first_line", "last_line")
+        .drop("block", *_BOUNDS)
     )
-    if spread and (found.text_bytes or 0) >= _LEAST_BYTES_WORTH_SPREADING:
-        if n_tasks := tasks_to_fill_cluster(lines.sparkSession, found.scan_tasks):
-            return joined.repartition(n_tasks, "path", F.expr("shiftright(line_no, 8)"))
-    return joined

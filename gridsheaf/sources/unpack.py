@@ -14,6 +14,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import IO, Any
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ PIECE_SCHEMA = pa.schema(
 )
 PIECE_CHARS = 1 << 19
 
+_PEEK_CHARS = 1 << 10
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 512
 _MOST_BYTES_TO_INFLATE_AT_ONCE = 16 << 20
@@ -109,11 +111,35 @@ def unpack(
     }
 
 
+def peek_headers(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    """The header record of each file, null if it has none, inflating no more than needed."""
+    files = zip(paths.to_pylist(), contents)
+    return pa.array([_peek_header(path, content.as_py()) for path, content in files], pa.string())
+
+
 def entry_name(path: str) -> str:
     """The entry that holds an archive's report: its file name with ``.CSV`` for ``.zip``."""
     return path.rpartition("/")[2].removesuffix(".zip") + ".CSV"
 
 
+def _report_entry(path: str, archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
+    wanted = entry_name(path)
+    return next((entry for entry in archive.infolist() if entry.filename == wanted), None)
+
+
+def _peek_header(path: str, content: bytes) -> str | None:
+    report = io.BytesIO(content)
+    with suppress(*_DAMAGE):
+        if path.endswith(".zip"):
+            archive = zipfile.ZipFile(report)
+            entry = _report_entry(path, archive)
+            report = io.BytesIO() if entry is None else archive.open(entry)
+        for block in _text_blocks(report, _PEEK_CHARS):
+            if first := next(_records(_RECORD_START, block), None):
+                return first[1] if first[1].startswith("C") else None
+    return None
+
+
 def _open_report(path: str, content: bytes) -> tuple[IO[bytes] | None, int | None]:
     """A file's report and an archive's number of entries.
 
@@ -122,8 +148,7 @@ def _open_report(path: str, content: bytes) -> tuple[IO[bytes] | None, int | Non
     if not path.endswith(".zip"):
         return io.BytesIO(content), None
     archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = archive.infolist()
-    wanted = next((entry for entry in entries if entry.filename == entry_name(path)), None)
+    entries, wanted = archive.infolist(), _report_entry(path, archive)
     if skipped := [entry.filename for entry in entries if entry is not wanted]:
         _log.warning("%s: skipping entries %s", path, ", ".join(skipped))
     if wanted is None:

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.market_time import utc_date
+from gridsheaf.functions.market_time import time_bucket, utc_date
 from gridsheaf.functions.records import declared_count, fields, record_kind
-from gridsheaf.loading.screening import ROW_DESCRIPTION
 from gridsheaf.loading.tables import Table
 from gridsheaf.operators.ordered import first_rows
 from gridsheaf.operators.series import daily_runs, join_runs
 from gridsheaf.plans.projections import named
+from gridsheaf.quality.deliveries import FEED
 from gridsheaf.quality.files import COMPLETENESS
 from gridsheaf.sources.binary import BinarySource
+from gridsheaf.sources.rows import ROW_DESCRIPTION
 from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
 
 BURST_GAP_SECONDS = 15 * 60
@@ -98,10 +99,18 @@ def track_bursts(
     continues = f"step <= {gap:d}"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        of_touched_days = seen.merge(batch, _each_arrival_once, batch_id).selectExpr(
-            "substring_index(path, '/', 1) AS feed", "arrived_at", "1L AS n_arrivals"
+        # Arrivals within one stretch as long as the gap share a burst, so even a flood of them
+        # is counted up before anything is sorted.
+        stretches = (
+            seen.merge(batch, _each_arrival_once, batch_id)
+            .groupBy("arrival_day", *named(feed=FEED, stretch=time_bucket("arrived_at", gap)))
+            .agg(
+                *named(
+                    first_time="min(arrived_at)", last_time="max(arrived_at)", n_arrivals="count(*)"
+                )
+            )
         )
-        runs = daily_runs(of_touched_days, ["feed"], "arrived_at", continues, n_arrivals="sum")
+        runs = daily_runs(stretches, ["feed"], continues, n_arrivals="sum")
         bursts.replace_partitions(
             runs.selectExpr("*", f"{utc_date('first_time')} AS arrival_day"), batch_id
         )

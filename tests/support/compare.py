@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,15 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     result, expected = _plain(result), _plain(expected)
     assert result.schema.names == expected.schema.names
     assert list(map(_kind, result.schema.types)) == list(map(_kind, expected.schema.types))
-    assert_rows(result, rows_of(expected))
+    assert_rows(_except_all(result, expected), rows_of(_except_all(expected, result)))
+
+
+def _except_all(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Drop the rows that match exactly, which leaves few to be compared one by one."""
+    with duckdb.connect() as connection:
+        connection.register("left_rows", left)
+        connection.register("right_rows", right)
+        return connection.sql("FROM left_rows EXCEPT ALL FROM right_rows").to_arrow_table()
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
