@@ -1,15 +1,22 @@
 """Multi-report CSV files of an electricity market, plain or zipped, as Spark DataFrames."""
 
+from gridsheaf.loading.tables import Table
 from gridsheaf.reports.flatten import ReportKey, ReportNotFound, discover_reports, get_report
 from gridsheaf.reports.model import ReportModel, current_rows
-from gridsheaf.reports.views import query_files, register_reports, register_typing_functions
+from gridsheaf.reports.views import (
+    query_files,
+    query_reports,
+    register_reports,
+    register_typing_functions,
+)
 from gridsheaf.session import build_session
-from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.base import CombinedSource, FileSource, ReportSource
+from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.chunks import ChunkLimits, ChunkSource, to_chunks
 from gridsheaf.sources.files import open_files, read_chunks, watch_archives
 from gridsheaf.sources.landing import Landing
 from gridsheaf.sources.lines import LineSource
+from gridsheaf.sources.rows import RowSource
 
 __all__ = [
     "BinarySource",
@@ -23,12 +30,15 @@ __all__ = [
     "ReportModel",
     "ReportNotFound",
     "ReportSource",
+    "RowSource",
+    "Table",
     "build_session",
     "current_rows",
     "discover_reports",
     "get_report",
     "open_files",
     "query_files",
+    "query_reports",
     "read_chunks",
     "register_reports",
     "register_typing_functions",

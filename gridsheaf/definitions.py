@@ -1,27 +1,47 @@
-"""Plain SQL definitions of the ready-made queries.
+"""The ready-made queries, and their definitions in plain SQL.
 
 Beside the code of a query lies ``sql/<name>.sql``, which states its result as directly as DuckDB's
 dialect allows and without regard for scale. The library never runs these; they say precisely what
-a query means, and the tests compare the two.
+a query means, and the tests compare the two. Estimates and models have no such statement.
 
 The statements read the tables of the landing area by name. SQL cannot open zip files, so those
 that cover archives also need ``archive_lines`` (path, line_no, line) and ``archive_listing``
 (path, size_bytes, n_entries, has_entry), unpacked by other means.
 """
 
+import inspect
 import re
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_QUERY_PACKAGES = ("reports", "quality", "loading", "market", "streaming", "learning")
 _INCLUDED = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 
+def ready_made_queries() -> dict[str, Query]:
+    """The public functions of each package's ``queries`` module, by name."""
+    modules = [import_module(f"gridsheaf.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definition(package: str, name: str) -> str:
-    """The statement ``sql/<name>.sql`` of a package, with its ``{{shared/fragments}}`` filled in."""
+    """The statement ``sql/<name>.sql`` of a package, its ``{{shared/fragments}}`` filled in."""
     text = resources.files(package).joinpath("sql", f"{name}.sql").read_text("utf-8")
     return _INCLUDED.sub(lambda part: sql_definition(f"gridsheaf.{part[1]}", part[2]), text).strip()
 
 
-def definition_of(query: Callable) -> str:
-    """The statement that defines a query function."""
-    return sql_definition(query.__module__.rpartition(".")[0], query.__name__)
+def definition_of(query: Query) -> str | None:
+    """The statement that defines a query function, if it has one."""
+    package = query.__module__.rpartition(".")[0]
+    if not resources.files(package).joinpath("sql", f"{query.__name__}.sql").is_file():
+        return None
+    return sql_definition(package, query.__name__)

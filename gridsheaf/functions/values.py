@@ -58,6 +58,8 @@ def as_bare_time(text: str) -> str:
 
 
 CONVERSIONS = {"text": as_text, "number": as_number, "integer": as_integer, "time": as_time}
+# The types that a value can fail to fit.
+STRICT_TYPES = ("integer", "number", "time")
 
 
 def string_literal(text: str) -> str:

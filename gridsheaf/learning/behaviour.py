@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridsheaf.functions.arithmetic import denoised
 from gridsheaf.functions.market_time import INTERVALS_PER_DAY, slot_of_day
 from gridsheaf.plans.concurrency import run_together
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -59,11 +59,15 @@ def daily_profiles(output: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 6, n_starts: int = 3) -> DataFrame:
     """Add a ``cluster_id`` by k-means. One start can end badly, so the tightest of several wins."""
-    profiles = checkpoint(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id") for seed in range(n_starts)]
+    # Rounding makes profiles that differ only by the order of adding one and the same point.
+    point = f"transform(profile, share -> {denoised('share')}) AS point"
+    points = checkpoint(profiles.selectExpr("*", point))
+    k = min(n_clusters, measure(points, n_points="count(DISTINCT xxhash64(point))").n_points)
+    if k < 2:
+        return points.selectExpr("* EXCEPT (point)", "0 AS cluster_id")
+    vectors = points.select(*profiles.columns, array_to_vector(F.col("point")).alias("features"))
+    # Fitting fails unless seeding finds k distinct points, and a step may add just one.
+    starts = [KMeans(k=k, initSteps=max(k - 1, 2), seed=seed) for seed in range(n_starts)]
     models = run_together(profiles.sparkSession, [partial(start.fit, vectors) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    return best.setPredictionCol("cluster_id").transform(vectors).drop("features")

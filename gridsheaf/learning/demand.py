@@ -33,12 +33,13 @@ def learn_rhythm(demand: DataFrame, until: datetime) -> DataFrame:
     """The weighted sums of each region that has at least a day of history up to ``until``."""
     age = f"(unix_seconds({time_literal(until)}) - unix_seconds(settlementdate)) / {DAY_SECONDS}"
     recency = f"1 / (1 + {age} / {FADING_DAYS})"
+    cells = "sort_array(collect_list(struct(slot, weekend, weight, total)))"
     return (
         demand.where(f"totaldemand IS NOT NULL AND settlementdate <= {time_literal(until)}")
         .groupBy("regionid", *named(slot=slot_of_day("settlementdate"), weekend=is_weekend()))
         .agg(*named(n="count(*)", weight=f"sum({recency})", total=f"sum(totaldemand * {recency})"))
         .groupBy("regionid")
-        .agg(*named(n="sum(n)", cells="sort_array(collect_list(struct(slot, weekend, weight, total)))"))
+        .agg(*named(n="sum(n)", cells=cells))
         .where(f"n >= {LEAST_HISTORY}")
         .drop("n")
     )
@@ -47,9 +48,8 @@ def learn_rhythm(demand: DataFrame, until: datetime) -> DataFrame:
 def forecast(rhythm: DataFrame, after: datetime, n_intervals: int) -> DataFrame:
     """Each region's ``forecast_mw`` for the half hours that follow a time."""
     apart = f"least(abs(cell.slot - slot), {INTERVALS_PER_DAY} - abs(cell.slot - slot))"
-    likeness = (
-        f"pow({NEXT_SLOT_WEIGHT}, {apart}) * IF(cell.weekend = weekend, 1, {OTHER_KIND_OF_DAY_WEIGHT})"
-    )
+    by_kind_of_day = f"IF(cell.weekend = weekend, 1, {OTHER_KIND_OF_DAY_WEIGHT})"
+    likeness = f"pow({NEXT_SLOT_WEIGHT}, {apart}) * {by_kind_of_day}"
 
     def weighted(field: str) -> str:
         return f"aggregate(cells, 0D, (so_far, cell) -> so_far + cell.{field} * {likeness})"

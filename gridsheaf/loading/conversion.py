@@ -1,4 +1,4 @@
-"""Reports in formats that other tools read: a Parquet table for each, or ordinary CSV."""
+"""Reports in formats that other tools read: a table for each, one of chunks, or ordinary CSV."""
 
 from functools import partial, reduce
 
@@ -11,8 +11,9 @@ from gridsheaf.loading.tables import Table
 from gridsheaf.plans.concurrency import run_together
 from gridsheaf.plans.projections import named
 from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
+from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.base import REPORT_KEY, FileSource
-from gridsheaf.sources.by_report import sort_by_report
+from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 
 LINEAGE = ("source_path", "source_line_no")
 
@@ -37,20 +38,19 @@ def convert_reports(source: FileSource, target: str) -> dict[ReportKey, DataFram
     A table has the ``LINEAGE`` columns and then the report's raw strings. A rerun replaces it.
     """
     source = source.identified().reusable()
-    spark = source.sections().sparkSession
     reports = discover_reports(source)
     parts = sort_by_report(source, list(reports))
 
     def write(report: ReportKey, name: str) -> DataFrame:
         columns = reports[report]
         flat = flatten(parts[report], columns, ["path", "line_no"])
-        table = Table(spark, f"{target}/{name}")
+        table = Table(source.spark, f"{target}/{name}")
         table.replace(flat.toDF(*LINEAGE, *distinct_names(columns, LINEAGE)))
         return table.read()
 
     names = distinct_names([_folder_name(report) for report in reports])
     jobs = [partial(write, report, name) for report, name in zip(reports, names)]
-    return dict(zip(reports, run_together(spark, jobs)))
+    return dict(zip(reports, run_together(source.spark, jobs)))
 
 
 def _folder_name(report: ReportKey) -> str:
@@ -83,8 +83,26 @@ def converted_volume(spark: SparkSession, tables: dict[ReportKey, DataFrame]) ->
     )
 
 
+def store_chunks(source: FileSource, table: Table, limits: ChunkLimits = ChunkLimits()) -> None:
+    """Replace a table with the source's numbered chunks and their ``n_rows``."""
+    chunks = to_chunks(source, limits, numbered=True)
+    table.replace(chunks.selectExpr("*", "bigint(size(data)) AS n_rows"))
+
+
+def stored_volume(chunks: DataFrame) -> DataFrame:
+    """Per report in a table from :func:`store_chunks`: its files, chunks and rows."""
+    return chunks.groupBy(*REPORT_KEY).agg(
+        *named(
+            n_files="count(DISTINCT original_filename)",
+            n_chunks="count(*)",
+            n_rows="sum(n_rows)",
+            max_chunk_rows="max(n_rows)",
+        )
+    )
+
+
 def export_csv(report: DataFrame, target: str) -> DataFrame:
-    """Write a report's raw values as plain text to CSV files in a new folder, and read them back."""
+    """Write a report's values as plain text to CSV files in a new folder, and read them back."""
     names = report.columns
     values = [f"value_{index}" for index in range(len(names))]
     text = report.toDF(*values).selectExpr(*map(as_text, values)).toDF(*names)

@@ -13,7 +13,9 @@ from gridsheaf.loading.unit_output import KEY, VALUES, UnitOutput
 from gridsheaf.market.register import REGISTRATION_DETAILS
 from gridsheaf.plans.scratch import scratch_folder
 from gridsheaf.reports.flatten import conform, get_report
+from gridsheaf.reports.model import PRICE, current_rows
 from gridsheaf.sources.landing import Landing
+from gridsheaf.sources.rows import RowSource
 
 NOTICE_LAYOUT = "NOTICEID EFFECTIVEDATE TYPEID REGIONID LASTCHANGED REASON REFERSTO".split()
 
@@ -31,6 +33,25 @@ def load_complete_files(spark: SparkSession, folder: str, target: str | None = N
     return screening.summarise_screened_files(files, screening.screen_files(files, target))
 
 
+def prices_from_loaded_rows(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Load the price rows of complete archives, and work out current prices from that table."""
+    target = target or scratch_folder(spark, "price-rows")
+    archives = Landing(spark, folder).archives().where(PRICE.is_section)
+    loaded = RowSource(screening.screen_files(archives, target).accepted)
+    return current_rows(loaded, PRICE, "rrp").selectExpr(
+        "regionid", "settlementdate", "rrp", "lastchanged", "path AS source_path"
+    )
+
+
+def store_scanned_chunks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store plain and zipped files as one table of chunk rows, and count these per report."""
+    table = Table(spark, f"{target or scratch_folder(spark, 'scan')}/chunks")
+    conversion.store_chunks(Landing(spark, folder).all_files(), table)
+    return conversion.stored_volume(table.read())
+
+
 def convert_reports_to_tables(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
@@ -81,7 +102,7 @@ def merge_registration_history(
     """Fold the register snapshots of the plain files into one history without overlaps."""
     history = Table(spark, f"{target or scratch_folder(spark, 'register')}/registration_history")
     merge_snapshots(Landing(spark, folder).plain_files(), history)
-    return history.read().selectExpr("duid", "valid_from", "valid_to", "link", *REGISTRATION_DETAILS)
+    return history.read().select("duid", "valid_from", "valid_to", "link", *REGISTRATION_DETAILS)
 
 
 def _working_copy(spark: SparkSession, landing: Landing, target: str | None) -> UnitOutput:

@@ -11,7 +11,7 @@ from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
 from gridsheaf.quality.files import COMPLETENESS, judge_lines
 from gridsheaf.sources.base import REPORT_KEY, FileSource, split_lines
-from gridsheaf.sources.lines import LineSource
+from gridsheaf.sources.lines import as_line_source
 from gridsheaf.sources.rows import ROW_DESCRIPTION
 
 
@@ -22,14 +22,14 @@ class Screened(NamedTuple):
     set_aside: DataFrame
 
 
-def screen_lines(source: LineSource, target: str) -> Screened:
+def screen_lines(source: FileSource, target: str) -> Screened:
     """Write faulty lines to ``<target>/quarantine`` and the other rows to ``<target>/accepted``.
 
     A line's ``reason`` is its verdict from ``judge_lines``, or ``too_long`` for a row with more
     values than its section has names. Short rows are sound: trailing empty fields may be left off.
     """
-    spark = source.lines().sparkSession
-    lines = judge_lines(source, "section_line", *ROW_DESCRIPTION, "size(column_headers) AS n_names")
+    described = ["section_line", *ROW_DESCRIPTION, "size(column_headers) AS n_names"]
+    lines = judge_lines(as_line_source(source), *described)
     many_commas = "octet_length(line) - octet_length(replace(line, ',')) > n_names + 3"
     too_long = f"IF({many_commas}, size({payload(fields('line'))}) > n_names, false)"
     faulty = lines.where(
@@ -38,6 +38,7 @@ def screen_lines(source: LineSource, target: str) -> Screened:
     rows = split_lines(lines.where("verdict = 'row'").drop("verdict"))
     sound = rows.where("size(datarow) <= n_names").drop("n_names")
 
+    spark = source.spark
     accepted, quarantine = Table(spark, f"{target}/accepted"), Table(spark, f"{target}/quarantine")
     run_together(spark, [lambda: accepted.replace(sound), lambda: quarantine.replace(faulty)])
     return Screened(accepted.read(), quarantine.read())
@@ -48,15 +49,13 @@ def screen_files(source: FileSource, target: str) -> Screened:
 
     A file is complete if it has a header, a footer and just as many lines as the footer declares.
     """
-    files = source.files()
-    held = Table(files.sparkSession, f"{target}/held")
-    held.replace(
-        files.selectExpr("path", f"{COMPLETENESS} AS reason", "n_lines", "declared_lines").where(
-            "reason != 'complete'"
-        )
+    judged = source.files().selectExpr(
+        "path", f"{COMPLETENESS} AS reason", "n_lines", "declared_lines"
     )
+    held = Table(source.spark, f"{target}/held")
+    held.replace(judged.where("reason != 'complete'"))
     held_paths = lookup_side(held.read().select("path"))
-    loaded = Table(files.sparkSession, f"{target}/rows")
+    loaded = Table(source.spark, f"{target}/rows")
     loaded.replace(source.rows(*ROW_DESCRIPTION).join(held_paths, "path", "left_anti"))
     return Screened(loaded.read(), held.read())
 

@@ -99,7 +99,7 @@ class Table:
         reader = self._spark.read.schema(schema)
         if "" not in latest["live"]:
             reader = reader.option("basePath", self._versions.root.path)
-        return reader.parquet(*folders).selectExpr(*map(identifier, schema.names))
+        return reader.parquet(*folders).select(*map(identifier, schema.names))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -94,7 +94,8 @@ def final_offer_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_supply_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's offer stack for every interval."""
-    archives = prepared_for(Landing(spark, folder).archives(), DAY_OFFER, PERIOD_OFFER, REGISTRATION)
+    needed = (DAY_OFFER, PERIOD_OFFER, REGISTRATION)
+    archives = prepared_for(Landing(spark, folder).archives(), *needed)
     return offers.supply_curves(offers.regional_bands(archives))
 
 

@@ -120,6 +120,8 @@ def with_trailing_total(
         )
         .where("_lent = 0")
         .selectExpr(
-            *frame.columns, "trailing_count", "coalesce(_head + _tail, _head, _tail) AS trailing_sum"
+            *frame.columns,
+            "trailing_count",
+            "coalesce(_head + _tail, _head, _tail) AS trailing_sum",
         )
     )

@@ -10,13 +10,18 @@ import json
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.records import position_of
-from gridsheaf.functions.values import CONVERSIONS, SURELY_FITTING, as_text, string_literal
+from gridsheaf.functions.values import (
+    CONVERSIONS,
+    STRICT_TYPES,
+    SURELY_FITTING,
+    as_text,
+    string_literal,
+)
 from gridsheaf.plans.projections import collect_at_most, compute_once, named
 from gridsheaf.sources.base import REPORT_FAMILY, FileSource, ReportSource, split_lines
 
 MOST_MODEL_COLUMNS = 100_000
 
-_CHECKED_TYPES = ("integer", "number", "time")
 _RULES_TYPE = (
     "map<string, map<string, array<struct<column_name: string, value_type: string, "
     "in_key: boolean>>>>"
@@ -29,7 +34,7 @@ def model_violations(source: FileSource, model: DataFrame) -> DataFrame:
     One pattern per section passes nearly all lines as sound. Only the others are split and
     checked value by value.
     """
-    rules, _ = _rules_of_section(model.where(f"in_key OR value_type IN {_CHECKED_TYPES}"))
+    rules, _ = _rules_of_section(model.where(f"in_key OR value_type IN {STRICT_TYPES}"))
     suspects = (
         source.where(f"{rules} IS NOT NULL")
         .data_lines(*REPORT_FAMILY, _positions(rules), f"{_sound_line_pattern(rules)} AS sound")
@@ -37,8 +42,7 @@ def model_violations(source: FileSource, model: DataFrame) -> DataFrame:
         .drop("sound")
     )
     fits_type = " ".join(
-        f"WHEN '{kind}' THEN {CONVERSIONS[kind]('raw_value')} IS NOT NULL"
-        for kind in _CHECKED_TYPES
+        f"WHEN '{kind}' THEN {CONVERSIONS[kind]('raw_value')} IS NOT NULL" for kind in STRICT_TYPES
     )
     problem = f"""CASE
         WHEN {as_text("raw_value")} IS NULL THEN IF(in_key, 'missing_key', NULL)
@@ -102,7 +106,7 @@ def _positions(rules: str) -> str:
 def _sound_line_pattern(rules: str) -> str:
     """A section's regular expression for lines that surely break no rule. Others may or may not."""
     by_type = " ".join(
-        f"WHEN '{kind}' THEN {string_literal(SURELY_FITTING[kind])}" for kind in _CHECKED_TYPES
+        f"WHEN '{kind}' THEN {string_literal(SURELY_FITTING[kind])}" for kind in STRICT_TYPES
     )
     value = f"CASE rule.value_type {by_type} ELSE {string_literal(SURELY_FITTING['text'])} END"
     field = rf"'(?:' || {value} || IF(rule.in_key, ')', ')?') || r'(?:,|\z)'"

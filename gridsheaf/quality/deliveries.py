@@ -1,4 +1,4 @@
-"""Checks of the delivery process: files that came twice, and files that came late."""
+"""Checks of the delivery process: files that came twice, late, unannounced or not at all."""
 
 from pyspark.sql import DataFrame
 
@@ -53,6 +53,24 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("path").agg(*named(arrived_at="min(arrived_at)"))
 
 
+def arrival_findings(source: FileSource, arrivals: DataFrame) -> DataFrame:
+    """The paths whose ``finding`` is ``not_landed``, ``unannounced`` or ``announced_again``."""
+    announced = arrivals.groupBy("path").agg(
+        *named(n="count(DISTINCT arrival_id)", first_arrival="min(arrived_at)")
+    )
+    finding = """CASE
+        WHEN has_landed IS NULL THEN 'not_landed'
+        WHEN n IS NULL THEN 'unannounced'
+        WHEN n > 1 THEN 'announced_again' END"""
+    return (
+        source.paths()
+        .selectExpr("path", "true AS has_landed")
+        .join(announced, "path", "full")
+        .selectExpr("path", f"{finding} AS finding", "coalesce(n, 0) AS n_notices", "first_arrival")
+        .where("finding IS NOT NULL")
+    )
+
+
 def delivery_lag(
     source: FileSource, arrivals: DataFrame, late_after: int = LATE_AFTER_SECONDS
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.functions import records
 from gridsheaf.plans.projections import compute_once, named
+from gridsheaf.sources.base import FileSource
 from gridsheaf.sources.binary import BinarySource
-from gridsheaf.sources.lines import LineSource
+from gridsheaf.sources.lines import LineSource, as_line_source
 
 # Whether a file has fully arrived, from the columns of ``FileSource.files``.
 COMPLETENESS = """CASE
@@ -42,8 +43,9 @@ def judge_lines(source: LineSource, *columns: str) -> DataFrame:
     return compute_once(lines, ["*"], verdict=_VERDICT).drop(*context, "row_start")
 
 
-def check_files(source: LineSource) -> DataFrame:
-    """One row per plain file: what its lines are, and whether it is whole and free of faults."""
+def check_files(files: FileSource) -> DataFrame:
+    """One row per file with lines: what these are, and whether it is whole and free of faults."""
+    source = as_line_source(files)
     counts = {
         "n_sections": "verdict = 'section'",
         "n_bad_versions": "verdict = 'section' AND report_version IS NULL",

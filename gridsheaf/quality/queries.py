@@ -24,6 +24,12 @@ def column_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return values.profile_columns(Landing(spark, folder).plain_files())
 
 
+def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose a type for every report column, to extend or correct the data model."""
+    landing = Landing(spark, folder)
+    return values.infer_types(landing.plain_files(), landing.table("model_columns"))
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of every report column, to find keys and partition columns."""
     return values.estimate_cardinality(Landing(spark, folder).plain_files())
@@ -52,6 +58,12 @@ def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_lag(landing.all_files(), landing.table("file_arrivals"))
 
 
+def reconcile_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that were announced but never landed, or not announced exactly once."""
+    landing = Landing(spark, folder)
+    return deliveries.arrival_findings(landing.all_files(), landing.table("file_arrivals"))
+
+
 def restated_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Give the audit trail of the archives' prices that a later row changed."""
     archives = Landing(spark, folder).archives()

@@ -2,41 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.functions.values import CONVERSIONS, is_quoted
+from gridsheaf.functions.values import CONVERSIONS, STRICT_TYPES, as_text, is_quoted
 from gridsheaf.plans.projections import named
 from gridsheaf.reports.cells import column_ids, column_values
-from gridsheaf.sources.base import REPORT_KEY, FileSource, ReportSource
+from gridsheaf.sources.base import REPORT_FAMILY, REPORT_KEY, FileSource, ReportSource
 
 # 2**14 registers give a standard error of 0.8 percent, and small counts are all but exact.
 SKETCH_BITS = 14
+# A column has a type if at least this percentage of its values fit it.
+FITTING_PERCENT = 95
 
-_CHECKED_TYPES = ("integer", "number", "time")
+_TYPE_TESTS = {
+    f"n_{kind}": f"{CONVERSIONS[kind]('raw_value')} IS NOT NULL" for kind in STRICT_TYPES
+}
 
 
 def profile_columns(source: FileSource) -> DataFrame:
-    """Per column of each report with rows: nulls, empties, quoting, fitting types and length.
-
-    Values repeat heavily, so equal ones are counted first and each is tested only once.
-    """
+    """Per column of each report with rows: nulls, empties, quoting, fitting types and length."""
     source = source.identified().reusable()
-    tests = {
-        "n_empty": "raw_value = ''",
-        "n_quoted": is_quoted("raw_value"),
-        **{f"n_{kind}": f"{CONVERSIONS[kind]('raw_value')} IS NOT NULL" for kind in _CHECKED_TYPES},
-    }
-    profiles = (
-        column_values(source)
-        .groupBy("column_id", "raw_value")
-        .agg(*named(n="count(*)"))
-        .groupBy("column_id")
-        .agg(
-            *named(
-                n_values="sum(n)",
-                max_length="max(length(raw_value))",
-                **{name: f"sum(IF({test}, n, 0))" for name, test in tests.items()},
-            )
-        )
-    )
+    tests = {"n_empty": "raw_value = ''", "n_quoted": is_quoted("raw_value"), **_TYPE_TESTS}
+    profiles = _count_values(column_values(source), tests)
     sizes = source.data_lines(*REPORT_KEY).groupBy(*REPORT_KEY).agg(*named(n_rows="count(*)"))
     return (
         column_ids(source)
@@ -53,6 +38,35 @@ def profile_columns(source: FileSource) -> DataFrame:
     )
 
 
+def infer_types(
+    source: ReportSource, model: DataFrame, percent: int = FITTING_PERCENT
+) -> DataFrame:
+    """Per report column with text in it: the ``inferred_type``, beside the ``model_type`` if any.
+
+    The inferred type is the narrowest that ``percent`` of the values fit, so a few damaged ones
+    do not turn a column into text. One number with decimals is enough to rule out ``integer``.
+    """
+    source = source.identified().reusable()
+    filled = column_values(source).where(f"{as_text('raw_value')} IS NOT NULL")
+    inferred_type = f"""CASE
+        WHEN 100 * n_time >= {percent:d} * n_values THEN 'time'
+        WHEN 100 * n_number < {percent:d} * n_values THEN 'text'
+        WHEN n_integer = n_number THEN 'integer'
+        ELSE 'number' END"""
+    return (
+        column_ids(source)
+        .join(_count_values(filled, _TYPE_TESTS), "column_id")
+        .join(model, [*REPORT_FAMILY, "column_name"], "left")
+        .selectExpr(
+            *REPORT_KEY,
+            "column_name",
+            "n_values",
+            f"{inferred_type} AS inferred_type",
+            "value_type AS model_type",
+        )
+    )
+
+
 def estimate_cardinality(source: ReportSource) -> DataFrame:
     """Per report column with values: their exact number and about how many are distinct.
 
@@ -67,3 +81,17 @@ def estimate_cardinality(source: ReportSource) -> DataFrame:
         .agg(*named(n_values="count(*)", approx_distinct=f"hll_sketch_estimate({sketch})"))
     )
     return column_ids(source).join(estimates, "column_id").drop("column_id")
+
+
+def _count_values(values: DataFrame, tests: dict[str, str]) -> DataFrame:
+    """Per ``column_id``: its ``n_values``, their ``max_length``, and how many meet each test.
+
+    Values repeat heavily, so equal ones are counted first and each is tested only once.
+    """
+    met = {name: f"sum(IF({test}, n, 0))" for name, test in tests.items()}
+    return (
+        values.groupBy("column_id", "raw_value")
+        .agg(*named(n="count(*)"))
+        .groupBy("column_id")
+        .agg(*named(n_values="sum(n)", max_length="max(length(raw_value))", **met))
+    )

@@ -111,10 +111,14 @@ def get_report_all_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_all_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Register a view for every report in plain and zipped files, and list them with their size."""
+    """Register a view for every report in plain and zipped files, and list them with their size.
+
+    ``view_name`` is always the report's own name. Should two of these clash, the log tells under
+    which suffix the second view is found.
+    """
     files = Landing(spark, folder).all_files().identified().reusable()
     views = spark.createDataFrame(
-        [(*view.report, view.name, len(view.columns)) for view in register_reports(files)],
+        [(*view.report, view.report.name, len(view.columns)) for view in register_reports(files)],
         "report_type string, report_subtype string, report_version int, view_name string, "
         "n_columns int",
     )

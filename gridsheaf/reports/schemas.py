@@ -77,10 +77,10 @@ def schema_changes(source: ReportSource) -> DataFrame:
             *REPORT_FAMILY,
             "column_name",
             "stack(2, report_version, before, 1, after, report_version, -1)"
-            " AS (version, previous_version, claim)",
+            " AS (report_version, previous_version, claim)",
         )
-        .where("version IS NOT NULL AND previous_version IS NOT NULL")
-        .groupBy(*REPORT_FAMILY, *named(report_version="version"), "column_name", "previous_version")
+        .where("report_version IS NOT NULL AND previous_version IS NOT NULL")
+        .groupBy(*REPORT_KEY, "column_name", "previous_version")
         .agg(*named(change="CASE sum(claim) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END"))
         .where("change IS NOT NULL")
     )

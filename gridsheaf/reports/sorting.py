@@ -7,28 +7,23 @@ times; sorting its rows into a folder per report reads it once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import broadcast_if_small, total_bytes
 from gridsheaf.plans.scratch import checkpoint, scratch_table
-from gridsheaf.sources.base import REPORT_KEY, Condition, FileSource, ReportSource, split_lines
+from gridsheaf.reports.flatten import ReportKey
+from gridsheaf.sources.base import SECTION_PLACE, Condition, FileSource, ReportSource, split_lines
 
-Report = TypeVar("Report", bound=tuple[str, str, int])
 
-
-def sort_by_report(source: FileSource, reports: Sequence[Report]) -> dict[Report, ReportSource]:
+def sort_by_report(
+    source: FileSource, reports: Sequence[ReportKey]
+) -> dict[ReportKey, ReportSource]:
     """Store the data lines of the given reports apart, in one pass, and give a source for each."""
     if not reports:
         return {}
-    cases = " ".join(
-        f"WHEN report_type = {string_literal(kind)} AND report_subtype = {string_literal(subtype)}"
-        f" AND report_version = {version:d} THEN {number}"
-        for number, (kind, subtype, version) in enumerate(reports)
-    )
-    report_no = f"CASE {cases} END"
+    cases = (f"WHEN {report.is_section} THEN {number}" for number, report in enumerate(reports))
+    report_no = f"CASE {' '.join(cases)} END"
     source = source.where(f"{report_no} IS NOT NULL")
     lines = scratch_table(source.data_lines(f"{report_no} AS report_no"), "reports", "report_no")
     sections = checkpoint(source.sections().selectExpr("*", f"{report_no} AS report_no"))
@@ -51,6 +46,10 @@ class _StoredReport(ReportSource):
         self._sections = sections
         self._section_bytes = section_bytes
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._lines.sparkSession
+
     def where(self, condition: Condition) -> _StoredReport:
         return _StoredReport(self._lines, self._sections.where(condition), self._section_bytes)
 
@@ -58,8 +57,6 @@ class _StoredReport(ReportSource):
         return self._sections
 
     def rows(self, *columns: str) -> DataFrame:
-        section = ["path", "section_line"]
-        described = self._sections.selectExpr(*section, *columns)
-        return split_lines(
-            self._lines.join(broadcast_if_small(described, self._section_bytes), section)
-        )
+        described = self._sections.selectExpr(*SECTION_PLACE, *columns)
+        lookup = broadcast_if_small(described, self._section_bytes)
+        return split_lines(self._lines.join(lookup, list(SECTION_PLACE)))

@@ -1,5 +1,6 @@
 """SQL over report files: one temporary view per report."""
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from gridsheaf.sources.base import ReportSource
 from gridsheaf.sources.chunks import as_source
 from gridsheaf.sources.files import ReaderOptions, open_files
 
+_log = logging.getLogger(__name__)
+
 
 class ReportView(NamedTuple):
     """A registered view and the report that it shows."""
@@ -25,7 +28,8 @@ def register_reports(data: ReportSource | DataFrame) -> list[ReportView]:
     """Create or replace a view ``TYPE_SUBTYPE_VERSION`` of raw strings for every report found.
 
     The files are indexed and unpacked once for all views. Querying a view parses only the rows
-    of its own report.
+    of its own report. If Spark cannot tell the names of two reports apart, one view gets a
+    numbered suffix and a warning is logged.
     """
     source = as_source(data).identified().reusable()
     reports = discover_reports(source)
@@ -33,10 +37,12 @@ def register_reports(data: ReportSource | DataFrame) -> list[ReportView]:
     views = [ReportView(report, name, reports[report]) for report, name in zip(reports, names)]
 
     def register(view: ReportView) -> None:
+        if view.name != view.report.name:
+            _log.warning("the name of %s is taken; its view is %s", view.report, view.name)
         table = flatten(source.where(view.report.is_section), view.columns)
         table.createOrReplaceTempView(identifier(view.name))
 
-    run_together(source.sections().sparkSession, [partial(register, view) for view in views])
+    run_together(source.spark, [partial(register, view) for view in views])
     return views
 
 
@@ -47,6 +53,14 @@ def register_typing_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {convert('raw')}")
 
 
+def query_reports(data: ReportSource | DataFrame, statement: str) -> DataFrame:
+    """Register the reports and the typing functions, and answer a SQL statement."""
+    spark = as_source(data).spark
+    register_reports(data)
+    register_typing_functions(spark)
+    return spark.sql(statement)
+
+
 def query_files(spark: SparkSession, path: str, statement: str, **options: str | int) -> DataFrame:
     """Read the files at a path or glob, register their reports, and answer a SQL statement.
 
@@ -54,6 +68,4 @@ def query_files(spark: SparkSession, path: str, statement: str, **options: str |
     chunk limits are checked but cannot change an answer.
     """
     parsed = ReaderOptions.parse({**options, "fileName": path})
-    register_reports(open_files(spark, parsed.file_name, parsed.base_path))
-    register_typing_functions(spark)
-    return spark.sql(statement)
+    return query_reports(open_files(spark, parsed.file_name, parsed.base_path), statement)

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsheaf import globs
@@ -54,6 +54,11 @@ FileFilter = Callable[[DataFrame], DataFrame]
 class ReportSource(ABC):
     """Sections of reports and their data rows."""
 
+    @property
+    @abstractmethod
+    def spark(self) -> SparkSession:
+        """The session that reads this source."""
+
     @abstractmethod
     def sections(self) -> DataFrame:
         """One row of section columns per section, empty sections included."""
@@ -104,6 +109,10 @@ class FileSource(ReportSource):
     # Whether every file is known to be small enough for one task to unpack and parse it.
     all_small: bool = False
 
+    @abstractmethod
+    def paths(self) -> DataFrame:
+        """The ``path`` of every file, without reading any."""
+
     @abstractmethod
     def files(self) -> DataFrame:
         """One row of ``FILE_COLUMNS`` per file, whichever sections are kept."""
@@ -150,9 +159,16 @@ class CombinedSource(FileSource):
     def __init__(self, parts: Iterable[FileSource]):
         self._parts = tuple(part for source in parts for part in source.parts())
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._parts[0].spark
+
     def parts(self) -> tuple[FileSource, ...]:
         return self._parts
 
+    def paths(self) -> DataFrame:
+        return self._union(lambda part: part.paths())
+
     def files(self) -> DataFrame:
         return self._union(lambda part: part.files())
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -54,6 +54,10 @@ class BinarySource(FileSource):
     _header_conditions: tuple[Condition, ...] = ()
     _unpacked: DataFrame | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.contents.sparkSession
+
     def where(self, condition: Condition) -> BinarySource:
         return replace(self, _conditions=(*self._conditions, condition))
 
@@ -91,6 +95,9 @@ class BinarySource(FileSource):
             f"{records.declared_count(records.fields('footer'))} AS declared_lines",
         ).selectExpr(*FILE_COLUMNS, "n_entries", "status")
 
+    def paths(self) -> DataFrame:
+        return self.contents.select("path")
+
     def files(self) -> DataFrame:
         return self.inspect().selectExpr(*FILE_COLUMNS)
 

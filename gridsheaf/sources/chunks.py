@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.records import row_values
 from gridsheaf.operators.ordered import SO_FAR, over, with_rank
@@ -56,17 +56,21 @@ class ChunkLimits:
         return f"(size_bytes >= {self.min_split_size:d})"
 
 
-def to_chunks(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> DataFrame:
+def to_chunks(
+    source: FileSource, limits: ChunkLimits = ChunkLimits(), numbered: bool = False
+) -> DataFrame:
     """The chunk rows of a source. Sections without data rows give none.
 
     Lines are split into values last, so Spark skips that work for the chunks that a later filter
-    drops, and altogether if ``data`` is not selected.
+    drops, and altogether if ``data`` is not selected. ``numbered`` adds a ``chunk_id`` that rises
+    within each file, by which stored chunks still tell a restated row from the one it replaces.
     """
     chunks = [
         _cut_pieces(part, limits) if part.all_small else _gather_lines(part, limits)
         for part in source.parts()
     ]
     return reduce(DataFrame.unionByName, chunks).selectExpr(
+        *(["section_no + range_no AS chunk_id"] if numbered else []),
         "path AS original_filename",
         *HEADER_VALUES,
         *REPORT_KEY,
@@ -91,17 +95,18 @@ def _gather_lines(source: FileSource, limits: ChunkLimits) -> DataFrame:
 
 
 def _per_chunk(source: FileSource, limits: ChunkLimits, **aggregates: str) -> DataFrame:
-    """The section columns of each chunk, with aggregates over its lines."""
+    """The section columns and ``range_no`` of each chunk, with aggregates over its lines."""
     source = source.reusable()
     whole = source.where_size(f"NOT {limits.is_split}").data_lines("0L AS range_no")
-    split = with_rank(source.where_size(limits.is_split).data_lines(), ["path"], "line_no", "row_no")
-    ranged = split.selectExpr("* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} range_no")
+    split = source.where_size(limits.is_split).data_lines()
+    ranged = with_rank(split, ["path"], "line_no", "row_no").selectExpr(
+        "* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} AS range_no"
+    )
     return (
         whole.unionByName(ranged)
         .groupBy(*SECTION_PLACE, "range_no")
         .agg(*named(**aggregates))
         .join(source.sections(), list(SECTION_PLACE))
-        .drop("range_no")
     )
 
 
@@ -125,7 +130,7 @@ def _cut_pieces(source: BinarySource, limits: ChunkLimits) -> DataFrame:
         .groupBy(*FILE_SECTION_COLUMNS, "range_no")
         .agg(*named(lines="flatten(sort_array(collect_list(struct(first_line, lines))).lines)"))
     )
-    return whole.drop("first_line").unionByName(split.drop("range_no"))
+    return whole.selectExpr("* EXCEPT (first_line)", "0L AS range_no").unionByName(split)
 
 
 class ChunkSource(ReportSource):
@@ -143,6 +148,10 @@ class ChunkSource(ReportSource):
             )
         self._chunks = chunks
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._chunks.sparkSession
+
     def where(self, condition: Condition) -> ChunkSource:
         return ChunkSource(self._chunks.where(condition))
 

@@ -6,7 +6,7 @@ Spark source, these pass over empty files and names that start with ``_`` or ``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException

@@ -6,7 +6,7 @@ from copy import copy
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsheaf.functions.records import closes_quotes, starts_like_data
@@ -56,6 +56,10 @@ class LineSource(FileSource):
         self._conditions: tuple[Condition, ...] = ()
         self._known_extent: _Extent | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._lines.sparkSession
+
     def where(self, condition: Condition) -> LineSource:
         narrowed = copy(self)
         narrowed._conditions += (condition,)
@@ -76,6 +80,9 @@ class LineSource(FileSource):
             prepared._known_extent = extent
         return prepared
 
+    def paths(self) -> DataFrame:
+        return self._lines.select("path").distinct()
+
     def files(self) -> DataFrame:
         return self._spans().where("starts_file").selectExpr(*FILE_COLUMNS)
 
@@ -108,6 +115,11 @@ class LineSource(FileSource):
         return _join_spans(lines, before_footer, columns, extent)
 
 
+def as_line_source(source: FileSource) -> LineSource:
+    """Any files as a table of lines, for jobs that look at every line. Empty files drop out."""
+    return source if isinstance(source, LineSource) else LineSource(source.lines())
+
+
 def _measure(spans: DataFrame, columns: tuple[str, ...]) -> _Extent:
     carried = spans.selectExpr("path", *_BOUNDS, *columns, "continued", "n_sections")
     span_bytes = row_bytes(carried)

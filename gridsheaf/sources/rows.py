@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.records import fields
 from gridsheaf.plans.joins import lookup_side
@@ -29,6 +29,10 @@ class RowSource(ReportSource):
     def __init__(self, rows: DataFrame):
         self._rows = rows
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._rows.sparkSession
+
     def where(self, condition: Condition) -> RowSource:
         kept = self._rows.selectExpr("*", _COLUMN_HEADERS).where(condition)
         return RowSource(kept.drop("column_headers"))

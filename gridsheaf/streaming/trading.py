@@ -24,7 +24,7 @@ _DAILY_DEMAND_SCHEMA = (
 
 
 def maintain_prices(source: ReportSource, target: str, every: str | None = None) -> LiveTable:
-    """Keep a table of the current price of each region and interval, and the ``path`` it is from."""
+    """Keep the current price of each region and interval, and the ``path`` that it is from."""
     prices = _dated_revisions(source, PRICE, "rrp")
     spark = prices.sparkSession
     table = Table(spark, f"{target}/prices", partition_by="trading_day")
@@ -72,7 +72,8 @@ def raise_spike_alerts(
 
     spikes = readings(PRICE, "rrp", f">= {threshold}")
     demand = readings(REGION_SUMMARY, "totaldemand", "IS NOT NULL")
-    alerts = spikes.join(demand, list(REGION_INTERVAL)).withColumnRenamed("totaldemand", "demand_mw")
+    pairs = spikes.join(demand, list(REGION_INTERVAL))
+    alerts = pairs.withColumnRenamed("totaldemand", "demand_mw")
     return append_to_files(alerts, target, "alerts", every)
 
 

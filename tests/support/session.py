@@ -1,18 +1,30 @@
 """The Spark session and data folders of the tests."""
 
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
 from gridsheaf.session import build_session
 
+# Makes small data take the joins that data too large for any broadcast would take.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "128", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def local_session() -> SparkSession:
     """A small local session. Its time zone is far from UTC, because no result may depend on it."""
     spark = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "3g",
+            # Many short jobs end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
@@ -22,6 +34,22 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def data_folder(name: str) -> str:
     """One of the landing areas below ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
