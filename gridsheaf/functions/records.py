@@ -16,6 +16,8 @@ from gridsheaf.functions.values import as_bare_time
 _FIELD_AND_COMMA = r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 _NO_QUOTED_COMMA = r'^[^"]*+(?:"[^",]*+"[^"]*+)*+\z'
 _TO_THE_END = 1 << 30
+# Rows seldom quote more than their few times, and those that do take the slower way to be split.
+_USUAL_QUOTED_VALUES = 4
 
 
 def starts_like_record(line: str) -> str:
@@ -56,14 +58,27 @@ def payload(record_fields: str) -> str:
     return f"slice({record_fields}, 5, {_TO_THE_END})"
 
 
-def row_values(line: str) -> str:
+def quote_parts(line: str) -> str:
+    """A line cut at its double quotes, so that every second part is quoted text."""
+    return f"""split({line}, '"')"""
+
+
+def row_values(line: str, parts: str | None = None) -> str:
     """The values of a line that starts as D records do; null if it leaves a quote open.
 
     Most records have no comma inside quotes and take a plain split, which is several times as
-    fast as :func:`fields`.
+    fast as :func:`fields`. They are told apart fastest by a column of :func:`quote_parts`.
     """
+    if parts is None:
+        is_plain = f"{line} RLIKE r'{_NO_QUOTED_COMMA}'"
+    else:
+        quoted = (f"get({parts}, {2 * index + 1})" for index in range(_USUAL_QUOTED_VALUES))
+        is_plain = (
+            f"size({parts}) % 2 = 1 AND size({parts}) <= {2 * _USUAL_QUOTED_VALUES + 1}"
+            f" AND NOT contains(concat_ws('', {', '.join(quoted)}), ',')"
+        )
     return payload(
-        f"CASE WHEN {line} RLIKE r'{_NO_QUOTED_COMMA}' THEN split({_quickly_trimmed(line)}, ',')"
+        f"CASE WHEN {is_plain} THEN split({_quickly_trimmed(line)}, ',')"
         f" WHEN {closes_quotes(line)} THEN {fields(line)} END"
     )
 

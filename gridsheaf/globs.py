@@ -22,6 +22,11 @@ def is_pattern(path: str) -> bool:
     return _SPECIAL.search(path) is not None
 
 
+def has_wildcards(pattern: str) -> bool:
+    """Whether a pattern can match more than one path."""
+    return is_pattern(re.sub(r"\\.", "", pattern))
+
+
 def split_base(pattern: str) -> tuple[str, str]:
     """Cut a pattern into the folder before its first special character, and the rest."""
     special = _SPECIAL.search(pattern)

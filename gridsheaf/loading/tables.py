@@ -31,6 +31,7 @@ from gridsheaf.plans.projections import measure
 from gridsheaf.plans.scratch import checkpoint
 
 _VERSION_PREFIX = "table_version="
+_NO_TABLE = {"live": {}, "intact": []}
 
 
 class Versions:
@@ -103,14 +104,14 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, {}, batch_id)
+        self._write(rows, _NO_TABLE, batch_id)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions in which ``rows`` has any row. The others are not touched."""
-        kept = (self._latest() or {}).get("live", {})
-        if self.partition_by is None or not all(map(self._is_partition, kept)):
+        before = self._latest() or _NO_TABLE
+        if self.partition_by is None or not all(map(self._is_partition, before["live"])):
             raise ValueError(f"{self._versions.root.path} is not partitioned as it was opened")
-        self._write(rows, kept, batch_id)
+        self._write(rows, before, batch_id)
 
     def merge(
         self,
@@ -144,13 +145,17 @@ class Table:
         return self._versions.details(committed[-1]) if committed else None
 
     def _live_folders(self, commit: dict[str, Any]) -> Iterator[str]:
+        """The versions of which nothing has been replaced, and the live partitions of the rest."""
+        intact = set(commit["intact"])
+        yield from map(self._versions.folder, sorted(intact))
         for partition, version in commit["live"].items():
-            yield f"{self._versions.folder(version)}/{partition}"
+            if version not in intact:
+                yield f"{self._versions.folder(version)}/{partition}"
 
     def _is_partition(self, name: str) -> bool:
         return name.startswith(f"{self.partition_by}=")
 
-    def _write(self, rows: DataFrame, kept: dict[str, int], batch_id: int | None) -> None:
+    def _write(self, rows: DataFrame, before: dict[str, Any], batch_id: int | None) -> None:
         """Write a version and commit it, with the version in which each partition now lives."""
         version = self._versions.next_version()
         folder = self._versions.folder(version)
@@ -161,6 +166,13 @@ class Table:
             # Rebalancing joins small partitions into few files and splits large ones.
             balanced = rows.hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(folder)
-            written = filter(self._is_partition, Folder(self._spark, folder).names())
-        live = kept | dict.fromkeys(written, version)
-        self._versions.commit(version, live=live, schema=rows.schema.jsonValue(), batch_id=batch_id)
+            written = list(filter(self._is_partition, Folder(self._spark, folder).names()))
+        replaced_in = {before["live"].get(partition) for partition in written}
+        intact = [older for older in before["intact"] if older not in replaced_in]
+        self._versions.commit(
+            version,
+            live=before["live"] | dict.fromkeys(written, version),
+            intact=[*intact, version] if written else intact,
+            schema=rows.schema.jsonValue(),
+            batch_id=batch_id,
+        )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gridsheaf.operators.ordered import first_rows
+from gridsheaf.operators.ordered import SO_FAR, first_rows, over
 from gridsheaf.plans.joins import broadcast_if_small, row_bytes
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint, scratch_table
@@ -12,6 +12,8 @@ MOST_PERIODS_TO_LIST = 128
 # Cells of 2**0 to 2**39 seconds cover the years 1 to 9999.
 _LEVELS = "explode(sequence(0, 39)) AS _level"
 _END_OF_TIME = 1 << 39
+# The events of a key are swept in stretches of 2**20 seconds, about twelve days.
+_STRETCH_BITS = 20
 
 
 def with_period_in_force(
@@ -30,8 +32,8 @@ def with_period_in_force(
     be unique within a key, and all times are timestamps in whole seconds.
 
     A key with few periods has them listed in one row, which its events search. The events of
-    a key with more than ``most_to_list`` are matched through cells of time instead, so that no
-    key compares all its events with all its periods.
+    a key with more than ``most_to_list`` are swept in time order instead, so that no key
+    compares all its events with all its periods.
     """
     details = [start, *(name for name in periods.columns if name not in (key, start))]
     latest = first_rows(periods, [key], [f"{start} DESC"], most_to_list + 1, "_place")
@@ -51,7 +53,7 @@ def with_period_in_force(
     of_many = events.join(crowded, key, "left_semi")
     many = checkpoint(periods.join(crowded, key, "left_semi"))
     return _search_lists(of_few, lookup, key, time, start, end).unionByName(
-        _search_cells(of_many, many, key, time, start, end)
+        _sweep(of_many, many, key, time, start, end)
     )
 
 
@@ -64,14 +66,42 @@ def _search_lists(
     )
 
 
-def _search_cells(
+def _sweep(
     events: DataFrame, periods: DataFrame, key: str, time: str, start: str, end: str
 ) -> DataFrame:
-    """Match by equality on aligned cells of time whose lengths are powers of two.
+    """Look up the period in force only where it can change, and carry it forward to the events.
 
-    A period is tiled by at most two cells of each length, and an instant lies in exactly one.
-    Each cell keeps only the latest start among the periods it tiles, so the work is linear in
-    events and periods however deeply these overlap.
+    It can change just after a period starts or ends. It is also looked up at the beginning of
+    each stretch of time that has events, so that the stretches can be swept apart.
+    """
+    timed = events.selectExpr("*", f"unix_seconds({time}) AS _second")
+    beginnings = timed.selectExpr(key, f"_second & {-1 << _STRETCH_BITS}L AS _second")
+    changes = periods.selectExpr(
+        key, f"explode(array(unix_seconds({start}) + 1, unix_seconds({end}) + 1))"
+    )
+    instants = beginnings.union(changes).dropna().distinct()
+    marks = _latest_starts(instants, periods, key, start, end).selectExpr(
+        key, "_second", f"struct({start}) AS _mark"
+    )
+    stretch = [key, f"shiftright(_second, {_STRETCH_BITS})"]
+    carried = f"last(_mark) IGNORE NULLS {over(stretch, ['_second', '_mark IS NULL'], SO_FAR)}"
+    return (
+        timed.unionByName(marks, allowMissingColumns=True)
+        .selectExpr("*", f"({carried}).{start} AS {start}")
+        .where("_mark IS NULL")
+        .drop("_second", "_mark")
+        .join(periods.hint("merge"), [key, start], "left")
+    )
+
+
+def _latest_starts(
+    instants: DataFrame, periods: DataFrame, key: str, start: str, end: str
+) -> DataFrame:
+    """For each key and ``_second``, the latest start among the periods that cover it, or null.
+
+    They are matched by equality on aligned cells of time whose lengths are powers of two. A
+    period is tiled by at most two cells of each length, and an instant lies in exactly one. Each
+    cell keeps only its latest start, so the work is linear however deeply periods overlap.
     """
     cell = [key, "_level", "_cell"]
     from_second = f"unix_seconds({start}) + 1"
@@ -93,14 +123,10 @@ def _search_cells(
         .groupBy(*cell)
         .agg(*named(**{start: f"max({start})"}))
     )
-    winners = (
-        events.select(key, time)
-        .distinct()
-        .selectExpr("*", _LEVELS)
-        .selectExpr("*", f"shiftright(unix_seconds({time}), _level) AS _cell")
-        .join(tiles.hint("merge"), cell)
-        .groupBy(key, time)
+    return (
+        instants.selectExpr("*", _LEVELS)
+        .selectExpr("*", "shiftright(_second, _level) AS _cell")
+        .join(tiles.hint("merge"), cell, "left")
+        .groupBy(key, "_second")
         .agg(*named(**{start: f"max({start})"}))
     )
-    in_force = winners.join(periods.hint("merge"), [key, start])
-    return events.join(in_force.hint("merge"), [key, time], "left")

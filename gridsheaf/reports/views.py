@@ -54,7 +54,10 @@ def register_typing_functions(spark: SparkSession) -> None:
 
 
 def query_reports(data: ReportSource | DataFrame, statement: str) -> DataFrame:
-    """Register the reports and the typing functions, and answer a SQL statement."""
+    """Register the reports and the typing functions, and answer a SQL statement.
+
+    Like any temporary views, those of earlier calls stay until they are replaced or dropped.
+    """
     spark = as_source(data).spark
     register_reports(data)
     register_typing_functions(spark)

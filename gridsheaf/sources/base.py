@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsheaf import globs
-from gridsheaf.functions.records import row_values
+from gridsheaf.functions.records import quote_parts, row_values
 from gridsheaf.plans.projections import compute_once
 
 HEADER_VALUES = (
@@ -209,4 +209,6 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Lines with an open quote are no records and are dropped.
     """
     others = [f"`{name}`" for name in lines.columns if name != "line"]
-    return compute_once(lines, others, datarow=row_values("line")).where("datarow IS NOT NULL")
+    parted = lines.selectExpr("*", f"{quote_parts('line')} AS _parts")
+    rows = compute_once(parted, others, datarow=row_values("line", "_parts"))
+    return rows.where("datarow IS NOT NULL")

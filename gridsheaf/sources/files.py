@@ -6,6 +6,7 @@ Spark source, these pass over empty files and names that start with ``_`` or ``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from gridsheaf.sources.lines import LineSource
 
+_log = logging.getLogger(__name__)
+
 # A file with up to this much text is parsed by one task, without any shuffle; larger ones by many.
 WHOLE_FILE_BYTES = 16 << 20
 _USUAL_COMPRESSION = 16
@@ -85,14 +88,17 @@ def open_files(
     """Open a file, all files below a folder, or the files that a glob pattern matches.
 
     Names that end in ``.zip`` are archives and all others plain files. A pattern adds nothing for
-    the folders it matches, and may match nothing at all; a missing file or folder is an error.
-    With ``base_path``, the pattern and all paths in results are relative to that folder.
+    the folders it matches, and one that matches nothing is only warned of. A path that is no
+    pattern must exist. So must ``base_path``, to which the pattern and all paths in results are
+    relative if it is given.
     """
     selection = _Selection.of(spark, pattern, base_path)
     binary = selection.load("binaryFile")
     parts = [] if binary is None else list(_parts_by_size(selection, binary, whole_file_bytes))
-    no_files = BinarySource(spark.createDataFrame([], CONTENT_SCHEMA), all_small=True)
-    return CombinedSource(parts or [no_files])
+    if not parts:
+        _log.warning("found no files for %s", pattern)
+        return BinarySource(spark.createDataFrame([], CONTENT_SCHEMA), all_small=True)
+    return CombinedSource(parts)
 
 
 def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -128,15 +134,17 @@ class _Selection:
     @classmethod
     def of(cls, spark: SparkSession, pattern: str, base_path: str | None) -> _Selection:
         root = "" if base_path is None else Folder(spark, base_path).child("")
+        if root and not Folder(spark, root).exists():
+            raise FileNotFoundError(f"there is no folder {root}")
         base, rest = globs.split_base(pattern)
         if not globs.is_pattern(pattern) and Folder(spark, root + pattern).exists():
             base, rest = pattern, "**"
         prefix = globs.escape(Folder(spark, root + base or ".").child(""))
-        below = globs.enclosing_folders(rest) if globs.is_pattern(rest) else rest
+        below = globs.enclosing_folders(rest) if globs.has_wildcards(rest) else rest
         return cls(
             spark,
             listed=prefix + below,
-            may_be_missing=globs.is_pattern(below),
+            may_be_missing=globs.has_wildcards(pattern),
             test=f"{_FULL_PATH} RLIKE {string_literal(globs.to_regex(prefix + rest))}",
             shown_path=f"substring({_FULL_PATH}, {len(root) + 1}) AS path",
         )

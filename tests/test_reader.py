@@ -159,10 +159,17 @@ def test_line_ends_and_bad_bytes_are_read_alike_in_files_of_any_size(
     assert_rows(rows, [(size, 2, ["a�"]), (size, 4, ["é"]), (size, 5, ["c"])])
 
 
-@pytest.mark.parametrize("missing", ["gone.CSV", "gone/*"])
+@pytest.mark.parametrize("missing", ["gone.CSV", "gone/", "gone \\[1\\].CSV"])
 def test_a_missing_file_or_folder_is_an_error(spark, tmp_path, missing):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_chunks(spark, fileName=f"{tmp_path}/{missing}")
+    with pytest.raises(FileNotFoundError):
+        read_chunks(spark, basePath=f"{tmp_path}/{missing}", fileName="*")
+
+
+def test_a_pattern_that_matches_nothing_is_warned_of(spark, tmp_path, caplog):
+    assert read_chunks(spark, fileName=f"{tmp_path}/gone/*").count() == 0
+    assert "found no files" in caplog.text
 
 
 def test_a_file_that_vanishes_fails_the_job_even_in_a_lenient_session(spark, tmp_path):
