@@ -9,7 +9,7 @@ from gridsheaf import globs
 from gridsheaf.functions.values import as_text, string_literal
 from gridsheaf.loading.tables import Table
 from gridsheaf.plans.concurrency import run_together
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import local_frame, named
 from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
 from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.base import REPORT_KEY, FileSource
@@ -77,7 +77,7 @@ def converted_volume(spark: SparkSession, tables: dict[ReportKey, DataFrame]) ->
         )
 
     measured = [measure(report, table) for report, table in tables.items()]
-    rows = reduce(DataFrame.union, measured, spark.createDataFrame([], _VOLUME_SCHEMA).limit(0))
+    rows = reduce(DataFrame.union, measured, local_frame(spark, [], _VOLUME_SCHEMA))
     return rows.groupBy(*REPORT_KEY, "path").agg(
         *named(n_rows="count(*)", n_values="sum(n_values)", n_chars="sum(n_chars)")
     )

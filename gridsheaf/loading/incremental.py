@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsheaf import globs
 from gridsheaf.loading.tables import Versions
 from gridsheaf.plans.joins import lookup_side
+from gridsheaf.plans.projections import local_frame
 from gridsheaf.reports.inventory import with_row_counts
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.rows import ROW_DESCRIPTION, ROW_SCHEMA
@@ -70,6 +71,6 @@ class IncrementalLoad:
     def _read(self, part: str, schema: str) -> DataFrame:
         folders = [self._versions.folder(version) for version in self._versions.committed()]
         if not folders:
-            return self._spark.createDataFrame([], schema)
+            return local_frame(self._spark, [], schema)
         paths = [globs.escape(f"{folder}/{part}") for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)

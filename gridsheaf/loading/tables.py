@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import identifier
-from gridsheaf.plans.projections import measure
+from gridsheaf.plans.projections import local_frame, measure
 from gridsheaf.plans.scratch import checkpoint
 
 _VERSION_PREFIX = "table_version="
@@ -96,7 +96,7 @@ class Table:
         schema = StructType.fromJson(latest["schema"])
         folders = [globs.escape(folder) for folder in self._live_folders(latest)]
         if not folders:
-            return self._spark.createDataFrame([], schema)
+            return local_frame(self._spark, [], schema)
         reader = self._spark.read.schema(schema)
         if "" not in latest["live"]:
             reader = reader.option("basePath", self._versions.root.path)

@@ -1,9 +1,12 @@
-"""Projections and aggregations written as SQL text."""
+"""Projections and aggregations written as SQL text, and small frames of facts about the data."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -24,6 +27,13 @@ def collect_at_most(frame: DataFrame, most: int, what: str) -> list[Row]:
     return rows
 
 
+def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A few rows as a frame. Unlike one made from a list, reading it starts no Python workers."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    by_name = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(columns)), columns)
+
+
 def where_all(frame: DataFrame, conditions: Iterable[Column | str]) -> DataFrame:
     """The rows that meet every condition."""
     for condition in conditions:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.values import as_text, string_literal
-from gridsheaf.plans.projections import named
+from gridsheaf.plans.projections import local_frame, named
 from gridsheaf.reports import inventory, schemas
 from gridsheaf.reports.cells import named_cells
 from gridsheaf.reports.flatten import conform, flatten, get_report
@@ -117,7 +117,8 @@ def register_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     which suffix the second view is found.
     """
     files = Landing(spark, folder).all_files().identified().reusable()
-    views = spark.createDataFrame(
+    views = local_frame(
+        spark,
         [(*view.report, view.report.name, len(view.columns)) for view in register_reports(files)],
         "report_type string, report_subtype string, report_version int, view_name string, "
         "n_columns int",

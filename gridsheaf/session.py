@@ -8,7 +8,9 @@ RECOMMENDED_SETTINGS = {
     # A busy unit or owner is split over several tasks even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Report text compresses about tenfold, and most report files are a few kilobytes.
-    "spark.sql.files.openCostInBytes": str(512 << 10),
+    "spark.sql.files.openCostInBytes": "128k",
+    # Files reach the unpacking code in small batches, so that it starts while more are read.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Jobs share their parsing code; keeping it compiled also keeps it optimised by the JVM.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -17,8 +17,7 @@ from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.partitioning import join_tiny_tasks
-from gridsheaf.plans.projections import measure, named
+from gridsheaf.plans.projections import local_frame, measure, named
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources.base import CombinedSource, FileSource
 from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
@@ -97,7 +96,7 @@ def open_files(
     parts = [] if binary is None else list(_parts_by_size(selection, binary, whole_file_bytes))
     if not parts:
         _log.warning("found no files for %s", pattern)
-        return BinarySource(spark.createDataFrame([], CONTENT_SCHEMA), all_small=True)
+        return BinarySource(local_frame(spark, [], CONTENT_SCHEMA), all_small=True)
     return CombinedSource(parts)
 
 
@@ -168,7 +167,7 @@ def _parts_by_size(
     is_large_archive, is_large_text = (f"NOT {is_small} AND {no} {_IS_ZIP}" for no in ("", "NOT"))
     found = measure(
         binary.coalesce(binary.sparkSession.sparkContext.defaultParallelism),
-        small_text_bytes=f"sum({_TEXT_BYTES}) FILTER (WHERE {is_small})",
+        small=f"any({is_small})",
         small_archives=f"any({is_small} AND {_IS_ZIP})",
         large_archives=f"any({is_large_archive})",
         large_text=f"any({is_large_text})",
@@ -178,10 +177,8 @@ def _parts_by_size(
         size = "_metadata.file_size AS size_bytes"
         return binary.where(test).selectExpr(selection.shown_path, size, "content")
 
-    if found.small_text_bytes is not None:
-        n_tasks = binary.rdd.getNumPartitions()
-        small = join_tiny_tasks(contents(is_small), n_tasks, found.small_text_bytes)
-        yield BinarySource(small, all_small=True, all_plain=not found.small_archives)
+    if found.small:
+        yield BinarySource(contents(is_small), all_small=True, all_plain=not found.small_archives)
     if found.large_archives:
         yield BinarySource(contents(is_large_archive))
     if found.large_text:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridsheaf import globs
 from gridsheaf.loading.tables import Table
+from gridsheaf.plans.projections import local_frame
 
 
 @dataclass(frozen=True)
@@ -39,5 +40,5 @@ def append_to_files(rows: DataFrame, target: str, name: str, every: str | None)
 
 def read_or_empty(spark: SparkSession, table: Table, schema: str) -> DataFrame:
     """The columns of ``schema`` from a table, which has no rows until a first batch has come."""
-    empty = spark.createDataFrame([], schema)
+    empty = local_frame(spark, [], schema)
     return table.read().select(*empty.columns) if table.exists() else empty
