@@ -47,7 +47,7 @@ class IncrementalLoad:
             return None
         version = self._versions.next_version()
         folder, stamp = self._versions.folder(version), f"{run_no:d} AS run_no"
-        new_archives = BinarySource(archives.join(new_paths, "path", "left_semi"))
+        new_archives = BinarySource(archives).only_files(new_paths)
         new_archives.rows(stamp, *ROW_DESCRIPTION).write.parquet(f"{folder}/rows")
         new_paths.selectExpr("path", stamp).write.parquet(f"{folder}/ledger")
         return StagedRun(run_no, version)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from gridsheaf.plans.joins import broadcast_if_small, splittable, total_bytes
 from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint
+from gridsheaf.plans.scratch import checkpoint, scratch_table
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -45,7 +45,10 @@ def last_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def with_range_bucket(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add a bucket for an order that has no natural one, from sampled ranges of equal size."""
+    """Add a bucket for an order that has no natural one, from sampled ranges of equal size.
+
+    Each read of the result samples anew, so it must be stored before it is read twice.
+    """
     ranged = checkpoint(frame).repartitionByRange(*keys, *order)
     return ranged.selectExpr("*", f"spark_partition_id() AS {name}")
 
@@ -138,9 +141,8 @@ def with_rank(frame: DataFrame, keys: Sequence[str], position: str, name: str) -
     """
     cell, bit_no = [*keys, "_word"], f"int({position} & 63)"
     placed = frame.selectExpr("*", f"shiftright({position}, 6) AS _word")
-    words = checkpoint(
-        placed.groupBy(*cell).agg(*named(_bits=f"bit_or(shiftleft(1L, {bit_no}))", _n="count(*)"))
-    )
+    taken = named(_bits=f"bit_or(shiftleft(1L, {bit_no}))", _n="count(*)")
+    words = scratch_table(placed.groupBy(*cell).agg(*taken), "ranks")
     counted = with_running_total(words, keys, ["_word"], "shiftright(_word, 12)", _up_to="_n")
     lookup = broadcast_if_small(counted.drop("_n"), total_bytes(words), "shuffle_hash")
     return placed.join(lookup, cell).selectExpr(

@@ -1,13 +1,17 @@
-"""How many tasks the parsing of report text deserves.
+"""Whether a scan has tasks enough for the parsing that follows it.
 
 Spark sizes tasks by stored bytes. Report text compresses about tenfold and is costly to parse, so
-a small input gets too few.
+a small input gets too few, and often uneven ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def tasks_to_fill_cluster(scan: DataFrame) -> int | None:
-    """One task per core if a scan would leave half of the cores idle, else None."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return cores if 2 * scan.rdd.getNumPartitions() <= cores else None
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def keeps_cores_busy(scan: DataFrame) -> bool:
+    """Whether a scan has several waves of tasks. The batches of a stream may well not."""
+    return not scan.isStreaming and scan.rdd.getNumPartitions() > 2 * n_cores(scan.sparkSession)

@@ -8,7 +8,7 @@ from gridsheaf.operators.ordered import exact_median, with_rank
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
-from gridsheaf.sources.base import FileSource
+from gridsheaf.sources.base import FileSource, is_archive
 
 LATE_AFTER_SECONDS = 3600
 # A feed is named after the top folder of its files.
@@ -34,7 +34,7 @@ def find_copies(source: FileSource) -> DataFrame:
         .agg(*named(n_lines="count(*)", digest=f"array({', '.join(map(_sum_of, words))})"))
     )
     return _sharing_a_digest(exact).selectExpr(
-        "path", "endswith(path, '.zip') AS is_zip", "n_lines", "n_copies", "first_path"
+        "path", f"{is_archive('path')} AS is_zip", "n_lines", "n_copies", "first_path"
     )
 
 

@@ -62,21 +62,25 @@ def files_by_filter(source: FileSource, filters: Mapping[str, str], label: str)
     ``filters`` maps names, which go into the column ``label``, to SQL conditions on the path, the
     size and the header values. The lines of files that meet none are dropped as they are read.
     """
-    met = ", ".join(f"IF({test}, {string_literal(name)}, NULL)" for name, test in filters.items())
-    matches = source.files().selectExpr(f"explode(array_compact(array({met}))) AS {label}", "*")
     kept = source.where(" OR ".join(f"({test})" for test in filters.values()))
-    return with_row_counts(matches, kept.data_lines(), "path")
+    return with_row_counts(_per_test_met(source.files(), filters, label), kept.data_lines(), "path")
 
 
 def files_by_pattern(source: FileSource, *patterns: str) -> DataFrame:
-    """One row per glob ``pattern`` and file that it matches. Other files are not opened."""
+    """One row per glob ``pattern`` and ``path`` that it matches. Other files are not opened."""
     tests = {
         pattern: f"path RLIKE {string_literal(globs.to_regex(pattern))}" for pattern in patterns
     }
-    return files_by_filter(source.matching(*patterns), tests, "pattern")
+    matches = _per_test_met(source.paths(), tests, "pattern")
+    return with_row_counts(matches, source.matching(*patterns).data_lines(), "path")
 
 
 def partition_sizes(frame: DataFrame) -> DataFrame:
     """The ``n_rows`` in each partition of a frame that has any, to see how evenly it is spread."""
     by_partition = frame.groupBy(*named(partition_id="spark_partition_id()"))
     return by_partition.agg(*named(n_rows="count(*)")).orderBy("partition_id")
+
+
+def _per_test_met(files: DataFrame, tests: Mapping[str, str], label: str) -> DataFrame:
+    met = ", ".join(f"IF({test}, {string_literal(name)}, NULL)" for name, test in tests.items())
+    return files.selectExpr(f"explode(array_compact(array({met}))) AS {label}", "*")

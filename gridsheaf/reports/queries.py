@@ -9,7 +9,7 @@ from gridsheaf.reports.cells import named_cells
 from gridsheaf.reports.flatten import conform, flatten, get_report
 from gridsheaf.reports.model import BANDS
 from gridsheaf.reports.views import register_reports
-from gridsheaf.sources.base import HEADER_VALUES, REPORT_KEY
+from gridsheaf.sources.base import HEADER_VALUES, REPORT_KEY, is_archive
 from gridsheaf.sources.chunks import ChunkLimits, chunk_extents
 from gridsheaf.sources.landing import Landing
 
@@ -215,7 +215,7 @@ def rows_per_partition(spark: SparkSession, folder: str) -> DataFrame:
 def glob_file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The plain and zipped files that each of ``WATCHED_PATTERNS`` matches, with row counts."""
     matches = inventory.files_by_pattern(Landing(spark, folder).all_files(), *WATCHED_PATTERNS)
-    return matches.selectExpr("pattern", "path", "is_zip", "n_rows")
+    return matches.selectExpr("pattern", "path", f"{is_archive('path')} AS is_zip", "n_rows")
 
 
 def filter_header_equals(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,6 +203,11 @@ class CombinedSource(FileSource):
         return reduce(DataFrame.unionByName, map(frame_of, self._parts))
 
 
+def is_archive(path: str) -> str:
+    """A SQL condition on a path or file name: the file is zipped."""
+    return f"endswith({path}, '.zip')"
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Replace the ``line`` of D records by ``datarow``, the array of their values.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable
+from copy import copy
+from functools import cache, partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridsheaf.functions import records
+from gridsheaf.plans.partitioning import keeps_cores_busy, n_cores
 from gridsheaf.plans.projections import compute_once, where_all
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources import unpack
@@ -21,16 +23,25 @@ from gridsheaf.sources.base import (
     Condition,
     FileFilter,
     FileSource,
+    is_archive,
     split_lines,
 )
 
 CONTENT_SCHEMA = "path string, content binary"
 
+# A file with up to this much text is parsed by one task, without any shuffle; larger ones by many.
+WHOLE_FILE_BYTES = 16 << 20
+_USUAL_COMPRESSION = 16
+
 # The unpacking code travels with each job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(unpack)
 
 
-@dataclass(frozen=True, eq=False)
+def text_bytes(path: str, size: str) -> str:
+    """A SQL expression for about how much text a file of some name and size holds."""
+    return f"({size} * IF({is_archive(path)}, {_USUAL_COMPRESSION}L, 1L))"
+
+
 class BinarySource(FileSource):
     """Reads reports from ``path`` and ``content``, as a batch or as a stream.
 
@@ -38,71 +49,77 @@ class BinarySource(FileSource):
     entry named like the archive, with ``.CSV`` in place of ``.zip``. Other entries are skipped, and
     a broken archive has no lines; both are logged as warnings on the executor and stop nothing.
 
-    Attributes:
+    Args:
         contents: the files.
-        all_small: whether every file is known to be small enough for the task that unpacks it to
-            parse it too. Otherwise the text is dealt out in pieces to many tasks first.
-        parse_tasks: how many tasks get these pieces. None leaves that to Spark.
+        all_small: whether every file is known to be small enough for one task to parse.
         all_plain: whether no file is an archive, so that a stored copy would save no unpacking.
     """
 
-    contents: DataFrame
-    all_small: bool = False
-    parse_tasks: int | None = None
-    all_plain: bool = False
-    _conditions: tuple[Condition, ...] = ()
-    _header_conditions: tuple[Condition, ...] = ()
-    _unpacked: DataFrame | None = None
+    def __init__(self, contents: DataFrame, all_small: bool = False, all_plain: bool = False):
+        if "size_bytes" not in contents.columns:
+            contents = contents.selectExpr("*", "octet_length(content) AS size_bytes")
+        self.all_small = all_small
+        self._all_plain = all_plain
+        self._contents = contents
+        self._keeps_cores_busy = cache(lambda: keeps_cores_busy(contents))
+        self._conditions: tuple[Condition, ...] = ()
+        self._header_conditions: tuple[Condition, ...] = ()
+        self._unpacked: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
-        return self.contents.sparkSession
+        return self._contents.sparkSession
 
     def where(self, condition: Condition) -> BinarySource:
-        return replace(self, _conditions=(*self._conditions, condition))
+        narrowed = copy(self)
+        narrowed._conditions += (condition,)
+        return narrowed
 
     def where_header(self, condition: Condition) -> BinarySource:
-        header_conditions = (*self._header_conditions, condition)
-        return replace(self.where(condition), _header_conditions=header_conditions)
+        narrowed = self.where(condition)
+        narrowed._header_conditions += (condition,)
+        return narrowed
 
     def select_files(self, keep: FileFilter) -> BinarySource:
-        unpacked = None if self._unpacked is None else keep(self._unpacked)
-        return replace(self, contents=keep(self.contents), _unpacked=unpacked)
+        narrowed = copy(self)
+        narrowed._contents = keep(self._contents)
+        narrowed._unpacked = None if self._unpacked is None else keep(self._unpacked)
+        return narrowed
 
     def where_size(self, condition: Condition) -> BinarySource:
-        contents = self.contents
-        if "size_bytes" not in contents.columns:
-            contents = contents.selectExpr("*", "octet_length(content) AS size_bytes")
-        return replace(self, contents=contents).where_path(condition)
+        return self.select_files(lambda sized: sized.where(condition))
 
     def reusable(self) -> BinarySource:
         """Unpack once, now, and store the text of the kept sections for all later passes."""
-        if self.all_plain or self._unpacked is not None:
+        if self._all_plain or self._unpacked is not None:
             return self
-        return replace(self, _unpacked=scratch_table(self._section_pieces(), "unpacked"))
+        prepared = copy(self)
+        prepared._unpacked = scratch_table(self._section_pieces(), "unpacked")
+        return prepared
 
     def inspect(self) -> DataFrame:
         """:meth:`files`, with each archive's ``n_entries`` and a ``status``.
 
         The status is ``unreadable``, ``no_entry``, ``empty`` or ``read``.
         """
-        closing_rows = _pieces(self.contents, with_text=False).where("status IS NOT NULL")
+        closing_rows = _pieces(self._contents, with_text=False).where("status IS NOT NULL")
         return closing_rows.selectExpr(
             "*",
-            "endswith(path, '.zip') AS is_zip",
+            f"{is_archive('path')} AS is_zip",
             "header IS NOT NULL AS has_header",
             "footer IS NOT NULL AS has_footer",
             f"{records.declared_count(records.fields('footer'))} AS declared_lines",
         ).selectExpr(*FILE_COLUMNS, "n_entries", "status")
 
     def paths(self) -> DataFrame:
-        return self.contents.select("path")
+        return self._contents.select("path")
 
     def files(self) -> DataFrame:
         return self.inspect().selectExpr(*FILE_COLUMNS)
 
     def lines(self) -> DataFrame:
-        return self._explode(_pieces(self.contents).selectExpr("path", "first_line", "text"))
+        carried = ["path", "first_line", "text"]
+        return self._explode(lambda files: _pieces(files._contents).selectExpr(*carried))
 
     def sections(self) -> DataFrame:
         first_pieces = self._section_pieces(with_text=False).where("first_line = section_line")
@@ -113,10 +130,7 @@ class BinarySource(FileSource):
 
         Pieces without data lines are left out. With ``whole_sections``, a section is one piece.
         """
-        if whole_sections:
-            pieces = replace(self, _unpacked=None)._section_pieces(piece_chars=None)
-        else:
-            pieces = self._section_pieces()
+        pieces = self._unpack(piece_chars=None) if whole_sections else self._section_pieces()
         is_data = f"{records.starts_like_data('line')} AND {records.closes_quotes('line')}"
         lines = rf"filter(split(text, '\n'), line -> {is_data})"
         arrays = compute_once(pieces, [*FILE_SECTION_COLUMNS, "first_line"], lines=lines)
@@ -131,29 +145,42 @@ class BinarySource(FileSource):
     def _wanted_files(self) -> DataFrame:
         """The files that pass the conditions on headers, judged from their first bytes."""
         if not self._header_conditions:
-            return self.contents
+            return self._contents
         peek = F.arrow_udf(unpack.peek_headers, "string")
-        peeked = self.contents.select("path", "content", peek("path", "content").alias("header"))
+        peeked = self._contents.select("path", "content", peek("path", "content").alias("header"))
         split = compute_once(peeked, ["path", "content"], fields=records.fields("header"))
         described = split.selectExpr("path", "content", *records.header_columns("fields"))
         return where_all(described, self._header_conditions)
 
-    def _section_pieces(self, **how: bool | int | None) -> DataFrame:
-        pieces = self._unpacked
-        if pieces is None:
-            pieces = _pieces(self._wanted_files(), **how).where("section_line IS NOT NULL")
-            pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
+    def _unpack(self, **how: bool | int | None) -> DataFrame:
+        pieces = _pieces(self._wanted_files(), **how).where("section_line IS NOT NULL")
+        pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
         return where_all(pieces, self._conditions)
 
+    def _section_pieces(self, with_text: bool = True) -> DataFrame:
+        if self._unpacked is None:
+            return self._unpack(with_text=with_text)
+        return where_all(self._unpacked, self._conditions)
+
     def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
-        pieces = self._section_pieces().selectExpr(*SECTION_PLACE, *columns, "first_line", "text")
-        return self._explode(pieces).where(records.starts_like_data("line"))
-
-    def _explode(self, pieces: DataFrame) -> DataFrame:
-        """One row per line of the pieces."""
-        if not self.all_small:
-            n_tasks = [] if self.parse_tasks is None else [self.parse_tasks]
-            pieces = pieces.repartition(*n_tasks, "path", "first_line")
+        carried = [*SECTION_PLACE, *columns, "first_line", "text"]
+        lines = self._explode(lambda files: files._section_pieces().selectExpr(*carried))
+        return lines.where(records.starts_like_data("line"))
+
+    def _explode(self, pieces_of: Callable[[BinarySource], DataFrame]) -> DataFrame:
+        """One row per line of the pieces.
+
+        Small files are parsed where they are unpacked, and only the pieces of large ones are dealt
+        out to other tasks. If the scan has too few tasks to keep the cores busy, all pieces are.
+        """
+        if self.all_small:
+            pieces = pieces_of(self)
+        elif self._keeps_cores_busy():
+            is_small = f"({text_bytes('path', 'size_bytes')} <= {WHOLE_FILE_BYTES})"
+            large = pieces_of(self.where_size(f"NOT {is_small}")).repartition("path", "first_line")
+            pieces = pieces_of(self.where_size(is_small)).union(large)
+        else:
+            pieces = pieces_of(self).repartition(n_cores(self.spark), "path", "first_line")
         return pieces.selectExpr(
             "* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (offset, line)"
         ).selectExpr("* EXCEPT (first_line, offset)", "first_line + offset AS line_no")

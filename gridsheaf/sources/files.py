@@ -19,17 +19,13 @@ from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import local_frame, measure, named
 from gridsheaf.plans.scratch import scratch_table
-from gridsheaf.sources.base import CombinedSource, FileSource
-from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
+from gridsheaf.sources.base import CombinedSource, FileSource, is_archive
+from gridsheaf.sources.binary import CONTENT_SCHEMA, WHOLE_FILE_BYTES, BinarySource, text_bytes
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from gridsheaf.sources.lines import LineSource
 
 _log = logging.getLogger(__name__)
 
-# A file with up to this much text is parsed by one task, without any shuffle; larger ones by many.
-WHOLE_FILE_BYTES = 16 << 20
-_USUAL_COMPRESSION = 16
-
 # A file that cannot be read fails the job, even in a session that would otherwise skip it.
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -37,8 +33,8 @@ _READ_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_IS_ZIP = "endswith(_metadata.file_name, '.zip')"
-_TEXT_BYTES = f"_metadata.file_size * IF({_IS_ZIP}, {_USUAL_COMPRESSION}, 1)"
+_IS_ZIP = is_archive("_metadata.file_name")
+_TEXT_BYTES = text_bytes("_metadata.file_name", "_metadata.file_size")
 _FULL_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
-from gridsheaf.plans.partitioning import tasks_to_fill_cluster
 from gridsheaf.sources.base import CombinedSource
 from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
 from gridsheaf.sources.chunks import CHUNK_SCHEMA, ChunkSource
@@ -47,8 +46,7 @@ class Landing:
 
     def archives(self) -> BinarySource:
         """The zipped files."""
-        archives = self.table("report_zips")
-        return BinarySource(archives, parse_tasks=tasks_to_fill_cluster(archives))
+        return BinarySource(self.table("report_zips"))
 
     def all_files(self) -> CombinedSource:
         """The plain and the zipped files."""

@@ -45,14 +45,15 @@ class LineSource(FileSource):
     """Reads reports from ``path``, ``line_no`` and ``line``.
 
     Rows may come in any order and line numbers may have gaps. The first use scans the table
-    to index its sections; sources derived with :meth:`where` share that index. A file's size is
-    the sum of its ``line_bytes`` if there is such a column, and otherwise that of its lines in
-    UTF-8, each ended by CRLF.
+    to index its sections, unless a stored :meth:`index` of the same lines is given; sources
+    derived with :meth:`where` share it. A file's size is the sum of its ``line_bytes`` if there is
+    such a column, and otherwise that of its lines in UTF-8, each ended by CRLF.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, index: DataFrame | None = None):
         self._lines = lines
-        self._spans = cache(lambda: build_index(lines))
+        self._given_index = index
+        self._spans = cache(lambda: build_index(lines) if index is None else index)
         self._conditions: tuple[Condition, ...] = ()
         self._known_extent: _Extent | None = None
 
@@ -66,7 +67,8 @@ class LineSource(FileSource):
         return narrowed
 
     def select_files(self, keep: FileFilter) -> LineSource:
-        narrowed = LineSource(keep(self._lines))
+        index = None if self._given_index is None else keep(self._given_index)
+        narrowed = LineSource(keep(self._lines), index)
         narrowed._conditions = self._conditions
         return narrowed
 
@@ -80,6 +82,10 @@ class LineSource(FileSource):
             prepared._known_extent = extent
         return prepared
 
+    def index(self) -> DataFrame:
+        """The index of all files, to store for later jobs. That of new files can be appended."""
+        return self._spans()
+
     def paths(self) -> DataFrame:
         return self._lines.select("path").distinct()
 

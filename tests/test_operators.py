@@ -66,7 +66,7 @@ def test_neighbours_are_found_across_buckets(points):
 def test_running_totals_carry_across_buckets(points, sampled_buckets):
     bucket = "stretch" if sampled_buckets else DAY
     if sampled_buckets:
-        points = ordered.with_range_bucket(points, ["k"], ["t"], bucket)
+        points = ordered.with_range_bucket(points, ["k"], ["t"], bucket).checkpoint()
     totals = ordered.with_running_total(points, ["k"], ["t"], bucket, total="coalesce(v, 0)")
     expected = for_each_point(lambda of_key: zip(accumulate(v or 0.0 for _, v in of_key)))
     assert_rows(totals.select("k", "t", "total"), expected)

@@ -6,6 +6,7 @@ import pytest
 
 from gridsheaf import ChunkLimits, LineSource, open_files, to_chunks
 from gridsheaf.reports.inventory import numbered_rows
+from gridsheaf.sources import binary
 from gridsheaf.sources.base import REPORT_KEY
 from gridsheaf.sources.lines import LINE_SCHEMA
 from tests.support import by_hand
@@ -44,12 +45,18 @@ def random_files():
 
 
 FILES = random_files()
-
-
-@pytest.fixture(
-    scope="module",
-    params=["lines", "shuffled lines", "archives", "small files", "large files", "large archives"],
-)
+WAYS = [
+    "lines",
+    "shuffled lines",
+    "archives",
+    "archives in many tasks",
+    "small files",
+    "large files",
+    "large archives",
+]
+
+
+@pytest.fixture(scope="module", params=WAYS)
 def way(request, spark, tmp_path_factory):
     """A source, the lines of its files, and their sizes."""
     is_zip = "archives" in request.param
@@ -64,11 +71,18 @@ def way(request, spark, tmp_path_factory):
             "spark.sql.files.openCostInBytes": "1",
         },
     }
-    with changed_settings(spark, settings.get(request.param, {})):
+    with (
+        changed_settings(spark, settings.get(request.param, {})),
+        pytest.MonkeyPatch.context() as patch,
+    ):
         if "lines" in request.param:
             source = line_source(spark, files)
         elif request.param == "archives":
             source = binary_source(spark, contents)
+        elif request.param == "archives in many tasks":
+            patch.setattr(binary, "keeps_cores_busy", lambda scan: True)
+            patch.setattr(binary, "WHOLE_FILE_BYTES", 10_000)
+            source = binary_source(spark, contents)
         else:
             folder = write_files(tmp_path_factory.mktemp("files"), contents)
             limit = {"whole_file_bytes": 100} if "large" in request.param else {}
@@ -129,6 +143,15 @@ def test_each_file_is_split_by_its_own_size_over_the_rows_that_are_kept(way):
     assert [(path, names, data) for path, _, names, data in sorted(found)] == expected
 
 
+def test_a_stored_index_can_be_extended_and_used_again(spark, tmp_path):
+    for names in (list(FILES)[::2], list(FILES)[1::2]):
+        index = line_source(spark, {name: FILES[name] for name in names}).index()
+        index.write.mode("append").parquet(str(tmp_path))
+    source = LineSource(line_source(spark, FILES).lines(), spark.read.parquet(str(tmp_path)))
+    found = source.matching("sound*").rows(*DESCRIBED).select("path", *by_hand.DataRow._fields)
+    assert_rows(found, [row for row in rows_by_hand(FILES) if row[0].startswith("sound")])
+
+
 @pytest.mark.parametrize(("first", "step"), [(-6000, 1), (2**62, 5000), (-(2**63), 97)])
 def test_lines_may_come_in_any_order_and_with_any_numbers(spark, first, step):
     lines = FILES["long sections"]
