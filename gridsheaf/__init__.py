@@ -13,7 +13,7 @@ from gridsheaf.session import build_session
 from gridsheaf.sources.base import CombinedSource, FileSource, ReportSource
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.chunks import ChunkLimits, ChunkSource, to_chunks
-from gridsheaf.sources.files import open_files, read_chunks, watch_archives
+from gridsheaf.sources.files import open_files, read_chunks, watch_files
 from gridsheaf.sources.landing import Landing
 from gridsheaf.sources.lines import LineSource
 from gridsheaf.sources.rows import RowSource
@@ -43,5 +43,5 @@ __all__ = [
     "register_reports",
     "register_typing_functions",
     "to_chunks",
-    "watch_archives",
+    "watch_files",
 ]

@@ -30,7 +30,11 @@ class Folder:
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._hadoop_path(self.path))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # One string for all entries saves several calls into the JVM for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        joined = listed.mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -56,7 +56,8 @@ def screen_files(source: FileSource, target: str) -> Screened:
     held.replace(judged.where("reason != 'complete'"))
     held_paths = lookup_side(held.read().select("path"))
     loaded = Table(source.spark, f"{target}/rows")
-    loaded.replace(source.rows(*ROW_DESCRIPTION).join(held_paths, "path", "left_anti"))
+    complete = source.select_sections(lambda kept: kept.join(held_paths, "path", "left_anti"))
+    loaded.replace(complete.rows(*ROW_DESCRIPTION))
     return Screened(loaded.read(), held.read())
 
 
@@ -72,7 +73,8 @@ def summarise_screened_files(source: FileSource, screened: Screened) -> DataFram
         .groupBy(*REPORT_KEY)
         .agg(*named(n_files_loaded="count_if(held IS NULL)", n_files_held="count(held)"))
     )
-    held_rows = source.data_lines(*REPORT_KEY).join(held, "path").select(*REPORT_KEY, "held")
+    of_held = source.select_sections(lambda kept: kept.join(held, "path", "left_semi"))
+    held_rows = of_held.data_lines(*REPORT_KEY).selectExpr(*REPORT_KEY, "true AS held")
     rows = (
         screened.accepted.selectExpr(*REPORT_KEY, "false AS held")
         .unionByName(held_rows)

@@ -34,13 +34,6 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(columns)), columns)
 
 
-def where_all(frame: DataFrame, conditions: Iterable[Column | str]) -> DataFrame:
-    """The rows that meet every condition."""
-    for condition in conditions:
-        frame = frame.where(condition)
-    return frame
-
-
 def compute_once(frame: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
     """Select ``keep`` and costly expressions that later filters must not evaluate again.
 

@@ -48,11 +48,11 @@ def preview(source: FileSource, n_rows: int = 10) -> DataFrame:
     They lie in the report's first ``n_rows`` files that have any, so only those are sorted.
     """
     source = source.identified().reusable()
-    files_with_rows = source.data_lines(*REPORT_KEY).select(*REPORT_KEY, "path").distinct()
-    first_files = first_rows(files_with_rows, REPORT_KEY, ["path"], n_rows, "file_no")
-    candidates = source.data_lines(*REPORT_KEY, "column_headers").join(
-        lookup_side(first_files), [*REPORT_KEY, "path"], "left_semi"
-    )
+    report_file = [*REPORT_KEY, "path"]
+    with_rows = counted_sections(source).where("n_rows > 0").select(*report_file).distinct()
+    first_files = lookup_side(first_rows(with_rows, REPORT_KEY, ["path"], n_rows, "file_no"))
+    of_first = source.select_sections(lambda kept: kept.join(first_files, report_file, "left_semi"))
+    candidates = of_first.data_lines(*REPORT_KEY, "column_headers")
     return split_lines(first_rows(candidates, REPORT_KEY, ["path", "line_no"], n_rows, "row_no"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsheaf.plans.joins import broadcast_if_small, total_bytes
 from gridsheaf.plans.scratch import checkpoint, scratch_table
 from gridsheaf.reports.flatten import ReportKey
-from gridsheaf.sources.base import SECTION_PLACE, Condition, FileSource, ReportSource, split_lines
+from gridsheaf.sources.base import SECTION_PLACE, FileSource, Filter, ReportSource, split_lines
 
 
 def sort_by_report(
@@ -50,8 +50,8 @@ class _StoredReport(ReportSource):
     def spark(self) -> SparkSession:
         return self._lines.sparkSession
 
-    def where(self, condition: Condition) -> _StoredReport:
-        return _StoredReport(self._lines, self._sections.where(condition), self._section_bytes)
+    def select_sections(self, keep: Filter) -> _StoredReport:
+        return _StoredReport(self._lines, keep(self._sections), self._section_bytes)
 
     def sections(self) -> DataFrame:
         return self._sections

@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ FILE_COLUMNS = (
 ROW_PLACE = (*SECTION_PLACE, "line_no")
 
 Condition = Column | str
-# Drops rows from a frame, judging them by its ``path`` column alone.
-FileFilter = Callable[[DataFrame], DataFrame]
+# Drops rows from a frame and keeps its columns: a ``where``, a semi join or an anti join.
+Filter = Callable[[DataFrame], DataFrame]
 
 
 class ReportSource(ABC):
@@ -72,24 +73,28 @@ class ReportSource(ABC):
         """
 
     @abstractmethod
-    def where(self, condition: Condition) -> ReportSource:
-        """Keep the sections that meet a condition on the section columns.
+    def select_sections(self, keep: Filter) -> Self:
+        """Keep the sections that a filter on the section columns lets through.
 
         The rows of other sections are dropped before they are split into values.
         """
 
-    def where_header(self, condition: Condition) -> ReportSource:
+    def where(self, condition: Condition) -> Self:
+        """Keep the sections that meet a condition on the section columns."""
+        return self.select_sections(lambda sections: sections.where(condition))
+
+    def where_header(self, condition: Condition) -> Self:
         """Keep the sections of the files that meet a condition on the header values.
 
         Of the other files, a source of archives unpacks no more than the header.
         """
         return self.where(condition)
 
-    def reusable(self) -> ReportSource:
+    def reusable(self) -> Self:
         """The same source, prepared so that each further pass over it is cheap."""
         return self
 
-    def having(self, **wanted: object) -> ReportSource:
+    def having(self, **wanted: object) -> Self:
         """Keep the sections whose named columns equal a value or lie in a list of values."""
         source = self
         for name, value in wanted.items():
@@ -98,7 +103,7 @@ class ReportSource(ABC):
             source = source.where_header(test) if name in HEADER_VALUES else source.where(test)
         return source
 
-    def identified(self) -> ReportSource:
+    def identified(self) -> Self:
         """Keep the sections that belong to a report: type, subtype and version are all known."""
         return self.where(" AND ".join(f"{name} IS NOT NULL" for name in REPORT_KEY))
 
@@ -126,18 +131,18 @@ class FileSource(ReportSource):
         """Like :meth:`rows`, but with the unsplit ``line`` in place of ``datarow``."""
 
     @abstractmethod
-    def select_files(self, keep: FileFilter) -> FileSource:
-        """Keep the files that a filter lets through. The others are not opened."""
+    def select_files(self, keep: Filter) -> Self:
+        """Keep the files that a filter on ``path`` lets through. The others are not opened."""
 
-    def where_path(self, condition: Condition) -> FileSource:
+    def where_path(self, condition: Condition) -> Self:
         """Keep the files that meet a condition on ``path``."""
         return self.select_files(lambda frame: frame.where(condition))
 
-    def only_files(self, paths: DataFrame) -> FileSource:
+    def only_files(self, paths: DataFrame) -> Self:
         """Keep the files whose ``path`` is in a frame."""
         return self.select_files(lambda frame: frame.join(paths, "path", "left_semi"))
 
-    def where_size(self, condition: Condition) -> FileSource:
+    def where_size(self, condition: Condition) -> Self:
         """Keep the sections of the files that meet a condition on ``size_bytes``.
 
         A source that knows sizes beforehand does not open the other files.
@@ -148,7 +153,7 @@ class FileSource(ReportSource):
         """The sources that this one is made of, each of which reads its files in one way."""
         return (self,)
 
-    def matching(self, *patterns: str) -> FileSource:
+    def matching(self, *patterns: str) -> Self:
         """Keep the files whose whole path matches one of the glob patterns."""
         return self.where_path(F.col("path").rlike("|".join(map(globs.to_regex, patterns))))
 
@@ -184,13 +189,13 @@ class CombinedSource(FileSource):
     def rows(self, *columns: str) -> DataFrame:
         return self._union(lambda part: part.rows(*columns))
 
-    def where(self, condition: Condition) -> CombinedSource:
-        return CombinedSource(part.where(condition) for part in self._parts)
+    def select_sections(self, keep: Filter) -> CombinedSource:
+        return CombinedSource(part.select_sections(keep) for part in self._parts)
 
     def where_header(self, condition: Condition) -> CombinedSource:
         return CombinedSource(part.where_header(condition) for part in self._parts)
 
-    def select_files(self, keep: FileFilter) -> CombinedSource:
+    def select_files(self, keep: Filter) -> CombinedSource:
         return CombinedSource(part.select_files(keep) for part in self._parts)
 
     def where_size(self, condition: Condition) -> CombinedSource:
@@ -203,6 +208,11 @@ class CombinedSource(FileSource):
         return reduce(DataFrame.unionByName, map(frame_of, self._parts))
 
 
+def apply_filters(frame: DataFrame, filters: Iterable[Filter]) -> DataFrame:
+    """The rows that every filter lets through."""
+    return reduce(DataFrame.transform, filters, frame)
+
+
 def is_archive(path: str) -> str:
     """A SQL condition on a path or file name: the file is zipped."""
     return f"endswith({path}, '.zip')"

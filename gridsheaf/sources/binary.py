@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridsheaf.functions import records
 from gridsheaf.plans.partitioning import keeps_cores_busy, n_cores
-from gridsheaf.plans.projections import compute_once, where_all
+from gridsheaf.plans.projections import compute_once
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources import unpack
 from gridsheaf.sources.base import (
@@ -21,8 +21,9 @@ from gridsheaf.sources.base import (
     FILE_SECTION_COLUMNS,
     SECTION_PLACE,
     Condition,
-    FileFilter,
     FileSource,
+    Filter,
+    apply_filters,
     is_archive,
     split_lines,
 )
@@ -62,25 +63,25 @@ class BinarySource(FileSource):
         self._all_plain = all_plain
         self._contents = contents
         self._keeps_cores_busy = cache(lambda: keeps_cores_busy(contents))
-        self._conditions: tuple[Condition, ...] = ()
-        self._header_conditions: tuple[Condition, ...] = ()
+        self._filters: tuple[Filter, ...] = ()
+        self._header_filters: tuple[Filter, ...] = ()
         self._unpacked: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self._contents.sparkSession
 
-    def where(self, condition: Condition) -> BinarySource:
+    def select_sections(self, keep: Filter) -> BinarySource:
         narrowed = copy(self)
-        narrowed._conditions += (condition,)
+        narrowed._filters += (keep,)
         return narrowed
 
     def where_header(self, condition: Condition) -> BinarySource:
         narrowed = self.where(condition)
-        narrowed._header_conditions += (condition,)
+        narrowed._header_filters += (lambda files: files.where(condition),)
         return narrowed
 
-    def select_files(self, keep: FileFilter) -> BinarySource:
+    def select_files(self, keep: Filter) -> BinarySource:
         narrowed = copy(self)
         narrowed._contents = keep(self._contents)
         narrowed._unpacked = None if self._unpacked is None else keep(self._unpacked)
@@ -144,23 +145,23 @@ class BinarySource(FileSource):
 
     def _wanted_files(self) -> DataFrame:
         """The files that pass the conditions on headers, judged from their first bytes."""
-        if not self._header_conditions:
+        if not self._header_filters:
             return self._contents
         peek = F.arrow_udf(unpack.peek_headers, "string")
         peeked = self._contents.select("path", "content", peek("path", "content").alias("header"))
         split = compute_once(peeked, ["path", "content"], fields=records.fields("header"))
         described = split.selectExpr("path", "content", *records.header_columns("fields"))
-        return where_all(described, self._header_conditions)
+        return apply_filters(described, self._header_filters)
 
     def _unpack(self, **how: bool | int | None) -> DataFrame:
         pieces = _pieces(self._wanted_files(), **how).where("section_line IS NOT NULL")
         pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
-        return where_all(pieces, self._conditions)
+        return apply_filters(pieces, self._filters)
 
     def _section_pieces(self, with_text: bool = True) -> DataFrame:
         if self._unpacked is None:
             return self._unpack(with_text=with_text)
-        return where_all(self._unpacked, self._conditions)
+        return apply_filters(self._unpacked, self._filters)
 
     def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
         carried = [*SECTION_PLACE, *columns, "first_line", "text"]

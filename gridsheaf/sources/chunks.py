@@ -20,8 +20,8 @@ from gridsheaf.sources.base import (
     REPORT_KEY,
     SECTION_COLUMNS,
     SECTION_PLACE,
-    Condition,
     FileSource,
+    Filter,
     ReportSource,
 )
 from gridsheaf.sources.binary import BinarySource
@@ -152,8 +152,8 @@ class ChunkSource(ReportSource):
     def spark(self) -> SparkSession:
         return self._chunks.sparkSession
 
-    def where(self, condition: Condition) -> ChunkSource:
-        return ChunkSource(self._chunks.where(condition))
+    def select_sections(self, keep: Filter) -> ChunkSource:
+        return ChunkSource(keep(self._chunks))
 
     def sections(self) -> DataFrame:
         return self._chunks.selectExpr(*SECTION_COLUMNS)

@@ -17,7 +17,7 @@ from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import local_frame, measure, named
+from gridsheaf.plans.projections import local_frame, named
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources.base import CombinedSource, FileSource, is_archive
 from gridsheaf.sources.binary import CONTENT_SCHEMA, WHOLE_FILE_BYTES, BinarySource, text_bytes
@@ -35,7 +35,6 @@ _READ_OPTIONS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _IS_ZIP = is_archive("_metadata.file_name")
 _TEXT_BYTES = text_bytes("_metadata.file_name", "_metadata.file_size")
-_FULL_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
@@ -87,25 +86,26 @@ def open_files(
     pattern must exist. So must ``base_path``, to which the pattern and all paths in results are
     relative if it is given.
     """
-    selection = _Selection.of(spark, pattern, base_path)
-    binary = selection.load("binaryFile")
-    parts = [] if binary is None else list(_parts_by_size(selection, binary, whole_file_bytes))
+    parts = list(_parts_by_size(_Selection.of(spark, pattern, base_path), whole_file_bytes))
     if not parts:
         _log.warning("found no files for %s", pattern)
         return BinarySource(local_frame(spark, [], CONTENT_SCHEMA), all_small=True)
     return CombinedSource(parts)
 
 
-def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the archives that land below a folder: ``path``, relative to it, and ``content``.
+def watch_files(
+    spark: SparkSession, folder: str, names: str = "*.{zip,CSV}", **options: str
+) -> DataFrame:
+    """A stream of the files that land below a folder: ``path``, relative to it, and ``content``.
 
-    Archives must appear whole, for example by being renamed to ``.zip`` once downloaded.
+    Files must appear whole, for example by getting a name that matches ``names`` once downloaded.
+    ``options`` go to Spark's file source.
     """
     root = Folder(spark, folder).child("")
     return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter="*.zip", **_READ_OPTIONS, **options)
+        .options(pathGlobFilter=names, **_READ_OPTIONS, **options)
         .load(globs.escape(root))
         .selectExpr(f"substring(path, {len(root) + 1}) AS path", "content")
     )
@@ -124,7 +124,7 @@ class _Selection:
     listed: str
     may_be_missing: bool
     test: str
-    shown_path: str
+    root: str
 
     @classmethod
     def of(cls, spark: SparkSession, pattern: str, base_path: str | None) -> _Selection:
@@ -136,76 +136,92 @@ class _Selection:
             base, rest = pattern, "**"
         prefix = globs.escape(Folder(spark, root + base or ".").child(""))
         below = globs.enclosing_folders(rest) if globs.has_wildcards(rest) else rest
+        whole_path = globs.to_regex(prefix + rest)
         return cls(
             spark,
             listed=prefix + below,
             may_be_missing=globs.has_wildcards(pattern),
-            test=f"{_FULL_PATH} RLIKE {string_literal(globs.to_regex(prefix + rest))}",
-            shown_path=f"substring({_FULL_PATH}, {len(root) + 1}) AS path",
+            test=f"{_decoded('_metadata.file_path')} RLIKE {string_literal(whole_path)}",
+            root=root,
         )
 
+    def shown_path(self, uri: str) -> str:
+        """The ``path`` column of results, from the URI by which Spark knows a file."""
+        return f"substring({_decoded(uri)}, {len(self.root) + 1}) AS path"
+
     def load(self, file_format: str) -> DataFrame | None:
-        """The selected files, or None if the pattern's folders match nothing."""
+        """The listed files, still untested, or None if the pattern's folders match nothing."""
         reader = self.spark.read.format(file_format).options(**_READ_OPTIONS)
         try:
-            return reader.load(self.listed).where(self.test)
+            return reader.load(self.listed)
         except AnalysisException as error:
             if self.may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
 
-def _parts_by_size(
-    selection: _Selection, binary: DataFrame, whole_file_bytes: int
-) -> Iterator[FileSource]:
+def _decoded(uri: str) -> str:
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
+def _parts_by_size(selection: _Selection, whole_file_bytes: int) -> Iterator[FileSource]:
     """A source each for the small files, the large archives and the large plain files found."""
+    listing = selection.load("binaryFile")
+    if listing is None:
+        return
     is_small = f"({_TEXT_BYTES} <= {whole_file_bytes:d})"
-    is_large_archive, is_large_text = (f"NOT {is_small} AND {no} {_IS_ZIP}" for no in ("", "NOT"))
-    found = measure(
-        binary.coalesce(binary.sparkSession.sparkContext.defaultParallelism),
-        small=f"any({is_small})",
-        small_archives=f"any({is_small} AND {_IS_ZIP})",
-        large_archives=f"any({is_large_archive})",
-        large_text=f"any({is_large_text})",
-    )
+    is_large_archive = f"NOT {is_small} AND {_IS_ZIP}"
+    is_large_text = f"NOT {is_small} AND NOT {_IS_ZIP}"
+    selected = listing.where(selection.test)
 
-    def contents(test: str) -> DataFrame:
-        size = "_metadata.file_size AS size_bytes"
-        return binary.where(test).selectExpr(selection.shown_path, size, "content")
+    def is_any(test: str) -> bool:
+        return not selected.where(test).isEmpty()
 
-    if found.small:
-        yield BinarySource(contents(is_small), all_small=True, all_plain=not found.small_archives)
-    if found.large_archives:
+    def contents(test: str) -> DataFrame:
+        path = selection.shown_path("_metadata.file_path")
+        return selected.where(test).selectExpr(path, "_metadata.file_size AS size_bytes", "content")
+
+    if is_any(is_small):
+        all_plain = not is_any(f"{is_small} AND {_IS_ZIP}")
+        yield BinarySource(contents(is_small), all_small=True, all_plain=all_plain)
+    if not is_any(f"NOT {is_small}"):
+        return
+    if is_any(is_large_archive):
         yield BinarySource(contents(is_large_archive))
-    if found.large_text:
+    if is_any(is_large_text):
         text = selection.load("text").where(is_large_text)
-        yield LineSource(_lines_of_large_files(text, selection.shown_path))
+        # Spark would repeat the test on every line, so it is left out if no file fails it.
+        if not text.where(f"NOT ({selection.test})").isEmpty():
+            text = text.where(selection.test)
+        yield LineSource(_lines_of_large_files(text, selection))
 
 
-def _lines_of_large_files(text: DataFrame, shown_path: str) -> DataFrame:
+def _lines_of_large_files(text: DataFrame, selection: _Selection) -> DataFrame:
     """Number the lines of files that are read in splits, without shuffling them.
 
     Where Spark cuts a file depends on how many executors it has at that moment. So the text is
     read just once and stored with each line's place in its split; the counts of the splits
     before it then turn that place into a line number.
     """
+    split = ["uri", "split_start"]
     stored = scratch_table(
         text.selectExpr(
-            shown_path,
-            "_metadata.file_size",
+            "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split_start",
+            "_metadata.file_size",
             "monotonically_increasing_id() AS place",
             "make_valid_utf8(value) AS line",
         ),
         "lines",
     )
-    lines_before = "sum(n_lines) OVER (PARTITION BY path ORDER BY split_start) - n_lines"
+    lines_before = "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines"
+    shift = f"{lines_before} - first_place + 1 AS shift"
     splits = (
-        stored.groupBy("path", "split_start")
+        stored.groupBy(*split)
         .agg(*named(first_place="min(place)", n_lines="count(*)"))
-        .selectExpr("path", "split_start", f"{lines_before} - first_place + 1 AS shift")
+        .selectExpr(*split, selection.shown_path("uri"), shift)
     )
-    return stored.join(lookup_side(splits), ["path", "split_start"]).selectExpr(
+    return stored.join(lookup_side(splits), split).selectExpr(
         "path",
         "place + shift AS line_no",
         "line",

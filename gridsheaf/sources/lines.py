@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from gridsheaf.functions.records import closes_quotes, starts_like_data
 from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, likely_matches, row_bytes
-from gridsheaf.plans.projections import measure, where_all
+from gridsheaf.plans.projections import measure
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
-    Condition,
-    FileFilter,
     FileSource,
+    Filter,
+    apply_filters,
     split_lines,
 )
 from gridsheaf.sources.line_index import BLOCK, build_index
@@ -54,22 +54,22 @@ class LineSource(FileSource):
         self._lines = lines
         self._given_index = index
         self._spans = cache(lambda: build_index(lines) if index is None else index)
-        self._conditions: tuple[Condition, ...] = ()
+        self._filters: tuple[Filter, ...] = ()
         self._known_extent: _Extent | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self._lines.sparkSession
 
-    def where(self, condition: Condition) -> LineSource:
+    def select_sections(self, keep: Filter) -> LineSource:
         narrowed = copy(self)
-        narrowed._conditions += (condition,)
+        narrowed._filters += (keep,)
         return narrowed
 
-    def select_files(self, keep: FileFilter) -> LineSource:
+    def select_files(self, keep: Filter) -> LineSource:
         index = None if self._given_index is None else keep(self._given_index)
         narrowed = LineSource(keep(self._lines), index)
-        narrowed._conditions = self._conditions
+        narrowed._filters = self._filters
         return narrowed
 
     def reusable(self) -> LineSource:
@@ -109,7 +109,7 @@ class LineSource(FileSource):
         return _join_spans(self.lines(), self._spans(), columns, _measure(self._spans(), columns))
 
     def _section_spans(self) -> DataFrame:
-        return where_all(self._spans(), ["is_section", *self._conditions])
+        return apply_filters(self._spans().where("is_section"), self._filters)
 
     def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
         columns = ("section_line", *columns)

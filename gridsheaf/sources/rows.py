@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.records import fields
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.sources.base import REPORT_KEY, ROW_PLACE, SECTION_PLACE, Condition, ReportSource
+from gridsheaf.sources.base import REPORT_KEY, ROW_PLACE, SECTION_PLACE, Filter, ReportSource
 
 ROW_SCHEMA = (
     "path string, section_line bigint, line_no bigint, publish_datetime timestamp, "
@@ -33,9 +33,8 @@ class RowSource(ReportSource):
     def spark(self) -> SparkSession:
         return self._rows.sparkSession
 
-    def where(self, condition: Condition) -> RowSource:
-        kept = self._rows.selectExpr("*", _COLUMN_HEADERS).where(condition)
-        return RowSource(kept.drop("column_headers"))
+    def select_sections(self, keep: Filter) -> RowSource:
+        return RowSource(keep(self._rows.selectExpr("*", _COLUMN_HEADERS)).drop("column_headers"))
 
     def sections(self) -> DataFrame:
         described = [*SECTION_PLACE, "publish_datetime", *REPORT_KEY]

@@ -38,7 +38,7 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def _except_all(left: pa.Table, right: pa.Table) -> pa.Table:
     """Drop the rows that match exactly, which leaves few to be compared one by one."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         connection.register("left_rows", left)
         connection.register("right_rows", right)
         return connection.sql("FROM left_rows EXCEPT ALL FROM right_rows").to_arrow_table()

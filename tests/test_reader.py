@@ -68,6 +68,11 @@ def test_a_pattern_selects_files_and_not_the_content_of_folders(spark, tree, pat
     assert_rows(chunks.select("original_filename"), [(path,) for path in expected])
 
 
+def test_a_pattern_selects_among_large_files_too(spark, tree):
+    source = open_files(spark, "daily/*", tree, whole_file_bytes=0)
+    assert_rows(source.rows().select("path"), [(path,) for path in TREE[1:4]])
+
+
 def test_a_chunk_has_fourteen_columns_and_its_full_path(spark, tmp_path):
     lines = report_file("I,T,S,1,ID,TEXT,END", 'D,T,S,1,1,"a, b",', "D,T,S,1,,,z")
     chunks = read_chunks(spark, fileName=write_files(tmp_path, {"a b.CSV": lines}) + "/a b.CSV")

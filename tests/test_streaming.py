@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from gridsheaf import RowSource, get_report, watch_archives
+from gridsheaf import RowSource, get_report, watch_files
 from gridsheaf.definitions import definition_of, ready_made_queries
 from gridsheaf.sources.landing import Landing
 from gridsheaf.streaming import ingest
@@ -52,7 +52,7 @@ def test_a_running_stream_takes_up_new_reports_and_passes_broken_archives(spark,
     folder = tmp_path / "down [load]"
     write_files(folder, {"a.zip": report_file("I,T,S,1,X", "D,T,S,1,1")})
     live = ingest.ingest_archives(
-        watch_archives(spark, str(folder)), str(tmp_path / "target"), every="100 milliseconds"
+        watch_files(spark, str(folder)), str(tmp_path / "target"), every="100 milliseconds"
     )
     try:
         live.query.processAllAvailable()
