@@ -10,6 +10,7 @@ from gridsheaf.functions.values import as_text, string_literal
 from gridsheaf.loading.tables import Table
 from gridsheaf.plans.concurrency import run_together
 from gridsheaf.plans.projections import local_frame, named
+from gridsheaf.plans.scratch import WIDE_ROW_OPTIONS
 from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
 from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.base import REPORT_KEY, FileSource
@@ -86,7 +87,7 @@ def converted_volume(spark: SparkSession, tables: dict[ReportKey, DataFrame]) ->
 def store_chunks(source: FileSource, table: Table, limits: ChunkLimits = ChunkLimits()) -> None:
     """Replace a table with the source's numbered chunks and their ``n_rows``."""
     chunks = to_chunks(source, limits, numbered=True)
-    table.replace(chunks.selectExpr("*", "bigint(size(data)) AS n_rows"))
+    table.replace(chunks.selectExpr("*", "bigint(size(data)) AS n_rows"), **WIDE_ROW_OPTIONS)
 
 
 def stored_volume(chunks: DataFrame) -> DataFrame:

@@ -102,9 +102,9 @@ class Table:
             reader = reader.option("basePath", self._versions.root.path)
         return reader.parquet(*folders).select(*map(identifier, schema.names))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, _NO_TABLE, batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **options: str) -> None:
+        """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
+        self._write(rows, _NO_TABLE, batch_id, **options)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions in which ``rows`` has any row. The others are not touched."""
@@ -155,17 +155,19 @@ class Table:
     def _is_partition(self, name: str) -> bool:
         return name.startswith(f"{self.partition_by}=")
 
-    def _write(self, rows: DataFrame, before: dict[str, Any], batch_id: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, before: dict[str, Any], batch_id: int | None, **options: str
+    ) -> None:
         """Write a version and commit it, with the version in which each partition now lives."""
         version = self._versions.next_version()
         folder = self._versions.folder(version)
         if self.partition_by is None:
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
             written = [""]
         else:
             # Rebalancing joins small partitions into few files and splits large ones.
             balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(folder)
+            balanced.write.options(**options).partitionBy(self.partition_by).parquet(folder)
             written = list(filter(self._is_partition, Folder(self._spark, folder).names()))
         replaced_in = {before["live"].get(partition) for partition in written}
         intact = [older for older in before["intact"] if older not in replaced_in]

@@ -1,7 +1,8 @@
-"""Hands each row the totals of its group, however large the group."""
+"""Operators on groups that may be too large for one task: their totals, and their repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridsheaf.plans.projections import named
@@ -39,3 +40,18 @@ def with_group_totals(
         )
     )
     return salted.join(of_group.hint("merge"), part).select(*frame.columns, *totals)
+
+
+def distinct_in_stream(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first comes.
+
+    In a stream Spark shuffles every copy of a row to the task that remembers it. So copies are
+    first dropped within each Arrow batch, where they are read.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()

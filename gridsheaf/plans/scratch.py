@@ -12,6 +12,14 @@ from gridsheaf.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark reads thousands of Parquet rows at once, up to a whole row group. Where one row can hold
+# megabytes, small row groups keep that within memory, and let many tasks share a file.
+WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
@@ -35,9 +43,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
+def scratch_table(frame: DataFrame, label: str, *partition_by: str, **options: str) -> DataFrame:
     """Write a frame as Parquet and read it back, so that later passes can prune and skip."""
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, label)}/table"
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(globs.escape(path))

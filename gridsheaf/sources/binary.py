@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridsheaf.functions import records
 from gridsheaf.plans.partitioning import keeps_cores_busy, n_cores
 from gridsheaf.plans.projections import compute_once
-from gridsheaf.plans.scratch import scratch_table
+from gridsheaf.plans.scratch import WIDE_ROW_OPTIONS, scratch_table
 from gridsheaf.sources import unpack
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
@@ -95,7 +95,7 @@ class BinarySource(FileSource):
         if self._all_plain or self._unpacked is not None:
             return self
         prepared = copy(self)
-        prepared._unpacked = scratch_table(self._section_pieces(), "unpacked")
+        prepared._unpacked = scratch_table(self._section_pieces(), "unpacked", **WIDE_ROW_OPTIONS)
         return prepared
 
     def inspect(self) -> DataFrame:

@@ -7,7 +7,9 @@ from gridsheaf.functions.records import declared_count, fields, record_kind
 from gridsheaf.loading.tables import Table
 from gridsheaf.operators.ordered import first_rows
 from gridsheaf.operators.series import daily_runs, join_runs
+from gridsheaf.plans.joins import likely_matches
 from gridsheaf.plans.projections import named
+from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.quality.deliveries import FEED
 from gridsheaf.quality.files import COMPLETENESS
 from gridsheaf.sources.binary import BinarySource
@@ -15,6 +17,7 @@ from gridsheaf.sources.rows import ROW_DESCRIPTION
 from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
 
 BURST_GAP_SECONDS = 15 * 60
+BATCHES_PER_COHORT = 100
 
 _STATUS_SCHEMA = "path string, n_lines bigint, declared_lines bigint, status string"
 _DAILY_BURST_SCHEMA = (
@@ -30,28 +33,27 @@ def ingest_archives(archives: DataFrame, target: str, every: str | None = None)
     return append_to_files(BinarySource(archives).rows(*ROW_DESCRIPTION), target, "rows", every)
 
 
-def track_completion(
-    lines: DataFrame, target: str, every: str | None = None, n_buckets: int = 16
-) -> LiveTable:
+def track_completion(lines: DataFrame, target: str, every: str | None = None) -> LiveTable:
     """Keep each file's ``status`` as its lines come in, in any order and over any batches.
 
     All that is kept of a file is its line count, the place of its first record, and its first two
-    C records. The table is hashed into ``n_buckets``, which must stay the same on restart, and a
-    batch rewrites only the buckets of its own files.
+    C records. Files that were first seen at about the same time form a ``cohort``, and a batch
+    rewrites only the cohorts of its own files: as a rule, the newest.
     """
     spark = lines.sparkSession
-    table = Table(spark, f"{target}/file_status", partition_by="bucket")
+    table = Table(spark, f"{target}/file_status", partition_by="cohort")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Counts would double if a batch that was replayed after a stop were merged again.
         if not table.has_batch(batch_id):
-            table.merge(_sightings(batch, n_buckets), _fold_sightings, batch_id)
+            sightings = _with_cohort(_sightings(batch), table, batch_id // BATCHES_PER_COHORT)
+            table.merge(sightings, _fold_sightings, batch_id)
 
     query = start(lines.writeStream.foreachBatch(update), target, every)
     return LiveTable(query, lambda: read_or_empty(spark, table, _STATUS_SCHEMA))
 
 
-def _sightings(lines: DataFrame, n_buckets: int) -> DataFrame:
+def _sightings(lines: DataFrame) -> DataFrame:
     """A batch of lines as one row per C record and one for the rest of each file."""
     declared = declared_count(fields("line"))
     comment = f"IF(kind = 'C', struct(line_no, {declared} AS declared), NULL)"
@@ -59,10 +61,18 @@ def _sightings(lines: DataFrame, n_buckets: int) -> DataFrame:
         lines.selectExpr("*", f"{record_kind('line')} AS kind")
         .groupBy("path", *named(comment=comment))
         .agg(*named(n_lines="count(*)", first_record="min(IF(kind IS NULL, NULL, line_no))"))
-        .selectExpr("*", f"pmod(hash(path), {n_buckets:d}) AS bucket")
     )
 
 
+def _with_cohort(sightings: DataFrame, table: Table, newest: int) -> DataFrame:
+    """Add the cohort that a file is stored in, or the newest if it is not stored yet."""
+    if not table.exists():
+        return sightings.selectExpr("*", f"{newest:d} AS cohort")
+    sightings = checkpoint(sightings)
+    stored = likely_matches(table.read().select("path", "cohort"), sightings, "path")
+    return sightings.join(stored, "path", "left").fillna(newest, ["cohort"])
+
+
 def _fold_sightings(stored: DataFrame | None, sightings: DataFrame) -> DataFrame:
     totals = sightings.drop("comment")
     comments = sightings.where("comment IS NOT NULL").select("path", "comment")
@@ -75,7 +85,7 @@ def _fold_sightings(stored: DataFrame | None, sightings: DataFrame) -> DataFrame
         .agg(*named(comments="sort_array(collect_list(comment))"))
     )
     return (
-        totals.groupBy("path", "bucket")
+        totals.groupBy("path", "cohort")
         .agg(*named(n_lines="sum(n_lines)", first_record="min(first_record)"))
         .join(first_two, "path", "left")
         .selectExpr("*", "coalesce(get(comments, 0).line_no = first_record, false) AS has_header")

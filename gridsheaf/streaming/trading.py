@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from gridsheaf.functions.market_time import trading_day
 from gridsheaf.loading.tables import Table
 from gridsheaf.market.prices import REGION_INTERVAL, SPIKE_PRICE, daily_demand
+from gridsheaf.operators.groups import distinct_in_stream
 from gridsheaf.reports.model import PRICE, REGION_SUMMARY, ReportModel, latest_revisions, revisions
 from gridsheaf.sources.base import ReportSource
 from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
@@ -68,7 +69,8 @@ def raise_spike_alerts(
 
     def readings(model: ReportModel, measure: str, condition: str) -> DataFrame:
         rows = revisions(source, model, measure).where(f"{measure} {condition}")
-        return rows.select(*REGION_INTERVAL, measure).dropDuplicates()
+        # Adding zero turns -0.0 into 0.0, which the state store would take for another value.
+        return distinct_in_stream(rows.selectExpr(*REGION_INTERVAL, f"{measure} + 0D AS {measure}"))
 
     spikes = readings(PRICE, "rrp", f">= {threshold}")
     demand = readings(REGION_SUMMARY, "totaldemand", "IS NOT NULL")

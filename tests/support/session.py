@@ -13,6 +13,12 @@ from gridsheaf.session import build_session
 # Makes small data take the joins that data too large for any broadcast would take.
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "128", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Many short jobs run fastest in little memory and without the JVM's optimising compiler.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xms1g -Xmn256m -XX:MetaspaceSize=512m"
+    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+)
+
 
 def local_session() -> SparkSession:
     """A small local session. Its time zone is far from UTC, because no result may depend on it."""
@@ -20,10 +26,7 @@ def local_session() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # Many short jobs end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-            ),
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -9,10 +9,11 @@ import pytest
 from gridsheaf import RowSource, get_report, watch_files
 from gridsheaf.definitions import definition_of, ready_made_queries
 from gridsheaf.sources.landing import Landing
+from gridsheaf.sources.lines import LINE_SCHEMA
 from gridsheaf.streaming import ingest
 from tests.support.compare import assert_rows, assert_same
 from tests.support.database import run_sql
-from tests.support.files import report_file, write_files
+from tests.support.files import frame, report_file, write_files
 from tests.support.messy_market import N_PARTS, write_landing
 
 STREAMS = {name: query for name, query in ready_made_queries().items() if "stream" in name}
@@ -39,6 +40,22 @@ def test_restarts_and_replays_end_in_the_batch_result(spark, messy_landing, tmp_
     assert_same(result, run_sql(messy_landing, definition_of(STREAMS[name])))
 
 
+def test_a_late_line_changes_the_status_of_a_file_in_an_older_cohort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_PER_COHORT", 1)
+    batches = [
+        ([("a", 9, "C,END,2")], [("a", "no_footer")]),
+        ([("a", 5, "C,HEAD"), ("b", 1, "junk")], [("a", "complete"), ("b", "no_header")]),
+        ([("a", 2, "D,EARLY")], [("a", "no_header"), ("b", "no_header")]),
+    ]
+    landing = Landing(spark, str(tmp_path))
+    for lines, expected in batches:
+        frame(spark, lines, LINE_SCHEMA).write.parquet(f"{tmp_path}/report_lines.parquet", "append")
+        live = ingest.track_completion(landing.stream("report_lines"), f"{tmp_path}/target")
+        assert_rows(live.finish().select("path", "status"), expected)
+    rewritten = tmp_path.glob("target/file_status/table_version=3/cohort=*")
+    assert [folder.name for folder in rewritten] == ["cohort=0"]
+
+
 def test_a_late_arrival_joins_two_bursts_across_midnight(spark, tmp_path):
     times = [datetime(2025, 3, 1, 23, 45), datetime(2025, 3, 2, 0, 15), datetime(2025, 3, 2)]
     notices = [(number, "feed/file", time) for number, time in enumerate(times)]
