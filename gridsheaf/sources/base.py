@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridsheaf import globs
 from gridsheaf.functions.records import quote_parts, row_values
+from gridsheaf.plans.concurrency import run_together
 from gridsheaf.plans.projections import compute_once
 
 HEADER_VALUES = (
@@ -202,7 +203,7 @@ class CombinedSource(FileSource):
         return CombinedSource(part.where_size(condition) for part in self._parts)
 
     def reusable(self) -> CombinedSource:
-        return CombinedSource(part.reusable() for part in self._parts)
+        return CombinedSource(run_together(self.spark, [part.reusable for part in self._parts]))
 
     def _union(self, frame_of: Callable[[FileSource], DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, map(frame_of, self._parts))

@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.records import row_values
-from gridsheaf.operators.ordered import SO_FAR, over, with_rank
+from gridsheaf.operators.groups import collect_in_order
+from gridsheaf.operators.ordered import SO_FAR, WHOLE, over, with_rank
+from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
 from gridsheaf.sources.base import (
     FILE_SECTION_COLUMNS,
@@ -32,6 +34,7 @@ CHUNK_SCHEMA = (
     "report_type string, report_subtype string, report_version int, "
     "column_headers array<string>, data array<array<string>>"
 )
+_CHUNK_PLACE = (*SECTION_PLACE, "range_no")
 
 
 @dataclass(frozen=True)
@@ -84,36 +87,40 @@ def chunk_extents(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> Da
 
     Gives the section columns with ``first_line_no``, ``last_line_no`` and ``n_rows``.
     """
-    return _per_chunk(
-        source, limits, first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"
+    source = source.reusable()
+    return (
+        _with_range_no(source, limits)
+        .groupBy(*_CHUNK_PLACE)
+        .agg(*named(first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"))
+        .join(source.sections(), list(SECTION_PLACE))
     )
 
 
 def _gather_lines(source: FileSource, limits: ChunkLimits) -> DataFrame:
-    """The ``lines`` of each chunk, for files of any size: no task holds more than a chunk."""
-    return _per_chunk(source, limits, lines="sort_array(collect_list(struct(line_no, line))).line")
+    """The ``lines`` of each chunk, for files of any size: a task holds one chunk at a time."""
+    source = source.reusable()
+    return (
+        collect_in_order(_with_range_no(source, limits), _CHUNK_PLACE, "line_no", "line")
+        .withColumnRenamed("line", "lines")
+        .join(lookup_side(source.sections()), list(SECTION_PLACE))
+    )
 
 
-def _per_chunk(source: FileSource, limits: ChunkLimits, **aggregates: str) -> DataFrame:
-    """The section columns and ``range_no`` of each chunk, with aggregates over its lines."""
-    source = source.reusable()
+def _with_range_no(source: FileSource, limits: ChunkLimits) -> DataFrame:
+    """The data lines, each with the number of the range of rows that it falls in."""
     whole = source.where_size(f"NOT {limits.is_split}").data_lines("0L AS range_no")
     split = source.where_size(limits.is_split).data_lines()
     ranged = with_rank(split, ["path"], "line_no", "row_no").selectExpr(
         "* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} AS range_no"
     )
-    return (
-        whole.unionByName(ranged)
-        .groupBy(*SECTION_PLACE, "range_no")
-        .agg(*named(**aggregates))
-        .join(source.sections(), list(SECTION_PLACE))
-    )
+    return whole.unionByName(ranged)
 
 
 def _cut_pieces(source: BinarySource, limits: ChunkLimits) -> DataFrame:
     """The ``lines`` of each chunk, for small files. They move in arrays rather than one by one.
 
-    Files that are not split, as most are, need no shuffle at all.
+    Files that are not split, as most are, need no shuffle at all. In the others, each piece is cut
+    where a range ends, and the first share of a chunk then takes in the rest.
     """
     whole = source.where_size(f"NOT {limits.is_split}").line_arrays(whole_sections=True)
     width = f"{limits.max_rows:d}L"
@@ -121,16 +128,23 @@ def _cut_pieces(source: BinarySource, limits: ChunkLimits) -> DataFrame:
     ranges = f"sequence(rows_before div {width}, (rows_before + size(lines) - 1) div {width})"
     start = f"int(greatest(range_no * {width} - rows_before, 0))"
     end = f"int(least((range_no + 1) * {width} - rows_before, size(lines)))"
-    share = f"struct(range_no, slice(lines, {start} + 1, {end} - {start}) AS lines)"
+    share = f"struct(range_no, slice(lines, {start} + 1, {end} - {start}) AS share)"
+    in_chunk, whole_chunk = (over(_CHUNK_PLACE, ["first_line"], frame) for frame in ("", WHOLE))
     split = (
         source.where_size(limits.is_split)
         .line_arrays()
         .selectExpr("*", f"{rows_before} AS rows_before")
         .selectExpr("* EXCEPT (lines)", f"inline(transform({ranges}, range_no -> {share}))")
-        .groupBy(*FILE_SECTION_COLUMNS, "range_no")
-        .agg(*named(lines="flatten(sort_array(collect_list(struct(first_line, lines))).lines)"))
+        .selectExpr(
+            *FILE_SECTION_COLUMNS,
+            "range_no",
+            f"flatten(collect_list(share) {whole_chunk}) AS lines",
+            f"row_number() {in_chunk} AS share_no",
+        )
+        .where("share_no = 1")
+        .drop("share_no")
     )
-    return whole.selectExpr("* EXCEPT (first_line)", "0L AS range_no").unionByName(split)
+    return split.unionByName(whole.selectExpr("* EXCEPT (first_line)", "0L AS range_no"))
 
 
 class ChunkSource(ReportSource):

@@ -9,10 +9,11 @@ from itertools import accumulate
 import pytest
 
 from gridsheaf.operators import graphs, ordered, series
-from gridsheaf.operators.groups import with_group_totals
+from gridsheaf.operators.groups import collect_in_order, with_group_totals
 from gridsheaf.operators.periods import with_period_in_force
 from tests.support.compare import assert_rows
 from tests.support.files import frame
+from tests.support.session import changed_settings
 
 START, STEP = datetime(1969, 12, 28), timedelta(minutes=30)
 
@@ -93,6 +94,13 @@ def test_group_totals_reach_every_row(points):
         with_group_totals(points, ["k"], "t", mean=("avg", "v"))
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_lists_keep_their_order_across_batches(spark, points, batch_rows):
+    expected = [(key, [value for _, value in of_key]) for key, of_key in SERIES.items()]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_rows(collect_in_order(points, ["k"], "t", "v"), expected)
+
+
 @pytest.mark.parametrize("longest_step", [1, 60])
 def test_runs_cross_midnight_and_whole_days(points, longest_step):
     expected = []

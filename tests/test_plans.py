@@ -13,7 +13,7 @@ from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS, changed_settings, data_folder
 
 ONE_ROW = report_file("I,T,S,1,X", "D,T,S,1,1")
-SPLITS_VALUES = "transform(lines"
+SPLITS_VALUES = "slice(CASE WHEN"
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +55,8 @@ def test_report_filters_reach_the_scan_of_stored_chunks(landing):
 def test_rows_are_split_only_for_chunks_whose_data_is_wanted(spark, tmp_path):
     chunks = read_chunks(spark, fileName=write_files(tmp_path, {"a.CSV": ONE_ROW}))
     assert SPLITS_VALUES not in plan_of(chunks.select("report_id", "report_type"))
-    plan = plan_of(chunks.where("report_type = 'WANTED'"))
-    assert plan.index(SPLITS_VALUES) < plan.index("split(text") < plan.index("WANTED")
+    _, of_split, of_whole = plan_of(chunks.where("report_type = 'WANTED'")).split(SPLITS_VALUES)
+    assert "WANTED" in of_split and "WANTED" in of_whole.partition("split(text")[2]
 
 
 def test_files_that_a_pattern_excludes_are_not_opened(spark, tmp_path):
