@@ -26,9 +26,9 @@ def connected_components(links: DataFrame, slab_rows: int = shortcuts.SLAB_ROWS)
     """
     links = checkpoint(links.toDF("node", "lower"))
     nodes = links.selectExpr("explode(array(node, lower)) AS node").distinct()
-    contract = partial(shortcuts.contract_links, slab_rows=slab_rows)
+    shorten = partial(shortcuts.contract_links, slab_rows=slab_rows)
     while True:
-        links = checkpoint(links.mapInArrow(contract, links.schema).distinct())
+        links = checkpoint(links.mapInArrow(shorten, links.schema).distinct())
         if _are_stars(links):
             placed = nodes.join(links.hint("merge"), "node", "left")
             return placed.selectExpr("node", "coalesce(lower, node) AS component")

@@ -1,6 +1,7 @@
 """Looks up, for each event, the period of its key that was in force at the event's time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridsheaf.operators.ordered import SO_FAR, first_rows, over
 from gridsheaf.plans.joins import broadcast_if_small, row_bytes
@@ -31,9 +32,9 @@ def with_period_in_force(
     and without any the columns are null, so events are never dropped or multiplied. Starts must
     be unique within a key, and all times are timestamps in whole seconds.
 
-    A key with few periods has them listed in one row, which its events search. The events of
-    a key with more than ``most_to_list`` are swept in time order instead, so that no key
-    compares all its events with all its periods.
+    The few periods of most keys are cut into segments that do not overlap, and events are joined
+    to these. The events of a key with more than ``most_to_list`` periods are swept in time order
+    instead, so that no key compares all its events with all its periods.
     """
     details = [start, *(name for name in periods.columns if name not in (key, start))]
     latest = first_rows(periods, [key], [f"{start} DESC"], most_to_list + 1, "_place")
@@ -43,29 +44,42 @@ def with_period_in_force(
     )
     is_crowded = f"size(_periods) > {most_to_list:d}"
     found = measure(lists, n_bytes="coalesce(sum(_bytes), 0)", any_crowded=f"any({is_crowded})")
-    lookup = broadcast_if_small(lists, found.n_bytes)
+    # A period gives at most two segments, each a little larger than itself.
+    segments = broadcast_if_small(_segments(lists, key, start, end), 3 * found.n_bytes)
     if not found.any_crowded:
-        return _search_lists(events, lookup, key, time, start, end)
+        return _join_segments(events, segments, key, time)
 
     events = scratch_table(events, "events")
     crowded = broadcast_if_small(lists.where(is_crowded).select(key), found.n_bytes)
     of_few = events.join(crowded, key, "left_anti")
     of_many = events.join(crowded, key, "left_semi")
     many = checkpoint(periods.join(crowded, key, "left_semi"))
-    return _search_lists(of_few, lookup, key, time, start, end).unionByName(
+    return _join_segments(of_few, segments, key, time).unionByName(
         _sweep(of_many, many, key, time, start, end)
     )
 
 
-def _search_lists(
-    events: DataFrame, lists: DataFrame, key: str, time: str, start: str, end: str
-) -> DataFrame:
-    covers = f"p.{start} < {time} AND (p.{end} IS NULL OR {time} <= p.{end})"
-    return events.join(lists, key, "left").selectExpr(
-        *events.columns, f"inline_outer(slice(filter(_periods, p -> {covers}), 1, 1))"
+def _segments(lists: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The spans between a key's starts and ends, each with the period in force throughout."""
+    bounds = f"sort_array(array_compact(array_union(_periods.{start}, _periods.{end})))"
+    covers = f"p.{start} <= _after AND (p.{end} IS NULL OR _after < p.{end})"
+    return (
+        lists.selectExpr("*", f"{bounds} AS _bounds")
+        .selectExpr("*", "posexplode(_bounds) AS (_bound_no, _after)")
+        .selectExpr(
+            f"{key} AS _key",
+            "_after",
+            "get(_bounds, _bound_no + 1) AS _until",
+            f"inline(slice(filter(_periods, p -> {covers}), 1, 1))",
+        )
     )
 
 
+def _join_segments(events: DataFrame, segments: DataFrame, key: str, time: str) -> DataFrame:
+    inside = f"{key} = _key AND _after < {time} AND (_until IS NULL OR {time} <= _until)"
+    return events.join(segments, F.expr(inside), "left").drop("_key", "_after", "_until")
+
+
 def _sweep(
     events: DataFrame, periods: DataFrame, key: str, time: str, start: str, end: str
 ) -> DataFrame:

@@ -19,6 +19,11 @@ def measure(frame: DataFrame, **aggregates: str) -> Row:
     return frame.selectExpr(*(f"{sql} AS `{name}`" for name, sql in aggregates.items())).first()
 
 
+def has_rows(frame: DataFrame) -> bool:
+    """Whether a frame has any row. Unlike ``isEmpty``, this starts few tasks if it has."""
+    return bool(frame.selectExpr("1").take(1))
+
+
 def collect_at_most(frame: DataFrame, most: int, what: str) -> list[Row]:
     """All rows of a frame of schema information. More than ``most`` is an error, never a cut."""
     rows = frame.limit(most + 1).collect()

@@ -17,7 +17,7 @@ from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import local_frame, named
+from gridsheaf.plans.projections import has_rows, local_frame, named
 from gridsheaf.plans.scratch import scratch_table
 from gridsheaf.sources.base import CombinedSource, FileSource, is_archive
 from gridsheaf.sources.binary import CONTENT_SCHEMA, WHOLE_FILE_BYTES, BinarySource, text_bytes
@@ -175,7 +175,7 @@ def _parts_by_size(selection: _Selection, whole_file_bytes: int) -> Iterator[Fil
     selected = listing.where(selection.test)
 
     def is_any(test: str) -> bool:
-        return not selected.where(test).isEmpty()
+        return has_rows(selected.where(test))
 
     def contents(test: str) -> DataFrame:
         path = selection.shown_path("_metadata.file_path")
@@ -191,7 +191,7 @@ def _parts_by_size(selection: _Selection, whole_file_bytes: int) -> Iterator[Fil
     if is_any(is_large_text):
         text = selection.load("text").where(is_large_text)
         # Spark would repeat the test on every line, so it is left out if no file fails it.
-        if not text.where(f"NOT ({selection.test})").isEmpty():
+        if has_rows(text.where(f"NOT ({selection.test})")):
             text = text.where(selection.test)
         yield LineSource(_lines_of_large_files(text, selection))
 
