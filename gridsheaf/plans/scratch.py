@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-Nothing is kept on an executor alone, so losing executors costs no more than their running tasks.
+None of them is kept on an executor alone, so jobs survive the loss of executors.
 """
 
 import tempfile
