@@ -42,6 +42,6 @@ def sql_definition(package: str, name: str) -> str:
 def definition_of(query: Query) -> str | None:
     """The statement that defines a query function, if it has one."""
     package = query.__module__.rpartition(".")[0]
-    if not resources.files(package).joinpath("sql", f"{query.__name__}.sql").is_file():
-        return None
-    return sql_definition(package, query.__name__)
+    if package and resources.files(package).joinpath("sql", f"{query.__name__}.sql").is_file():
+        return sql_definition(package, query.__name__)
+    return None

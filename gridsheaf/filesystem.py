@@ -56,9 +56,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"could not create {self.child(name)}")
 
-    def new_temporary_child(self, label: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        path = self.child(f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._hadoop_path(path))
-        self._fs.deleteOnExit(self._hadoop_path(path))
-        return path
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder, which goes when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path(self.path))
+        self._fs.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self) -> None:
+        """Delete the folder and all in it."""
+        self._fs.delete(self._hadoop_path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))

@@ -37,10 +37,25 @@ def total_bytes(frame: DataFrame) -> int:
 
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Compute the usually small side of a join, measure it, and mark it accordingly."""
-    stored = checkpoint(frame)
+    return measured(checkpoint(frame))
+
+
+def measured(stored: DataFrame) -> DataFrame:
+    """Mark a join side that is cheap to read by its measured size."""
     return broadcast_if_small(stored, total_bytes(stored))
 
 
+def join_few(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The inner join of many rows with a stored frame that matches only a share of them.
+
+    The other rows are dropped where they are read, whether or not that frame can be broadcast.
+    """
+    n_bytes = total_bytes(stored)
+    if not fits_broadcast(stored, n_bytes):
+        rows = likely_matches(rows, stored, key)
+    return rows.join(broadcast_if_small(stored, n_bytes), key)
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a join side with one row per key for meeting a side in which one key is hot.
 

@@ -4,14 +4,19 @@ None of them is kept on an executor alone, so jobs survive the loss of executors
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
-from gridsheaf.filesystem import Folder
+from gridsheaf.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it also holds in the threads that a job starts.
+_SCOPE_PROPERTY = "gridsheaf.scratchScope"
+
 # Spark reads thousands of Parquet rows at once, up to a whole row group. Where one row can hold
 # megabytes, small row groups keep that within memory, and let many tasks share a file.
 WIDE_ROW_OPTIONS = {
@@ -33,19 +38,62 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child(label)
+    """A new, empty folder in the shared folder. It lasts as long as the scope or application."""
+    return _new_folder(spark, label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator["Scope"]:
+    """Remove, at the end of the block, the scratch folders and tables that were made in it.
+
+    Frames that were built in the block must not be used after it, except those that the scope was
+    asked to keep. Scopes may be nested.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), _new_folder(spark, "scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield Scope(outer or shared_folder(spark))
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
+
+
+class Scope:
+    """The way out of a :func:`scratch_scope` for its results."""
 
+    def __init__(self, outside: str):
+        self._outside = outside
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage."""
+    def keep(self, frame: DataFrame, label: str) -> DataFrame:
+        """Write a frame as a scratch table that outlasts this scope."""
+        return _store(frame, TemporaryFolder(frame.sparkSession, self._outside, label).path)
+
+
+def checkpoint(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute a frame now and cut its lineage.
+
+    ``free_shuffles`` gives back the disk of the shuffles behind it at once. Otherwise that waits
+    for a garbage collection, which may be several passes of a loop away.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if free_shuffles:
+        frame.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
 
 
 def scratch_table(frame: DataFrame, label: str, *partition_by: str, **options: str) -> DataFrame:
     """Write a frame as Parquet and read it back, so that later passes can prune and skip."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/table"
+    return _store(frame, scratch_folder(frame.sparkSession, label), *partition_by, **options)
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return TemporaryFolder(spark, parent, label)
+
+
+def _store(frame: DataFrame, folder: str, *partition_by: str, **options: str) -> DataFrame:
+    path = f"{folder}/table"
     frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(globs.escape(path))
+    return frame.sparkSession.read.schema(frame.schema).parquet(globs.escape(path))
