@@ -49,5 +49,5 @@ def decode_tokens(
     These are bytes, as a run of ids may end within a character. Null ids, and ids that the
     vocabulary lacks (such as those of special tokens), give no bytes. Every row stays.
     """
-    kernel = partial(decode_batches, tokens=Vocabulary(ranks).tokens())
+    kernel = partial(decode_batches, tokens=Vocabulary(ranks).tokens)
     return with_computed(rows, F.coalesce(ids_column, F.lit(b"")), kernel, "decoded binary")

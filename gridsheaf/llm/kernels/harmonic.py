@@ -1,4 +1,4 @@
-"""Tokenising and harmonic bin packing of the documents that one task reads."""
+"""Harmonic bin packing of the documents that one task reads."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -7,18 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
-from gridsheaf.llm.kernels.arrays import binaries, concatenated
-from gridsheaf.llm.kernels.piece_cache import ID_TYPE, PieceCache
-from gridsheaf.llm.kernels.text import slab_slices, split_words
+from gridsheaf.llm.kernels.piece_cache import ID_TYPE
+from gridsheaf.llm.kernels.text import slab_slices
+from gridsheaf.llm.kernels.word_tokens import DocumentEncoder
 
 _SLAB_BYTES = 4 << 20
-_WORDS_PER_CALL = 256
 _TOKENS_PER_BATCH = 1 << 19
 _ID_BYTES = ID_TYPE.itemsize
-_SEPARATOR = "\x01"
-_PROBE = " The  cat's\tnaïve,\n\x0b\x0c\r'd 12 3.\u0301 \u0301x "
 
 
 class Piece(NamedTuple):
@@ -39,52 +35,6 @@ class Piece(NamedTuple):
         return Piece(self.doc_id, self.doc_tokens, self.start + skip, ids)
 
 
-class DocumentEncoder:
-    """Gives the ids that a tokenizer of the ``tokenizers`` library gives for whole texts.
-
-    If the tokenizer drops white space and looks at no more than one word at a time, each distinct
-    word goes through it only once, which is several times as fast.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        is_wordwise = by_word == self._ids(_PROBE) and len(self._separator) == 1
-        self._words = PieceCache(self._encode_words) if is_wordwise else None
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text."""
-        if self._words is None:
-            return self._one_by_one(texts.to_pylist())
-        words, bounds = split_words(texts)
-        return concatenated(self._words.encode(words), bounds).to_pylist()
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _one_by_one(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            encoded += self._in_one_call(words[start : start + _WORDS_PER_CALL])
-        return encoded
-
-    def _in_one_call(self, words: list[str]) -> list[bytes]:
-        """Encode words with a separator between them, unless one of them holds its id."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), ID_TYPE)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        bounds = np.append(0, ends - np.arange(len(ends))) * _ID_BYTES
-        by_word = binaries(np.delete(ids, ends).view(np.uint8), bounds)
-        return by_word.to_numpy(zero_copy_only=False).tolist()
-
-
 def documents_of(
     batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, end_id: int
 ) -> Iterator[Piece]:

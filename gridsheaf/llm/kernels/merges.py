@@ -2,10 +2,10 @@
 
 import heapq
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridsheaf.llm.kernels.arrays import (
     binaries,
@@ -19,7 +19,7 @@ from gridsheaf.llm.kernels.piece_cache import ID_TYPE, PieceCache
 from gridsheaf.llm.kernels.pretokenize import Pretokenizer
 from gridsheaf.llm.kernels.text import code_points, cut_at, slabs
 
-_SLAB_BYTES = 2 << 20
+_SLAB_BYTES = 3 << 20
 _NO_MERGE = 2**31 - 1
 # Pieces in lockstep take one round per merge, so longer ones are merged alone, with a heap.
 _LONGEST_IN_LOCKSTEP = 64
@@ -40,22 +40,19 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._pair_ranks = map(np.array, zip(*pairs, (2**63 - 1, _NO_MERGE)))
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-    def tokens(self) -> pa.BinaryArray:
-        """The bytes of each id; null for ids that the ranks leave out."""
-        by_id = {rank: token for token, rank in self._ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of pieces that are not empty. A piece that is a token is not taken apart."""
-        ranks = self._ranks
-        is_usual = [len(piece) <= _LONGEST_IN_LOCKSTEP and piece not in ranks for piece in pieces]
-        usual = pa.array(compress(pieces, is_usual), pa.binary())
-        merged = iter(self._merge_in_lockstep(usual).to_numpy(zero_copy_only=False))
-        return [
-            next(merged) if in_lockstep else np.array(self._merge_alone(piece), ID_TYPE).tobytes()
-            for piece, in_lockstep in zip(pieces, is_usual)
-        ]
+        is_long = pc.greater(pc.binary_length(pieces), _LONGEST_IN_LOCKSTEP)
+        goes_alone = pc.or_(is_long, pc.is_in(pieces, self.tokens))
+        alone = map(self._merge_alone, pieces.filter(goes_alone).to_pylist())
+        return pc.replace_with_mask(
+            self._merge_in_lockstep(pc.if_else(goes_alone, b" ", pieces)),
+            goes_alone,
+            pa.array([np.array(ids, ID_TYPE).tobytes() for ids in alone], pa.binary()),
+        )
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right

@@ -12,27 +12,24 @@ import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 
-_MOST_BYTES = 96 << 20
-_ENTRY_BYTES = 140
+_MOST_BYTES = 16 << 20
 
 
 class PieceCache:
     """Wraps a function from pieces to their ids. It forgets all when it outgrows its memory."""
 
-    def __init__(self, encode_new: Callable[[list], list[bytes]], most_bytes: int = _MOST_BYTES):
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array], most_bytes: int = _MOST_BYTES):
         self._encode_new = encode_new
         self._most_bytes = most_bytes
-        self._known: dict[str | bytes, bytes] = {}
-        self._n_bytes = 0
+        self._pieces = self._ids = pa.array([], pa.binary())
 
-    def encode(self, pieces: pa.Array) -> pa.BinaryArray:
+    def encode(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each piece."""
-        if self._n_bytes > self._most_bytes:
-            self._known, self._n_bytes = {}, 0
-        known, coded = self._known, pc.dictionary_encode(pieces)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [piece for piece in distinct if piece not in known]:
-            encoded = self._encode_new(new)
-            known.update(zip(new, encoded, strict=True))
-            self._n_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return pa.array([known[piece] for piece in distinct], pa.binary()).take(coded.indices)
+        if self._pieces.nbytes + self._ids.nbytes > self._most_bytes:
+            self._pieces = self._ids = pa.array([], pa.binary())
+        n_known = len(self._pieces)
+        # A dictionary lists values as they first come, so the known pieces keep their numbers.
+        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
+        self._pieces = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[n_known:])])
+        return self._ids.take(coded.indices[n_known:])

@@ -16,13 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from gridsheaf.llm.frames import readable
-from gridsheaf.llm.kernels.harmonic import (
-    DocumentEncoder,
-    as_batches,
-    cut_to_classes,
-    documents_of,
-    fill_bins,
-)
+from gridsheaf.llm.kernels.harmonic import as_batches, cut_to_classes, documents_of, fill_bins
+from gridsheaf.llm.kernels.word_tokens import DocumentEncoder
 
 _PIECE_COLUMNS = (
     "doc_tokens bigint, start bigint, ids binary, length bigint, sequence_id bigint, offset bigint"

@@ -53,13 +53,13 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it():
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("aaethnsé文", min_size=1, max_size=90) | st.text("=-.", min_size=1)))
 def test_short_and_long_pieces_merge_as_in_tiktoken(pieces):
-    encoded = VOCABULARY.encode_pieces([piece.encode() for piece in pieces])
-    assert encoded == list(map(library_ids, pieces))
+    encoded = VOCABULARY.encode_pieces(pa.array(pieces, pa.binary()))
+    assert encoded.to_pylist() == list(map(library_ids, pieces))
 
 
 def test_the_cache_encodes_a_piece_once_until_it_is_full():
     asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or pieces, most_bytes=400)
+    cache = PieceCache(lambda pieces: asked.extend(pieces.to_pylist()) or pieces, most_bytes=25)
     for pieces in ([b"a", b"b", b"a"], [b"b", b"c"], [b"a"]):
         assert cache.encode(pa.array(pieces)).to_pylist() == pieces
     assert asked == [b"a", b"b", b"c", b"a"]

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from gridsheaf.llm import assemble_sequences, pack_documents, queries
 from gridsheaf.llm.frames import tokenizer_file
-from gridsheaf.llm.kernels.harmonic import DocumentEncoder, Piece, cut_to_classes, fill_bins
+from gridsheaf.llm.kernels.harmonic import Piece, cut_to_classes, fill_bins
+from gridsheaf.llm.kernels.word_tokens import DocumentEncoder
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
 from tests.support.plans import plan_of
 from tests.support.session import data_folder
@@ -40,7 +41,7 @@ def sequence_lengths(pieces, capacity):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("aE 's\t\n\x01\x1c\x85\xa0.1é\u0301ΣİΑ😀") | st.text(), max_size=4))
+@given(st.lists(st.text("aE 's\t\n\x01\x1c\x85\xa0.=\u03381é\u0301ΣİΑ😀") | st.text()))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     texts = [*texts, "x<|endoftext|> <|ENDOFTEXT|>"]
     assert ENCODER.encode(pa.array(texts)) == [as_bytes(ids_of(text)) for text in texts]
