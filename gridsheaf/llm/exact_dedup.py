@@ -59,7 +59,8 @@ def _copies(texts: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError(f"a digit needs at least one byte, not {width}")
     rests = texts.where("id IS NOT NULL").selectExpr("id", "binary(coalesce(text, '')) AS rest")
-    everything = rests.selectExpr("*", "0L AS keep_id", f"{rests.count()}L AS group_size")
+    heads = checkpoint(rests.selectExpr("id", f"substring(rest, 1, {width}) AS rest"))
+    everything = heads.selectExpr("*", "0L AS keep_id", f"{heads.count()}L AS group_size")
     passes = [_split(everything, 0, width)]
     with scratch_scope(texts.sparkSession):
         rests = rests.selectExpr("id", f"substring(rest, {width + 1}) AS rest")
