@@ -11,11 +11,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridsheaf.llm.kernels.arrays import bounds_from, hash_pairs, random_bits
 from gridsheaf.llm.kernels.text import code_points, slabs
 
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 6 << 20
+# Wide temporary arrays are made for no more than about so many characters at a time.
+_BLOCK_CHARS = 1 << 17
 _N_SYMBOLS = 256
 # The random bits repeat after this many steps, far more than two walks drift apart and recover.
 _PERIOD = 2048
@@ -50,18 +53,16 @@ class EditWalks:
         for ladders, (written, bounds) in zip(self._ladders, self.embed(texts)):
             lengths = np.diff(bounds)
             steps = np.array([rungs[np.searchsorted(rungs[1:], lengths)] for rungs in ladders])
-            padded = np.append(written, np.uint8(0))
-            seen = np.where(lengths > 0, padded[bounds[:-1] + steps].astype(np.uint64), _N_SYMBOLS)
+            seen = np.full(steps.shape, _N_SYMBOLS, np.uint64)
+            seen[:, lengths > 0] = written[(bounds[:-1] + steps)[:, lengths > 0]]
             place = steps * len(ladders) + np.arange(len(ladders))[:, None]
             samples.append(hash_pairs(place.astype(np.uint64), seen).astype(np.uint8))
         return np.ascontiguousarray(np.concatenate(samples).T)
 
     def embed(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each walk, the symbols that it writes for all texts, and the bounds of each text."""
-        points, bounds = code_points(texts)
-        parts = points.view(np.uint8).reshape(-1, 4)
-        symbols = parts[:, 0] + parts[:, 1] * np.uint8(167) + parts[:, 2] * np.uint8(59)
-        stays, n_steps = self._walk(symbols, bounds)
+        symbols = np.concatenate([_symbols(some) for some in slabs([texts], _BLOCK_CHARS)])
+        stays, n_steps = self._walk(symbols, bounds_from(pc.utf8_length(texts).to_numpy()))
         for walk in range(len(self._stays)):
             yield np.repeat(symbols, stays[walk]), bounds_from(n_steps[walk])
 
@@ -77,10 +78,10 @@ class EditWalks:
         steps = np.zeros((n_walks, len(order)), np.int64)
         done = 0
         for n_active in range(len(order), _FEWEST_IN_LOCKSTEP, -1):
-            if lengths[n_active - 1] > done:
-                at = np.arange(done, lengths[n_active - 1])[:, None] + starts[:n_active]
+            while n_chars := min(lengths[n_active - 1] - done, _BLOCK_CHARS // n_active + 1):
+                at = np.arange(done, done + n_chars)[:, None] + starts[:n_active]
                 stays[:, at] = self._in_lockstep(symbols[at], steps[:, :n_active])
-                done = lengths[n_active - 1]
+                done += n_chars
         for text in range(min(len(order), _FEWEST_IN_LOCKSTEP)):
             rest = slice(starts[text] + done, starts[text] + lengths[text])
             for walk in range(n_walks):
@@ -108,6 +109,12 @@ class EditWalks:
         return np.frombuffer(stays, np.uint8)
 
 
+def _symbols(texts: pa.Array) -> np.ndarray:
+    """A byte for each character: its code point if that fits, and otherwise a hash of it."""
+    parts = code_points(texts)[0].view(np.uint8).reshape(-1, 4)
+    return parts[:, 0] + parts[:, 1] * np.uint8(167) + parts[:, 2] * np.uint8(59)
+
+
 def fingerprint_batches(
     batches: Iterable[pa.Array], n_walks: int, n_samples: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
