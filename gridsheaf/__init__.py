@@ -1,8 +1,10 @@
 """Multi-report CSV files of an electricity market, plain or zipped, as Spark DataFrames."""
 
 from gridsheaf.loading.tables import Table
+from gridsheaf.plans.scratch import scratch_scope
 from gridsheaf.reports.flatten import ReportKey, ReportNotFound, discover_reports, get_report
 from gridsheaf.reports.model import ReportModel, current_rows
+from gridsheaf.reports.typed import get_typed_report
 from gridsheaf.reports.views import (
     query_files,
     query_reports,
@@ -36,12 +38,14 @@ __all__ = [
     "current_rows",
     "discover_reports",
     "get_report",
+    "get_typed_report",
     "open_files",
     "query_files",
     "query_reports",
     "read_chunks",
     "register_reports",
     "register_typing_functions",
+    "scratch_scope",
     "to_chunks",
     "watch_files",
 ]

@@ -14,7 +14,8 @@ class Folder:
         self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = given.getFileSystem(self._settings)
         self.path: str = self._fs.makeQualified(given).toString()
 
     def child(self, name: str) -> str:
@@ -36,6 +37,24 @@ class Folder:
         joined = listed.mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def entries(self, subfolder: str) -> list[tuple[str, int | None]]:
+        """The name and size of each entry of a subfolder; folders have no size."""
+        listed = self._fs.listStatus(self._hadoop_path(self.child(subfolder)))
+        return [(e.getPath().getName(), None if e.isDirectory() else e.getLen()) for e in listed]
+
+    def size_of(self, name: str) -> int | None:
+        """The size of a file, or None if there is no such file."""
+        file = self._hadoop_path(self.child(name))
+        return self._fs.getFileStatus(file).getLen() if self._fs.isFile(file) else None
+
+    def resolved_path(self) -> str:
+        """The full name of this existing folder, behind any mount points."""
+        return self._fs.resolvePath(self._hadoop_path(self.path)).toString()
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names have a prefix, by the rest of their names."""
+        return dict(self._settings.getPropsWithPrefix(prefix))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._hadoop_path(self.child(name)))

@@ -6,6 +6,8 @@ makes the next character ordinary. In addition, ``**`` also crosses folders.
 """
 
 import re
+from collections.abc import Callable
+from itertools import takewhile
 
 _SPECIAL = re.compile(r"[*?\[\]{}\\]")
 _TOKEN = re.compile(r"\*\*/?|\\.|\[[!^]?(?:\\.|[^\]])+\]|.", re.DOTALL)
@@ -17,26 +19,46 @@ def escape(path: str) -> str:
     return _SPECIAL.sub(lambda match: "\\" + match.group(), path)
 
 
-def is_pattern(path: str) -> bool:
-    """Whether a path holds any character with a meaning in patterns."""
-    return _SPECIAL.search(path) is not None
-
-
 def has_wildcards(pattern: str) -> bool:
     """Whether a pattern can match more than one path."""
-    return is_pattern(re.sub(r"\\.", "", pattern))
+    return _SPECIAL.search(re.sub(r"\\.", "", pattern)) is not None
 
 
 def split_base(pattern: str) -> tuple[str, str]:
-    """Cut a pattern into the folder before its first special character, and the rest."""
-    special = _SPECIAL.search(pattern)
-    cut = pattern.rfind("/", 0, special.start() if special else len(pattern)) + 1
-    return pattern[:cut], pattern[cut:]
+    """Cut a pattern into the plain name of the folder before its first wildcard, and the rest."""
+    tokens = _TOKEN.findall(pattern)
+    plain = list(takewhile(lambda token: not has_wildcards(token), tokens))
+    cut = max((index + 1 for index, token in enumerate(plain) if token == "/"), default=0)
+    return unescape("".join(tokens[:cut])), "".join(tokens[cut:])
+
+
+def unescape(pattern: str) -> str:
+    """The one path that a pattern without wildcards matches."""
+    return re.sub(r"\\(.)", r"\1", pattern, flags=re.DOTALL)
+
+
+def folder_patterns(pattern: str) -> list[str]:
+    """Patterns for all folders that lie on the way to a match."""
+    found, open_groups = [], [[""]]
+    for token in _TOKEN.findall(pattern):
+        so_far = "".join(words[-1] for words in open_groups)
+        if token == "/" or token.startswith("**"):
+            found.append(so_far + token.rstrip("/"))
+        if token == "{":
+            open_groups.append([""])
+        elif token == "," and len(open_groups) > 1:
+            open_groups[-1].append("")
+        else:
+            closes = token == "}" and len(open_groups) > 1
+            text = "{" + ",".join(open_groups.pop()) + "}" if closes else token
+            open_groups[-1][-1] += text
+    return found
 
 
-def enclosing_folders(pattern: str) -> str:
-    """A pattern for the deepest folders below which every match lies; empty for the top."""
-    return re.split(r"\{|\*\*", pattern, maxsplit=1)[0].rpartition("/")[0]
+def matcher(*patterns: str) -> Callable[[str], bool]:
+    """A test of whether any of the patterns matches a whole path."""
+    compiled = [re.compile(to_regex(pattern).removesuffix(r"\z")) for pattern in patterns]
+    return lambda path: any(expression.fullmatch(path) for expression in compiled)
 
 
 def to_regex(pattern: str) -> str:

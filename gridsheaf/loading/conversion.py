@@ -14,7 +14,7 @@ from gridsheaf.plans.scratch import WIDE_ROW_OPTIONS
 from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
 from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.base import REPORT_KEY, FileSource
-from gridsheaf.sources.chunks import ChunkLimits, to_chunks
+from gridsheaf.sources.chunks import ChunkLimits, to_chunks, with_chunk_ids
 
 LINEAGE = ("source_path", "source_line_no")
 
@@ -85,8 +85,8 @@ def converted_volume(spark: SparkSession, tables: dict[ReportKey, DataFrame]) ->
 
 
 def store_chunks(source: FileSource, table: Table, limits: ChunkLimits = ChunkLimits()) -> None:
-    """Replace a table with the source's numbered chunks and their ``n_rows``."""
-    chunks = to_chunks(source, limits, numbered=True)
+    """Replace a table with the source's chunks, their ``chunk_id`` and their ``n_rows``."""
+    chunks = with_chunk_ids(to_chunks(source, limits, numbered=True), source.paths())
     table.replace(chunks.selectExpr("*", "bigint(size(data)) AS n_rows"), **WIDE_ROW_OPTIONS)
 
 

@@ -2,13 +2,15 @@
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
+from gridsheaf.functions.values import string_literal
 from gridsheaf.loading.tables import Versions
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import local_frame
-from gridsheaf.reports.inventory import with_row_counts
+from gridsheaf.plans.projections import collect_at_most, local_frame
+from gridsheaf.sources.base import FileSource, with_row_counts
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.rows import ROW_DESCRIPTION, ROW_SCHEMA
 
@@ -33,22 +35,27 @@ class IncrementalLoad:
         self._spark = spark
         self._versions = Versions(spark, path)
 
-    def run(self, archives: DataFrame, run_no: int) -> bool:
-        """Load those of the archives that no earlier run took. Tells whether there were any."""
+    def run(self, archives: DataFrame | FileSource, run_no: int) -> bool:
+        """Load those of the archives that no earlier run took. Tells whether there were any.
+
+        ``archives`` are files from ``open_files``, or a table of ``path`` and ``content``.
+        """
         staged = self.stage(archives, run_no)
         if staged is not None:
             self.commit(staged)
         return staged is not None
 
-    def stage(self, archives: DataFrame, run_no: int) -> StagedRun | None:
+    def stage(self, archives: DataFrame | FileSource, run_no: int) -> StagedRun | None:
         """The first half of a run: unpack the new archives, and only those, and write them."""
-        new_paths = lookup_side(archives.select("path").join(self.ledger(), "path", "left_anti"))
+        paths = archives.paths() if isinstance(archives, FileSource) else archives.select("path")
+        new_paths = lookup_side(paths.join(self.ledger(), "path", "left_anti"))
         if new_paths.isEmpty():
             return None
         version = self._versions.next_version()
         folder, stamp = self._versions.folder(version), f"{run_no:d} AS run_no"
-        new_archives = BinarySource(archives).only_files(new_paths)
-        new_archives.rows(stamp, *ROW_DESCRIPTION).write.parquet(f"{folder}/rows")
+        if not isinstance(archives, FileSource):
+            archives = BinarySource(_in_files_with(archives, new_paths))
+        archives.only_files(new_paths).rows(stamp, *ROW_DESCRIPTION).write.parquet(f"{folder}/rows")
         new_paths.selectExpr("path", stamp).write.parquet(f"{folder}/ledger")
         return StagedRun(run_no, version)
 
@@ -74,3 +81,19 @@ class IncrementalLoad:
             return local_frame(self._spark, [], schema)
         paths = [globs.escape(f"{folder}/{part}") for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)
+
+
+def _in_files_with(table: DataFrame, paths: DataFrame) -> DataFrame:
+    """Narrow a scan to those of its Parquet files that hold any of some paths.
+
+    A join alone would still read every archive's bytes. Frames that are no scans stay as they are.
+    """
+    if not (n_files := len(table.inputFiles())):
+        return table
+    try:
+        located = table.selectExpr("path", "_metadata.file_path")
+    except AnalysisException:
+        return table
+    wanted = located.join(paths, "path", "left_semi").select("file_path").distinct()
+    files = [string_literal(file) for (file,) in collect_at_most(wanted, n_files, "input files")]
+    return table.where(f"_metadata.file_path IN ({', '.join(files)})")

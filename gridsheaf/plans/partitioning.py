@@ -4,8 +4,12 @@ Spark sizes tasks by stored bytes. Report text compresses about tenfold and is c
 a small input gets too few, and often uneven ones.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+BYTES_PER_BATCH = 4 << 30
+
 
 def n_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -13,5 +17,11 @@ def n_cores(spark: SparkSession) -> int:
 
 
 def keeps_cores_busy(scan: DataFrame) -> bool:
-    """Whether a scan has several waves of tasks. The batches of a stream may well not."""
-    return not scan.isStreaming and scan.rdd.getNumPartitions() > 2 * n_cores(scan.sparkSession)
+    """Whether a scan has several waves of tasks."""
+    return scan.rdd.getNumPartitions() > 2 * n_cores(scan.sparkSession)
+
+
+def with_bounded_batches(options: Mapping[str, str]) -> dict[str, str]:
+    """The options of a file stream with a limit on each batch, so a backlog comes in parts."""
+    is_limited = any(name.lower().endswith("pertrigger") for name in options)
+    return {**({} if is_limited else {"maxBytesPerTrigger": str(BYTES_PER_BATCH)}), **options}

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from gridsheaf.functions import records
 from gridsheaf.plans.projections import compute_once, named
 from gridsheaf.sources.base import FileSource
-from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.lines import LineSource, as_line_source
 
 # Whether a file has fully arrived, from the columns of ``FileSource.files``.
@@ -44,8 +43,8 @@ def judge_lines(source: LineSource, *columns: str) -> DataFrame:
 
 
 def check_files(files: FileSource) -> DataFrame:
-    """One row per file with lines: what these are, and whether it is whole and free of faults."""
-    source = as_line_source(files)
+    """One row per file, even an empty or broken one: what its lines are, and whether it is sound."""
+    files = files if isinstance(files, LineSource) else files.reusable()
     counts = {
         "n_sections": "verdict = 'section'",
         "n_bad_versions": "verdict = 'section' AND report_version IS NULL",
@@ -56,14 +55,15 @@ def check_files(files: FileSource) -> DataFrame:
         "n_after_footer": "verdict = 'after_footer'",
     }
     counted = (
-        judge_lines(source, "report_version")
+        judge_lines(as_line_source(files), "report_version")
         .groupBy("path")
         .agg(*named(**{name: f"count_if({test})" for name, test in counts.items()}))
     )
     n_faults = "n_bad_versions + n_mislabelled + n_orphans + n_skipped + n_after_footer"
     return (
-        source.files()
-        .join(counted, "path")
+        files.files()
+        .join(counted, "path", "left")
+        .fillna(0, list(counts))
         .selectExpr(
             "path",
             "n_lines",
@@ -79,13 +79,36 @@ def check_files(files: FileSource) -> DataFrame:
     )
 
 
-def check_archives(source: BinarySource) -> DataFrame:
+def check_archives(source: FileSource) -> DataFrame:
     """One row per archive: ``unreadable``, ``no_entry``, ``empty``, ``incomplete`` or ``ok``."""
     once_read = f"IF({COMPLETENESS} = 'complete', 'ok', 'incomplete')"
-    return source.inspect().selectExpr(
+    return source.inspect().where("is_zip").selectExpr(
         "path",
         f"IF(status = 'read', {once_read}, status) AS status",
         "n_entries",
         "n_lines",
         "declared_lines",
     )
+
+
+def audit_files(source: FileSource) -> DataFrame:
+    """One row for every file, whatever its name or state, to tell what must be fetched again.
+
+    The ``status`` is the first that applies of ``zero_bytes``, ``unreadable``, ``no_entry``,
+    ``no_header``, ``no_footer`` and ``wrong_count``, or else ``ok``.
+    """
+    source = source.reusable()
+    rows = source.counted_sections().groupBy("path").agg(*named(n_rows="sum(n_rows)"))
+    status = """CASE
+        WHEN size_bytes = 0 THEN 'zero_bytes'
+        WHEN status IN ('unreadable', 'no_entry') THEN status
+        WHEN NOT has_header THEN 'no_header'
+        WHEN NOT has_footer THEN 'no_footer'
+        WHEN declared_lines = n_lines THEN 'ok'
+        ELSE 'wrong_count' END"""
+    described = ["path", "is_zip", "size_bytes", "report_id", "declared_lines", "n_lines"]
+    return (
+        source.inspect()
+        .join(rows, "path", "left")
+        .selectExpr(*described, "coalesce(n_rows, 0) AS n_rows", f"{status} AS status")
+    )

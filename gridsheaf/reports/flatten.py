@@ -66,6 +66,18 @@ def get_report(
         lineage: section columns, or ``line_no``, to put before the report's own columns.
         missing_ok: log an absent report and give no rows, instead of raising.
     """
+    source, names = find_report(data, report_type, report_subtype, report_version, missing_ok)
+    return flatten(source, names, lineage)
+
+
+def find_report(
+    data: ReportSource | DataFrame,
+    report_type: str,
+    report_subtype: str,
+    report_version: int | None,
+    missing_ok: bool,
+) -> tuple[ReportSource, list[str]]:
+    """The sections of a report and the names of its columns. See :func:`get_report`."""
     wanted = {"report_type": report_type, "report_subtype": report_subtype}
     if report_version is not None:
         wanted["report_version"] = report_version
@@ -77,7 +89,7 @@ def get_report(
             raise ReportNotFound(message)
         _log.warning(message)
     names = dict.fromkeys(name for columns in versions.values() for name in columns)
-    return flatten(source, list(names), lineage)
+    return source, list(names)
 
 
 def discover_reports(source: ReportSource) -> dict[ReportKey, list[str]]:

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 
 from gridsheaf import globs
 from gridsheaf.functions.values import string_literal
-from gridsheaf.operators.ordered import first_rows, with_rank
+from gridsheaf.operators.ordered import first_rows
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
-from gridsheaf.sources.base import REPORT_KEY, SECTION_PLACE, FileSource, ReportSource, split_lines
+from gridsheaf.sources.base import (
+    REPORT_KEY,
+    FileSource,
+    ReportSource,
+    split_lines,
+    with_row_counts,
+)
 
 
 def reports_found(source: ReportSource) -> DataFrame:
@@ -22,24 +28,9 @@ def reports_found(source: ReportSource) -> DataFrame:
     )
 
 
-def with_row_counts(frame: DataFrame, data_lines: DataFrame, *keys: str) -> DataFrame:
-    """Add ``n_rows``: how many of the data lines have each row's keys, 0 if none."""
-    counts = data_lines.groupBy(*keys).agg(*named(n_rows="count(*)"))
-    return frame.join(counts, list(keys), "left").selectExpr(
-        *frame.columns, "coalesce(n_rows, 0) AS n_rows"
-    )
-
-
-def counted_sections(source: FileSource) -> DataFrame:
-    """Every section with its ``n_rows``."""
-    source = source.reusable()
-    return with_row_counts(source.sections(), source.data_lines(), *SECTION_PLACE)
-
-
 def numbered_rows(source: FileSource, *columns: str) -> DataFrame:
     """The source's rows with ``row_no``, which counts a file's data rows from 1 across sections."""
-    lines = source.reusable().data_lines(*columns)
-    return split_lines(with_rank(lines, ["path"], "line_no", "row_no"))
+    return split_lines(source.numbered_lines(*columns))
 
 
 def preview(source: FileSource, n_rows: int = 10) -> DataFrame:
@@ -49,7 +40,7 @@ def preview(source: FileSource, n_rows: int = 10) -> DataFrame:
     """
     source = source.identified().reusable()
     report_file = [*REPORT_KEY, "path"]
-    with_rows = counted_sections(source).where("n_rows > 0").select(*report_file).distinct()
+    with_rows = source.counted_sections().where("n_rows > 0").select(*report_file).distinct()
     first_files = lookup_side(first_rows(with_rows, REPORT_KEY, ["path"], n_rows, "file_no"))
     of_first = source.select_sections(lambda kept: kept.join(first_files, report_file, "left_semi"))
     candidates = of_first.data_lines(*REPORT_KEY, "column_headers")

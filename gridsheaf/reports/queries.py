@@ -8,8 +8,9 @@ from gridsheaf.reports import inventory, schemas
 from gridsheaf.reports.cells import named_cells
 from gridsheaf.reports.flatten import conform, flatten, get_report
 from gridsheaf.reports.model import BANDS
+from gridsheaf.reports.typed import get_typed_report
 from gridsheaf.reports.views import register_reports
-from gridsheaf.sources.base import HEADER_VALUES, REPORT_KEY, is_archive
+from gridsheaf.sources.base import HEADER_VALUES, REPORT_KEY, is_archive, with_row_counts
 from gridsheaf.sources.chunks import ChunkLimits, chunk_extents
 from gridsheaf.sources.landing import Landing
 
@@ -110,20 +111,31 @@ def get_report_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     return conform(report, version + PRICE_LAYOUT)
 
 
-def register_all_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Register a view for every report in plain and zipped files, and list them with their size.
+def get_report_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Version 3 of the unit output report with the data model's types; other columns are text."""
+    landing = Landing(spark, folder)
+    return get_typed_report(
+        landing.plain_files(),
+        landing.table("model_columns"),
+        "TRADING",
+        "UNIT_SOLUTION",
+        3,
+        lineage=["path", "line_no"],
+        layout=[*UNIT_SOLUTION_LAYOUT, "ENERGY_STORAGE"],
+        missing_ok=True,
+    )
 
-    ``view_name`` is always the report's own name. Should two of these clash, the log tells under
-    which suffix the second view is found.
-    """
+
+def register_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Register a view for every report in plain and zipped files, and list them with their size."""
     files = Landing(spark, folder).all_files().identified().reusable()
     views = local_frame(
         spark,
-        [(*view.report, view.report.name, len(view.columns)) for view in register_reports(files)],
+        [(*view.report, view.name, len(view.columns)) for view in register_reports(files)],
         "report_type string, report_subtype string, report_version int, view_name string, "
         "n_columns int",
     )
-    return inventory.with_row_counts(views, files.data_lines(*REPORT_KEY), *REPORT_KEY)
+    return with_row_counts(views, files.data_lines(*REPORT_KEY), *REPORT_KEY)
 
 
 def quoted_field_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +172,7 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every section of the plain files with its place, columns and row count."""
-    return inventory.counted_sections(Landing(spark, folder).plain_files()).selectExpr(
+    return Landing(spark, folder).plain_files().counted_sections().selectExpr(
         "path",
         "section_line AS line_no",
         "section_no",
@@ -257,7 +269,7 @@ def filter_report_key(spark: SparkSession, folder: str) -> DataFrame:
     archives = Landing(spark, folder).archives()
     offers = archives.having(report_type="OFFER", report_subtype="BIDDAYOFFER", report_version=2)
     return (
-        inventory.counted_sections(offers)
+        offers.counted_sections()
         .groupBy("path", *REPORT_KEY)
         .agg(*named(n_sections="count(*)", n_rows="sum(n_rows)"))
     )

@@ -9,6 +9,9 @@ widths AS (
 ),
 heights AS (SELECT report_type, report_subtype, report_version, count(*) AS n FROM data_rows GROUP BY ALL)
 SELECT report_type, report_subtype, report_version,
-    concat_ws('_', report_type, report_subtype, report_version) AS view_name,
+    name || if(use_no = 1, '', '_dup' || use_no) AS view_name,
     n_columns, coalesce(n, 0) AS n_rows
-FROM widths LEFT JOIN heights USING (report_type, report_subtype, report_version)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(name) ORDER BY report_type, report_subtype) AS use_no
+    FROM (SELECT *, concat_ws('_', report_type, report_subtype, report_version) AS name FROM widths)
+) LEFT JOIN heights USING (report_type, report_subtype, report_version)

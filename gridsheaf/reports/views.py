@@ -1,6 +1,7 @@
 """SQL over report files: one temporary view per report."""
 
 import logging
+from collections import Counter
 from functools import partial
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.values import CONVERSIONS, identifier
 from gridsheaf.plans.concurrency import run_together
-from gridsheaf.reports.flatten import ReportKey, discover_reports, distinct_names, flatten
+from gridsheaf.reports.flatten import ReportKey, discover_reports, flatten
 from gridsheaf.sources.base import ReportSource
 from gridsheaf.sources.chunks import as_source
 from gridsheaf.sources.files import ReaderOptions, open_files
@@ -28,13 +29,16 @@ def register_reports(data: ReportSource | DataFrame) -> list[ReportView]:
     """Create or replace a view ``TYPE_SUBTYPE_VERSION`` of raw strings for every report found.
 
     The files are indexed and unpacked once for all views. Querying a view parses only the rows
-    of its own report. If Spark cannot tell the names of two reports apart, one view gets a
-    numbered suffix and a warning is logged.
+    of its own report. Of reports whose names Spark cannot tell apart, the first by type and
+    subtype keeps its name, the next ones add ``_dup2``, ``_dup3`` and so on, and that is logged.
     """
     source = as_source(data).identified().reusable()
     reports = discover_reports(source)
-    names = distinct_names([report.name for report in reports])
-    views = [ReportView(report, name, reports[report]) for report, name in zip(reports, names)]
+    views, uses = [], Counter()
+    for report in sorted(reports):
+        uses[report.name.lower()] += 1
+        suffix = f"_dup{n_uses}" if (n_uses := uses[report.name.lower()]) > 1 else ""
+        views.append(ReportView(report, report.name + suffix, reports[report]))
 
     def register(view: ReportView) -> None:
         if view.name != view.report.name:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from gridsheaf import globs
 from gridsheaf.functions.records import quote_parts, row_values
+from gridsheaf.operators.ordered import with_rank
 from gridsheaf.plans.concurrency import run_together
-from gridsheaf.plans.projections import compute_once
+from gridsheaf.plans.projections import compute_once, named
 
 HEADER_VALUES = (
     "system",
@@ -112,9 +113,6 @@ class ReportSource(ABC):
 class FileSource(ReportSource):
     """A source that holds whole files, and so also knows their lines, sizes and footers."""
 
-    # Whether every file is known to be small enough for one task to unpack and parse it.
-    all_small: bool = False
-
     @abstractmethod
     def paths(self) -> DataFrame:
         """The ``path`` of every file, without reading any."""
@@ -143,12 +141,21 @@ class FileSource(ReportSource):
         """Keep the files whose ``path`` is in a frame."""
         return self.select_files(lambda frame: frame.join(paths, "path", "left_semi"))
 
-    def where_size(self, condition: Condition) -> Self:
-        """Keep the sections of the files that meet a condition on ``size_bytes``.
+    def inspect(self) -> DataFrame:
+        """:meth:`files`, with each archive's ``n_entries`` and a ``status``.
 
-        A source that knows sizes beforehand does not open the other files.
+        The status is ``unreadable``, ``no_entry``, ``empty`` or ``read``.
         """
-        return self.where(condition)
+        return self.files().selectExpr("*", "int(NULL) AS n_entries", "'read' AS status")
+
+    def counted_sections(self) -> DataFrame:
+        """:meth:`sections`, each with its ``n_rows``."""
+        source = self.reusable()
+        return with_row_counts(source.sections(), source.data_lines(), *SECTION_PLACE)
+
+    def numbered_lines(self, *columns: str) -> DataFrame:
+        """:meth:`data_lines` with ``row_no``, which counts a file's kept rows from 1."""
+        return with_rank(self.reusable().data_lines(*columns), ["path"], "line_no", "row_no")
 
     def parts(self) -> tuple[FileSource, ...]:
         """The sources that this one is made of, each of which reads its files in one way."""
@@ -199,8 +206,14 @@ class CombinedSource(FileSource):
     def select_files(self, keep: Filter) -> CombinedSource:
         return CombinedSource(part.select_files(keep) for part in self._parts)
 
-    def where_size(self, condition: Condition) -> CombinedSource:
-        return CombinedSource(part.where_size(condition) for part in self._parts)
+    def inspect(self) -> DataFrame:
+        return self._union(lambda part: part.inspect())
+
+    def counted_sections(self) -> DataFrame:
+        return self._union(lambda part: part.counted_sections())
+
+    def numbered_lines(self, *columns: str) -> DataFrame:
+        return self._union(lambda part: part.numbered_lines(*columns))
 
     def reusable(self) -> CombinedSource:
         return CombinedSource(run_together(self.spark, [part.reusable for part in self._parts]))
@@ -219,6 +232,21 @@ def is_archive(path: str) -> str:
     return f"endswith({path}, '.zip')"
 
 
+def with_row_counts(frame: DataFrame, data_lines: DataFrame, *keys: str) -> DataFrame:
+    """Add ``n_rows``: how many of the data lines have each row's keys, 0 if none."""
+    counts = data_lines.groupBy(*keys).agg(*named(n_rows="count(*)"))
+    return frame.join(counts, list(keys), "left").selectExpr(
+        *frame.columns, "coalesce(n_rows, 0) AS n_rows"
+    )
+
+
+def explode_text(pieces: DataFrame) -> DataFrame:
+    """Replace the ``first_line`` and ``text`` of pieces by ``line`` and ``line_no``."""
+    return pieces.selectExpr(
+        "* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (offset, line)"
+    ).selectExpr("* EXCEPT (first_line, offset)", "first_line + offset AS line_no")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Replace the ``line`` of D records by ``datarow``, the array of their values.
 

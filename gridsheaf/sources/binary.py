@@ -6,6 +6,7 @@ from collections.abc import Callable
 from copy import copy
 from functools import cache, partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +20,23 @@ from gridsheaf.sources import unpack
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
+    REPORT_KEY,
     SECTION_PLACE,
     Condition,
     FileSource,
     Filter,
     apply_filters,
+    explode_text,
     is_archive,
     split_lines,
 )
 
 CONTENT_SCHEMA = "path string, content binary"
 
-# A file with up to this much text is parsed by one task, without any shuffle; larger ones by many.
-WHOLE_FILE_BYTES = 16 << 20
-_USUAL_COMPRESSION = 16
-
 # The unpacking code travels with each job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(unpack)
 
 
-def text_bytes(path: str, size: str) -> str:
-    """A SQL expression for about how much text a file of some name and size holds."""
-    return f"({size} * IF({is_archive(path)}, {_USUAL_COMPRESSION}L, 1L))"
-
-
 class BinarySource(FileSource):
     """Reads reports from ``path`` and ``content``, as a batch or as a stream.
 
@@ -52,17 +46,18 @@ class BinarySource(FileSource):
 
     Args:
         contents: the files.
-        all_small: whether every file is known to be small enough for one task to parse.
-        all_plain: whether no file is an archive, so that a stored copy would save no unpacking.
+        deal_out: whether text moves on to other tasks to be parsed, which pays for tables of very
+            large archives. By default it does only if a batch has too few tasks for the cores.
+        opener: opens files by path. With it, ``content`` holds just the size of each file.
     """
 
-    def __init__(self, contents: DataFrame, all_small: bool = False, all_plain: bool = False):
-        if "size_bytes" not in contents.columns:
-            contents = contents.selectExpr("*", "octet_length(content) AS size_bytes")
-        self.all_small = all_small
-        self._all_plain = all_plain
+    def __init__(
+        self, contents: DataFrame, deal_out: bool = False, opener: unpack.Opener | None = None
+    ):
         self._contents = contents
-        self._keeps_cores_busy = cache(lambda: keeps_cores_busy(contents))
+        self._opener = opener
+        self._deal_out = deal_out
+        self._has_few_tasks = cache(lambda: not (contents.isStreaming or keeps_cores_busy(contents)))
         self._filters: tuple[Filter, ...] = ()
         self._header_filters: tuple[Filter, ...] = ()
         self._unpacked: DataFrame | None = None
@@ -87,23 +82,20 @@ class BinarySource(FileSource):
         narrowed._unpacked = None if self._unpacked is None else keep(self._unpacked)
         return narrowed
 
-    def where_size(self, condition: Condition) -> BinarySource:
-        return self.select_files(lambda sized: sized.where(condition))
-
     def reusable(self) -> BinarySource:
-        """Unpack once, now, and store the text of the kept sections for all later passes."""
-        if self._all_plain or self._unpacked is not None:
+        """Unpack once, now, and store the text of the kept sections for all later passes.
+
+        Each task stores its pieces in the order of their reports, so that a pass over one report
+        skips the row groups of the others.
+        """
+        if self._unpacked is not None:
             return self
-        prepared = copy(self)
-        prepared._unpacked = scratch_table(self._section_pieces(), "unpacked", **WIDE_ROW_OPTIONS)
+        prepared, by_report = copy(self), self._section_pieces().sortWithinPartitions(*REPORT_KEY)
+        prepared._unpacked = scratch_table(by_report, "unpacked", **WIDE_ROW_OPTIONS)
         return prepared
 
     def inspect(self) -> DataFrame:
-        """:meth:`files`, with each archive's ``n_entries`` and a ``status``.
-
-        The status is ``unreadable``, ``no_entry``, ``empty`` or ``read``.
-        """
-        closing_rows = _pieces(self._contents, with_text=False).where("status IS NOT NULL")
+        closing_rows = self._pieces(self._contents, with_text=False).where("status IS NOT NULL")
         return closing_rows.selectExpr(
             "*",
             f"{is_archive('path')} AS is_zip",
@@ -119,24 +111,12 @@ class BinarySource(FileSource):
         return self.inspect().selectExpr(*FILE_COLUMNS)
 
     def lines(self) -> DataFrame:
-        carried = ["path", "first_line", "text"]
-        return self._explode(lambda files: _pieces(files._contents).selectExpr(*carried))
+        return self._explode(self._pieces(self._contents).select("path", "first_line", "text"))
 
     def sections(self) -> DataFrame:
         first_pieces = self._section_pieces(with_text=False).where("first_line = section_line")
         return first_pieces.selectExpr(*FILE_SECTION_COLUMNS)
 
-    def line_arrays(self, whole_sections: bool = False) -> DataFrame:
-        """The section columns with the ``first_line`` and the data ``lines`` of each piece.
-
-        Pieces without data lines are left out. With ``whole_sections``, a section is one piece.
-        """
-        pieces = self._unpack(piece_chars=None) if whole_sections else self._section_pieces()
-        is_data = f"{records.starts_like_data('line')} AND {records.closes_quotes('line')}"
-        lines = rf"filter(split(text, '\n'), line -> {is_data})"
-        arrays = compute_once(pieces, [*FILE_SECTION_COLUMNS, "first_line"], lines=lines)
-        return arrays.where("size(lines) > 0")
-
     def data_lines(self, *columns: str) -> DataFrame:
         return self._lines_like_data(columns).where(records.closes_quotes("line"))
 
@@ -147,56 +127,43 @@ class BinarySource(FileSource):
         """The files that pass the conditions on headers, judged from their first bytes."""
         if not self._header_filters:
             return self._contents
-        peek = F.arrow_udf(unpack.peek_headers, "string")
-        peeked = self._contents.select("path", "content", peek("path", "content").alias("header"))
+        opener = self._opener
+
+        def peek_headers(paths: pa.Array, contents: pa.Array) -> pa.Array:
+            return unpack.peek_headers(paths, contents, opener)
+
+        header = F.arrow_udf(peek_headers, "string")("path", "content")
+        peeked = self._contents.select("path", "content", header.alias("header"))
         split = compute_once(peeked, ["path", "content"], fields=records.fields("header"))
         described = split.selectExpr("path", "content", *records.header_columns("fields"))
         return apply_filters(described, self._header_filters)
 
-    def _unpack(self, **how: bool | int | None) -> DataFrame:
-        pieces = _pieces(self._wanted_files(), **how).where("section_line IS NOT NULL")
-        pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
-        return apply_filters(pieces, self._filters)
-
     def _section_pieces(self, with_text: bool = True) -> DataFrame:
-        if self._unpacked is None:
-            return self._unpack(with_text=with_text)
-        return apply_filters(self._unpacked, self._filters)
+        pieces = self._unpacked
+        if pieces is None:
+            pieces = self._pieces(self._wanted_files(), with_text).where("section_line IS NOT NULL")
+            pieces = pieces.selectExpr(*FILE_SECTION_COLUMNS, "first_line", "text")
+        return apply_filters(pieces, self._filters)
 
     def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
-        carried = [*SECTION_PLACE, *columns, "first_line", "text"]
-        lines = self._explode(lambda files: files._section_pieces().selectExpr(*carried))
-        return lines.where(records.starts_like_data("line"))
-
-    def _explode(self, pieces_of: Callable[[BinarySource], DataFrame]) -> DataFrame:
-        """One row per line of the pieces.
-
-        Small files are parsed where they are unpacked, and only the pieces of large ones are dealt
-        out to other tasks. If the scan has too few tasks to keep the cores busy, all pieces are.
-        """
-        if self.all_small:
-            pieces = pieces_of(self)
-        elif self._keeps_cores_busy():
-            is_small = f"({text_bytes('path', 'size_bytes')} <= {WHOLE_FILE_BYTES})"
-            large = pieces_of(self.where_size(f"NOT {is_small}")).repartition("path", "first_line")
-            pieces = pieces_of(self.where_size(is_small)).union(large)
-        else:
-            pieces = pieces_of(self).repartition(n_cores(self.spark), "path", "first_line")
-        return pieces.selectExpr(
-            "* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (offset, line)"
-        ).selectExpr("* EXCEPT (first_line, offset)", "first_line + offset AS line_no")
-
-
-def _pieces(contents: DataFrame, **how: bool | int | None) -> DataFrame:
-    """The rows of ``unpack.PIECE_SCHEMA``, with their header and I record split into columns."""
-    pieces = contents.selectExpr("path", "content").mapInArrow(
-        partial(unpack.unpack_batches, **how), from_arrow_schema(unpack.PIECE_SCHEMA)
-    )
-    return compute_once(
-        pieces,
-        ["*"],
-        header_fields=records.fields("header"),
-        opening_fields=records.fields("opening"),
-    ).selectExpr(
-        "*", *records.header_columns("header_fields"), *records.section_columns("opening_fields")
-    )
+        carried = self._section_pieces().selectExpr(*SECTION_PLACE, *columns, "first_line", "text")
+        return self._explode(carried).where(records.starts_like_data("line"))
+
+    def _explode(self, pieces: DataFrame) -> DataFrame:
+        if self._deal_out:
+            pieces = pieces.repartition("path", "first_line")
+        elif self._has_few_tasks():
+            pieces = pieces.repartition(n_cores(self.spark), "path", "first_line")
+        return explode_text(pieces)
+
+    def _pieces(self, contents: DataFrame, with_text: bool = True) -> DataFrame:
+        """The rows of ``unpack.PIECE_SCHEMA``, with header and I record split into columns."""
+        unpack_all = partial(unpack.unpack_batches, opener=self._opener, with_text=with_text)
+        files = contents.select("path", "content")
+        pieces = files.mapInArrow(unpack_all, from_arrow_schema(unpack.PIECE_SCHEMA))
+        fields = {f"{record}_fields": records.fields(record) for record in ("header", "opening")}
+        return compute_once(pieces, ["*"], **fields).selectExpr(
+            "*",
+            *records.header_columns("header_fields"),
+            *records.section_columns("opening_fields"),
+        )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.records import row_values
 from gridsheaf.operators.groups import collect_in_order
-from gridsheaf.operators.ordered import SO_FAR, WHOLE, over, with_rank
+from gridsheaf.operators.ordered import over
 from gridsheaf.plans.joins import lookup_side
 from gridsheaf.plans.projections import named
 from gridsheaf.sources.base import (
@@ -26,7 +26,7 @@ from gridsheaf.sources.base import (
     Filter,
     ReportSource,
 )
-from gridsheaf.sources.binary import BinarySource
+from gridsheaf.sources.paths import PathSource
 
 CHUNK_SCHEMA = (
     "original_filename string, system string, report_id string, report_from string, "
@@ -54,9 +54,9 @@ class ChunkLimits:
             raise ValueError(f"a chunk needs room for at least one row, not {self.max_rows}")
 
     @property
-    def is_split(self) -> str:
-        """A SQL condition on ``size_bytes``: the file is cut into ranges."""
-        return f"(size_bytes >= {self.min_split_size:d})"
+    def width(self) -> str:
+        """A SQL expression on ``size_bytes`` for the rows in a range; all, if it is not split."""
+        return f"IF(size_bytes >= {self.min_split_size:d}, {self.max_rows:d}L, {1 << 62}L)"
 
 
 def to_chunks(
@@ -65,16 +65,12 @@ def to_chunks(
     """The chunk rows of a source. Sections without data rows give none.
 
     Lines are split into values last, so Spark skips that work for the chunks that a later filter
-    drops, and altogether if ``data`` is not selected. ``numbered`` adds a ``chunk_id`` that rises
-    within each file, by which stored chunks still tell a restated row from the one it replaces.
+    drops, and altogether if ``data`` is not selected. ``numbered`` adds ``chunk_no``, which counts
+    the chunks of each file from 1.
     """
-    chunks = [
-        _cut_pieces(part, limits) if part.all_small else _gather_lines(part, limits)
-        for part in source.parts()
-    ]
-    return reduce(DataFrame.unionByName, chunks).selectExpr(
-        *(["section_no + range_no AS chunk_id"] if numbered else []),
+    return chunk_lines(source, limits).selectExpr(
         "path AS original_filename",
+        *(["chunk_no"] if numbered else []),
         *HEADER_VALUES,
         *REPORT_KEY,
         "column_headers",
@@ -82,6 +78,31 @@ def to_chunks(
     )
 
 
+def chunk_lines(source: FileSource, limits: ChunkLimits) -> DataFrame:
+    """The section columns, ``chunk_no`` and unsplit ``lines`` of each chunk."""
+    chunks = (
+        part.line_ranges(limits.width) if isinstance(part, PathSource) else _gather(part, limits)
+        for part in source.parts()
+    )
+    columns = [*FILE_SECTION_COLUMNS, "chunk_no", "lines"]
+    return reduce(DataFrame.union, (frame.select(*columns) for frame in chunks))
+
+
+def with_chunk_ids(chunks: DataFrame, paths: DataFrame) -> DataFrame:
+    """Replace ``chunk_no`` by a ``chunk_id`` that is unique and rises within each file.
+
+    By it, stored chunks still tell a restated row from the one it replaces. An id is 24 bits of a
+    hash of the path, 12 for the file's rank among the few ``paths`` that share these, and 27 for
+    the chunk. So no task has to number all files.
+    """
+    bucket = "shiftrightunsigned(xxhash64(path), 40)"
+    file_no = f"shiftleft({bucket}, 12) + row_number() {over([bucket], ['path'])} - 1"
+    files = lookup_side(paths.selectExpr("path AS original_filename", f"{file_no} AS file_no"))
+    return chunks.join(files, "original_filename").selectExpr(
+        "shiftleft(file_no, 27) + chunk_no AS chunk_id", "* EXCEPT (file_no, chunk_no)"
+    )
+
+
 def chunk_extents(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> DataFrame:
     """Where each chunk lies, without gathering its rows.
 
@@ -89,62 +110,29 @@ def chunk_extents(source: FileSource, limits: ChunkLimits = ChunkLimits()) -> Da
     """
     source = source.reusable()
     return (
-        _with_range_no(source, limits)
+        _with_range_no(source, limits.width)
         .groupBy(*_CHUNK_PLACE)
         .agg(*named(first_line_no="min(line_no)", last_line_no="max(line_no)", n_rows="count(*)"))
         .join(source.sections(), list(SECTION_PLACE))
     )
 
 
-def _gather_lines(source: FileSource, limits: ChunkLimits) -> DataFrame:
-    """The ``lines`` of each chunk, for files of any size: a task holds one chunk at a time."""
-    source = source.reusable()
-    return (
-        collect_in_order(_with_range_no(source, limits), _CHUNK_PLACE, "line_no", "line")
-        .withColumnRenamed("line", "lines")
-        .join(lookup_side(source.sections()), list(SECTION_PLACE))
-    )
+def _gather(part: FileSource, limits: ChunkLimits) -> DataFrame:
+    """Without offsets to fetch chunks by, their lines are shuffled, and gathered one by one."""
+    part = part.reusable()
+    ranged = _with_range_no(part, limits.width)
+    chunk_no = f"row_number() {over(['path'], _CHUNK_PLACE[1:])} AS chunk_no"
+    places = ranged.select(*_CHUNK_PLACE).distinct().selectExpr("*", chunk_no)
+    described = lookup_side(places.join(part.sections(), list(SECTION_PLACE)))
+    gathered = collect_in_order(ranged, _CHUNK_PLACE, "line_no", "line")
+    return gathered.withColumnRenamed("line", "lines").join(described, list(_CHUNK_PLACE))
 
 
-def _with_range_no(source: FileSource, limits: ChunkLimits) -> DataFrame:
+def _with_range_no(source: FileSource, width: str) -> DataFrame:
     """The data lines, each with the number of the range of rows that it falls in."""
-    whole = source.where_size(f"NOT {limits.is_split}").data_lines("0L AS range_no")
-    split = source.where_size(limits.is_split).data_lines()
-    ranged = with_rank(split, ["path"], "line_no", "row_no").selectExpr(
-        "* EXCEPT (row_no)", f"(row_no - 1) div {limits.max_rows:d} AS range_no"
-    )
-    return whole.unionByName(ranged)
-
-
-def _cut_pieces(source: BinarySource, limits: ChunkLimits) -> DataFrame:
-    """The ``lines`` of each chunk, for small files. They move in arrays rather than one by one.
-
-    Files that are not split, as most are, need no shuffle at all. In the others, each piece is cut
-    where a range ends, and the first share of a chunk then takes in the rest.
-    """
-    whole = source.where_size(f"NOT {limits.is_split}").line_arrays(whole_sections=True)
-    width = f"{limits.max_rows:d}L"
-    rows_before = f"sum(size(lines)) {over(['path'], ['first_line'], SO_FAR)} - size(lines)"
-    ranges = f"sequence(rows_before div {width}, (rows_before + size(lines) - 1) div {width})"
-    start = f"int(greatest(range_no * {width} - rows_before, 0))"
-    end = f"int(least((range_no + 1) * {width} - rows_before, size(lines)))"
-    share = f"struct(range_no, slice(lines, {start} + 1, {end} - {start}) AS share)"
-    in_chunk, whole_chunk = (over(_CHUNK_PLACE, ["first_line"], frame) for frame in ("", WHOLE))
-    split = (
-        source.where_size(limits.is_split)
-        .line_arrays()
-        .selectExpr("*", f"{rows_before} AS rows_before")
-        .selectExpr("* EXCEPT (lines)", f"inline(transform({ranges}, range_no -> {share}))")
-        .selectExpr(
-            *FILE_SECTION_COLUMNS,
-            "range_no",
-            f"flatten(collect_list(share) {whole_chunk}) AS lines",
-            f"row_number() {in_chunk} AS share_no",
-        )
-        .where("share_no = 1")
-        .drop("share_no")
+    return source.numbered_lines(f"{width} AS width").selectExpr(
+        "* EXCEPT (row_no, width)", "(row_no - 1) div width AS range_no"
     )
-    return split.unionByName(whole.selectExpr("* EXCEPT (first_line)", "0L AS range_no"))
 
 
 class ChunkSource(ReportSource):

@@ -1,31 +1,32 @@
 """Report files on a file system: local, HDFS or any object store that Spark is set up for.
 
-Files are listed and read by Spark's own file sources, with the session's settings. Like every
-Spark source, these pass over empty files and names that start with ``_`` or ``.``.
+Every matched file is read, whatever its name or size. A name that ends in ``.zip`` is an archive;
+every other file is plain text, and a byte order mark is part of its line.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.functions.values import string_literal
-from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import has_rows, local_frame, named
-from gridsheaf.plans.scratch import scratch_table
-from gridsheaf.sources.base import CombinedSource, FileSource, is_archive
-from gridsheaf.sources.binary import CONTENT_SCHEMA, WHOLE_FILE_BYTES, BinarySource, text_bytes
+from gridsheaf.plans.partitioning import n_cores, with_bounded_batches
+from gridsheaf.plans.projections import local_frame
+from gridsheaf.sources.base import CombinedSource, Condition, FileSource
+from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
+from gridsheaf.sources.byte_ranges import UnreadableFile
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
-from gridsheaf.sources.lines import LineSource
+from gridsheaf.sources.listing import Listing, list_files, open_store
+from gridsheaf.sources.paths import PathSource, work_for
 
 _log = logging.getLogger(__name__)
 
+_LEAST_SPLIT_BYTES, _MOST_SPLIT_BYTES = 1 << 20, 128 << 20
 # A file that cannot be read fails the job, even in a session that would otherwise skip it.
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -33,8 +34,6 @@ _READ_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_IS_ZIP = is_archive("_metadata.file_name")
-_TEXT_BYTES = text_bytes("_metadata.file_name", "_metadata.file_size")
 
 
 @dataclass(frozen=True)
@@ -67,163 +66,91 @@ class ReaderOptions:
         return parsed
 
 
-def read_chunks(spark: SparkSession, **options: str | int) -> DataFrame:
-    """Read plain and zipped files into chunk rows. See :meth:`ReaderOptions.parse`."""
+def read_chunks(
+    spark: SparkSession, where: Condition | None = None, numbered: bool = False, **options: str | int
+) -> DataFrame:
+    """Read plain and zipped files into chunk rows. See :meth:`ReaderOptions.parse`.
+
+    Nothing but the listing happens now. Filters and selections on the result reach the read: of a
+    file that header values exclude only the start is read, the rows of excluded sections are never
+    parsed, and without ``data`` no rows are.
+
+    Args:
+        where: a condition on header values and the report. Unlike a later filter, it makes the
+            ranges of a split file run over the kept rows only.
+        numbered: whether to add ``chunk_no``, which counts the chunks of each file from 1.
+    """
     parsed = ReaderOptions.parse(options)
-    return to_chunks(open_files(spark, parsed.file_name, parsed.base_path), parsed.limits)
+    source = open_files(spark, parsed.file_name, parsed.base_path)
+    return to_chunks(source if where is None else source.where(where), parsed.limits, numbered)
 
 
 def open_files(
-    spark: SparkSession,
-    pattern: str,
-    base_path: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, pattern: str, base_path: str | None = None, split_bytes: int | None = None
 ) -> FileSource:
-    """Open a file, all files below a folder, or the files that a glob pattern matches.
+    """List a file, all files below a folder, or the files that a glob pattern matches.
+
+    A pattern adds nothing for the folders it matches, and one that matches nothing is only warned
+    of. A path that is no pattern must exist. So must ``base_path``, to which the pattern and all
+    paths in results are relative if it is given. A listed file that cannot be read fails the job.
 
-    Names that end in ``.zip`` are archives and all others plain files. A pattern adds nothing for
-    the folders it matches, and one that matches nothing is only warned of. A path that is no
-    pattern must exist. So must ``base_path``, to which the pattern and all paths in results are
-    relative if it is given.
+    Args:
+        split_bytes: about how much text one task reads; by default up to 128 MiB, but little
+            enough to keep all cores busy. No result depends on it.
     """
-    parts = list(_parts_by_size(_Selection.of(spark, pattern, base_path), whole_file_bytes))
-    if not parts:
+    listing = list_files(spark, pattern, base_path)
+    if not listing.sizes:
         _log.warning("found no files for %s", pattern)
-        return BinarySource(local_frame(spark, [], CONTENT_SCHEMA), all_small=True)
-    return CombinedSource(parts)
+    if not listing.sizes or listing.store is None:
+        return BinarySource(_contents_through_hadoop(spark, listing))
+
+    sizes = {listing.prefix + name: size for name, size in listing.sizes.items()}
+    per_core = sum(map(work_for, sizes, sizes.values())) // n_cores(spark) + 1
+    split_bytes = split_bytes or min(max(per_core, _LEAST_SPLIT_BYTES), _MOST_SPLIT_BYTES)
+    parts: dict[bool, dict[str, int]] = {}
+    for path, size in sizes.items():
+        is_large_archive = path.endswith(".zip") and work_for(path, size) > 2 * split_bytes
+        parts.setdefault(is_large_archive, {})[path] = size
+    return CombinedSource(
+        PathSource(spark, listing.store, part, split_bytes, deal_out)
+        for deal_out, part in parts.items()
+    )
 
 
-def watch_files(
-    spark: SparkSession, folder: str, names: str = "*.{zip,CSV}", **options: str
-) -> DataFrame:
-    """A stream of the files that land below a folder: ``path``, relative to it, and ``content``.
+def watch_files(spark: SparkSession, folder: str, names: str = "*", **options: str) -> BinarySource:
+    """A streaming source of the files that land below a folder, with paths relative to it.
 
-    Files must appear whole, for example by getting a name that matches ``names`` once downloaded.
-    ``options`` go to Spark's file source.
+    Files may have any size, but must appear whole. Spark's file stream takes a name that starts
+    with ``_`` or ``.`` for that of a download in progress, and waits until the file is renamed.
+    ``options`` go to that stream.
     """
-    root = Folder(spark, folder).child("")
-    return (
+    top = Folder(spark, folder)
+    if not top.exists():
+        raise FileNotFoundError(f"there is no folder {top.path}")
+    store, root = open_store(spark, top), top.child("")
+    landed = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=names, **_READ_OPTIONS, **options)
+        .options(pathGlobFilter=names, **_READ_OPTIONS, **with_bounded_batches(options))
         .load(globs.escape(root))
-        .selectExpr(f"substring(path, {len(root) + 1}) AS path", "content")
-    )
-
-
-@dataclass(frozen=True)
-class _Selection:
-    """A pattern as Spark should see it: folders to list, and a test on the listed paths.
-
-    Handing Spark the whole pattern would make it descend into matched folders, and list each
-    matched file in a task of its own. The test reads ``_metadata`` only, so Spark applies it to
-    the listing and never opens the files that fail it.
-    """
-
-    spark: SparkSession
-    listed: str
-    may_be_missing: bool
-    test: str
-    root: str
-
-    @classmethod
-    def of(cls, spark: SparkSession, pattern: str, base_path: str | None) -> _Selection:
-        root = "" if base_path is None else Folder(spark, base_path).child("")
-        if root and not Folder(spark, root).exists():
-            raise FileNotFoundError(f"there is no folder {root}")
-        base, rest = globs.split_base(pattern)
-        if not globs.is_pattern(pattern) and Folder(spark, root + pattern).exists():
-            base, rest = pattern, "**"
-        prefix = globs.escape(Folder(spark, root + base or ".").child(""))
-        below = globs.enclosing_folders(rest) if globs.has_wildcards(rest) else rest
-        whole_path = globs.to_regex(prefix + rest)
-        return cls(
-            spark,
-            listed=prefix + below,
-            may_be_missing=globs.has_wildcards(pattern),
-            test=f"{_decoded('_metadata.file_path')} RLIKE {string_literal(whole_path)}",
-            root=root,
-        )
-
-    def shown_path(self, uri: str) -> str:
-        """The ``path`` column of results, from the URI by which Spark knows a file."""
-        return f"substring({_decoded(uri)}, {len(self.root) + 1}) AS path"
-
-    def load(self, file_format: str) -> DataFrame | None:
-        """The listed files, still untested, or None if the pattern's folders match nothing."""
-        reader = self.spark.read.format(file_format).options(**_READ_OPTIONS)
-        try:
-            return reader.load(self.listed)
-        except AnalysisException as error:
-            if self.may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-
-
-def _decoded(uri: str) -> str:
-    return f"url_decode(replace({uri}, '+', '%2B'))"
-
-
-def _parts_by_size(selection: _Selection, whole_file_bytes: int) -> Iterator[FileSource]:
-    """A source each for the small files, the large archives and the large plain files found."""
-    listing = selection.load("binaryFile")
-    if listing is None:
-        return
-    is_small = f"({_TEXT_BYTES} <= {whole_file_bytes:d})"
-    is_large_archive = f"NOT {is_small} AND {_IS_ZIP}"
-    is_large_text = f"NOT {is_small} AND NOT {_IS_ZIP}"
-    selected = listing.where(selection.test)
-
-    def is_any(test: str) -> bool:
-        return has_rows(selected.where(test))
-
-    def contents(test: str) -> DataFrame:
-        path = selection.shown_path("_metadata.file_path")
-        return selected.where(test).selectExpr(path, "_metadata.file_size AS size_bytes", "content")
-
-    if is_any(is_small):
-        all_plain = not is_any(f"{is_small} AND {_IS_ZIP}")
-        yield BinarySource(contents(is_small), all_small=True, all_plain=all_plain)
-    if not is_any(f"NOT {is_small}"):
-        return
-    if is_any(is_large_archive):
-        yield BinarySource(contents(is_large_archive))
-    if is_any(is_large_text):
-        text = selection.load("text").where(is_large_text)
-        # Spark would repeat the test on every line, so it is left out if no file fails it.
-        if has_rows(text.where(f"NOT ({selection.test})")):
-            text = text.where(selection.test)
-        yield LineSource(_lines_of_large_files(text, selection))
-
-
-def _lines_of_large_files(text: DataFrame, selection: _Selection) -> DataFrame:
-    """Number the lines of files that are read in splits, without shuffling them.
-
-    Where Spark cuts a file depends on how many executors it has at that moment. So the text is
-    read just once and stored with each line's place in its split; the counts of the splits
-    before it then turn that place into a line number.
-    """
-    split = ["uri", "split_start"]
-    stored = scratch_table(
-        text.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "_metadata.file_size",
-            "monotonically_increasing_id() AS place",
-            "make_valid_utf8(value) AS line",
-        ),
-        "lines",
-    )
-    lines_before = "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines"
-    shift = f"{lines_before} - first_place + 1 AS shift"
-    splits = (
-        stored.groupBy(*split)
-        .agg(*named(first_place="min(place)", n_lines="count(*)"))
-        .selectExpr(*split, selection.shown_path("uri"), shift)
-    )
-    return stored.join(lookup_side(splits), split).selectExpr(
-        "path",
-        "place + shift AS line_no",
-        "line",
-        "IF(place + shift = 1, file_size, 0) AS line_bytes",
     )
+    path = f"substring(path, {len(root) + 1}) AS path"
+    if store is None:
+        return BinarySource(landed.selectExpr(path, "content"))
+    return BinarySource(landed.selectExpr(path, "length AS content"), opener=store.open)
+
+
+def _contents_through_hadoop(spark: SparkSession, listing: Listing) -> DataFrame:
+    """The files, each read whole by Spark's binary file source, which has a limit of 2 GB."""
+    top, prefix, _, sizes = listing
+    empty = [(prefix + name, b"") for name, size in sizes.items() if size == 0]
+    contents = local_frame(spark, empty, CONTENT_SCHEMA)
+    filled = [top.child(name) for name, size in sizes.items() if size > 0]
+    for path in filled:
+        if path.rpartition("/")[2].startswith(("_", ".")) or path.endswith("._COPYING_"):
+            raise UnreadableFile(f"cannot read {path}: Spark hides it, and Arrow cannot reach it")
+    if not filled:
+        return contents
+    files = spark.read.format("binaryFile").options(**_READ_OPTIONS)
+    path = f"{string_literal(prefix)} || substring(path, {len(top.child('')) + 1}) AS path"
+    return files.load(list(map(globs.escape, filled))).selectExpr(path, "content").union(contents)

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf import globs
+from gridsheaf.filesystem import Folder
+from gridsheaf.loading.tables import Table
+from gridsheaf.plans.partitioning import with_bounded_batches
+from gridsheaf.plans.projections import measure
 from gridsheaf.sources.base import CombinedSource
 from gridsheaf.sources.binary import CONTENT_SCHEMA, BinarySource
 from gridsheaf.sources.chunks import CHUNK_SCHEMA, ChunkSource
@@ -11,6 +15,8 @@ from gridsheaf.sources.lines import LINE_SCHEMA, LineSource
 TABLE_SCHEMAS = {
     "report_lines": LINE_SCHEMA,
     "report_zips": CONTENT_SCHEMA,
+    "bulk_lines": LINE_SCHEMA,
+    "bulk_zips": CONTENT_SCHEMA,
     "report_chunks": f"chunk_id bigint, {CHUNK_SCHEMA}",
     "file_arrivals": "arrival_id bigint, path string, arrived_at timestamp",
     "unit_solution_store": (
@@ -36,13 +42,20 @@ class Landing:
         return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._pattern(name))
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """One of the tables as a stream of the Parquet files that are added to it."""
+        """One of the tables as a stream of the Parquet files that are added, in bounded batches."""
         reader = self._spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.options(**options).parquet(self._pattern(f"{{{name}}}"))
+        return reader.options(**with_bounded_batches(options)).parquet(self._pattern(f"{{{name}}}"))
 
     def plain_files(self) -> LineSource:
-        """The plain files."""
-        return LineSource(self.table("report_lines"))
+        """The plain files, with their stored index if that is up to date."""
+        stored = self._index_table() if self._indexes().exists() else None
+        index = stored.read() if stored and stored.exists() else None
+        return LineSource(self.table("report_lines"), index)
+
+    def store_index(self) -> None:
+        """Index the plain files now, which saves every job a scan until their table changes."""
+        if not (stored := self._index_table()).exists():
+            stored.replace(LineSource(self.table("report_lines")).index())
 
     def archives(self) -> BinarySource:
         """The zipped files."""
@@ -56,5 +69,15 @@ class Landing:
         """The chunk rows that an earlier scan has stored."""
         return ChunkSource(self.table("report_chunks"))
 
+    def _indexes(self) -> Folder:
+        return Folder(self._spark, f"{self._folder}/report_lines_index")
+
+    def _index_table(self) -> Table:
+        """The index for the present state of the lines, named by a digest of their files."""
+        file = "_metadata.file_name, _metadata.file_size, _metadata.file_modification_time"
+        files = self.table("report_lines").selectExpr(f"xxhash64({file}) AS file").distinct()
+        state = measure(files, digest="hex(coalesce(bit_xor(file), 0))").digest
+        return Table(self._spark, self._indexes().child(state))
+
     def _pattern(self, name: str) -> str:
         return f"{globs.escape(self._folder)}/{name}.parquet"

@@ -11,6 +11,8 @@ and one more span covers the lines before a file's first I record. A span is lis
 block.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions import records
@@ -18,7 +20,13 @@ from gridsheaf.operators.ordered import SO_FAR, WHOLE, over
 from gridsheaf.plans.projections import named
 from gridsheaf.plans.scratch import checkpoint
 
+_WORD, _BIT = "shiftright(line_no, 6)", "int(line_no & 63)"
+
 BLOCK = "shiftright(line_no, 12)"
+ROW_NO = (
+    f"ranks.before + ranks.words[{_WORD}].up_to + 1"
+    f" - bit_count(shiftrightunsigned(ranks.words[{_WORD}].bits, {_BIT}))"
+)
 
 _LEAST_LINE, _GREATEST_LINE = -(2**63), 2**63 - 1
 
@@ -28,11 +36,48 @@ def build_index(lines: DataFrame) -> DataFrame:
     return checkpoint(_describe(_place_in_file(_outline(lines))))
 
 
-def _outline(lines: DataFrame) -> DataFrame:
+def index_with_rows(lines: DataFrame) -> tuple[Callable[[], DataFrame], DataFrame]:
+    """From one scan, a way to get the spans, and where the D records are.
+
+    The latter has one row per ``word`` of 64 line numbers, with ``bits`` set for its D records.
+    """
+    by_word = checkpoint(_outline(lines, by_word=True))
+    totals = named(n_lines="sum(n_lines)", n_bytes="sum(n_bytes)", first_record="min(first_record)")
+    by_block = by_word.groupBy("path", "block", "at", "record", "fields").agg(*totals)
+    words = by_word.where("bits != 0").select("path", "block", "word", "bits")
+    return lambda: checkpoint(_describe(_place_in_file(by_block))), words
+
+
+def with_row_ranks(spans: DataFrame, words: DataFrame) -> DataFrame:
+    """The spans that have data rows in their block, with ``ranks`` to number these by.
+
+    :data:`ROW_NO` turns ``ranks`` and a line's number into its place among the rows of its file
+    that lie in the given spans.
+    """
+    from_first = "IF(word = shiftright(first_line, 6), shiftleft(-1L, int(first_line & 63)), -1L)"
+    to_last = "IF(word = shiftright(last_line, 6), ~shiftleft(-2L, int(last_line & 63)), -1L)"
+    span = ["path", "block", "first_line"]
+    in_span, in_file = over(span, ["word"], SO_FAR), over(["path"], span[1:], SO_FAR)
+    entry = "struct(word, struct(bits, up_to))"
+    ranks = (
+        words.join(spans.select(*span, "last_line").hint("shuffle_hash"), ["path", "block"])
+        .where("word >= shiftright(first_line, 6) AND word <= shiftright(last_line, 6)")
+        .selectExpr(*span, "word", f"bits & {from_first} & {to_last} AS bits")
+        .selectExpr("*", f"sum(bit_count(bits)) {in_span} AS up_to")
+        .groupBy(*span)
+        .agg(*named(n_rows="max(up_to)", words=f"map_from_entries(collect_list({entry}))"))
+        .selectExpr(*span, f"struct(sum(n_rows) {in_file} - n_rows AS before, words) AS ranks")
+    )
+    return spans.join(ranks.hint("shuffle_hash"), span)
+
+
+def _outline(lines: DataFrame, by_word: bool = False) -> DataFrame:
     """One row per C or I record, ``at`` its line, and one for all other lines of each block.
 
     That keeps the aggregation over the scan a plain hash aggregation of numbers.
     """
+    word = named(word=_WORD) if by_word else []
+    bits = named(bits=f"bit_or(IF(kind = 'D', shiftleft(1L, {_BIT}), 0))") if by_word else []
     line_bytes = "line_bytes" if "line_bytes" in lines.columns else "octet_length(line) + 2"
     return (
         lines.selectExpr(
@@ -48,13 +93,15 @@ def _outline(lines: DataFrame) -> DataFrame:
             "path",
             "block",
             *named(at="IF(kind != 'D', line_no, NULL)", record="IF(kind != 'D', line, NULL)"),
+            *word,
         )
         .agg(
             *named(
                 n_lines="count(*)",
                 n_bytes="sum(line_bytes)",
                 first_record="min(IF(kind IS NULL, NULL, line_no))",
-            )
+            ),
+            *bits,
         )
         .selectExpr("*", f"{records.fields('record')} AS fields")
     )

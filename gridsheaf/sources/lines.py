@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from copy import copy
-from functools import cache
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridsheaf.functions.records import closes_quotes, starts_like_data
 from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, likely_matches, row_bytes
 from gridsheaf.plans.projections import measure
+from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.sources.base import (
     FILE_COLUMNS,
     FILE_SECTION_COLUMNS,
@@ -20,7 +21,7 @@ from gridsheaf.sources.base import (
     apply_filters,
     split_lines,
 )
-from gridsheaf.sources.line_index import BLOCK, build_index
+from gridsheaf.sources.line_index import BLOCK, ROW_NO, build_index, index_with_rows, with_row_ranks
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -41,6 +42,24 @@ class _Extent(NamedTuple):
     last_path: str | None
 
 
+class _Index:
+    """What is known of a table of lines, found when it is first needed and then shared."""
+
+    def __init__(self, lines: DataFrame, given: DataFrame | None):
+        self.given = given
+        self._lines = lines
+        self._build = lambda: build_index(lines)
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        return self._build() if self.given is None else self.given
+
+    @cached_property
+    def row_words(self) -> DataFrame:
+        self._build, words = index_with_rows(self._lines)
+        return words
+
+
 class LineSource(FileSource):
     """Reads reports from ``path``, ``line_no`` and ``line``.
 
@@ -52,8 +71,7 @@ class LineSource(FileSource):
 
     def __init__(self, lines: DataFrame, index: DataFrame | None = None):
         self._lines = lines
-        self._given_index = index
-        self._spans = cache(lambda: build_index(lines) if index is None else index)
+        self._index = _Index(lines, index)
         self._filters: tuple[Filter, ...] = ()
         self._known_extent: _Extent | None = None
 
@@ -67,7 +85,7 @@ class LineSource(FileSource):
         return narrowed
 
     def select_files(self, keep: Filter) -> LineSource:
-        index = None if self._given_index is None else keep(self._given_index)
+        index = None if self._index.given is None else keep(self._index.given)
         narrowed = LineSource(keep(self._lines), index)
         narrowed._filters = self._filters
         return narrowed
@@ -84,13 +102,13 @@ class LineSource(FileSource):
 
     def index(self) -> DataFrame:
         """The index of all files, to store for later jobs. That of new files can be appended."""
-        return self._spans()
+        return self._index.spans
 
     def paths(self) -> DataFrame:
         return self._lines.select("path").distinct()
 
     def files(self) -> DataFrame:
-        return self._spans().where("starts_file").selectExpr(*FILE_COLUMNS)
+        return self.index().where("starts_file").selectExpr(*FILE_COLUMNS)
 
     def lines(self) -> DataFrame:
         return self._lines.selectExpr("path", "line_no", "line")
@@ -104,18 +122,28 @@ class LineSource(FileSource):
     def rows(self, *columns: str) -> DataFrame:
         return split_lines(self._lines_like_data(columns))
 
+    def numbered_lines(self, *columns: str) -> DataFrame:
+        """Rows are numbered within the one join that binds them to their sections."""
+        words, columns = self._index.row_words, ("section_line", "ranks", *columns)
+        spans = checkpoint(with_row_ranks(self._spans_of_rows(), words))
+        lines = self.lines().where(f"{starts_like_data('line')} AND {closes_quotes('line')}")
+        joined = _join_spans(lines, spans, columns, _measure(spans, columns), by_block=True)
+        return joined.selectExpr("* EXCEPT (ranks)", f"{ROW_NO} AS row_no")
+
     def lines_in_context(self, *columns: str) -> DataFrame:
         """Every line, with SQL expressions over the span of the index that it lies in."""
-        return _join_spans(self.lines(), self._spans(), columns, _measure(self._spans(), columns))
+        return _join_spans(self.lines(), self.index(), columns, _measure(self.index(), columns))
 
     def _section_spans(self) -> DataFrame:
-        return apply_filters(self._spans().where("is_section"), self._filters)
+        return apply_filters(self.index().where("is_section"), self._filters)
 
-    def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
-        columns = ("section_line", *columns)
-        before_footer = self._section_spans().selectExpr(
+    def _spans_of_rows(self) -> DataFrame:
+        return self._section_spans().selectExpr(
             "* EXCEPT (last_line)", "least(last_line, footer_line) AS last_line"
         )
+
+    def _lines_like_data(self, columns: tuple[str, ...]) -> DataFrame:
+        columns, before_footer = ("section_line", *columns), self._spans_of_rows()
         extent = self._known_extent or _measure(before_footer, columns)
         lines = self.lines().where(starts_like_data("line"))
         return _join_spans(lines, before_footer, columns, extent)
@@ -142,7 +170,11 @@ def _measure(spans: DataFrame, columns: tuple[str, ...]) -> _Extent:
 
 
 def _join_spans(
-    lines: DataFrame, spans: DataFrame, columns: tuple[str, ...], extent: _Extent
+    lines: DataFrame,
+    spans: DataFrame,
+    columns: tuple[str, ...],
+    extent: _Extent,
+    by_block: bool = False,
 ) -> DataFrame:
     """Attach to each line the one span that holds it.
 
@@ -152,7 +184,7 @@ def _join_spans(
     """
     lines = lines.where(F.col("path").between(extent.first_path, extent.last_path))
     few_sections = extent.most_sections <= _MOST_SECTIONS_TO_JOIN_BY_FILE
-    if few_sections and fits_broadcast(spans, extent.bytes_by_file):
+    if few_sections and not by_block and fits_broadcast(spans, extent.bytes_by_file):
         keys, n_bytes, spans = ["path"], extent.bytes_by_file, spans.where("NOT continued")
     else:
         keys, n_bytes = ["path", "block"], extent.bytes_by_block

@@ -2,8 +2,7 @@
 
 A zip entry can only be inflated from its start, so one task sees its lines in order. That task
 hands the text on in bounded *pieces* and notes on each which header and I record stand above it.
-It does not look into data lines; those are split and typed by Spark, on any executor. Small plain
-files go the same way, which spares them a join to their sections.
+It does not look into data lines; those are split and typed by Spark, on any executor.
 """
 
 import io
@@ -13,7 +12,7 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from typing import IO, Any
 
@@ -47,7 +46,7 @@ _MOST_BYTES_TO_INFLATE_AT_ONCE = 16 << 20
 _RECORD_START = re.compile(r"\n([CID],.*)")
 _CONTROL_START = re.compile(r"\n([CI],.*)")
 # Everything that the standard library raises on damaged, encrypted or exotic archives.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -60,14 +59,18 @@ _DAMAGE = (
 )
 
 
+# With one of these, a file's ``content`` is just its size, and it is opened by its path.
+Opener = Callable[[str, int], IO[bytes]]
+
+
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], with_text: bool = True, piece_chars: int | None = PIECE_CHARS
+    batches: Iterable[pa.RecordBatch], opener: Opener | None = None, with_text: bool = True
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path`` and ``content`` into batches of pieces of bounded size."""
     rows, n_bytes = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in unpack(path.as_py(), content.as_py(), piece_chars):
+        for path, file in _opened(batch["path"], batch["content"], opener):
+            for row in unpack(path, file):
                 if not with_text:
                     row.pop("text", None)
                 rows.append(row)
@@ -80,28 +83,26 @@ def unpack_batches(
 
 
 def unpack(
-    path: str, content: bytes, piece_chars: int | None = PIECE_CHARS
+    path: str, content: bytes | IO[bytes], piece_chars: int | None = PIECE_CHARS
 ) -> Iterator[dict[str, Any]]:
     """The pieces of one file and its closing row. A broken archive gives the latter only.
 
     Without ``piece_chars``, each section is one piece.
     """
-    file = {"path": path, "size_bytes": len(content)}
+    content = io.BytesIO(content) if isinstance(content, bytes) else content
+    file = {"path": path, "size_bytes": content.seek(0, io.SEEK_END)}
+    content.seek(0)
     try:
         entry, n_entries = _open_report(path, content)
-    except _DAMAGE as damage:
-        _log.warning("%s gives no lines: it is unreadable (%s)", path, damage)
+    except DAMAGE as damage:
+        warn_unreadable(path, damage)
         yield file | {"status": "unreadable", "n_lines": 0}
         return
 
     outline = _Outline()
-    if entry is None:
-        _log.warning("%s gives no lines: it has no entry %s", path, entry_name(path))
-    else:
+    if entry is not None:
         for block in _text_blocks(entry, piece_chars):
             yield from (file | piece for piece in outline.cut(block))
-        if outline.n_lines == 0:
-            _log.warning("%s gives no lines: its report is empty", path)
     yield file | {
         "status": "no_entry" if entry is None else "read" if outline.n_lines else "empty",
         "n_entries": n_entries,
@@ -111,10 +112,45 @@ def unpack(
     }
 
 
-def peek_headers(paths: pa.Array, contents: pa.Array) -> pa.Array:
-    """The header record of each file, null if it has none, inflating no more than needed."""
-    files = zip(paths.to_pylist(), contents)
-    return pa.array([_peek_header(path, content.as_py()) for path, content in files], pa.string())
+def peek_headers(paths: pa.Array, contents: pa.Array, opener: Opener | None = None) -> pa.Array:
+    """The header record of each file, null if it has none."""
+    return pa.array([peek_header(*file) for file in _opened(paths, contents, opener)], pa.string())
+
+
+def peek_header(path: str, file: IO[bytes]) -> str | None:
+    """The header record of a file, reading and inflating no more than needed."""
+    with suppress(*DAMAGE):
+        for block in _text_blocks(report_stream(path, file), _PEEK_CHARS):
+            if first := next(_records(_RECORD_START, block), None):
+                return first[1] if first[1].startswith("C") else None
+    return None
+
+
+def report_stream(path: str, file: IO[bytes]) -> IO[bytes]:
+    """The bytes of a file's report, unchecked: itself, or the entry of an archive."""
+    if not path.endswith(".zip"):
+        return file
+    archive = zipfile.ZipFile(file)
+    entry = _report_entry(path, archive)
+    return io.BytesIO() if entry is None else archive.open(entry)
+
+
+def find_report(path: str, file: IO[bytes]) -> tuple[zipfile.ZipFile, zipfile.ZipInfo | None]:
+    """An archive and the entry of its report, with warnings of all that gives no lines."""
+    archive = zipfile.ZipFile(file)
+    wanted = _report_entry(path, archive)
+    if skipped := [entry.filename for entry in archive.infolist() if entry is not wanted]:
+        _log.warning("%s: skipping entries %s", path, ", ".join(skipped))
+    if wanted is None:
+        _log.warning("%s gives no lines: it has no entry %s", path, entry_name(path))
+    elif wanted.file_size == 0:
+        _log.warning("%s gives no lines: its report is empty", path)
+    return archive, wanted
+
+
+def warn_unreadable(path: str, damage: Exception) -> None:
+    """Log that an archive is broken."""
+    _log.warning("%s gives no lines: it is unreadable (%s)", path, damage)
 
 
 def entry_name(path: str) -> str:
@@ -127,30 +163,23 @@ def _report_entry(path: str, archive: zipfile.ZipFile) -> zipfile.ZipInfo | None
     return next((entry for entry in archive.infolist() if entry.filename == wanted), None)
 
 
-def _peek_header(path: str, content: bytes) -> str | None:
-    report = io.BytesIO(content)
-    with suppress(*_DAMAGE):
-        if path.endswith(".zip"):
-            archive = zipfile.ZipFile(report)
-            entry = _report_entry(path, archive)
-            report = io.BytesIO() if entry is None else archive.open(entry)
-        for block in _text_blocks(report, _PEEK_CHARS):
-            if first := next(_records(_RECORD_START, block), None):
-                return first[1] if first[1].startswith("C") else None
-    return None
+def _opened(
+    paths: pa.Array, contents: pa.Array, opener: Opener | None
+) -> Iterator[tuple[str, IO[bytes]]]:
+    for path, content in zip(paths.to_pylist(), contents):
+        with opener(path, content.as_py()) if opener else io.BytesIO(content.as_py()) as file:
+            yield path, file
 
 
-def _open_report(path: str, content: bytes) -> tuple[IO[bytes] | None, int | None]:
+def _open_report(path: str, file: IO[bytes]) -> tuple[IO[bytes] | None, int | None]:
     """A file's report and an archive's number of entries.
 
     All of an entry is checked first, so that damage never shows halfway.
     """
     if not path.endswith(".zip"):
-        return io.BytesIO(content), None
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries, wanted = archive.infolist(), _report_entry(path, archive)
-    if skipped := [entry.filename for entry in entries if entry is not wanted]:
-        _log.warning("%s: skipping entries %s", path, ", ".join(skipped))
+        return file, None
+    archive, wanted = find_report(path, file)
+    entries = archive.infolist()
     if wanted is None:
         return None, len(entries)
     if wanted.file_size <= _MOST_BYTES_TO_INFLATE_AT_ONCE:
