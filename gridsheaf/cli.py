@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.definitions import ready_made_queries
-from gridsheaf.loading import conversion
-from gridsheaf.quality.files import check_files
+from gridsheaf.loading import conversion, splitting
+from gridsheaf.quality.files import audit_files, check_files
 from gridsheaf.reports.flatten import ReportNotFound, get_report
 from gridsheaf.reports.inventory import reports_found
 from gridsheaf.reports.views import query_reports
@@ -70,6 +70,16 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return check_files(_source(spark, args))
 
 
+def audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Account for every file, to tell which must be fetched again."""
+    return audit_files(_source(spark, args))
+
+
+def split(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cut large files into plain files of one section and bounded length."""
+    return splitting.split_files(spark, args.path, args.target, args.rows, args.base_path)
+
+
 def convert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write every report to a table of its own."""
     tables = conversion.convert_reports(_source(spark, args), args.target)
@@ -119,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--csv", help="export the report as ordinary CSV to this new folder")
     add_reader(sql).add_argument("statement")
     add_reader(validate, filters=False)
+    add_reader(audit, filters=False)
+    sub = add_reader(split, filters=False)
+    sub.add_argument("target", help="the new folder for the pieces")
+    sub.add_argument("--rows", type=int, default=ChunkLimits.max_rows, help="most rows in a piece")
     add_reader(convert).add_argument("target", help="the folder for the tables")
     sub = add(run)
     sub.add_argument("query", choices=sorted(ready_made_queries()), metavar="query")

@@ -6,7 +6,8 @@ a query means, and the tests compare the two. Estimates and models have no such
 
 The statements read the tables of the landing area by name. SQL cannot open zip files, so those
 that cover archives also need ``archive_lines`` (path, line_no, line) and ``archive_listing``
-(path, size_bytes, n_entries, has_entry), unpacked by other means.
+(path, size_bytes, n_entries, has_entry), unpacked by other means; for the bulk download, the same
+with ``bulk_`` before their names.
 """
 
 import inspect

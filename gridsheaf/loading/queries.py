@@ -84,7 +84,8 @@ def upsert_unit_solution(spark: SparkSession, folder: str, target: str | None =
     landing = Landing(spark, folder)
     output = _working_copy(spark, landing, target)
     output.upsert(landing.plain_files())
-    return output.read().selectExpr(*KEY, *VALUES, "action")
+    action = f"IF({output.table.is_last_written()}, action, 'kept') AS action"
+    return output.read().selectExpr(*KEY, *VALUES, action)
 
 
 def backfill_archive_days(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def backfill_archive_days(spark: SparkSession, folder: str, target: str | None =
     landing = Landing(spark, folder)
     output = _working_copy(spark, landing, target)
     output.backfill(landing.archives().having(report_id="UNIT_ARCHIVE"))
-    origin = "IF(source_path IS NULL, 'store', 'archive') AS origin"
+    origin = f"IF({output.table.is_last_written()}, 'archive', 'store') AS origin"
     return output.read().selectExpr(*KEY, *VALUES, "trading_day", origin)
 
 

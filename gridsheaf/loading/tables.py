@@ -26,10 +26,13 @@ from pyspark.sql.types import StructType
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
-from gridsheaf.functions.values import identifier
-from gridsheaf.plans.projections import local_frame, measure
+from gridsheaf.functions.values import identifier, string_literal
+from gridsheaf.plans.projections import collect_at_most, local_frame
 from gridsheaf.plans.scratch import checkpoint
 
+# Commit files name every partition. Days or small numbers stay far below this.
+MOST_PARTITIONS = 1_000_000
+
 _VERSION_PREFIX = "table_version="
 _NO_TABLE = {"live": {}, "intact": []}
 
@@ -125,12 +128,21 @@ class Table:
         incoming rows. The cost follows the partitions touched, not the size of the table.
         """
         incoming = checkpoint(incoming)
-        partitions = measure(incoming, touched=f"collect_set({self.partition_by})").touched
-        touched = F.col(self.partition_by).isin(partitions)
+        values = incoming.select(self.partition_by).distinct()
+        partitions = collect_at_most(values, MOST_PARTITIONS, "partitions to merge")
+        touched = F.col(self.partition_by).isin([value for (value,) in partitions])
         stored = self.read().where(touched) if self.exists() else None
         self.replace_partitions(combine(stored, incoming), batch_id)
         return self.read().where(touched)
 
+    def is_last_written(self) -> str:
+        """A SQL condition on the rows of a partitioned table: the last write replaced theirs."""
+        version = self._versions.committed()[-1]
+        live = self._versions.details(version)["live"]
+        values = [name.partition("=")[2] for name in live if live[name] == version]
+        listed = ", ".join(map(string_literal, values))
+        return f"(string({self.partition_by}) IN ({listed}))" if values else "false"
+
     def unused_folders(self) -> list[str]:
         """The folders of stopped or wholly replaced writes from before the last commit."""
         committed = self._versions.committed()

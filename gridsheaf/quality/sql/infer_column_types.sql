@@ -14,6 +14,6 @@ counted AS (
 SELECT report_type, report_subtype, report_version, column_name, n_values,
     CASE WHEN 100 * n_time >= 95 * n_values THEN 'time'
         WHEN 100 * n_number < 95 * n_values THEN 'text'
-        WHEN n_integer = n_number THEN 'integer' ELSE 'number' END AS inferred_type,
+        WHEN 100 * n_integer >= 95 * n_values THEN 'integer' ELSE 'number' END AS inferred_type,
     value_type AS model_type
 FROM counted LEFT JOIN model_columns USING (report_type, report_subtype, column_name)

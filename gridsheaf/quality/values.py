@@ -44,14 +44,14 @@ def infer_types(
     """Per report column with text in it: the ``inferred_type``, beside the ``model_type`` if any.
 
     The inferred type is the narrowest that ``percent`` of the values fit, so a few damaged ones
-    do not turn a column into text. One number with decimals is enough to rule out ``integer``.
+    do not turn a column into text.
     """
     source = source.identified().reusable()
     filled = column_values(source).where(f"{as_text('raw_value')} IS NOT NULL")
     inferred_type = f"""CASE
         WHEN 100 * n_time >= {percent:d} * n_values THEN 'time'
         WHEN 100 * n_number < {percent:d} * n_values THEN 'text'
-        WHEN n_integer = n_number THEN 'integer'
+        WHEN 100 * n_integer >= {percent:d} * n_values THEN 'integer'
         ELSE 'number' END"""
     return (
         column_ids(source)
