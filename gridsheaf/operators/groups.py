@@ -71,18 +71,3 @@ def collect_in_order(frame: DataFrame, keys: Sequence[str], order: str, column:
     by_group = [*named(group_id=f"xxhash64({', '.join(keys)})"), *keys]
     in_order = frame.repartition(*keys).sortWithinPartitions(*by_group, order).select(*keys, column)
     return in_order.mapInArrow(gather, frame.selectExpr(*keys, f"array({column}) {column}").schema)
-
-
-def distinct_in_stream(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, when it first comes.
-
-    In a stream Spark shuffles every copy of a row to the task that remembers it. So copies are
-    first dropped within each Arrow batch, where they are read.
-    """
-
-    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()

@@ -1,23 +1,30 @@
 """Streams that follow the landing of files: their rows, their completeness, their rhythm."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridsheaf.functions.market_time import time_bucket, utc_date
 from gridsheaf.functions.records import declared_count, fields, record_kind
 from gridsheaf.loading.tables import Table
-from gridsheaf.operators.ordered import first_rows
+from gridsheaf.operators.ordered import last_row
 from gridsheaf.operators.series import daily_runs, join_runs
-from gridsheaf.plans.joins import likely_matches
 from gridsheaf.plans.projections import named
-from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.quality.deliveries import FEED
 from gridsheaf.quality.files import COMPLETENESS
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.rows import ROW_DESCRIPTION
-from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
+from gridsheaf.streaming.live import (
+    LiveTable,
+    append_to_files,
+    read_or_empty,
+    start,
+    state_off_heap,
+)
 
 BURST_GAP_SECONDS = 15 * 60
-BATCHES_PER_COHORT = 100
+BATCHES_PER_COMPACTION = 100
 
 _STATUS_SCHEMA = "path string, n_lines bigint, declared_lines bigint, status string"
 _DAILY_BURST_SCHEMA = (
@@ -25,74 +32,88 @@ _DAILY_BURST_SCHEMA = (
 )
 
 
-def ingest_archives(archives: DataFrame, target: str, every: str | None = None) -> LiveTable:
-    """Append the data rows of a stream of archives to one table.
+def ingest_archives(
+    archives: DataFrame | BinarySource, target: str, every: str | None = None
+) -> LiveTable:
+    """Append the data rows of ``watch_files``, or of a streaming table of archives, to one table.
 
     Each row carries its section's column names, so new reports and versions need no restart.
     """
-    return append_to_files(BinarySource(archives).rows(*ROW_DESCRIPTION), target, "rows", every)
+    source = archives if isinstance(archives, BinarySource) else BinarySource(archives)
+    return append_to_files(source.rows(*ROW_DESCRIPTION), target, "rows", every)
 
 
 def track_completion(lines: DataFrame, target: str, every: str | None = None) -> LiveTable:
     """Keep each file's ``status`` as its lines come in, in any order and over any batches.
 
-    All that is kept of a file is its line count, the place of its first record, and its first two
-    C records. Files that were first seen at about the same time form a ``cohort``, and a batch
-    rewrites only the cohorts of its own files: as a rule, the newest.
+    The state of a file, kept off the heap by its path, is its line count, the place of its first
+    record and its first C records. A batch writes the status of its own files only; the newest
+    counts. Now and then the superseded rows are cleared away.
     """
     spark = lines.sparkSession
-    table = Table(spark, f"{target}/file_status", partition_by="cohort")
+    table = Table(spark, f"{target}/file_status", partition_by="batch_no")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # Counts would double if a batch that was replayed after a stop were merged again.
-        if not table.has_batch(batch_id):
-            sightings = _with_cohort(_sightings(batch), table, batch_id // BATCHES_PER_COHORT)
-            table.merge(sightings, _fold_sightings, batch_id)
-
-    query = start(lines.writeStream.foreachBatch(update), target, every)
-    return LiveTable(query, lambda: read_or_empty(spark, table, _STATUS_SCHEMA))
+    def update(changed: DataFrame, batch_id: int) -> None:
+        stamp = f"{batch_id:d}L AS batch_no"
+        changed = changed.selectExpr("*", stamp)
+        if batch_id % BATCHES_PER_COMPACTION or not table.exists():
+            table.replace_partitions(changed, batch_id)
+        else:
+            current = _newest(table.read().unionByName(changed))
+            table.replace(current.selectExpr("*", stamp), batch_id)
 
+    def read() -> DataFrame:
+        return _newest(read_or_empty(spark, table, f"{_STATUS_SCHEMA}, batch_no bigint"))
 
-def _sightings(lines: DataFrame) -> DataFrame:
-    """A batch of lines as one row per C record and one for the rest of each file."""
-    declared = declared_count(fields("line"))
-    comment = f"IF(kind = 'C', struct(line_no, {declared} AS declared), NULL)"
-    return (
-        lines.selectExpr("*", f"{record_kind('line')} AS kind")
-        .groupBy("path", *named(comment=comment))
-        .agg(*named(n_lines="count(*)", first_record="min(IF(kind IS NULL, NULL, line_no))"))
+    totals = named(
+        n_lines="sum(n_lines)", first_record="min(first_record)", comments="collect_set(comment)"
     )
-
-
-def _with_cohort(sightings: DataFrame, table: Table, newest: int) -> DataFrame:
-    """Add the cohort that a file is stored in, or the newest if it is not stored yet."""
-    if not table.exists():
-        return sightings.selectExpr("*", f"{newest:d} AS cohort")
-    sightings = checkpoint(sightings)
-    stored = likely_matches(table.read().select("path", "cohort"), sightings, "path")
-    return sightings.join(stored, "path", "left").fillna(newest, ["cohort"])
-
-
-def _fold_sightings(stored: DataFrame | None, sightings: DataFrame) -> DataFrame:
-    totals = sightings.drop("comment")
-    comments = sightings.where("comment IS NOT NULL").select("path", "comment")
-    if stored is not None:
-        totals = totals.unionByName(stored.select(*totals.columns))
-        comments = comments.unionByName(stored.selectExpr("path", "explode(comments) AS comment"))
-    first_two = (
-        first_rows(comments, ["path"], ["comment.line_no"], 2, "place")
+    statuses = (
+        _sightings(lines)
         .groupBy("path")
-        .agg(*named(comments="sort_array(collect_list(comment))"))
-    )
-    return (
-        totals.groupBy("path", "cohort")
-        .agg(*named(n_lines="sum(n_lines)", first_record="min(first_record)"))
-        .join(first_two, "path", "left")
+        .agg(*totals)
+        .selectExpr("* EXCEPT (comments)", "sort_array(comments) AS comments")
         .selectExpr("*", "coalesce(get(comments, 0).line_no = first_record, false) AS has_header")
         .selectExpr("*", "get(comments, IF(has_header, 1, 0)) AS footer")
         .selectExpr("*", "footer IS NOT NULL AS has_footer", "footer.declared AS declared_lines")
-        .selectExpr("* EXCEPT (footer)", f"{COMPLETENESS} AS status")
+        .selectExpr("path", "n_lines", "declared_lines", f"{COMPLETENESS} AS status")
+    )
+    with state_off_heap(spark):
+        query = start(statuses.writeStream.outputMode("update").foreachBatch(update), target, every)
+    return LiveTable(query, read)
+
+
+def _newest(statuses: DataFrame) -> DataFrame:
+    return last_row(statuses, ["path"], ["batch_no"]).drop("batch_no")
+
+
+def _sightings(lines: DataFrame) -> DataFrame:
+    """Boil each Arrow batch of lines down to the totals and the first two C records of each file.
+
+    So even a file of nothing but C records leaves little in the state.
+    """
+
+    def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            totals = rows.group_by("path").aggregate([("n_lines", "sum"), ("first_record", "min")])
+            comments = rows.select(["path", "comment"]).drop_null()
+            comments = comments.sort_by([("path", "ascending"), ("comment", "ascending")])
+            paths = comments["path"].to_pylist()
+            first_two = [i for i, path in enumerate(paths) if i < 2 or path != paths[i - 2]]
+            parts = [
+                totals.rename_columns(["path", "n_lines", "first_record"]),
+                comments.take(pa.array(first_two, pa.int64())),
+            ]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    declared = declared_count(fields("line"))
+    sighted = lines.selectExpr("*", f"{record_kind('line')} AS kind").selectExpr(
+        "path",
+        "1L AS n_lines",
+        "IF(kind IS NULL, NULL, line_no) AS first_record",
+        f"IF(kind = 'C', struct(line_no, {declared} AS declared), NULL) AS comment",
     )
+    return sighted.mapInArrow(condense, sighted.schema.toNullable())
 
 
 def track_bursts(

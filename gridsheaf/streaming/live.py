@@ -1,6 +1,7 @@
 """A running stream together with the table that it maintains."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from gridsheaf import globs
 from gridsheaf.loading.tables import Table
 from gridsheaf.plans.projections import local_frame
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -30,6 +34,19 @@ def start(writer: DataStreamWriter, target: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep state in RocksDB, unless the session names a store."""
+    is_unset = spark.conf.get(_STATE_PROVIDER, None) is None
+    if is_unset:
+        spark.conf.set(_STATE_PROVIDER, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_PROVIDER)
+
+
 def append_to_files(rows: DataFrame, target: str, name: str, every: str | None) -> LiveTable:
     """Append a stream to Parquet files. The sink's own log makes each batch count exactly once."""
     path = f"{target}/{name}"

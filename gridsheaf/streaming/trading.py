@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from gridsheaf.functions.market_time import trading_day
 from gridsheaf.loading.tables import Table
 from gridsheaf.market.prices import REGION_INTERVAL, SPIKE_PRICE, daily_demand
-from gridsheaf.operators.groups import distinct_in_stream
+from gridsheaf.plans.projections import named
 from gridsheaf.reports.model import PRICE, REGION_SUMMARY, ReportModel, latest_revisions, revisions
 from gridsheaf.sources.base import ReportSource
-from gridsheaf.streaming.live import LiveTable, append_to_files, read_or_empty, start
+from gridsheaf.streaming.live import LiveTable, read_or_empty, start
 
+_DAY_INTERVAL = ("trading_day", *REGION_INTERVAL)
+_ALERT_SCHEMA = "regionid string, settlementdate timestamp, rrp double, demand_mw double"
 _PRICE_SCHEMA = (
     "regionid string, settlementdate timestamp, rrp double, lastchanged timestamp, path string"
 )
@@ -63,20 +65,48 @@ def raise_spike_alerts(
 ) -> LiveTable:
     """Append an alert for each distinct high price and each distinct demand of its interval.
 
-    Whichever reading comes first waits in Spark's state store for the other. Repeats raise no
-    second alert and a restated value does; alerts are never withdrawn.
+    Whichever reading comes first waits for the other in a table by trading day, of which a batch
+    reads only the days that it touches. So no executor holds any state. Repeats raise no second
+    alert and a restated value does; alerts are never withdrawn.
     """
 
-    def readings(model: ReportModel, measure: str, condition: str) -> DataFrame:
-        rows = revisions(source, model, measure).where(f"{measure} {condition}")
-        # Adding zero turns -0.0 into 0.0, which the state store would take for another value.
-        return distinct_in_stream(rows.selectExpr(*REGION_INTERVAL, f"{measure} + 0D AS {measure}"))
+    def readings_of(model: ReportModel, measure: str, condition: str) -> DataFrame:
+        rows = _dated_revisions(source, model, measure).where(f"{measure} {condition}")
+        return rows.selectExpr(*_DAY_INTERVAL, f"'{measure}' AS measure", f"{measure} AS value")
 
-    spikes = readings(PRICE, "rrp", f">= {threshold}")
-    demand = readings(REGION_SUMMARY, "totaldemand", "IS NOT NULL")
-    pairs = spikes.join(demand, list(REGION_INTERVAL))
-    alerts = pairs.withColumnRenamed("totaldemand", "demand_mw")
-    return append_to_files(alerts, target, "alerts", every)
+    spikes = readings_of(PRICE, "rrp", f">= {threshold}")
+    both = spikes.union(readings_of(REGION_SUMMARY, "totaldemand", "IS NOT NULL"))
+    spark = both.sparkSession
+    readings = Table(spark, f"{target}/readings", partition_by="trading_day")
+    alerts = Table(spark, f"{target}/alerts", partition_by="batch_no")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.distinct().selectExpr("*", f"{batch_id:d}L AS batch_no")
+        pairs = _pair_readings(readings.merge(stamped, _first_sightings, batch_id))
+        # An alert belongs to the batch that brought its second reading, also after a replay.
+        alerts.replace_partitions(pairs.where(f"batch_no = {batch_id:d}"), batch_id)
+
+    query = start(both.writeStream.foreachBatch(update), target, every)
+    return LiveTable(query, lambda: read_or_empty(spark, alerts, _ALERT_SCHEMA))
+
+
+def _first_sightings(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    if stored is None:
+        return incoming
+    by_reading = stored.unionByName(incoming).groupBy(*_DAY_INTERVAL, "measure", "value")
+    return by_reading.agg(*named(batch_no="min(batch_no)"))
+
+
+def _pair_readings(readings: DataFrame) -> DataFrame:
+    spikes, demand = (
+        readings.where(f"measure = '{measure}'").selectExpr(
+            *REGION_INTERVAL, f"value AS {name}", f"batch_no AS {name}_batch"
+        )
+        for measure, name in (("rrp", "rrp"), ("totaldemand", "demand_mw"))
+    )
+    return spikes.join(demand, list(REGION_INTERVAL)).selectExpr(
+        *REGION_INTERVAL, "rrp", "demand_mw", "greatest(rrp_batch, demand_mw_batch) AS batch_no"
+    )
 
 
 def _dated_revisions(source: ReportSource, model: ReportModel, measure: str) -> DataFrame:
