@@ -32,6 +32,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 def _connect(folder: str) -> duckdb.DuckDBPyConnection:
     tables = {name: pq.read_table(Path(folder, f"{name}.parquet")) for name in TABLE_SCHEMAS}
     tables["archive_listing"], tables["archive_lines"] = _unpack(tables["report_zips"])
+    tables["bulk_archive_listing"], tables["bulk_archive_lines"] = _unpack(tables["bulk_zips"])
     connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
     for name, table in tables.items():

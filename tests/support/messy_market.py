@@ -39,7 +39,7 @@ Row = dict[str, object]
 
 
 def write_messy_landing(folder: Path, seed: int) -> str:
-    """Write the six tables of a landing area."""
+    """Write the tables of a landing area."""
     return write_landing(folder, _Market(seed).tables())
 
 
@@ -75,6 +75,8 @@ class _Market:
         }
         for rows in tables.values():
             self._random.shuffle(rows)
+        tables["bulk_lines"] = [(f"_{path}.gz", *line) for path, *line in tables["report_lines"]]
+        tables["bulk_zips"] = [(f".{path}", content) for path, content in archives.items()]
         return tables
 
     def _rarely(self, chance: float) -> bool:
@@ -322,6 +324,8 @@ class _Market:
             family = report.report_type, report.report_subtype
             for name, value_type in report.value_types.items():
                 yield *family, name.upper(), value_type, name in report.key
+        for name in ("RUNNO", "TRADETYPE", "PERIODID", "SEMIDISPATCHCAP", "LOWERREG", "RAISEREG"):
+            yield "TRADING", "UNIT_SOLUTION", name, "number" if "REG" in name else "integer", False
         yield "TRADING", "PRICE", "COMMENT", "unheard of", False
         yield "AUCTION", "ROUNDS", "ID", "unheard of", True
         yield "METER", "NOTES", "NOTE", "time", False

@@ -1,10 +1,11 @@
 """A look at the physical plan of a frame."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support.session import changed_settings
 
@@ -12,9 +13,8 @@ from tests.support.session import changed_settings
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text: the final one, if the frame has been collected."""
     untruncated = {"spark.sql.maxMetadataStringLength": "10000"}
-    with changed_settings(frame.sparkSession, untruncated), redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    with changed_settings(frame.sparkSession, untruncated):
+        return _plan_text(frame).partition("== Initial Plan ==")[0]
 
 
 def assert_scalable(frame: DataFrame) -> None:
@@ -22,7 +22,27 @@ def assert_scalable(frame: DataFrame) -> None:
 
     One task may receive the partial results of an aggregate, which are one row from each other.
     """
-    plan = plan_of(frame)
+    plan = _plan_text(frame)
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     for sender in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", sender)
+
+
+@contextmanager
+def every_stored_plan_scalable() -> Iterator[None]:
+    """Hold each frame that is written or checkpointed in the block to :func:`assert_scalable`."""
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+
+    def checked(store):
+        def check_and_store(frame):
+            assert_scalable(frame)
+            return store(frame)
+
+        return check_and_store
+
+    with patch.multiple(DataFrame, write=property(checked(write)), checkpoint=checked(checkpoint)):
+        yield
+
+
+def _plan_text(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

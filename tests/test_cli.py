@@ -26,6 +26,8 @@ def folder(tmp_path):
     [
         (["files"], "path has_footer", [("a.CSV", True), ("b.zip", False)]),
         (["validate"], "path ok", [("a.CSV", True), ("b.zip", False)]),
+        (["audit"], "path status", [("a.CSV", "ok"), ("b.zip", "no_footer")]),
+        (["split", "{scratch}/pieces", "--rows=1"], "count(*)", [(2,)]),
         (["reports", "--where", "report_subtype = 'U'"], "report_subtype n_files", [("U", 2)]),
         (["chunks", "--max-rows=1", "--min-split-size=0"], "size(data)", [(1,)] * 6),
         (["report", "T", "U", "1"], "Y", [("3",), ("3",)]),

@@ -5,7 +5,7 @@ import pytest
 from gridsheaf.definitions import definition_of, ready_made_queries
 from tests.support.compare import assert_same
 from tests.support.database import run_sql
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, every_stored_plan_scalable
 from tests.support.session import NO_BROADCASTS, changed_settings, data_folder
 
 QUERIES = ready_made_queries()
@@ -13,7 +13,9 @@ DEFINED = sorted(name for name, query in QUERIES.items() if definition_of(query)
 
 
 def check(spark, name, folder):
-    result, expected = QUERIES[name](spark, folder), run_sql(folder, definition_of(QUERIES[name]))
+    with every_stored_plan_scalable():
+        result = QUERIES[name](spark, folder)
+    expected = run_sql(folder, definition_of(QUERIES[name]))
     assert len(expected) > 0
     assert_scalable(result)
     assert_same(result, expected)

@@ -3,17 +3,20 @@
 import csv
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from gridsheaf import RowSource, Table, get_report
-from gridsheaf.loading import conversion, screening
+from gridsheaf import ChunkLimits, ChunkSource, RowSource, Table, get_report, open_files
+from gridsheaf.loading import conversion, queries, screening, splitting
 from gridsheaf.loading.incremental import IncrementalLoad
 from gridsheaf.loading.registrations import merge_snapshots
 from gridsheaf.loading.unit_output import UnitOutput
+from gridsheaf.reports.cells import named_cells
 from gridsheaf.sources.binary import CONTENT_SCHEMA
 from tests.support.compare import assert_rows, rows_of
-from tests.support.files import frame, line_source, report_file, zipped
+from tests.support.files import as_bytes, frame, line_source, report_file, write_files, zipped
+from tests.support.session import data_folder
 
 
 def unit_files(spark, *rows):
@@ -196,3 +199,54 @@ def test_a_merge_reads_only_the_partitions_that_it_touches(spark, tmp_path):
     table.merge(frame(spark, days[1:], "day date").selectExpr("*", "2 AS n"), combine, batch_id=4)
     assert_rows(table.read(), [(*days[0], 1), (*days[1], 2)])
     assert (table.has_batch(4), table.has_batch(5)) == (True, False)
+
+
+def test_stored_chunks_have_unique_ids_that_rise_within_each_file(spark, tmp_path):
+    lines = report_file("I,T,S,1,X", *(f"D,T,S,1,{n}" for n in range(5)), "I,T,U,1,X", "D,T,U,1,5")
+    files = open_files(spark, "*", write_files(tmp_path / "in", dict.fromkeys("abc", lines)))
+    table = Table(spark, str(tmp_path / "chunks"))
+    conversion.store_chunks(files, table, ChunkLimits(max_rows=2, min_split_size=0))
+    assert table.read().select("chunk_id").distinct().count() == table.read().count() == 12
+    cells = named_cells(ChunkSource(table.read())).select("section_line", "line_no", "raw_value")
+    assert "".join(value for _, _, value in sorted(rows_of(cells))) == "012345" * 3
+
+
+def test_origin_and_action_tell_of_the_latest_job_on_a_target(spark, tmp_path):
+    folder, target = data_folder("sf0.001"), str(tmp_path)
+    queries.upsert_unit_solution(spark, folder, target)
+    afresh, second = (queries.backfill_archive_days(spark, folder, to) for to in (None, target))
+    assert_rows(second.where("origin = 'archive'"), rows_of(afresh.where("origin = 'archive'")))
+
+    UnitOutput(spark, f"{target}/unit_output").upsert(unit_files(spark, ("EARLIER", 1, 1, 1)))
+    merged = queries.upsert_unit_solution(spark, folder, target)
+    assert_rows(merged.where("duid = 'EARLIER'").select("action"), [("kept",)])
+
+
+def test_a_later_incremental_run_does_not_read_the_bytes_of_old_archives(spark, tmp_path):
+    load, table = IncrementalLoad(spark, str(tmp_path / "target")), tmp_path / "archives [1]"
+    for run_no, path in enumerate(["old.zip", "new.zip"]):
+        content = zipped(path, report_file("I,T,S,1,X", "D,T,S,1,1"))
+        frame(spark, [(path, content)], CONTENT_SCHEMA).write.parquet(str(table), "append")
+        assert load.run(spark.read.parquet(f"{tmp_path}/archives*"), run_no)
+        # The stored bytes of loaded archives are destroyed on purpose, for the test.
+        for file in table.glob("*.parquet"):
+            column = pq.ParquetFile(file).metadata.row_group(0).column(1)
+            with file.open("r+b") as opened:
+                opened.seek(column.data_page_offset)
+                opened.write(b"\xff" * 40)
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert load.run(open_files(spark, "*", write_files(tmp_path / "in", {"_x": ["I,T", "D,T"]})), 2)
+    assert_rows(load.summary(), [("old.zip", 0, 1), ("new.zip", 1, 1), ("_x", 2, 1)])
+
+
+def test_archives_are_split_into_complete_files_and_broken_ones_are_reported(spark, tmp_path):
+    rows = [f'D,T,S,1,"é,{number}",,' for number in range(3)]
+    lines = report_file("I,T,S,1,X", *rows, "junk", "I,T,EMPTY,1", "I,T,U,1,Y", "D,T,U,1,1")
+    folder = write_files(tmp_path / "in", {"_a b.zip": lines, "broken.zip": b"made up"})
+    sources = splitting.split_files(spark, "*", f"{tmp_path}/out", 2, base_path=folder)
+    assert_rows(sources.drop("source"), [("_a b.zip", "read"), ("broken.zip", "unreadable")])
+    assert [file.read_bytes() for file in sorted(tmp_path.glob("out/pieces/*/*/part-*"))] == [
+        as_bytes(report_file("I,T,S,1,X", *rows[:2])),
+        as_bytes(report_file("I,T,S,1,X", rows[2])),
+        as_bytes(report_file("I,T,U,1,Y", "D,T,U,1,1")),
+    ]

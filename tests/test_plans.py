@@ -1,15 +1,17 @@
 """The shape of physical plans: what is pushed down, pruned, broadcast and split."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
-from gridsheaf import Landing, current_rows, get_report, open_files, read_chunks
+from gridsheaf import Landing, Table, current_rows, get_report, open_files, read_chunks
 from gridsheaf.plans import joins, scratch
 from gridsheaf.reports.model import UNIT_SOLUTION
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import report_file, write_files
-from tests.support.plans import plan_of
+from tests.support.plans import every_stored_plan_scalable, plan_of
 from tests.support.session import NO_BROADCASTS, changed_settings, data_folder
 
 ONE_ROW = report_file("I,T,S,1,X", "D,T,S,1,1")
@@ -52,11 +54,39 @@ def test_report_filters_reach_the_scan_of_stored_chunks(landing):
     assert "report_from" not in plan.partition("ReadSchema")[2]
 
 
-def test_rows_are_split_only_for_chunks_whose_data_is_wanted(spark, tmp_path):
+def test_rows_are_fetched_and_split_only_for_chunks_whose_data_is_wanted(spark, tmp_path):
     chunks = read_chunks(spark, fileName=write_files(tmp_path, {"a.CSV": ONE_ROW}))
-    assert SPLITS_VALUES not in plan_of(chunks.select("report_id", "report_type"))
-    _, of_split, of_whole = plan_of(chunks.where("report_type = 'WANTED'")).split(SPLITS_VALUES)
-    assert "WANTED" in of_split and "WANTED" in of_whole.partition("split(text")[2]
+    of_metadata = plan_of(chunks.select("report_id", "report_type"))
+    assert SPLITS_VALUES not in of_metadata and "fetch_" not in of_metadata
+    above, below = plan_of(chunks.where("report_type = 'WANTED'")).split("fetch_rows")
+    assert SPLITS_VALUES in above and "Exchange" not in above and "WANTED" in below
+
+
+def test_a_table_of_archives_in_many_splits_is_read_once_and_not_shuffled(landing, tmp_path):
+    archives = landing.table("report_zips")
+    archives.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/report_zips.parquet")
+    with changed_settings(archives.sparkSession, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        plan = plan_of(Landing(archives.sparkSession, tmp_path).archives().rows())
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_numbering_rows_shuffles_their_text_at_most_once(spark, landing):
+    assert "Exchange hashpartitioning" not in plan_of(landing.plain_files().numbered_lines())
+    with changed_settings(spark, NO_BROADCASTS):
+        plan = plan_of(landing.plain_files().numbered_lines())
+    assert plan.count("FileScan") == plan.count("ShuffledHashJoin") == 1 and "Window" not in plan
+
+
+def test_a_cross_join_inside_a_load_is_noticed(spark, tmp_path):
+    with every_stored_plan_scalable(), pytest.raises(AssertionError):
+        Table(spark, str(tmp_path)).replace(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_a_scope_removes_its_scratch_tables_but_those_it_keeps(spark):
+    with scratch.scratch_scope(spark) as scope:
+        inner = scratch.scratch_table(spark.range(3), "inner")
+        kept = scope.keep(inner, "kept")
+    assert not Path(urlsplit(inner.inputFiles()[0]).path).exists() and kept.count() == 3
 
 
 def test_files_that_a_pattern_excludes_are_not_opened(spark, tmp_path):

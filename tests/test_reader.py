@@ -3,15 +3,16 @@
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from gridsheaf import get_report, open_files, query_files, read_chunks, register_reports
-from gridsheaf.sources.chunks import CHUNK_SCHEMA
-from gridsheaf.sources.files import WHOLE_FILE_BYTES
+from gridsheaf.quality.files import audit_files, check_archives, check_files
+from gridsheaf.sources import listing
+from gridsheaf.sources.byte_ranges import Store, UnreadableFile
+from gridsheaf.sources.chunks import CHUNK_SCHEMA, ChunkLimits, to_chunks
 from tests.support.compare import assert_rows, rows_of
-from tests.support.files import archive, as_bytes, report_file, write_files
+from tests.support.files import archive, as_bytes, report_file, write_files, zipped
 from tests.support.session import changed_settings
 
 ONE_ROW = report_file("I,T,S,1,X", "D,T,S,1,1")
@@ -69,7 +70,7 @@ def test_a_pattern_selects_files_and_not_the_content_of_folders(spark, tree, pat
 
 
 def test_a_pattern_selects_among_large_files_too(spark, tree):
-    source = open_files(spark, "daily/*", tree, whole_file_bytes=0)
+    source = open_files(spark, "daily/*", tree, split_bytes=4000)
     assert_rows(source.rows().select("path"), [(path,) for path in TREE[1:4]])
 
 
@@ -83,7 +84,7 @@ def test_a_chunk_has_fourteen_columns_and_its_full_path(spark, tmp_path):
 
 
 def test_a_large_file_is_scanned_flattened_and_queried(spark, tmp_path):
-    n_rows, note = 120_000, "x" * (WHOLE_FILE_BYTES // 120_000)
+    n_rows, note = 120_000, "x" * 140
     body = (f'D,TRADING,OUTPUT,2,"{note}",U{number},' for number in range(n_rows))
     files = {"large.CSV": report_file("I,TRADING,OUTPUT,2,NOTE,UNIT,CAP", *body), "z.CSV": ONE_ROW}
     chunks = read_chunks(spark, fileName=write_files(tmp_path, files) + "/*")
@@ -153,12 +154,10 @@ def test_foreign_and_broken_files_add_nothing_and_stop_nothing(spark, tmp_path):
     assert_rows(get_report(source, "T", "S", 1, lineage=["path"]), [("good.zip", "1")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_line_ends_and_bad_bytes_are_read_alike_in_files_of_any_size(
-    spark, tmp_path, whole_file_bytes
-):
-    content = b"I,T,S,1,X\rD,T,S,1,a\xff\r\n\nD,T,S,1,\xc3\xa9\nD,T,S,1,c"
-    source = open_files(spark, "*", write_files(tmp_path, {"a.CSV": content}), whole_file_bytes)
+@pytest.mark.parametrize("split_bytes", [None, 1000])
+def test_line_ends_and_bad_bytes_are_read_alike_in_files_of_any_size(spark, tmp_path, split_bytes):
+    content = b"I,T,S,1," + b"X" * 980 + b"\rD,T,S,1,a\xff\r\n\nD,T,S,1,\xc3\xa9\nD,T,S,1,c"
+    source = open_files(spark, "*", write_files(tmp_path, {"a.CSV": content}), split_bytes)
     rows = source.rows("size_bytes").select("size_bytes", "line_no", "datarow")
     size = len(content)
     assert_rows(rows, [(size, 2, ["a�"]), (size, 4, ["é"]), (size, 5, ["c"])])
@@ -166,7 +165,7 @@ def test_line_ends_and_bad_bytes_are_read_alike_in_files_of_any_size(
 
 @pytest.mark.parametrize("missing", ["gone.CSV", "gone/", "gone \\[1\\].CSV"])
 def test_a_missing_file_or_folder_is_an_error(spark, tmp_path, missing):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="gone"):
         read_chunks(spark, fileName=f"{tmp_path}/{missing}")
     with pytest.raises(FileNotFoundError):
         read_chunks(spark, basePath=f"{tmp_path}/{missing}", fileName="*")
@@ -182,7 +181,7 @@ def test_a_file_that_vanishes_fails_the_job_even_in_a_lenient_session(spark, tmp
     with changed_settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
         chunks = read_chunks(spark, fileName=folder)
         (tmp_path / "b.CSV").unlink()
-        with pytest.raises((Py4JJavaError, PySparkException), match="FILE_NOT_EXIST"):
+        with pytest.raises(PySparkException, match="cannot read .*b.CSV"):
             chunks.collect()
 
 
@@ -191,3 +190,106 @@ def test_a_statement_is_answered_from_the_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a.CSV": lines, "b.zip": lines})
     statement = "SELECT as_text(AREA), sum(as_number(RRP)), count(*) FROM t_price_1 GROUP BY 1"
     assert_rows(query_files(spark, folder, statement, maxRowsPerPartition=1), [("N", 3.0, 4)])
+
+
+def long_file(n_rows, **how):
+    return report_file("I,T,S,1,X", *(f"D,T,S,1,{number**3}" for number in range(n_rows)), **how)
+
+
+def bytes_read_for(frame):
+    before = listing.bytes_read(frame.sparkSession)
+    frame.collect()
+    return listing.bytes_read(frame.sparkSession) - before
+
+
+@pytest.mark.parametrize("n_rows", [1, 2000], ids=["one split", "several splits"])
+def test_every_name_is_read_by_the_same_rules_at_any_size(spark, tmp_path, n_rows):
+    names = ["_a.CSV", ".b.zip", "_late/.sync/c", "d.CSV.gz", "e:1.csv", "f", ".f.crc"]
+    marked = b"\xef\xbb\xbf" + as_bytes(long_file(n_rows))
+    files = {**dict.fromkeys(names, long_file(n_rows)), "marked.CSV": marked, "empty.CSV": b""}
+    source = open_files(spark, "**", write_files(tmp_path, files), split_bytes=20_000)
+    expected = [*((name, "FEED", n_rows) for name in names), ("marked.CSV", None, n_rows)]
+    assert_rows(source.rows("report_id").groupBy("path", "report_id").count(), expected)
+    assert_rows(source.files().select("path"), [(name,) for name in files])
+
+
+def test_only_folders_that_the_pattern_can_match_are_listed(spark, tree, monkeypatch):
+    listed, entries = [], Store.entries
+    monkeypatch.setattr(Store, "entries", lambda *args: listed.append(args[1]) or entries(*args))
+    found = listing.list_files(spark, "{daily/re*,other}/*.CSV", tree)
+    assert (list(found.sizes), listed) == ([TREE[4]], ["", "daily/", "daily/resent/"])
+
+
+def test_filters_and_selections_decide_how_much_of_a_large_file_is_read(spark, tmp_path):
+    content = as_bytes(long_file(100_000))
+    folder, size = write_files(tmp_path, {"large.CSV": content}), len(content)
+    before = listing.bytes_read(spark)
+    chunks = read_chunks(spark, fileName=folder, maxRowsPerPartition=300)
+    assert listing.bytes_read(spark) == before
+    assert bytes_read_for(chunks.where("report_id = 'XXX' AND report_type = 'T'")) < 20_000
+    assert bytes_read_for(read_chunks(spark, "system IN ('A', 'B')", fileName=folder)) < 20_000
+    assert size <= bytes_read_for(chunks.where("report_type = 'OTHER'")) < 1.1 * size
+    assert size <= bytes_read_for(chunks.groupBy("report_type").count()) < 1.1 * size
+    assert bytes_read_for(chunks) < 2.5 * size
+
+
+def test_a_filter_given_to_the_reader_leaves_other_rows_no_room_in_the_ranges(spark, tmp_path):
+    lines = report_file("I,T,A,1,X", "D,T,A,1,1", "I,T,B,1,X", "D,T,B,1,1", "D,T,B,1,2")
+    options = {"maxRowsPerPartition": 2, "minSplitFilesize": 0}
+    folder, wanted = write_files(tmp_path, {"a.CSV": lines}), "report_subtype = 'B'"
+    assert read_chunks(spark, wanted, fileName=folder, **options).count() == 1
+    assert read_chunks(spark, fileName=folder, **options).where(wanted).count() == 2
+
+
+def test_an_archive_may_be_larger_than_a_binary_value(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.zip": long_file(100_000)})
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        chunks = to_chunks(open_files(spark, folder), ChunkLimits(30_000, 0), numbered=True)
+        assert_rows(
+            chunks.selectExpr("chunk_no", "data[0][0]", "size(data)"),
+            [(n + 1, str((30_000 * n) ** 3), min(30_000, 100_000 - 30_000 * n)) for n in range(4)],
+        )
+    assert bytes_read_for(chunks) < 2.2 * (tmp_path / "a.zip").stat().st_size
+
+
+def test_checks_account_for_every_listed_file(spark, tmp_path):
+    # Damaged on purpose, for the test.
+    whole = zipped("corrupt.zip", long_file(5000))
+    statuses = {
+        "good.zip": (ONE_ROW, "ok", "ok"),
+        "cut.zip": (whole[:-40], "unreadable", "unreadable"),
+        "corrupt.zip": (whole[:-300] + bytes(9) + whole[-291:], "unreadable", "unreadable"),
+        "misnamed.zip": (whole, "no_entry", "no_entry"),
+        "nothing.zip": (b"", "zero_bytes", "unreadable"),
+        "hollow.zip": ([], "no_header", "empty"),
+        "nothing.CSV": (b"", "zero_bytes", None),
+        "_short.CSV": (ONE_ROW[:-1], "no_footer", None),
+        "long.CSV": ([*ONE_ROW, ""], "wrong_count", None),
+    }
+    folder = write_files(tmp_path, {path: content for path, (content, _, _) in statuses.items()})
+    source = open_files(spark, "*", folder)
+    assert_rows(
+        audit_files(source).selectExpr("path", "status", "report_id IS NOT NULL"),
+        [(p, s, s in ("ok", "no_footer", "wrong_count")) for p, (_, s, _) in statuses.items()],
+    )
+    assert_rows(check_files(source).select("path", "ok"), [(p, p == "good.zip") for p in statuses])
+    assert_rows(
+        check_archives(source).select("path", "status"),
+        [(path, status) for path, (_, _, status) in statuses.items() if status],
+    )
+
+
+def test_a_mount_point_of_the_session_is_followed(spark, tmp_path):
+    write_files(tmp_path, {"daily/_a.CSV": ONE_ROW})
+    with changed_settings(spark, {"fs.viewfs.mounttable.reader.link./in": f"file://{tmp_path}"}):
+        rows = open_files(spark, "viewfs://reader/in/daily/*").rows()
+        assert_rows(rows.select("path", "datarow"), [("viewfs://reader/in/daily/_a.CSV", ["1"])])
+
+
+def test_a_file_system_that_only_hadoop_reaches_loses_no_file_silently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "open_store", lambda *args: None)
+    folder = write_files(tmp_path, {"a [1].CSV": ONE_ROW, "_d/b.zip": ONE_ROW, "c": b"", "_e": b"x"})
+    found = audit_files(open_files(spark, "{a*,_d/*,c}", folder)).select("path", "n_rows")
+    assert_rows(found, [("a [1].CSV", 1), ("_d/b.zip", 1), ("c", 0)])
+    with pytest.raises(UnreadableFile, match="_e"):
+        open_files(spark, "*", folder)

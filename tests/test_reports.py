@@ -112,8 +112,8 @@ def test_reports_whose_names_clash_each_keep_a_view(spark, caplog):
     lines = report_file("I,A_B,C,1,X", "D,,,,1", "I,A,B_C,1,X", "D,,,,2", "I,a,b_c,1,X", "D,,,,3")
     views = register_reports(line_source(spark, {"f": lines}))
     found = {view.name: rows_of(spark.table(view.name)) for view in views}
-    assert found == {"A_B_C_1": [("2",)], "A_B_C_1_2": [("1",)], "a_b_c_1_3": [("3",)]}
-    assert "its view is a_b_c_1_3" in caplog.text
+    assert found == {"A_B_C_1": [("2",)], "A_B_C_1_dup2": [("1",)], "a_b_c_1_dup3": [("3",)]}
+    assert "its view is a_b_c_1_dup3" in caplog.text
 
 
 def test_a_flood_of_column_names_is_refused_rather_than_cut(spark, monkeypatch):

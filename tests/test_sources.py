@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gridsheaf import ChunkLimits, LineSource, open_files, to_chunks
+from gridsheaf import ChunkLimits, Landing, LineSource, open_files, to_chunks
 from gridsheaf.reports.inventory import numbered_rows
 from gridsheaf.sources import binary
 from gridsheaf.sources.base import REPORT_KEY
@@ -64,15 +64,8 @@ def way(request, spark, tmp_path_factory):
     contents = {
         path: zipped(path, lines) if is_zip else as_bytes(lines) for path, lines in files.items()
     }
-    settings = {
-        "shuffled lines": NO_BROADCASTS,
-        "large files": {
-            "spark.sql.files.maxPartitionBytes": "20000",
-            "spark.sql.files.openCostInBytes": "1",
-        },
-    }
     with (
-        changed_settings(spark, settings.get(request.param, {})),
+        changed_settings(spark, NO_BROADCASTS if "shuffled" in request.param else {}),
         pytest.MonkeyPatch.context() as patch,
     ):
         if "lines" in request.param:
@@ -81,12 +74,10 @@ def way(request, spark, tmp_path_factory):
             source = binary_source(spark, contents)
         elif request.param == "archives in many tasks":
             patch.setattr(binary, "keeps_cores_busy", lambda scan: True)
-            patch.setattr(binary, "WHOLE_FILE_BYTES", 10_000)
             source = binary_source(spark, contents)
         else:
             folder = write_files(tmp_path_factory.mktemp("files"), contents)
-            limit = {"whole_file_bytes": 100} if "large" in request.param else {}
-            source = open_files(spark, "*", folder, **limit)
+            source = open_files(spark, "*", folder, 30_000 if "large" in request.param else None)
         yield source, files, {path: len(content) for path, content in contents.items()}
 
 
@@ -138,11 +129,20 @@ def test_each_file_is_split_by_its_own_size_over_the_rows_that_are_kept(way):
         for chunk in by_hand.chunks(kept, 7 if sizes[path] >= limits.min_split_size else None):
             expected.append((path, chunk[0].column_headers, [row.datarow for row in chunk]))
     chunks = to_chunks(source.having(report_subtype=["A", ""]), limits, numbered=True)
-    found = rows_of(chunks.select("original_filename", "chunk_id", "column_headers", "data"))
+    found = rows_of(chunks.select("original_filename", "chunk_no", "column_headers", "data"))
     assert len({row[:2] for row in found}) == len(found)
     assert [(path, names, data) for path, _, names, data in sorted(found)] == expected
 
 
+def test_a_landing_area_uses_its_stored_index_until_the_lines_change(spark, tmp_path):
+    landing, table = Landing(spark, str(tmp_path)), f"{tmp_path}/report_lines.parquet"
+    line_source(spark, {"a": FILES["sound0"]}).lines().write.parquet(table)
+    landing.store_index()
+    assert "report_lines_index" in landing.plain_files().sections().inputFiles()[0]
+    line_source(spark, {"b": FILES["sound1"]}).lines().write.parquet(table, "append")
+    assert_rows(landing.plain_files().files().select("path"), [("a",), ("b",)])
+
+
 def test_a_stored_index_can_be_extended_and_used_again(spark, tmp_path):
     for names in (list(FILES)[::2], list(FILES)[1::2]):
         index = line_source(spark, {name: FILES[name] for name in names}).index()

@@ -8,6 +8,7 @@ import pytest
 
 from gridsheaf import RowSource, get_report, watch_files
 from gridsheaf.definitions import definition_of, ready_made_queries
+from gridsheaf.plans import partitioning
 from gridsheaf.sources.landing import Landing
 from gridsheaf.sources.lines import LINE_SCHEMA
 from gridsheaf.streaming import ingest
@@ -15,6 +16,7 @@ from tests.support.compare import assert_rows, assert_same
 from tests.support.database import run_sql
 from tests.support.files import frame, report_file, write_files
 from tests.support.messy_market import N_PARTS, write_landing
+from tests.support.session import changed_settings
 
 STREAMS = {name: query for name, query in ready_made_queries().items() if "stream" in name}
 
@@ -40,20 +42,42 @@ def test_restarts_and_replays_end_in_the_batch_result(spark, messy_landing, tmp_
     assert_same(result, run_sql(messy_landing, definition_of(STREAMS[name])))
 
 
-def test_a_late_line_changes_the_status_of_a_file_in_an_older_cohort(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "BATCHES_PER_COHORT", 1)
+def test_a_late_line_changes_and_writes_the_status_of_its_file_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_PER_COMPACTION", 3)
     batches = [
         ([("a", 9, "C,END,2")], [("a", "no_footer")]),
         ([("a", 5, "C,HEAD"), ("b", 1, "junk")], [("a", "complete"), ("b", "no_header")]),
         ([("a", 2, "D,EARLY")], [("a", "no_header"), ("b", "no_header")]),
+        ([("b", n, "C,X,4") for n in (4, 3, 2)], [("a", "no_header"), ("b", "complete")]),
     ]
     landing = Landing(spark, str(tmp_path))
     for lines, expected in batches:
         frame(spark, lines, LINE_SCHEMA).write.parquet(f"{tmp_path}/report_lines.parquet", "append")
         live = ingest.track_completion(landing.stream("report_lines"), f"{tmp_path}/target")
         assert_rows(live.finish().select("path", "status"), expected)
-    rewritten = tmp_path.glob("target/file_status/table_version=3/cohort=*")
-    assert [folder.name for folder in rewritten] == ["cohort=0"]
+    for version, paths in [(3, "a"), (4, "ab")]:
+        written = spark.read.parquet(f"{tmp_path}/target/file_status/table_version={version}")
+        assert_rows(written.select("path"), [(path,) for path in paths])
+    assert "rocksdbSstFileSize" in live.query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_backlog_comes_in_bounded_batches_and_alerts_need_no_state(
+    spark, messy_landing, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "BYTES_PER_BATCH", 1)
+    alerts = STREAMS["stream_spike_alerts"]
+    result = alerts(spark, messy_landing, str(tmp_path))
+    assert_same(result, run_sql(messy_landing, definition_of(alerts)))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == N_PARTS
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_watched_files_may_have_any_suffix_and_be_larger_than_a_binary_value(spark, tmp_path):
+    files = dict.fromkeys(["a.csv", "b.zip", "c"], report_file("I,T,S,1,X", *["D,T,S,1,1"] * 99))
+    watched = watch_files(spark, write_files(tmp_path / "in", files)).having(report_id="FEED")
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        rows = ingest.ingest_archives(watched, str(tmp_path / "target")).finish()
+    assert_rows(rows.groupBy("path").count(), [(path, 99) for path in files])
 
 
 def test_a_late_arrival_joins_two_bursts_across_midnight(spark, tmp_path):
