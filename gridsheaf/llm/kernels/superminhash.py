@@ -53,6 +53,13 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[is_first], bounds_from(is_first)[bounds]
 
 
+def shingle_batches(batches: Iterable[pa.Array], n_words: int) -> Iterator[pa.RecordBatch]:
+    """The ``shingles`` of each text."""
+    for texts in slabs(batches, _SLAB_BYTES):
+        shingles, bounds = shingle_sets(texts, n_words)
+        yield pa.record_batch({"shingles": lists(shingles.view(np.int64), bounds)})
+
+
 def signatures(elements: np.ndarray, bounds: np.ndarray, size: int, seed: int) -> np.ndarray:
     """One row of ``size`` values per set; two rows agree in a slot as often as the sets overlap.
 

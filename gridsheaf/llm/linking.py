@@ -5,10 +5,13 @@ what it finds by union-find, and gives back at most one link per document. Every
 share a bucket either meet in a tile or are already known to be connected, so no bucket is capped.
 
 1. The least id of a bucket is its *pivot*. All documents that share a bucket with a pivot meet in
-   one tile, or, if they are too many, in several that each hold the pivot too. That settles small
-   buckets, and large ones of mutual near copies, in work linear in their size.
-2. The documents of large buckets that still hold several groups are dealt into blocks, and any two
-   blocks that share such a bucket make a tile, unless both belong to one group.
+   one tile. If they are too many, they fill several, each of which also holds the pivot, the
+   shortest of them and a typical one. That settles small buckets, and large ones of near copies of
+   one text, in work linear in their size.
+2. Of large buckets that still hold several groups, the documents that provably have no further
+   link are dropped. That settles crowds that only share a template, again in linear work.
+3. What is left is dealt into blocks, and any two blocks that share a bucket make a tile, unless
+   both belong to one group.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridsheaf.llm.frames import readable
 from gridsheaf.operators.graphs import connected_components
@@ -27,6 +31,9 @@ from gridsheaf.plans.scratch import checkpoint
 
 # Takes the texts of a tile and the group of each, and gives each the least group that it reaches.
 Verifier = Callable[[pa.Array, np.ndarray], np.ndarray]
+# Takes rows of ``bucket``, ``id`` and ``component``, and the texts. It may drop the rows of
+# documents that cannot be linked to any other group of the bucket.
+Pruner = Callable[[DataFrame, DataFrame], DataFrame]
 
 TILE_BYTES = 2 << 20
 
@@ -35,7 +42,11 @@ _SEAT_BYTES = 4 << 10
 
 
 def connected_groups(
-    sketches: DataFrame, texts: DataFrame, verify: Verifier, tile_bytes: int = TILE_BYTES
+    sketches: DataFrame,
+    texts: DataFrame,
+    verify: Verifier,
+    tile_bytes: int = TILE_BYTES,
+    prune: Pruner | None = None,
 ) -> DataFrame:
     """The ``id`` and least reachable id, ``component``, of every document that has a link.
 
@@ -56,8 +67,13 @@ def connected_groups(
     links = _verified_links(seats, texts, verify)
     if has_rows(crowded):
         links = checkpoint(_components(links))
-        seats = _tiles_of_blocks(join_few(followers, crowded, "pivot"), links)
-        links = links.union(_verified_links(seats, texts, verify))
+        members = join_few(followers, crowded, "pivot").join(measured(links), "id", "left")
+        members = members.withColumn("component", F.coalesce("component", "id"))
+        unsettled = _in_mixed_buckets(members)
+        if prune is not None and has_rows(unsettled):
+            unsettled = _in_mixed_buckets(prune(unsettled, texts))
+        if has_rows(unsettled):
+            links = links.union(_verified_links(_tiles_of_blocks(unsettled), texts, verify))
     return checkpoint(_components(links.union(copies)))
 
 
@@ -74,28 +90,34 @@ def _components(links: DataFrame) -> DataFrame:
 def _tiles_around_pivots(followers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The seats of the first step, and the pivots that have more than one tile."""
     guests = checkpoint(followers.select("pivot", "id", "load").distinct())
-    pivots = checkpoint(guests.groupBy("pivot").agg(*named(n_tiles="ceil(sum(load))")))
+    summary = named(
+        n_tiles="ceil(sum(load))", shortest="min_by(id, load)", typical="min_by(id, xxhash64(id))"
+    )
+    pivots = checkpoint(guests.groupBy("pivot").agg(*summary))
     seats = guests.join(measured(pivots), "pivot").selectExpr(
         "pivot", "id", "pmod(xxhash64(id), n_tiles) AS tile_no"
     )
-    hosts = pivots.selectExpr("pivot", "pivot AS id", "explode(sequence(0, n_tiles - 1))")
+    hosts = pivots.selectExpr(
+        "pivot",
+        "explode(IF(n_tiles > 1, array(pivot, shortest, typical), array(pivot))) AS id",
+        "explode(sequence(0, n_tiles - 1)) AS tile_no",
+    )
     seats = seats.union(hosts).selectExpr("pivot AS tile", "tile_no", "id", "id AS component")
     return seats, pivots.where("n_tiles > 1").select("pivot")
 
 
-def _tiles_of_blocks(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    """The seats of the second step.
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    buckets = members.groupBy("bucket").agg(*named(is_mixed="min(component) < max(component)"))
+    mixed = lookup_side(buckets.where("is_mixed").select("bucket"))
+    return checkpoint(members.join(mixed, "bucket"))
+
+
+def _tiles_of_blocks(members: DataFrame) -> DataFrame:
+    """The seats of the last step.
 
     A group too large for a tile has blocks to itself. Other documents share blocks with those of
     the same least pivot, so two documents meet once, however many buckets they share.
     """
-    grouped = followers.join(measured(groups), "id", "left").selectExpr(
-        "* EXCEPT (component)", "coalesce(component, id) AS component"
-    )
-    buckets = grouped.groupBy("bucket").agg(*named(is_mixed="min(component) < max(component)"))
-    mixed = lookup_side(buckets.where("is_mixed").select("bucket"))
-    members = checkpoint(grouped.join(mixed, "bucket"))
-
     docs = members.groupBy("id", "component", "load").agg(*named(home="min(pivot)"))
     sizes = docs.groupBy("component").agg(*named(is_large="sum(load) > 1"))
     docs = checkpoint(

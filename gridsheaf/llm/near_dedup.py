@@ -19,10 +19,16 @@ from gridsheaf.llm.frames import (
     with_computed,
     without_ids,
 )
-from gridsheaf.llm.kernels.superminhash import SKETCH_SCHEMA, link_by_overlap, sketch_batches
+from gridsheaf.llm.kernels.superminhash import (
+    SKETCH_SCHEMA,
+    link_by_overlap,
+    shingle_batches,
+    sketch_batches,
+)
 from gridsheaf.llm.linking import TILE_BYTES, connected_groups
-from gridsheaf.plans.joins import measured
-from gridsheaf.plans.scratch import scratch_scope, scratch_table
+from gridsheaf.plans.joins import join_few, lookup_side, measured
+from gridsheaf.plans.projections import named
+from gridsheaf.plans.scratch import checkpoint, scratch_scope, scratch_table
 
 
 @dataclass(frozen=True)
@@ -84,12 +90,13 @@ def near_copies(
     )
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
     verify = partial(link_by_overlap, n_words=similarity.shingle_words, threshold=threshold)
+    prune = partial(_within_reach, n_words=similarity.shingle_words, threshold=threshold)
     with scratch_scope(docs.sparkSession) as scope:
         sketched = with_computed(texts, readable("text"), sketch, SKETCH_SCHEMA)
         sized = sketched.selectExpr("* EXCEPT (text)", "octet_length(text) AS n_bytes")
         sketches = scratch_table(sized, "sketches")
         comparable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-        groups = connected_groups(comparable, texts, verify, similarity.tile_bytes)
+        groups = connected_groups(comparable, texts, verify, similarity.tile_bytes, prune)
         found = sketches.join(measured(groups), "id", "left").select(
             F.col("id").alias(id_column),
             "n_shingles",
@@ -109,3 +116,35 @@ def drop_near_copies(
     dropped = near_copies(docs, similarity, id_column, text_column).where("NOT kept")
     distinct = one_row_per_id(docs, id_column, text_column)
     return without_ids(distinct, id_column, dropped.select(id_column))
+
+
+def _within_reach(
+    members: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
+) -> DataFrame:
+    """The members of buckets that have enough shingles in common with other groups for a link.
+
+    A shingle that no other group has adds to every union and to no intersection. Nor can a partner
+    be smaller than the smallest set of the bucket. The bound that follows is exact, not estimated.
+    """
+    docs = join_few(texts, checkpoint(members.select("id", "component").distinct()), "id")
+    shingle = partial(shingle_batches, n_words=n_words)
+    sets = with_computed(docs, readable("text"), shingle, "shingles array<bigint>")
+    sets = checkpoint(sets.drop("text"))
+    owners = named(is_private="min(component) = max(component)", ids="array(min(id), max(id))")
+    private = (
+        sets.selectExpr("id", "component", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*owners)
+        .where("is_private")
+        .selectExpr("explode(array_distinct(ids)) AS id", "0 AS size", "1 AS n_private")
+    )
+    sizes = (
+        private.union(sets.selectExpr("id", "size(shingles)", "0"))
+        .groupBy("id")
+        .agg(*named(size="sum(size)", n_shared="sum(size) - sum(n_private)"))
+    )
+    sized = members.join(lookup_side(sizes), "id")
+    smallest = lookup_side(sized.groupBy("bucket").agg(*named(smallest="min(size)")))
+    least_union = "(size + greatest(smallest - n_shared, 0))"
+    is_in_reach = f"n_shared * {threshold.denominator} >= {least_union} * {threshold.numerator}"
+    return sized.join(smallest, "bucket").where(is_in_reach).select(*members.columns)

@@ -6,7 +6,7 @@ import string
 import numpy as np
 import pytest
 
-from gridsheaf.llm import Similarity, drop_near_copies, near_copies, queries
+from gridsheaf.llm import Similarity, drop_near_copies, linking, near_copies, queries
 from gridsheaf.llm.kernels.arrays import bounds_from, mix, random_bits
 from gridsheaf.llm.kernels.superminhash import signatures
 from gridsheaf.llm.linking import connected_groups
@@ -85,6 +85,15 @@ def test_crowds_chains_and_links_right_at_the_threshold(spark, similarity, setti
     assert by_id(found, "n_shingles", "component_id", "kept") == by_all_pairs(texts, n_words)
 
 
+@pytest.mark.parametrize("own_words", [[16], range(60)])
+def test_a_crowd_that_shares_a_template_is_not_compared_in_blocks(spark, monkeypatch, own_words):
+    monkeypatch.delattr(linking, "_tiles_of_blocks")
+    lengths = {n: own_words[-n % len(own_words)] for n in range(1, 300)}
+    texts = {n: prose(1, 100) + "".join(f" {n}x{i}" for i in range(lengths[n])) for n in lengths}
+    found = near_copies(documents(spark, texts.items()), Similarity(tile_bytes=40_000))
+    assert by_id(found, "n_shingles", "component_id", "kept") == by_all_pairs(texts, 5)
+
+
 def test_a_crowded_bucket_loses_no_link_and_fills_no_tile(spark):
     def link_equal_texts(texts, groups):
         assert len(texts) < 50
