@@ -323,9 +323,9 @@ class _Market:
         for report in (model.UNIT_SOLUTION, model.PRICE, model.PERIOD_OFFER, model.NOTICE):
             family = report.report_type, report.report_subtype
             for name, value_type in report.value_types.items():
-                yield *family, name.upper(), value_type, name in report.key
-        for name in ("RUNNO", "TRADETYPE", "PERIODID", "SEMIDISPATCHCAP", "LOWERREG", "RAISEREG"):
-            yield "TRADING", "UNIT_SOLUTION", name, "number" if "REG" in name else "integer", False
+                # Like a published model, this one lacks the newest column.
+                if name != "energy_storage":
+                    yield *family, name.upper(), value_type, name in report.key
         yield "TRADING", "PRICE", "COMMENT", "unheard of", False
         yield "AUCTION", "ROUNDS", "ID", "unheard of", True
         yield "METER", "NOTES", "NOTE", "time", False
