@@ -24,12 +24,17 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode_tokens(
-    docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text", offsets: bool = False
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    text_column: str = "text",
+    offsets: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each text. The names of special tokens are ordinary text.
 
     With ``offsets``, also add ``char_offsets`` and ``token_offsets``: where each piece starts in
     the text and in the ids. The ids between two such offsets decode to the text between them.
+    With ``round_trip``, also add what :func:`decode_tokens` would, without a second Python worker.
 
     A null or empty text has no ids. Very long texts and words are encoded whole. Every row stays,
     repeated ones too, and columns with the added names are replaced.
@@ -37,7 +42,11 @@ def encode_tokens(
     schema = "ids binary"
     if offsets:
         schema += ", char_offsets array<int>, token_offsets array<int>"
-    kernel = partial(encode_batches, vocabulary=Vocabulary(ranks), with_offsets=offsets)
+    if round_trip:
+        schema += ", decoded binary"
+    kernel = partial(
+        encode_batches, vocabulary=Vocabulary(ranks), with_offsets=offsets, with_decoded=round_trip
+    )
     return with_computed(docs, readable(text_column), kernel, schema)
 
 

@@ -19,7 +19,7 @@ from gridsheaf.llm.kernels.piece_cache import ID_TYPE, PieceCache
 from gridsheaf.llm.kernels.pretokenize import Pretokenizer
 from gridsheaf.llm.kernels.text import code_points, cut_at, slabs
 
-_SLAB_BYTES = 3 << 20
+_SLAB_BYTES = 2 << 20
 _NO_MERGE = 2**31 - 1
 # Pieces in lockstep take one round per merge, so longer ones are merged alone, with a heap.
 _LONGEST_IN_LOCKSTEP = 64
@@ -104,9 +104,9 @@ class Vocabulary:
 
 
 def encode_batches(
-    batches: Iterable[pa.Array], vocabulary: Vocabulary, with_offsets: bool
+    batches: Iterable[pa.Array], vocabulary: Vocabulary, with_offsets: bool, with_decoded: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The ``ids`` of each text and, if asked, where each piece starts in the text and the ids."""
+    """The ``ids`` of each text and, if asked, the offsets of its pieces and its ids decoded."""
     pretokenizer, cache = Pretokenizer(), PieceCache(vocabulary.encode_pieces)
     for texts in slabs(batches, _SLAB_BYTES):
         points, bounds = code_points(texts)
@@ -120,15 +120,21 @@ def encode_batches(
             for name, offsets in (("char_offsets", starts), ("token_offsets", tokens_before)):
                 in_text = (offsets - offsets[first_piece]).astype(np.int32)
                 columns[name] = lists(in_text, piece_bounds)
+        if with_decoded:
+            columns["decoded"] = _decode(columns["ids"], vocabulary.tokens)
         yield pa.record_batch(columns)
 
 
 def decode_batches(batches: Iterable[pa.Array], tokens: pa.Array) -> Iterator[pa.RecordBatch]:
     """The ``decoded`` bytes of each binary of ids. An id that is no token gives no bytes."""
-    tokens = pa.concat_arrays([tokens, pa.nulls(1, tokens.type)]).fill_null(b"")
     for encoded in slabs(batches, _SLAB_BYTES):
-        data, bounds = flat_bytes(encoded)
-        if (bounds % ID_TYPE.itemsize).any():
-            raise ValueError("ids must be binaries of whole 32-bit integers")
-        parts = tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1))
-        yield pa.record_batch({"decoded": concatenated(parts, bounds // ID_TYPE.itemsize)})
+        yield pa.record_batch({"decoded": _decode(encoded, tokens)})
+
+
+def _decode(encoded: pa.Array, tokens: pa.Array) -> pa.BinaryArray:
+    data, bounds = flat_bytes(encoded)
+    if (bounds % ID_TYPE.itemsize).any():
+        raise ValueError("ids must be binaries of whole 32-bit integers")
+    or_nothing = pa.concat_arrays([tokens, pa.nulls(1, tokens.type)]).fill_null(b"")
+    parts = or_nothing.take(np.minimum(data.view(ID_TYPE), len(tokens)))
+    return concatenated(parts, bounds // ID_TYPE.itemsize)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsheaf.llm.byte_bpe import decode_tokens, encode_tokens, read_ranks
+from gridsheaf.llm.byte_bpe import encode_tokens, read_ranks
 from gridsheaf.llm.exact_dedup import exact_copies
 from gridsheaf.llm.fingerprints import edit_groups
 from gridsheaf.llm.frames import read_table, spread, tokenizer_file
@@ -96,8 +96,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the byte-level tokens of each document, and of what they decode to."""
     ranks = read_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = encode_tokens(_documents(spark, folder), ranks).select("doc_id", "ids")
-    return decode_tokens(encoded, ranks).selectExpr(
+    return encode_tokens(_documents(spark, folder), ranks, round_trip=True).selectExpr(
         "doc_id",
         "octet_length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

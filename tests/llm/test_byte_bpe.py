@@ -72,7 +72,7 @@ def test_sample_corpus_matches_tiktoken_and_is_encoded_once(spark):
         for doc_id, text in sample_texts("sf0.01").items()
         for ids in [library_ids(text)]
     }
-    assert plan_of(result).count("compute(") == 2
+    assert plan_of(result).count("compute(") == 1
 
 
 def test_odd_rows_make_the_round_trip_piece_by_piece(spark):
