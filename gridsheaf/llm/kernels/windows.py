@@ -23,7 +23,7 @@ from gridsheaf.llm.kernels.text import hash_words, slab_slices, split_words
 ASKED, REPEATED, DIRECTORY = range(3)
 PARCEL_SCHEMA = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "segment": pa.int64(),
         "kind": pa.int32(),
         "n_windows": pa.int64(),
@@ -139,12 +139,11 @@ def _ask(segment: int, keys: np.ndarray, positions: np.ndarray, n_buckets: int)
     order = np.argsort(keys)
     keys, positions = keys[order], positions[order]
     is_first = starts_run(keys)
-    if (twins := _has_twin(is_first)).any():
-        yield _parcel(_home(segment, n_buckets), segment, REPEATED, keys[twins], positions[twins])
-    keys, positions = keys[is_first], positions[is_first]
-    buckets = _bucket_of(keys, n_buckets)
-    for start, end in pairwise([*np.flatnonzero(starts_run(buckets)).tolist(), len(keys)]):
-        yield _parcel(int(buckets[start]), segment, ASKED, keys[start:end], positions[start:end])
+    for kind, chosen in ((ASKED, is_first), (REPEATED, _has_twin(is_first))):
+        some_keys, places = keys[chosen], positions[chosen]
+        buckets = _bucket_of(some_keys, n_buckets)
+        for a, b in pairwise([*np.flatnonzero(starts_run(buckets)).tolist(), len(buckets)]):
+            yield _parcel(int(buckets[a]), segment, kind, some_keys[a:b], places[a:b])
 
 
 def _has_twin(is_first: np.ndarray) -> np.ndarray:
@@ -156,7 +155,7 @@ def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _home(segment: int, n_buckets: int) -> int:
-    """The bucket through which those parcels of a segment pass that need no answer."""
+    """The bucket through which the directory of a segment passes."""
     return int(_bucket_of(mix(np.array([segment]).view(np.uint64)), n_buckets)[0])
 
 

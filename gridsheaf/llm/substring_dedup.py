@@ -37,7 +37,6 @@ from gridsheaf.plans.scratch import checkpoint
 # Shorter windows repeat so often by chance that a level of them would rule out little.
 _SHORTEST_LEVEL = 8
 _BYTES_PER_WORD = 6
-_BUCKETS_PER_TASK = 4
 
 
 def repeated_passages(
@@ -96,7 +95,7 @@ def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def n_buckets(n_windows: float) -> int:
-        return max(_BUCKETS_PER_TASK * n_tasks, math.ceil(n_windows / group_windows))
+        return n_tasks * max(1, math.ceil(n_windows / group_windows / n_tasks))
 
     rows = texts.where("id IS NOT NULL").select("id", readable("text").alias("text"))
     n_words = measure(texts, n="coalesce(sum(octet_length(text)), 0)").n / _BYTES_PER_WORD
@@ -108,12 +107,12 @@ def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
     )
     # Sorted rows make the same segments again if a task has to be repeated.
     parcels = rows.sortWithinPartitions("id").mapInArrow(hash_all, from_arrow_schema(PARCEL_SCHEMA))
-    answered = _answered(parcels)
+    answered = _answered(parcels, n_tasks)
     directories, repeated = (answered.where(f"kind = {kind}") for kind in (DIRECTORY, REPEATED))
     for shorter, longer in pairwise(lengths):
         if not (n_left := measure(repeated, n="sum(n_windows)").n):
             break
-        repeated = _answered(_extended(repeated, longer - shorter, n_buckets(n_left)))
+        repeated = _answered(_extended(repeated, longer - shorter, n_buckets(n_left)), n_tasks)
 
     def cover(segment: pa.Table) -> pa.Table:
         return covered_passages(segment, window)
@@ -122,14 +121,14 @@ def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
     return checkpoint(by_segment.applyInArrow(cover, from_arrow_schema(PASSAGES_SCHEMA)), True)
 
 
-def _answered(parcels: DataFrame) -> DataFrame:
+def _answered(parcels: DataFrame, n_tasks: int) -> DataFrame:
     """Bring equal keys together, and keep the windows that repeat.
 
     Each segment asks once for a key, so even a passage in a third of all documents is no burden
     on its bucket.
     """
-    answers = parcels.groupBy("bucket").applyInArrow(keep_repeated, parcels.schema)
-    return checkpoint(answers, free_shuffles=True)
+    by_bucket = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    return checkpoint(by_bucket.applyInArrow(keep_repeated, parcels.schema), free_shuffles=True)
 
 
 def _extended(repeated: DataFrame, step: int, n_buckets: int) -> DataFrame:
