@@ -1,24 +1,23 @@
 """Windows of words on their way between tasks, thousands to a row.
 
 A *segment* is a slab of consecutive documents, named by its first id. A window is a 64-bit key of
-its words and its position in the segment. A *parcel* holds the windows of one segment whose keys
-lie in one bucket, in about nine bytes each; as rows of their own they would take several times as
-much. A parcel is one of three kinds:
+its words and its position in the segment. A *parcel* holds windows of one segment, in about nine
+bytes each; as rows of their own they would take several times as much. There are three kinds:
 
-- ``ASKED``: one window for each distinct key of the segment, which may repeat in another segment;
+- ``ASKED``: one window for each distinct key in one bucket, which may repeat in another segment;
 - ``REPEATED``: windows that are known to repeat;
 - ``DIRECTORY``: in place of windows, the id and the first position of each document.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from gridsheaf.llm.kernels.arrays import bounds_from, hash_pairs, lists, mix, owners, starts_run
-from gridsheaf.llm.kernels.text import hash_words, slab_slices, split_words
+from gridsheaf.llm.kernels.text import hash_words, slab_slices, slabs, split_words
 
 ASKED, REPEATED, DIRECTORY = range(3)
 PARCEL_SCHEMA = pa.schema(
@@ -33,7 +32,9 @@ PARCEL_SCHEMA = pa.schema(
 PASSAGE_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 PASSAGES_SCHEMA = pa.schema({"id": pa.int64(), "passages": pa.list_(PASSAGE_TYPE)})
 
-_SLAB_BYTES = 2 << 20
+_SLAB_BYTES = 1 << 19
+_SETTLED_WINDOWS = 1024
+_PARCELS_PER_BATCH = 64
 _WINDOW = np.dtype([("key", "<u8"), ("position", "<u4")])
 
 
@@ -49,8 +50,9 @@ def first_windows(
             directory = _parcel(
                 _home(segment, n_buckets), segment, DIRECTORY, ids.view(np.uint64), doc_starts
             )
-            parcels = [directory, *_ask(segment, keys, positions, n_buckets)]
-            yield from _as_table(parcels).to_batches()
+            parcels = chain([directory], _ask(segment, keys, positions, n_buckets))
+            while some := list(islice(parcels, _PARCELS_PER_BATCH)):
+                yield from _as_table(some).to_batches()
 
 
 def keep_repeated(bucket: pa.Table) -> pa.Table:
@@ -119,31 +121,41 @@ def cut_passages(batches: Iterable[pa.StructArray]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _hash_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_windows(texts: pa.Array, length: int) -> list[np.ndarray]:
     """The keys and positions of all windows, and the first position of each text.
 
     One position is left out after each text, so windows of two texts are never neighbours.
     """
-    words, bounds = split_words(texts)
-    hashes, text_of = hash_words(words), owners(bounds)
-    n_windows = max(len(hashes) - length + 1, 0)
-    keys, covered = hashes, 1
-    while step := min(covered, length - covered):
-        keys, covered = hash_pairs(keys[:-step], keys[step:]), covered + step
-    inside = np.flatnonzero(text_of[:n_windows] == text_of[length - 1 :])
-    return keys[inside], inside + text_of[inside], bounds[:-1] + np.arange(len(texts))
+    parts, n_before = [], 0
+    for slab in slabs([texts], _SLAB_BYTES):
+        words, bounds = split_words(slab)
+        keys, text_of, covered = hash_words(words), owners(bounds), 1
+        while step := min(covered, length - covered):
+            keys, covered = hash_pairs(keys[:-step], keys[step:]), covered + step
+        inside = np.flatnonzero(text_of[: len(keys)] == text_of[length - 1 :])
+        positions = (n_before + inside + text_of[inside]).astype(np.int32)
+        parts.append((keys[inside], positions, n_before + bounds[:-1] + np.arange(len(slab))))
+        n_before += len(words) + len(slab)
+    return [np.concatenate(part) for part in zip(*parts)]
 
 
 def _ask(segment: int, keys: np.ndarray, positions: np.ndarray, n_buckets: int) -> Iterator[tuple]:
-    """Settle the repeats within a segment, and ask once for each key, however often it occurs."""
-    order = np.argsort(keys)
-    keys, positions = keys[order], positions[order]
+    """Settle the repeats within a segment, and ask once for each key, however often it occurs.
+
+    The settled windows need no particular bucket, so they go round all in turn. ``keys`` and
+    ``positions`` are sorted in place.
+    """
+    positions[:] = positions[np.argsort(keys)]
+    keys.sort()
     is_first = starts_run(keys)
-    for kind, chosen in ((ASKED, is_first), (REPEATED, _has_twin(is_first))):
-        some_keys, places = keys[chosen], positions[chosen]
-        buckets = _bucket_of(some_keys, n_buckets)
-        for a, b in pairwise([*np.flatnonzero(starts_run(buckets)).tolist(), len(buckets)]):
-            yield _parcel(int(buckets[a]), segment, kind, some_keys[a:b], places[a:b])
+    buckets = _bucket_of(keys, n_buckets)
+    for start, end in pairwise([*np.flatnonzero(starts_run(buckets)).tolist(), len(keys)]):
+        asked = start + np.flatnonzero(is_first[start:end])
+        yield _parcel(int(buckets[start]), segment, ASKED, keys[asked], positions[asked])
+    twins = np.flatnonzero(_has_twin(is_first))
+    for turn, start in enumerate(range(0, len(twins), _SETTLED_WINDOWS), _home(segment, n_buckets)):
+        settled = twins[start : start + _SETTLED_WINDOWS]
+        yield _parcel(turn % n_buckets, segment, REPEATED, keys[settled], positions[settled])
 
 
 def _has_twin(is_first: np.ndarray) -> np.ndarray:
@@ -151,7 +163,10 @@ def _has_twin(is_first: np.ndarray) -> np.ndarray:
 
 
 def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (keys >> 32) * np.uint64(n_buckets) >> 32
+    scaled = keys >> 32
+    scaled *= np.uint64(n_buckets)
+    scaled >>= 32
+    return scaled
 
 
 def _home(segment: int, n_buckets: int) -> int:
@@ -176,7 +191,7 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(_WINDOW.itemsize, -1)
         cells[start:end] = planes.T
         keys[start:end] = np.cumsum(keys[start:end])
-    return keys.copy(), windows["position"].astype(np.int64)
+    return keys.copy(), windows["position"].astype(np.int32)
 
 
 def _in_text_order(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
