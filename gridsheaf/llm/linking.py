@@ -39,6 +39,8 @@ TILE_BYTES = 2 << 20
 
 # Counts for each document beside its text, which bounds the documents of a tile as well.
 _SEAT_BYTES = 4 << 10
+# Where one tile will not do, small ones cost less in all and spread more evenly.
+_CROWDED_LOAD = 0.125
 
 
 def connected_groups(
@@ -91,7 +93,9 @@ def _tiles_around_pivots(followers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The seats of the first step, and the pivots that have more than one tile."""
     guests = checkpoint(followers.select("pivot", "id", "load").distinct())
     summary = named(
-        n_tiles="ceil(sum(load))", shortest="min_by(id, load)", typical="min_by(id, xxhash64(id))"
+        n_tiles=f"IF(sum(load) <= 1, 1, ceil(sum(load) / {_CROWDED_LOAD}))",
+        shortest="min_by(id, load)",
+        typical="min_by(id, xxhash64(id))",
     )
     pivots = checkpoint(guests.groupBy("pivot").agg(*summary))
     seats = guests.join(measured(pivots), "pivot").selectExpr(
