@@ -5,12 +5,12 @@ what it finds by union-find, and gives back at most one link per document. Every
 share a bucket either meet in a tile or are already known to be connected, so no bucket is capped.
 
 1. The least id of a bucket is its *pivot*. All documents that share a bucket with a pivot meet in
-   one tile. If they are too many, they fill several, each of which also holds the pivot, the
-   shortest of them and a typical one. That settles small buckets, and large ones of near copies of
-   one text, in work linear in their size.
-2. Of large buckets that still hold several groups, the documents that provably have no further
-   link are dropped. That settles crowds that only share a template, again in linear work.
-3. What is left is dealt into blocks, and any two blocks that share a bucket make a tile, unless
+   one tile. If they are too many, they are a *crowd* and fill several, each of which also holds the
+   pivot, the shortest of them and a typical one. That settles small buckets, and crowds of near
+   copies of one text, in work linear in their size.
+2. Of crowds that still hold several groups, the documents that provably have no further link are
+   dropped. That settles crowds that only share a template, again in linear work.
+3. What is left is dealt into blocks, and any two blocks that share a crowd make a tile, unless
    both belong to one group.
 """
 
@@ -31,8 +31,8 @@ from gridsheaf.plans.scratch import checkpoint
 
 # Takes the texts of a tile and the group of each, and gives each the least group that it reaches.
 Verifier = Callable[[pa.Array, np.ndarray], np.ndarray]
-# Takes rows of ``bucket``, ``id`` and ``component``, and the texts. It may drop the rows of
-# documents that cannot be linked to any other group of the bucket.
+# Takes rows of ``pivot``, ``id`` and ``component``, and the texts. It may drop the rows of
+# documents that cannot be linked to any other group of that pivot's crowd.
 Pruner = Callable[[DataFrame, DataFrame], DataFrame]
 
 TILE_BYTES = 2 << 20
@@ -63,17 +63,18 @@ def connected_groups(
     banded = distinct.selectExpr(
         "id", f"(n_bytes + {_SEAT_BYTES}) / {tile_bytes:d} AS load", "explode(bands) AS bucket"
     )
-    followers = checkpoint(_shared(banded, "bucket").where("id != pivot"), free_shuffles=True)
+    followers = _shared(banded, "bucket").where("id != pivot").select("pivot", "id", "load")
+    guests = checkpoint(followers.distinct(), free_shuffles=True)
 
-    seats, crowded = _tiles_around_pivots(followers)
+    seats, crowded = _tiles_around_pivots(guests)
     links = _verified_links(seats, texts, verify)
     if has_rows(crowded):
         links = checkpoint(_components(links))
-        members = join_few(followers, crowded, "pivot").join(measured(links), "id", "left")
+        members = join_few(guests, crowded, "pivot").join(measured(links), "id", "left")
         members = members.withColumn("component", F.coalesce("component", "id"))
-        unsettled = _in_mixed_buckets(members)
+        unsettled = _in_mixed_crowds(members)
         if prune is not None and has_rows(unsettled):
-            unsettled = _in_mixed_buckets(prune(unsettled, texts))
+            unsettled = _in_mixed_crowds(prune(unsettled, texts))
         if has_rows(unsettled):
             links = links.union(_verified_links(_tiles_of_blocks(unsettled), texts, verify))
     return checkpoint(_components(links.union(copies)))
@@ -89,9 +90,8 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("id", "component")
 
 
-def _tiles_around_pivots(followers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _tiles_around_pivots(guests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The seats of the first step, and the pivots that have more than one tile."""
-    guests = checkpoint(followers.select("pivot", "id", "load").distinct())
     summary = named(
         n_tiles=f"IF(sum(load) <= 1, 1, ceil(sum(load) / {_CROWDED_LOAD}))",
         shortest="min_by(id, load)",
@@ -110,10 +110,11 @@ def _tiles_around_pivots(followers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seats, pivots.where("n_tiles > 1").select("pivot")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg(*named(is_mixed="min(component) < max(component)"))
-    mixed = lookup_side(buckets.where("is_mixed").select("bucket"))
-    return checkpoint(members.join(mixed, "bucket"))
+def _in_mixed_crowds(members: DataFrame) -> DataFrame:
+    members = checkpoint(members)
+    crowds = members.groupBy("pivot").agg(*named(is_mixed="min(component) < max(component)"))
+    mixed = lookup_side(crowds.where("is_mixed").select("pivot"))
+    return checkpoint(members.join(mixed, "pivot", "left_semi"))
 
 
 def _tiles_of_blocks(members: DataFrame) -> DataFrame:
@@ -135,10 +136,10 @@ def _tiles_of_blocks(members: DataFrame) -> DataFrame:
         "xxhash64(family, pmod(xxhash64(id), n_blocks)) AS block",
         "IF(family.is_large, family.name, NULL) AS large_group",
     )
-    placed = members.join(lookup_side(blocks), "id")
-    present = placed.selectExpr("bucket", "block AS other", "large_group AS other_group").distinct()
+    placed = checkpoint(members.join(lookup_side(blocks), "id"))
+    present = placed.selectExpr("pivot", "block AS other", "large_group AS other_group").distinct()
     return (
-        placed.join(lookup_side(present), "bucket")
+        placed.join(lookup_side(present), "pivot")
         .where("coalesce(large_group != other_group, true)")
         .selectExpr("least(block, other)", "greatest(block, other)", "id", "component")
         .toDF("tile", "tile_no", "id", "component")

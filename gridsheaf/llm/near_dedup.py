@@ -121,10 +121,10 @@ def drop_near_copies(
 def _within_reach(
     members: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
 ) -> DataFrame:
-    """The members of buckets that have enough shingles in common with other groups for a link.
+    """The members of crowds that have enough shingles in common with other groups for a link.
 
     A shingle that no other group has adds to every union and to no intersection. Nor can a partner
-    be smaller than the smallest set of the bucket. The bound that follows is exact, not estimated.
+    be smaller than the smallest set of the crowd. The bound that follows is exact, not estimated.
     """
     docs = join_few(texts, checkpoint(members.select("id", "component").distinct()), "id")
     shingle = partial(shingle_batches, n_words=n_words)
@@ -143,8 +143,8 @@ def _within_reach(
         .groupBy("id")
         .agg(*named(size="sum(size)", n_shared="sum(size) - sum(n_private)"))
     )
-    sized = members.join(lookup_side(sizes), "id")
-    smallest = lookup_side(sized.groupBy("bucket").agg(*named(smallest="min(size)")))
+    sized = checkpoint(members.join(lookup_side(sizes), "id"))
+    smallest = lookup_side(sized.groupBy("pivot").agg(*named(smallest="min(size)")))
     least_union = "(size + greatest(smallest - n_shared, 0))"
     is_in_reach = f"n_shared * {threshold.denominator} >= {least_union} * {threshold.numerator}"
-    return sized.join(smallest, "bucket").where(is_in_reach).select(*members.columns)
+    return sized.join(smallest, "pivot").where(is_in_reach).select(*members.columns)
