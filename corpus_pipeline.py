@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last give the columns of the documents again. Between stages the documents are written as
 Parquet, so the loss of an executor never sends the work back further than that.
+
+Every stage takes an empty table, nulls in any column and texts of any length, and all but the last
+pass extra columns through, whatever their names. Rows that repeat an id become one in the second
+stage. A row without an id is never taken for a copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -37,7 +37,8 @@ def encode_tokens(
     With ``round_trip``, also add what :func:`decode_tokens` would, without a second Python worker.
 
     A null or empty text has no ids. Very long texts and words are encoded whole. Every row stays,
-    repeated ones too, and columns with the added names are replaced.
+    repeated ones too, and columns with the added names are replaced. An empty table gives an empty
+    result.
     """
     schema = "ids binary"
     if offsets:

@@ -30,7 +30,8 @@ def exact_copies(
 
     Texts are equal if their bytes are; null equals empty. Of equal texts, the one with the greatest
     id is kept. Texts are compared to their last byte, however long. Rows that share an id are one
-    document, and a row without an id is a group of its own. Other columns are ignored.
+    document, and a row without an id is a group of its own. Other columns are ignored. An empty
+    table gives an empty result.
 
     Args:
         first_digit: how many bytes the first pass looks at. The result does not depend on it.

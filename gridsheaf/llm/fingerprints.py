@@ -72,7 +72,7 @@ def with_fingerprint(
     """Add or replace a binary column with the fingerprint of each text, without a shuffle.
 
     Equal texts have equal fingerprints, and null has that of the empty text. The samples of a long
-    text reach to its end. Every row stays, repeated ones too.
+    text reach to its end. Every row stays, repeated ones too. An empty table gives an empty result.
     """
     kernel = partial(
         fingerprint_batches,
@@ -93,11 +93,11 @@ def edit_groups(
 ) -> DataFrame:
     """For each document, the id, ``component_id`` (the least id that links lead to) and ``kept``.
 
-    Two documents are linked if they share a band, and their edit distance is at most
-    ``edit_share`` of the longer one's characters. So every link is true, and equal texts, null and
-    empty ones among them, are always linked; the chance of a miss grows with the number of edits.
-    Rows that share an id are one document, and a row without an id is linked with nothing. Other
-    columns are ignored.
+    Two documents are linked if they share a band, and their edit distance is at most ``edit_share``
+    of the longer one's characters. So every link is true, and equal texts, null and empty ones
+    among them, are always linked; the chance of a miss grows with the number of edits. Rows that
+    share an id are one document, and a row without an id is linked with nothing. Other columns are
+    ignored. An empty table gives an empty result.
     """
     texts = identified_texts(docs, id_column, text_column)
     sketches = with_fingerprint(texts.where("id IS NOT NULL"), embedding).select(

@@ -10,7 +10,7 @@ associative, and so one scan gives the state before every character at once.
 import numpy as np
 
 from gridsheaf.llm.kernels.arrays import scan
-from gridsheaf.llm.kernels.text import BLANK, LETTER, NUMBER, OTHER, character_classes
+from gridsheaf.llm.kernels.text import BLANK, LETTER, OTHER, character_classes
 
 # Further classes: a space, or other white space, before something that is none; an apostrophe
 # before one or two letters of a contraction; and the end of a text.

@@ -78,7 +78,8 @@ def near_copies(
 
     The component is named by the least id that links lead to, and that document is kept. A text
     that is null or has no words is linked with nothing, and so is a row without an id. Long texts
-    count whole. Rows that share an id are one document. Other columns are ignored.
+    count whole. Rows that share an id are one document. Other columns are ignored. An empty table
+    gives an empty result.
     """
     texts = identified_texts(docs, id_column, text_column)
     sketch = partial(

@@ -209,6 +209,7 @@ def find_personal_data(
     Spans are ordered by start, and ties as the recognisers are; those of different kinds may
     overlap. A match that fails its validator is dropped and not tried again in parts. A null or
     empty text has no spans, and a long one is searched whole. Every row stays, repeated ones too.
+    An empty table gives an empty result.
     """
     spans = _spans(text_column, recognisers, least_score)
     return with_fields(docs, F.struct(spans.alias("spans")), spans="spans")

@@ -133,7 +133,8 @@ def find_secrets(
     ``shortest_token`` characters and ``least_evidence`` is reported as ``random``.
 
     Spans are ordered by start, and ties in this order of kinds. A null or empty text has none, and
-    a long one is searched whole. Every row stays, repeated ones too.
+    a long one is searched whole. Every row stays, repeated ones too. An empty table gives an empty
+    result.
     """
 
     def evidence(match: Column) -> Column:

@@ -51,7 +51,8 @@ def repeated_passages(
     Words are runs of anything but ASCII white space, and are compared unchanged. A passage is a
     range, ``start`` to before ``end``, of the words that such windows cover. All occurrences count,
     also those within one document. Texts that are null or shorter than the window have none, nor
-    have rows without an id. Rows that share an id are one document. Other columns are ignored.
+    have rows without an id. Rows that share an id are one document. Other columns are ignored. Long
+    texts count whole. An empty table gives an empty result.
 
     Args:
         group_windows: about how many windows a task holds at once, or all of one longer document.

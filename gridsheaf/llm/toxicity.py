@@ -130,7 +130,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     A span has the ``start`` and ``end``, in code points, of a run of tokens that are more likely
     toxic than not, and the highest of their probabilities as ``score``. A null or empty text has no
-    spans and a low score. A long one is scored whole. Every row stays, repeated ones too.
+    spans and a low score. A long one is scored whole. Every row stays, repeated ones too. An empty
+    table gives an empty result.
     """
     return _scored(docs, model, text_column)
 
