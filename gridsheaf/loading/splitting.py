@@ -44,8 +44,8 @@ def split_files(
     parts = [part for part in files.parts() if isinstance(part, PathSource)]
     if parts:
         pieces = reduce(DataFrame.union, (part.line_ranges(width, True) for part in parts))
-        n_lines = "size(lines) + 2 + int(header IS NOT NULL)"
-        text = rf"""concat_ws('\r\n', header, opening, lines, 'C,"END OF REPORT",' || ({n_lines}))"""
+        footer = """'C,"END OF REPORT",' || (size(lines) + 2 + int(header IS NOT NULL))"""
+        text = rf"concat_ws('\r\n', header, opening, lines, {footer})"
         texts = pieces.selectExpr(f"{_SOURCE_FOLDER} source", "chunk_no piece_no", f"{text} value")
         texts.write.partitionBy("source", "piece_no").text(f"{target}/pieces", lineSep="\r\n")
     elif not files.paths().isEmpty():

@@ -43,7 +43,7 @@ def judge_lines(source: LineSource, *columns: str) -> DataFrame:
 
 
 def check_files(files: FileSource) -> DataFrame:
-    """One row per file, even an empty or broken one: what its lines are, and whether it is sound."""
+    """One row per file, even an empty or broken one: what its lines are, and if it is sound."""
     files = files if isinstance(files, LineSource) else files.reusable()
     counts = {
         "n_sections": "verdict = 'section'",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from copy import copy
 from functools import cache, partial
 
@@ -57,7 +56,7 @@ class BinarySource(FileSource):
         self._contents = contents
         self._opener = opener
         self._deal_out = deal_out
-        self._has_few_tasks = cache(lambda: not (contents.isStreaming or keeps_cores_busy(contents)))
+        self._is_spread = cache(lambda: contents.isStreaming or keeps_cores_busy(contents))
         self._filters: tuple[Filter, ...] = ()
         self._header_filters: tuple[Filter, ...] = ()
         self._unpacked: DataFrame | None = None
@@ -152,7 +151,7 @@ class BinarySource(FileSource):
     def _explode(self, pieces: DataFrame) -> DataFrame:
         if self._deal_out:
             pieces = pieces.repartition("path", "first_line")
-        elif self._has_few_tasks():
+        elif not self._is_spread():
             pieces = pieces.repartition(n_cores(self.spark), "path", "first_line")
         return explode_text(pieces)
 

@@ -135,7 +135,7 @@ def fetch_texts(store: Store, batches: Iterable[pa.StructArray]) -> Iterator[pa.
 
 
 def fetch_rows(store: Store, batches: Iterable[pa.StructArray]) -> Iterator[pa.Array]:
-    """For each such range with ``skip`` and ``n_rows``, so many of its D records after the first."""
+    """For each such range, ``n_rows`` of its D records, from the one after the first ``skip``."""
     with _RangeReader(store) as reader:
 
         @lru_cache(maxsize=1)
@@ -173,7 +173,8 @@ class _RangeReader(ExitStack):
     def read(self, path: str, size: int, first_byte: int, n_bytes: int) -> bytes:
         if path != self._path:
             self.close()
-            self._report = unpack.report_stream(path, self.enter_context(self._store.open(path, size)))
+            file = self.enter_context(self._store.open(path, size))
+            self._report = unpack.report_stream(path, file)
             self._path, self._start, self._held = path, 0, b""
         if self._start <= first_byte <= self._start + len(self._held):
             self._held = self._held[first_byte - self._start :]
@@ -214,7 +215,8 @@ def _pieces(stream: IO[bytes], start: int, end: int) -> Iterator[tuple]:
         for first, after in pairwise([0, *(np.flatnonzero(opens[1:]) + 1).tolist(), len(kinds)]):
             record = _as_text(block[bounds[first] : bounds[first + 1]]) if opens[first] else None
             n_rows = np.count_nonzero(kinds[first:after] == ord("D"))
-            yield start + bounds[first], bounds[after] - bounds[first], after - first, n_rows, record
+            n_bytes = bounds[after] - bounds[first]
+            yield start + bounds[first], n_bytes, after - first, n_rows, record
         start += len(block)
 
 

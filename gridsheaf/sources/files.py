@@ -67,7 +67,10 @@ class ReaderOptions:
 
 
 def read_chunks(
-    spark: SparkSession, where: Condition | None = None, numbered: bool = False, **options: str | int
+    spark: SparkSession,
+    where: Condition | None = None,
+    numbered: bool = False,
+    **options: str | int,
 ) -> DataFrame:
     """Read plain and zipped files into chunk rows. See :meth:`ReaderOptions.parse`.
 

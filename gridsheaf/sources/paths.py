@@ -53,7 +53,7 @@ _USUAL_COMPRESSION = 16
 # Opening a file costs about as much as parsing so many bytes.
 _OPENING_BYTES = 8 << 10
 _IS_ZIP = is_archive("path")
-# All that is the same throughout a file. Spark moves filters on these keys below windows and groups.
+# All that is the same throughout a file. Spark moves filters on these below windows and groups.
 _FILE = ("path", "size_bytes", "work_before", "header", *HEADER_VALUES)
 _SECTION = tuple(dict.fromkeys([*_FILE, *FILE_SECTION_COLUMNS, "opening"]))
 _SO_FAR_IN_FILE = over(_FILE, ["first_byte"], SO_FAR)
@@ -187,12 +187,12 @@ class PathSource(FileSource):
                     n_rows="sum(least(range_start + width, n_rows) - greatest(range_start, 0))",
                 )
             )
-            .selectExpr("*", f"row_number() {over(_FILE, ['section_line', 'range_no'])} AS chunk_no")
+            .selectExpr("*", f"row_number() {over(_FILE, ['section_no', 'range_no'])} AS chunk_no")
         )
         lines = self._fetcher(byte_ranges.fetch_rows, "array<string>", "skip", "n_rows")
         described = [*FILE_SECTION_COLUMNS, "header", "opening", "chunk_no"]
-        fetched = self._in_reading_order(extents, "chunk_no").select(*described, lines.alias("lines"))
-        return self._dealt(fetched, "chunk_no")
+        fetched = self._in_reading_order(extents, "chunk_no").withColumn("lines", lines)
+        return self._dealt(fetched.select(*described, "lines"), "chunk_no")
 
     def _pieces(self) -> DataFrame:
         """One row per piece of each file, or one of nulls for a file without, placed in context."""

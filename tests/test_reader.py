@@ -286,9 +286,10 @@ def test_a_mount_point_of_the_session_is_followed(spark, tmp_path):
         assert_rows(rows.select("path", "datarow"), [("viewfs://reader/in/daily/_a.CSV", ["1"])])
 
 
-def test_a_file_system_that_only_hadoop_reaches_loses_no_file_silently(spark, tmp_path, monkeypatch):
+def test_a_file_system_that_only_hadoop_reaches_drops_no_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "open_store", lambda *args: None)
-    folder = write_files(tmp_path, {"a [1].CSV": ONE_ROW, "_d/b.zip": ONE_ROW, "c": b"", "_e": b"x"})
+    files = {"a [1].CSV": ONE_ROW, "_d/b.zip": ONE_ROW, "c": b"", "_e": b"x"}
+    folder = write_files(tmp_path, files)
     found = audit_files(open_files(spark, "{a*,_d/*,c}", folder)).select("path", "n_rows")
     assert_rows(found, [("a [1].CSV", 1), ("_d/b.zip", 1), ("c", 0)])
     with pytest.raises(UnreadableFile, match="_e"):

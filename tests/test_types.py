@@ -30,4 +30,5 @@ def test_modelled_columns_are_typed_and_all_others_are_text(spark, model):
 def test_a_few_decimals_leave_a_column_integer(spark, model):
     rows = [*["D,T,S,1,1,1"] * 94, *["D,T,S,1,1,1.5"] * 5, "D,T,S,1,1.5,1.5"]
     inferred = infer_types(line_source(spark, {"f": report_file("I,T,S,1,X,Y", *rows)}), model)
-    assert_rows(inferred.select("column_name", "inferred_type"), [("X", "integer"), ("Y", "number")])
+    expected = [("X", "integer"), ("Y", "number")]
+    assert_rows(inferred.select("column_name", "inferred_type"), expected)
