@@ -9,7 +9,7 @@ bytes each; as rows of their own they would take several times as much. There ar
 - ``DIRECTORY``: in place of windows, the id and the first position of each document.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -57,21 +57,26 @@ def first_windows(
 
 def keep_repeated(bucket: pa.Table) -> pa.Table:
     """Answer the asked parcels of a bucket with the windows whose key came more than once."""
-    asked = bucket.filter(pc.field("kind") == ASKED)
-    keys, positions = _unpack(asked)
-    order = np.argsort(keys)
-    repeats = np.zeros(len(keys), bool)
-    repeats[order] = _has_twin(starts_run(keys[order]))
-    keys, positions = keys[repeats], positions[repeats]
-    bounds = bounds_from(repeats)[bounds_from(asked["n_windows"].to_numpy())].tolist()
-    senders = zip(asked["bucket"].to_pylist(), asked["segment"].to_pylist())
-    answers = [
-        _parcel(*sender, REPEATED, keys[start:end], positions[start:end])
-        for sender, (start, end) in zip(senders, pairwise(bounds))
-        if start < end
-    ]
-    others = bucket.filter(pc.field("kind") != ASKED).cast(PARCEL_SCHEMA)
-    return pa.concat_tables([_as_table(answers), others])
+
+    def come_twice(keys: np.ndarray) -> np.ndarray:
+        order, repeats = np.argsort(keys), np.zeros(len(keys), bool)
+        repeats[order] = _has_twin(starts_run(keys[order]))
+        return repeats
+
+    return _answer(bucket, come_twice)
+
+
+def pass_on(relay: pa.Table, n_buckets: int) -> pa.Table:
+    """Ask finer buckets for all the keys that came to a ``relay``, as if it were one segment."""
+    keys, _ = _unpack(relay.filter(pc.field("kind") == ASKED))
+    name = relay["relay"][0].as_py()
+    return _as_table(list(_ask(name, keys, np.zeros(len(keys), np.int32), n_buckets)))
+
+
+def pass_back(relay: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the asked parcels of a relay by the answers to what it passed on."""
+    repeated, _ = _unpack(answers)
+    return _answer(relay.drop_columns("relay"), lambda keys: np.isin(keys, repeated))
 
 
 def extend(segment: pa.Table, step: int, n_buckets: int) -> pa.Table:
@@ -158,6 +163,22 @@ def _ask(segment: int, keys: np.ndarray, positions: np.ndarray, n_buckets: int)
         yield _parcel(turn % n_buckets, segment, REPEATED, keys[settled], positions[settled])
 
 
+def _answer(parcels: pa.Table, repeat: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    asked = parcels.filter(pc.field("kind") == ASKED)
+    keys, positions = _unpack(asked)
+    repeats = repeat(keys)
+    keys, positions = keys[repeats], positions[repeats]
+    bounds = bounds_from(repeats)[bounds_from(asked["n_windows"].to_numpy())].tolist()
+    senders = zip(asked["bucket"].to_pylist(), asked["segment"].to_pylist())
+    answers = [
+        _parcel(*sender, REPEATED, keys[start:end], positions[start:end])
+        for sender, (start, end) in zip(senders, pairwise(bounds))
+        if start < end
+    ]
+    others = parcels.filter(pc.field("kind") != ASKED).cast(PARCEL_SCHEMA)
+    return pa.concat_tables([_as_table(answers), others])
+
+
 def _has_twin(is_first: np.ndarray) -> np.ndarray:
     return ~(is_first & np.roll(is_first, -1))
 

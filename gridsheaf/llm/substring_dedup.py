@@ -12,6 +12,7 @@ that of another such window: a chance of about one in twenty million for each am
 import math
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,16 +30,30 @@ from gridsheaf.llm.kernels.windows import (
     extend,
     first_windows,
     keep_repeated,
+    pass_back,
+    pass_on,
 )
 from gridsheaf.plans.joins import measured
 from gridsheaf.plans.projections import measure
 from gridsheaf.plans.scratch import checkpoint
 
+# A segment asks no more buckets than this, or its rows would hold too few windows to be compact.
+# With one hop over relays, that serves some ten trillion words.
+MOST_PARCELS = 8192
+
 # Shorter windows repeat so often by chance that a level of them would rule out little.
 _SHORTEST_LEVEL = 8
 _BYTES_PER_WORD = 6
 
 
+class _Routes(NamedTuple):
+    """How the windows of a level travel: to how many buckets, and over how many relays each."""
+
+    n_tasks: int
+    n_buckets: int
+    n_relays: int
+
+
 def repeated_passages(
     docs: DataFrame,
     window: int = 50,
@@ -95,25 +110,28 @@ def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
     lengths = level_lengths(window)
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def n_buckets(n_windows: float) -> int:
-        return n_tasks * max(1, math.ceil(n_windows / group_windows / n_tasks))
+    def routes_for(n_windows: float) -> _Routes:
+        n_groups = n_tasks * max(1, math.ceil(n_windows / group_windows / n_tasks))
+        return _Routes(n_tasks, min(n_groups, MOST_PARCELS), math.ceil(n_groups / MOST_PARCELS))
 
     rows = texts.where("id IS NOT NULL").select("id", readable("text").alias("text"))
     n_words = measure(texts, n="coalesce(sum(octet_length(text)), 0)").n / _BYTES_PER_WORD
+    routes = routes_for(n_words)
     hash_all = partial(
         first_windows,
         length=lengths[0],
-        n_buckets=n_buckets(n_words),
+        n_buckets=routes.n_buckets,
         segment_bytes=group_windows * _BYTES_PER_WORD,
     )
     # Sorted rows make the same segments again if a task has to be repeated.
     parcels = rows.sortWithinPartitions("id").mapInArrow(hash_all, from_arrow_schema(PARCEL_SCHEMA))
-    answered = _answered(parcels, n_tasks)
+    answered = _answered(parcels, routes)
     directories, repeated = (answered.where(f"kind = {kind}") for kind in (DIRECTORY, REPEATED))
     for shorter, longer in pairwise(lengths):
         if not (n_left := measure(repeated, n="sum(n_windows)").n):
             break
-        repeated = _answered(_extended(repeated, longer - shorter, n_buckets(n_left)), n_tasks)
+        routes = routes_for(n_left)
+        repeated = _answered(_extended(repeated, longer - shorter, routes.n_buckets), routes)
 
     def cover(segment: pa.Table) -> pa.Table:
         return covered_passages(segment, window)
@@ -122,16 +140,32 @@ def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
     return checkpoint(by_segment.applyInArrow(cover, from_arrow_schema(PASSAGES_SCHEMA)), True)
 
 
-def _answered(parcels: DataFrame, n_tasks: int) -> DataFrame:
+def _answered(parcels: DataFrame, routes: _Routes) -> DataFrame:
     """Bring equal keys together, and keep the windows that repeat.
 
     Each segment asks once for a key, so even a passage in a third of all documents is no burden
     on its bucket.
     """
-    by_bucket = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    if routes.n_relays > 1:
+        return _answered_through_relays(parcels, routes)
+    by_bucket = parcels.repartitionById(routes.n_tasks, "bucket").groupBy("bucket")
     return checkpoint(by_bucket.applyInArrow(keep_repeated, parcels.schema), free_shuffles=True)
 
 
+def _answered_through_relays(parcels: DataFrame, routes: _Routes) -> DataFrame:
+    """Share each bucket among relays, which pool the keys of many segments and ask again."""
+    finer = _Routes(routes.n_tasks, routes.n_buckets * routes.n_relays, 1)
+
+    def ask_again(relay: pa.Table) -> pa.Table:
+        return pass_on(relay, finer.n_buckets)
+
+    relay = f"bucket * {routes.n_relays}L + pmod(xxhash64(segment), {routes.n_relays}) AS relay"
+    relays = checkpoint(parcels).selectExpr("*", relay).groupBy("relay")
+    answers = _answered(relays.applyInArrow(ask_again, parcels.schema), finer).groupBy("segment")
+    returned = relays.cogroup(answers).applyInArrow(pass_back, parcels.schema)
+    return checkpoint(returned, free_shuffles=True)
+
+
 def _extended(repeated: DataFrame, step: int, n_buckets: int) -> DataFrame:
     def double(segment: pa.Table) -> pa.Table:
         return extend(segment, step, n_buckets)

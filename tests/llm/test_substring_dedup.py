@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from gridsheaf.llm import remove_repeated_passages, repeated_passages
+from gridsheaf.llm import remove_repeated_passages, repeated_passages, substring_dedup
 from gridsheaf.llm.kernels.windows import ASKED, first_windows
 from gridsheaf.llm.substring_dedup import level_lengths
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -34,10 +34,13 @@ def test_levels_double_up_to_the_window():
 
 
 @pytest.mark.parametrize(
-    ("window", "group_windows", "settings"),
-    [(35, 1 << 20, {}), (32, 200, NO_BROADCASTS), (1, 500, {})],
+    ("window", "group_windows", "most_parcels", "settings"),
+    [(35, 1 << 20, 8192, {}), (32, 200, 8192, NO_BROADCASTS), (1, 500, 8192, {}), (35, 200, 5, {})],
 )
-def test_removed_words_equal_those_by_counting(spark, window, group_windows, settings):
+def test_removed_words_equal_those_by_counting(
+    spark, monkeypatch, window, group_windows, most_parcels, settings
+):
+    monkeypatch.setattr(substring_dedup, "MOST_PARCELS", most_parcels)
     chance, shared = random.Random(window), prose(1, 400).split()
     texts = [" ".join(chance.choices("ab", weights=[9, 1], k=80)) for _ in range(30)]
     for seed in range(10, 40):
