@@ -138,13 +138,13 @@ def _with_range_no(source: FileSource, width: str) -> DataFrame:
 class ChunkSource(ReportSource):
     """Reads reports from any table with the 14 chunk columns, as a batch or as a stream.
 
-    Each chunk counts as a section. Its ``section_line`` is the table's ``chunk_id``, if there is
-    such a column, and a row's ``line_no`` is its position in the chunk, from 1.
+    Each chunk counts as a section. Its ``section_line`` is the table's ``chunk_id`` or ``chunk_no``,
+    if there is such a column, and a row's ``line_no`` is its position in the chunk, from 1.
     """
 
     def __init__(self, chunks: DataFrame):
         if "section_line" not in chunks.columns:
-            order = "chunk_id" if "chunk_id" in chunks.columns else "0L"
+            order = next((n for n in ("chunk_id", "chunk_no") if n in chunks.columns), "0L")
             chunks = chunks.drop("path").selectExpr(
                 "*", "original_filename AS path", f"{order} AS section_line"
             )
