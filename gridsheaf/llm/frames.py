@@ -19,6 +19,8 @@ from gridsheaf.plans.scratch import checkpoint
 # Takes the batches of one column in a task, and gives as many rows of results, in the same order.
 Kernel = Callable[[Iterable[pa.Array]], Iterator[pa.RecordBatch]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The file or folder ``<folder>/<name>.parquet``."""
@@ -57,6 +59,16 @@ def with_fields(frame: DataFrame, struct: Column, **names: str) -> DataFrame:
     return computed.withColumns(fields).drop(helper)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python six megabytes at a time, unless the session has chosen a size.
+
+    A task holds each batch several times outside the heap, so Spark's default of 64 MB costs
+    hundreds. Frames run later than they are built, which is why the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+
+
 def with_computed(
     frame: DataFrame, source: Column, kernel: Kernel, schema: str, **renamed: str
 ) -> DataFrame:
@@ -65,7 +77,9 @@ def with_computed(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for results in kernel(batches):
             yield results.to_struct_array()
+        pa.default_memory_pool().release_unused()
 
+    bound_arrow_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     names = {name: renamed.get(name, name) for name in fields.names}
     return with_fields(frame, F.arrow_udf(compute, fields)(source), **names)

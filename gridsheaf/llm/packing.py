@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from gridsheaf.llm.frames import readable
+from gridsheaf.llm.frames import bound_arrow_batches, readable
 from gridsheaf.llm.kernels.harmonic import as_batches, cut_to_classes, documents_of, fill_bins
 from gridsheaf.llm.kernels.word_tokens import DocumentEncoder
 
@@ -64,7 +64,9 @@ def pack_documents(
         pieces = (part for doc in documents for part in cut_to_classes(doc, capacity, most_padding))
         first_id = first["worker"][0].as_py() << 32
         yield from as_batches(fill_bins(pieces, capacity), first_id, capacity, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
+    bound_arrow_batches(docs.sparkSession)
     in_order = rows.sortWithinPartitions("id", "text").withColumn("worker", F.spark_partition_id())
     return in_order.mapInArrow(pack, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridsheaf.llm.frames import identified_texts, readable, with_computed
+from gridsheaf.llm.frames import bound_arrow_batches, identified_texts, readable, with_computed
 from gridsheaf.llm.kernels.windows import (
     DIRECTORY,
     PARCEL_SCHEMA,
@@ -107,6 +107,7 @@ def level_lengths(window: int) -> list[int]:
 
 
 def _passages(texts: DataFrame, window: int, group_windows: int) -> DataFrame:
+    bound_arrow_batches(texts.sparkSession)
     lengths = level_lengths(window)
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
