@@ -1,6 +1,6 @@
 """Finds the content of a page by its text-to-tag ratios (Weninger, Hsu and Han, WWW 2010)."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +14,9 @@ _SLAB_BYTES = 2 << 20
 _MOST_LINKED_SHARE = 0.8
 # The text of a region under the page's headline counts this many times.
 _HEADLINE_WEIGHT = 8
+# Bylines and dates have no more characters than this.
+_SHORT_LINE = 50
+_BYLINE_TAGS = ("div", "footer", "header")
 
 
 def extract_batches(batches: Iterable[pa.Array], sigma: float) -> Iterator[pa.RecordBatch]:
@@ -99,26 +102,25 @@ def _covered(elements: Iterable[Element], n_lines: int) -> np.ndarray:
 
 
 def _content_region(lines: list[Line], dense: list[int], is_text: np.ndarray) -> np.ndarray:
-    """Widen the dense lines to the elements that hold them, and choose the weightiest kind.
+    """Widen the dense lines to the elements that hold them, and choose those of the article.
 
     That brings back the headings and short paragraphs of the content, and leaves out dense text
-    that stands apart from it.
+    that stands apart from it. The *lead*, the first paragraph below the headline, counts as dense.
     """
     text_lines = np.flatnonzero(is_text).tolist()
-    headline = next((index for index in text_lines if lines[index].block.tag == "h1"), None)
-    homes = {index: _home(lines[index]) for index in dense}
-    weights: Counter[tuple] = Counter()
-    for index, home in homes.items():
-        weights[_kind(home)] += len(lines[index].text)
-    lead = next((index for index in dense if headline is not None and index > headline), None)
-    if lead is not None:
-        weights[_kind(homes[lead])] *= _HEADLINE_WEIGHT
-    best = max(weights, key=weights.get)
-    core = [index for index, home in homes.items() if _kind(home) == best]
-
-    first, last = core[0], core[-1]
-    if homes[first].parent is not None:
-        first, last = homes[first].first, homes[last].end - 1
+    headline = next((index for index in text_lines if lines[index].block.tag == "h1"), len(lines))
+    below = (index for index in text_lines if index > headline)
+    lead = next((index for index in below if len(lines[index].text) > _SHORT_LINE), None)
+    members: dict[Element, list[int]] = defaultdict(list)
+    for index in sorted({*dense, lead} - {None}):
+        members[_home(lines[index])].append(index)
+    lead_home = None if lead is None else _home(lines[lead])
+    homes = _weightiest_kind(lines, members, lead_home)
+    if lead_home is not None:
+        homes += _other_parts(lines, homes[0], headline, is_text)
+
+    first = min(members[home][0] if home.parent is None else home.first for home in homes)
+    last = max(members[home][-1] if home.parent is None else home.end - 1 for home in homes)
     while first > 0 and _continues(lines[first], lines[first - 1], HEADINGS):
         first -= 1
     while last + 1 < len(lines) and _continues(lines[last], lines[last + 1], ()):
@@ -127,7 +129,68 @@ def _content_region(lines: list[Line], dense: list[int], is_text: np.ndarray) ->
     chosen[first : last + 1] = True
     if lead is not None and first <= lead <= last:
         chosen[headline] = True
-    return chosen
+    return chosen & ~_covered(_inserts(lines, first, last + 1, homes), len(lines))
+
+
+def _weightiest_kind(
+    lines: list[Line], members: dict[Element, list[int]], lead_home: Element | None
+) -> list[Element]:
+    """The siblings of one tag and class with the most dense text. Signed posts do not add up."""
+    kinds: dict[tuple, list[Element]] = defaultdict(list)
+    for home in members:
+        kinds[_kind(home)].append(home)
+
+    def weight(homes: list[Element]) -> int:
+        sizes = [sum(len(lines[index].text) for index in members[home]) for home in homes]
+        size = max(sizes) if all(_is_signed(home, lines) for home in homes) else sum(sizes)
+        return size * (_HEADLINE_WEIGHT if lead_home in homes else 1)
+
+    return max(kinds.values(), key=weight)
+
+
+def _other_parts(
+    lines: list[Line], part: Element, headline: int, is_text: np.ndarray
+) -> list[Element]:
+    """If a part stands beside the headline, all parts of prose there, such as summary and body."""
+    story = lines[headline].block.container
+
+    def is_in_story(home: Element) -> bool:
+        return home is story or (home.parent is not None and home.parent.container is story)
+
+    if story.parent is None or not is_in_story(part):
+        return []
+    below = (lines[index] for index in range(headline + 1, story.end) if is_text[index])
+    prose = (line for line in below if len(line.text) > _SHORT_LINE)
+    return [
+        home
+        for home in filter(is_in_story, dict.fromkeys(map(_home, prose)))
+        if home is story
+        or (is_text[home.first : home.end].mean() > 0.5 and not _is_signed(home, lines))
+    ]
+
+
+def _inserts(lines: list[Line], start: int, end: int, homes: list[Element]) -> list[Element]:
+    """The boxes in an article of paragraphs that are no part of it, though no markup says so.
+
+    An advert is a lone line with a link, outside any paragraph. A thread is a box at the article's
+    end, whose paragraphs are all in signed posts.
+    """
+    paragraphs = [line.block for line in lines[start:end] if line.block.tag == "p"]
+    posts = {p.container for p in paragraphs if _is_signed(p.container, lines)}.difference(homes)
+    own = [paragraph for paragraph in paragraphs if paragraph.container not in posts]
+    if not own:
+        return []
+    linked = (line.block for line in lines[start : own[-1].end] if line.n_linked)
+    adverts = [box for box in linked if box.tag == "div" and box.end - box.first == 1]
+    threads = [box for box in {post.parent for post in posts} if box and box.first >= own[-1].end]
+    return threads + (adverts if len(adverts) < len(own) else [])
+
+
+def _is_signed(home: Element, lines: list[Line]) -> bool:
+    """Whether an element opens, as a reader's post does, with a short line that is no prose."""
+    opening = lines[home.first]
+    is_byline = len(opening.text) <= _SHORT_LINE and opening.block.tag in _BYLINE_TAGS
+    return is_byline and home.end - home.first > 1
 
 
 def _home(line: Line) -> Element:

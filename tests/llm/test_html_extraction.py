@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from gridsheaf.llm import extract_main_text, queries
 from gridsheaf.llm.kernels.tag_ratios import cluster_threshold, main_text, smooth
+from tests.llm.layouts import STYLES, RandomPage
 from tests.llm.support import documents, prose
 from tests.support.session import data_folder
 
@@ -51,6 +52,12 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(page, 1.5) == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_articles_are_found_among_summaries_adverts_and_comments(style):
+    pages = [RandomPage(seed, style) for seed in range(1_000, 1_200)]
+    assert sum(main_text(page.html, 1.5) == " ".join(page.blocks) for page in pages) >= 196
+
+
 def test_references_are_decoded_and_inline_tags_split_no_word():
     page = "<p> a&amp;b &#233;\n\t&lt;i&gt; un<b>bro</b>ken <a href=x>link</a> text </p>"
     assert main_text(page, 1.5) == "a&b é <i> unbroken link text"
