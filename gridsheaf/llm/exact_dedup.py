@@ -24,7 +24,11 @@ _SALT = "pmod(xxhash64(id), ceil(sqrt(group_size / 64)))"
 
 
 def exact_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", first_digit: int = 64
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    first_digit: int = 64,
+    digest_column: str | None = None,
 ) -> DataFrame:
     """For each document, the id, ``keep_id``, ``group_size`` and ``kept``.
 
@@ -35,14 +39,17 @@ def exact_copies(
 
     Args:
         first_digit: how many bytes the first pass looks at. The result does not depend on it.
+        digest_column: the name of a further column with the SHA-256 of each text, if one is wanted.
     """
     texts = identified_texts(docs, id_column, text_column)
-    found = texts.select("id").join(measured(_copies(texts, first_digit)), "id", "left")
+    digested = texts.selectExpr("id", "sha2(coalesce(text, ''), 256) AS digest")
+    found = digested.join(measured(_copies(texts, first_digit)), "id", "left")
     return found.select(
         F.col("id").alias(id_column),
         F.expr("coalesce(keep_id, id) AS keep_id"),
         F.expr("coalesce(group_size, 1) AS group_size"),
         F.expr("coalesce(keep_id = id, true) AS kept"),
+        *([F.col("digest").alias(digest_column)] if digest_column else []),
     )
 
 

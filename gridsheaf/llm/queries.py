@@ -52,9 +52,7 @@ def edit_distance_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of it that stays, and a digest of its text."""
-    docs = read_table(spark, folder, "documents")
-    digests = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS text_sha256")
-    return exact_copies(docs).join(digests.hint("merge"), "doc_id")
+    return exact_copies(read_table(spark, folder, "documents"), digest_column="text_sha256")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

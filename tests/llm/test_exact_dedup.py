@@ -2,10 +2,11 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
-from gridsheaf.llm import drop_exact_copies, exact_copies
+from gridsheaf.llm import drop_exact_copies, exact_copies, queries
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support.session import NO_BROADCASTS, changed_settings
 
@@ -45,5 +46,14 @@ def test_repeated_and_missing_ids(spark):
     assert left == [(2, "a"), (3, "b"), (4, None), (None, "a")]
 
 
+def test_the_job_gives_each_document_once_with_the_digest_of_its_text(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, None), (None, "c")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.exact_copy_groups(spark, str(tmp_path))
+    texts = {1: b"a", 2: b"b", 3: b"", None: b"c"}
+    assert found.count() == len(texts)
+    assert by_id(found, "text_sha256") == {n: sha256(text).hexdigest() for n, text in texts.items()}
+
+
 def test_an_empty_table_has_no_copies(spark):
     assert exact_copies(documents(spark, [])).collect() == []
