@@ -51,7 +51,7 @@ class IncrementalLoad:
         new_paths = lookup_side(paths.join(self.ledger(), "path", "left_anti"))
         if new_paths.isEmpty():
             return None
-        version = self._versions.next_version()
+        version = self._versions.claim()
         folder, stamp = self._versions.folder(version), f"{run_no:d} AS run_no"
         if not isinstance(archives, FileSource):
             archives = BinarySource(_in_files_with(archives, new_paths))

@@ -4,7 +4,7 @@ Overwriting a Parquet folder first deletes it, so a job that stops halfway destr
 each write goes to a new numbered folder, and counts only once a small commit file names it::
 
     unit_output/
-        _commits/000001.json
+        _commits/000001.json                             and a claim for each number taken
         _commits/000003.json
         table_version=1/trading_day=2025-03-01/part-...
         table_version=2/...                              a stopped write, never read
@@ -38,11 +38,16 @@ _NO_TABLE = {"live": {}, "intact": []}
 
 
 class Versions:
-    """The numbered folders below a path, and the record of which of them count."""
+    """The numbered folders below a path, and the record of which of them count.
+
+    Writes claim their numbers one after another. So the history is listed once, and from then on
+    it is enough to look for the next claim, however long a stream has been writing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self._log = Folder(spark, self.root.child("_commits"))
+        self._last_taken = self._last_committed = 0
 
     def written(self) -> list[int]:
         """The versions that have a folder, committed or not."""
@@ -51,12 +56,25 @@ class Versions:
 
     def committed(self) -> list[int]:
         """The versions that count, oldest first."""
-        names = [name for name in self._log.names() if name.endswith(".json")]
-        return sorted(int(name.removesuffix(".json")) for name in names)
-
-    def next_version(self) -> int:
-        """A number that no earlier write has used."""
-        return max([0, *self.written(), *self.committed()]) + 1
+        return self._logged("json")
+
+    def latest(self) -> int | None:
+        """The newest version that counts, if there is one."""
+        if not self._is_logged(self._last_committed, "json"):
+            self._last_committed = max(self.committed(), default=0)
+            self._last_taken = max([self._last_committed, *self.written(), *self._logged("claim")])
+        while self._is_logged(self._last_taken + 1, "claim"):
+            self._last_taken += 1
+        newer = range(self._last_taken, self._last_committed, -1)
+        counting = (version for version in newer if self._is_logged(version, "json"))
+        self._last_committed = next(counting, self._last_committed)
+        return self._last_committed or None
+
+    def claim(self) -> int:
+        """Take a number that no earlier write has used."""
+        self.latest()
+        self._log.publish_text(f"{self._last_taken + 1:06d}.claim", "")
+        return self._last_taken + 1
 
     def folder(self, version: int) -> str:
         """Where a version's files lie."""
@@ -70,6 +88,13 @@ class Versions:
         """What was recorded with a commit."""
         return json.loads(self._log.read_text(f"{version:06d}.json"))
 
+    def _logged(self, suffix: str) -> list[int]:
+        entries = (name.partition(".") for name in self._log.names())
+        return sorted(int(number) for number, _, kind in entries if kind == suffix)
+
+    def _is_logged(self, version: int, suffix: str) -> bool:
+        return self._log.size_of(f"{version:06d}.{suffix}") is not None
+
 
 class Table:
     """A stored table, optionally partitioned by one non-null column of days or small numbers.
@@ -137,7 +162,7 @@ class Table:
 
     def is_last_written(self) -> str:
         """A SQL condition on the rows of a partitioned table: the last write replaced theirs."""
-        version = self._versions.committed()[-1]
+        version = self._versions.latest()
         live = self._versions.details(version)["live"]
         values = [name.partition("=")[2] for name in live if live[name] == version]
         listed = ", ".join(map(string_literal, values))
@@ -145,16 +170,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of stopped or wholly replaced writes from before the last commit."""
-        committed = self._versions.committed()
-        if not committed:
+        if (last := self._versions.latest()) is None:
             return []
-        live = set(self._versions.details(committed[-1])["live"].values())
-        older = [version for version in self._versions.written() if version < committed[-1]]
+        live = set(self._versions.details(last)["live"].values())
+        older = [version for version in self._versions.written() if version < last]
         return [self._versions.folder(version) for version in older if version not in live]
 
     def _latest(self) -> dict[str, Any] | None:
-        committed = self._versions.committed()
-        return self._versions.details(committed[-1]) if committed else None
+        version = self._versions.latest()
+        return None if version is None else self._versions.details(version)
 
     def _live_folders(self, commit: dict[str, Any]) -> Iterator[str]:
         """The versions of which nothing has been replaced, and the live partitions of the rest."""
@@ -171,7 +195,7 @@ class Table:
         self, rows: DataFrame, before: dict[str, Any], batch_id: int | None, **options: str
     ) -> None:
         """Write a version and commit it, with the version in which each partition now lives."""
-        version = self._versions.next_version()
+        version = self._versions.claim()
         folder = self._versions.folder(version)
         if self.partition_by is None:
             rows.write.options(**options).parquet(folder)

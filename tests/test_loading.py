@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridsheaf import ChunkLimits, ChunkSource, RowSource, Table, get_report, open_files
+from gridsheaf.filesystem import Folder
 from gridsheaf.loading import conversion, queries, screening, splitting
 from gridsheaf.loading.incremental import IncrementalLoad
 from gridsheaf.loading.registrations import merge_snapshots
+from gridsheaf.loading.tables import Versions
 from gridsheaf.loading.unit_output import UnitOutput
 from gridsheaf.reports.cells import named_cells
 from gridsheaf.sources.binary import CONTENT_SCHEMA
@@ -62,6 +64,18 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     assert f"file:{tmp_path}/t [1]/table_version=1" in table.unused_folders()
 
 
+def test_an_open_table_follows_later_writes_without_listing_them(spark, tmp_path, monkeypatch):
+    writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    writer.replace(spark.range(1), batch_id=0)
+    assert writer.exists() and reader.exists()
+    stopped = Versions(spark, str(tmp_path)).claim()
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"listed {folder.path}"))
+    for batch_id in (1, 2):
+        writer.replace(spark.range(batch_id + 1), batch_id)
+    assert reader.has_batch(2) and reader.read().count() == 3
+    assert not (tmp_path / f"table_version={stopped}").exists()
+
+
 def test_a_load_stores_days_and_sets_keyless_rows_aside(spark, output, tmp_path):
     rows = [("A", 1, 10), ("B", 1, 20), ("A", 2, 30)]
     assert_rows(stored(output), [(*row, "inserted") for row in rows])
