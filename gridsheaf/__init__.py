@@ -12,6 +12,7 @@ from gridsheaf.reports.views import (
     register_typing_functions,
 )
 from gridsheaf.session import build_session
+from gridsheaf.sources.announced import announce_files, watch_announced
 from gridsheaf.sources.base import CombinedSource, FileSource, ReportSource
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.chunks import ChunkLimits, ChunkSource, to_chunks
@@ -34,6 +35,7 @@ __all__ = [
     "ReportSource",
     "RowSource",
     "Table",
+    "announce_files",
     "build_session",
     "current_rows",
     "discover_reports",
@@ -47,5 +49,6 @@ __all__ = [
     "register_typing_functions",
     "scratch_scope",
     "to_chunks",
+    "watch_announced",
     "watch_files",
 ]

@@ -125,7 +125,7 @@ def watch_files(spark: SparkSession, folder: str, names: str = "*", **options: s
 
     Files may have any size, but must appear whole. Spark's file stream takes a name that starts
     with ``_`` or ``.`` for that of a download in progress, and waits until the file is renamed.
-    ``options`` go to that stream.
+    Where such names are final, use ``watch_announced``. ``options`` go to the file stream.
     """
     top = Folder(spark, folder)
     if not top.exists():

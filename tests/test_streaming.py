@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from gridsheaf import RowSource, get_report, watch_files
+from gridsheaf import RowSource, announce_files, get_report, watch_announced, watch_files
 from gridsheaf.definitions import definition_of, ready_made_queries
 from gridsheaf.plans import partitioning
 from gridsheaf.sources.landing import Landing
@@ -80,6 +80,20 @@ def test_watched_files_may_have_any_suffix_and_be_larger_than_a_binary_value(spa
     assert_rows(rows.groupBy("path").count(), [(path, 99) for path in files])
 
 
+def test_announced_files_are_streamed_once_whatever_their_names(spark, tmp_path):
+    folder, ledger, target = tmp_path / "in [1]", str(tmp_path / "ledger [1]"), tmp_path / "target"
+    lines, landed = report_file("I,T,S,1,X", "D,T,S,1,1"), []
+    for names in (["a.CSV", "_b.CSV", ".c.zip"], ["_d/e.csv"], []):
+        write_files(folder, dict.fromkeys(names, lines))
+        assert announce_files(spark, str(folder), ledger, batch_bytes=1) == len(names)
+        watched = watch_announced(spark, str(folder), ledger)
+        rows = ingest.ingest_archives(watched, str(target)).finish()
+        landed += names
+        assert_rows(rows.select("path", "datarow"), [(name, ["1"]) for name in landed])
+    with pytest.raises(ValueError, match="outside"):
+        announce_files(spark, str(folder), str(folder / "_ledger"))
+
+
 def test_a_late_arrival_joins_two_bursts_across_midnight(spark, tmp_path):
     times = [datetime(2025, 3, 1, 23, 45), datetime(2025, 3, 2, 0, 15), datetime(2025, 3, 2)]
     notices = [(number, "feed/file", time) for number, time in enumerate(times)]
