@@ -28,9 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Deal a stored table out over the cores if it has fewer splits than there are cores."""
+    """Deal a stored table out over the cores if its rows would leave half of them idle.
+
+    Splits do not tell: all rows of a Parquet row group go to one task. So where files are few, the
+    tasks that get rows are counted, which reads no column.
+    """
     cores = n_cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, id_column)
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    n_busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * n_busy > cores else scan.repartition(cores, id_column)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
