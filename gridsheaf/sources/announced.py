@@ -7,6 +7,7 @@ follow that ledger instead of the folder, and their tasks open the files by path
 import math
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
@@ -19,6 +20,8 @@ from gridsheaf.sources.listing import list_files, open_store
 
 _LEDGER_SCHEMA = "path string, size bigint"
 _TASKS_PER_CORE = 2
+# Counts for each file beside its size, so that batches of tiny or empty files are bounded too.
+_OPENING_BYTES = 16 << 10
 
 
 def announce_files(
@@ -45,8 +48,12 @@ def announce_files(
         new = checkpoint(new.join(known, "path", "left_anti"))
     n_files, n_bytes = measure(new, n_files="count(*)", n_bytes="coalesce(sum(size), 0)")
     if n_files or not is_started:
-        n_batches = max(1, min(n_files, math.ceil(n_bytes / batch_bytes)))
-        new.repartition(n_batches).write.parquet(stored.path, mode="append")
+        work = n_bytes + n_files * _OPENING_BYTES
+        n_batches = max(1, min(n_files, math.ceil(work / batch_bytes)))
+        # Large files tend to have neighbouring names, so names are mixed before they are cut.
+        mixed = new.coalesce(n_batches).sortWithinPartitions(F.xxhash64("path"))
+        writer = mixed.write.option("maxRecordsPerFile", math.ceil(n_files / n_batches))
+        writer.parquet(stored.path, mode="append")
     return n_files
 
 

@@ -94,6 +94,16 @@ def test_announced_files_are_streamed_once_whatever_their_names(spark, tmp_path)
         announce_files(spark, str(folder), str(folder / "_ledger"))
 
 
+def test_many_empty_files_are_announced_in_bounded_batches(spark, tmp_path):
+    folder, ledger = tmp_path / "download", str(tmp_path / "ledger")
+    folder.mkdir()
+    for number in range(1000):
+        (folder / f"{number}.CSV").touch()
+    assert announce_files(spark, str(folder), ledger, batch_bytes=1 << 20) == 1000
+    batches = spark.read.parquet(ledger).groupBy("_metadata.file_name").count().collect()
+    assert max(n for _, n in batches) <= 64 and sum(n for _, n in batches) == 1000
+
+
 def test_a_late_arrival_joins_two_bursts_across_midnight(spark, tmp_path):
     times = [datetime(2025, 3, 1, 23, 45), datetime(2025, 3, 2, 0, 15), datetime(2025, 3, 2)]
     notices = [(number, "feed/file", time) for number, time in enumerate(times)]
