@@ -1,4 +1,4 @@
-"""The command line: look into a download, query it, check it or convert it.
+"""The command line: look into a download, query it, check it, convert it or load it.
 
 Run ``python -m gridsheaf --help``. On a cluster, pass ``gridsheaf/__main__.py`` to
 ``spark-submit``.
@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.definitions import ready_made_queries
-from gridsheaf.loading import conversion, splitting
+from gridsheaf.loading import conversion, incremental, splitting
 from gridsheaf.quality.files import audit_files, check_files
 from gridsheaf.reports.flatten import ReportNotFound, get_report
 from gridsheaf.reports.inventory import reports_found
@@ -20,6 +20,7 @@ from gridsheaf.session import build_session
 from gridsheaf.sources.base import FileSource
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from gridsheaf.sources.files import open_files
+from gridsheaf.streaming.ingest import follow_folder
 
 Arguments = argparse.Namespace
 
@@ -86,6 +87,16 @@ def convert(spark: SparkSession, args: Arguments) -> DataFrame:
     return conversion.converted_volume(spark, tables)
 
 
+def load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the rows of the files that no earlier run took to a table, all or none."""
+    return incremental.load_new_files(_source(spark, args), args.target)
+
+
+def follow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stream the rows of the files that have landed in a folder to a table, batch by batch."""
+    return follow_folder(spark, args.folder, args.target, args.pattern)
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a landing area."""
     return ready_made_queries()[args.query](spark, args.folder)
@@ -134,6 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("target", help="the new folder for the pieces")
     sub.add_argument("--rows", type=int, default=ChunkLimits.max_rows, help="most rows in a piece")
     add_reader(convert).add_argument("target", help="the folder for the tables")
+    add_reader(load, filters=False).add_argument("target", help="the folder of the table")
+    sub = add(follow)
+    sub.add_argument("folder", help="the download folder")
+    sub.add_argument("target", help="the folder for the table and the stream's progress")
+    sub.add_argument("--pattern", default="**", help="a glob pattern for the files to take")
     sub = add(run)
     sub.add_argument("query", choices=sorted(ready_made_queries()), metavar="query")
     sub.add_argument("folder", help="the landing area")

@@ -9,7 +9,7 @@ from gridsheaf import globs
 from gridsheaf.functions.values import string_literal
 from gridsheaf.loading.tables import Versions
 from gridsheaf.plans.joins import lookup_side
-from gridsheaf.plans.projections import collect_at_most, local_frame
+from gridsheaf.plans.projections import collect_at_most, local_frame, measure
 from gridsheaf.sources.base import FileSource, with_row_counts
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.rows import ROW_DESCRIPTION, ROW_SCHEMA
@@ -83,6 +83,17 @@ class IncrementalLoad:
         return self._spark.read.schema(schema).parquet(*paths)
 
 
+def load_new_files(files: FileSource, target: str) -> DataFrame:
+    """Run the next load into ``target``, and give the ``path``, ``run_no`` and ``n_rows`` of all.
+
+    Files that an earlier run took are listed, but not opened. They are known by their path, so a
+    corrected file needs a new name. Runs count from 1; one that finds nothing new does not count.
+    """
+    load = IncrementalLoad(files.spark, target)
+    load.run(files, measure(load.ledger(), last="coalesce(max(run_no), 0)").last + 1)
+    return load.summary()
+
+
 def _in_files_with(table: DataFrame, paths: DataFrame) -> DataFrame:
     """Narrow a scan to those of its Parquet files that hold any of some paths.
 

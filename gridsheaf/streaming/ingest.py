@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.market_time import time_bucket, utc_date
 from gridsheaf.functions.records import declared_count, fields, record_kind
@@ -13,6 +13,7 @@ from gridsheaf.operators.series import daily_runs, join_runs
 from gridsheaf.plans.projections import named
 from gridsheaf.quality.deliveries import FEED
 from gridsheaf.quality.files import COMPLETENESS
+from gridsheaf.sources.announced import announce_files, watch_announced
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.rows import ROW_DESCRIPTION
 from gridsheaf.streaming.live import (
@@ -43,6 +44,17 @@ def ingest_archives(
     return append_to_files(source.rows(*ROW_DESCRIPTION), target, "rows", every)
 
 
+def follow_folder(spark: SparkSession, folder: str, target: str, pattern: str = "**") -> DataFrame:
+    """Stream the files that have landed since the last call on ``target``, and give all rows.
+
+    Plain and zipped files of any name and size count, each once. A backlog comes in batches of
+    bounded size, and a call that was stopped goes on after the last whole batch.
+    """
+    ledger = f"{target}/ledger"
+    announce_files(spark, folder, ledger, pattern)
+    return ingest_archives(watch_announced(spark, folder, ledger), target).finish()
+
+
 def track_completion(lines: DataFrame, target: str, every: str | None = None) -> LiveTable:
     """Keep each file's ``status`` as its lines come in, in any order and over any batches.
 

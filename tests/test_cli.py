@@ -43,6 +43,31 @@ def test_a_command_writes_its_result(spark, folder, tmp_path, command, columns,
     assert_rows(spark.read.parquet(output).selectExpr(*columns.split()), expected)
 
 
+def test_a_load_takes_new_files_without_opening_old_ones(spark, folder, tmp_path):
+    def loaded(output):
+        command = ["load", "**", str(tmp_path / "table"), "--base-path", folder]
+        assert main([*command, "--output", str(tmp_path / output)]) == 0
+        return spark.read.parquet(str(tmp_path / output)).select("path", "run_no", "n_rows")
+
+    first = [("a.CSV", 1, 3), ("b.zip", 1, 3)]
+    assert_rows(loaded("first"), first)
+    assert_rows(loaded("idle"), first)
+    write_files(tmp_path / "download", {"a.CSV": LINES[:3], "_late/.c.csv": LINES[:3]})
+    assert_rows(loaded("second"), [*first, ("_late/.c.csv", 2, 1)])
+
+
+def test_following_a_folder_takes_each_file_once(spark, folder, tmp_path):
+    def followed(output, *options):
+        command = ["follow", folder, str(tmp_path / "table"), *options]
+        assert main([*command, "--output", str(tmp_path / output)]) == 0
+        return spark.read.parquet(str(tmp_path / output)).groupBy("path").count()
+
+    assert_rows(followed("none", "--pattern=*.txt"), [])
+    assert_rows(followed("archives", "--pattern=*.zip"), [("b.zip", 3)])
+    write_files(tmp_path / "download", {"_late/.c.csv": LINES[:3]})
+    assert_rows(followed("all"), [("a.CSV", 3), ("b.zip", 3), ("_late/.c.csv", 1)])
+
+
 def test_a_ready_made_query_is_shown(capsys):
     assert main(["run", "list_reports", data_folder("sf0.001")]) == 0
     assert "UNIT_SOLUTION" in capsys.readouterr().out
