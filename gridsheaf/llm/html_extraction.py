@@ -19,8 +19,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or all furniture gives an empty text. Broken markup is read as far as it goes,
-    and pages of any length or depth whole. Every row stays, repeated ones too. Of two regions with
-    equal weight, the first wins. An empty table gives an empty result.
+    and pages of any length or depth whole. As in a browser, a tag or comment that never ends shows
+    nothing. Every row stays, repeated ones too. Of two regions with equal weight, the first wins.
+    An empty table gives an empty result.
 
     Args:
         sigma: the width of the Gaussian, in lines.

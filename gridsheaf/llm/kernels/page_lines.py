@@ -32,6 +32,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--[!\s]*+>|\Z))", re.DOTALL)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # The open elements that a start tag ends, beside the paragraph that any block ends.
 _ENDS = {
     "li": ("li",),
@@ -119,7 +121,17 @@ class _LineReader(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip a comment as browsers do: ``<!-->`` is whole, and an open one ends with the page."""
+        return _COMMENT.match(self.rawdata, i).end()
+
     def close(self) -> None:
+        """End the page, and drop a tag that it leaves unfinished.
+
+        The base class may give such a tag as text, and search to the end again from each ``<``.
+        """
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._current.parent is not None:
             self._close(self._current.tag)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -63,6 +64,29 @@ def test_references_are_decoded_and_inline_tags_split_no_word():
     assert main_text(page, 1.5) == "a&b é <i> unbroken link text"
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<p>kept <a href="http://cut', "kept"),
+        ("<p>kept</p", "kept"),
+        ("<p>kept</p><!-- an open comment <p>draft</p>", "kept"),
+        ("<!--><p>kept</p>", "kept"),
+        ("<!-- note --!><p>kept</p>", "kept"),
+        ("<p>1 < 2 <", "1 < 2 <"),
+        ("<p>R&D &amp", "R&D &"),
+    ],
+)
+def test_unfinished_markup_is_no_text(page, expected):
+    assert main_text(page, 1.5) == expected
+
+
+@pytest.mark.parametrize("opening", ["<a ", '<a x=">" ', "<!--", "<!--x>", "</", "<?", "<!["])
+def test_a_flood_of_unfinished_markup_does_not_stall_a_task(opening):
+    started = time.process_time()
+    assert main_text("<p>kept</p>" + opening * 30_000, 1.5) == "kept"
+    assert time.process_time() - started < 3
+
+
 def test_smoothing_and_clustering():
     assert smooth(np.full(5, 3.0), 2) == pytest.approx(3)
     peak = smooth(np.eye(21)[10], 1)
