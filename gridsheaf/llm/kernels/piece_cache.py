@@ -27,9 +27,21 @@ class PieceCache:
         """The ids of each piece."""
         if self._pieces.nbytes + self._ids.nbytes > self._most_bytes:
             self._pieces = self._ids = pa.array([], pa.binary())
-        n_known = len(self._pieces)
-        # A dictionary lists values as they first come, so the known pieces keep their numbers.
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[n_known:])])
-        return self._ids.take(coded.indices[n_known:])
+        coded = pc.dictionary_encode(pieces)
+        slots = self._slots_of(coded.dictionary)
+        return self._ids.take(slots).take(coded.indices)
+
+    def _slots_of(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Where each of some distinct pieces is held, once the new ones have been added.
+
+        The known pieces are looked up among these, so no hash table grows with the cache.
+        """
+        places = pc.index_in(self._pieces, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._pieces) + np.arange(len(new))
+        new_pieces = distinct.take(new)
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new_pieces)])
+        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+        return slots

@@ -65,6 +65,17 @@ def test_the_cache_encodes_a_piece_once_until_it_is_full():
     assert asked == [b"a", b"b", b"c", b"a"]
 
 
+@given(st.lists(st.lists(st.binary(max_size=2), max_size=20), max_size=8), st.integers(0, 300))
+@settings(deadline=None)
+def test_no_result_depends_on_what_the_cache_holds(calls, most_bytes):
+    def doubled(pieces):
+        return pa.array([piece * 2 for piece in pieces.to_pylist()], pa.binary())
+
+    cache = PieceCache(doubled, most_bytes)
+    for pieces in (pa.array(call, pa.binary()) for call in calls):
+        assert cache.encode(pieces) == doubled(pieces)
+
+
 def test_sample_corpus_matches_tiktoken_and_is_encoded_once(spark):
     result = queries.token_round_trip(spark, data_folder("sf0.01"))
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == {
