@@ -2,7 +2,9 @@
 
 Shared random walks over the characters turn edit distance into Hamming distance. A fingerprint
 samples each walk at steps spread over its whole length. Bands of sampled bytes find candidates,
-and the true edit distance verifies them.
+but walks are slow to meet again after a long insertion. Groups must miss no pair, so they take
+their candidates from pieces of text that the edits cannot all have touched, and the true edit
+distance verifies them.
 """
 
 from dataclasses import dataclass
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 
 from gridsheaf.llm.frames import identified_texts, readable, with_computed
 from gridsheaf.llm.kernels.arrays import random_bits
+from gridsheaf.llm.kernels.edit_pieces import PIECES_SCHEMA, bucket_batches, piece_batches
 from gridsheaf.llm.kernels.edit_walks import fingerprint_batches, link_by_edits
 from gridsheaf.llm.linking import connected_groups
 from gridsheaf.plans.joins import measured
-from gridsheaf.plans.scratch import scratch_scope, scratch_table
+from gridsheaf.plans.projections import named
+from gridsheaf.plans.scratch import WIDE_ROW_OPTIONS, checkpoint, scratch_scope, scratch_table
 
 # Edit distances are worked out pair by pair, so tiles are kept small.
 _TILE_BYTES = 256 << 10
@@ -87,31 +91,54 @@ def with_fingerprint(
 def edit_groups(
     docs: DataFrame,
     edit_share: float = 0.01,
-    embedding: EditEmbedding = EditEmbedding(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For each document, the id, ``component_id`` (the least id that links lead to) and ``kept``.
 
-    Two documents are linked if they share a band, and their edit distance is at most ``edit_share``
-    of the longer one's characters. So every link is true, and equal texts, null and empty ones
-    among them, are always linked; the chance of a miss grows with the number of edits. Rows that
-    share an id are one document, and a row without an id is linked with nothing. Other columns are
-    ignored. An empty table gives an empty result.
+    Two documents are linked exactly if their edit distance is at most ``edit_share`` of the longer
+    one's characters. So equal texts, null and empty ones among them, are always linked. The larger
+    the share, the more unrelated texts have to be compared. Rows that share an id are one document,
+    and a row without an id is linked with nothing. Other columns are ignored. An empty table gives
+    an empty result.
     """
     texts = identified_texts(docs, id_column, text_column)
-    sketches = with_fingerprint(texts.where("id IS NOT NULL"), embedding).select(
+    comparable = texts.where("id IS NOT NULL")
+    sample = partial(piece_batches, edit_share=edit_share)
+    sampled = with_computed(comparable, readable("text"), sample, PIECES_SCHEMA).select(
         "id",
         F.octet_length(readable("text")).alias("n_bytes"),
         F.unhex(F.sha2(readable("text"), 256)).alias("digest"),
-        embedding.bands("fingerprint").alias("bands"),
+        "n_chars",
+        "keys",
+        "starts",
     )
     verify = partial(link_by_edits, edit_share=edit_share)
     with scratch_scope(docs.sparkSession):
-        groups = connected_groups(scratch_table(sketches, "sketches"), texts, verify, _TILE_BYTES)
+        with scratch_scope(docs.sparkSession) as scope:
+            stored = scratch_table(sampled, "pieces", **WIDE_ROW_OPTIONS)
+            sketches = scope.keep(_with_piece_buckets(stored, edit_share), "sketches")
+        groups = connected_groups(sketches, texts, verify, _TILE_BYTES)
     found = texts.select("id").join(measured(groups), "id", "left")
     return found.select(
         F.col("id").alias(id_column),
         F.expr("coalesce(component, id) AS component_id"),
         F.expr("coalesce(component = id, true) AS kept"),
     )
+
+
+def _with_piece_buckets(sampled: DataFrame, edit_share: float) -> DataFrame:
+    """Sketches whose ``bands`` are the buckets of each text's rarest pieces."""
+    held = sampled.selectExpr("explode(array_distinct(keys)) AS key")
+    counts = held.groupBy("key").agg(*named(n="count(*)")).where("n > 1")
+    shared = (
+        sampled.selectExpr("id", "posexplode(keys) AS (place, key)")
+        .join(checkpoint(counts, free_shuffles=True).hint("merge"), "key")
+        .groupBy("id")
+        .agg(*named(shared="collect_list(struct(place, n))"))
+    )
+    counted = sampled.join(checkpoint(shared, free_shuffles=True).hint("merge"), "id", "left")
+    pieces = F.struct("n_chars", "keys", "starts", "shared")
+    choose = partial(bucket_batches, edit_share=edit_share)
+    chosen = with_computed(counted, pieces, choose, "buckets array<bigint>")
+    return chosen.selectExpr("id", "n_bytes", "digest", "buckets AS bands")

@@ -7,7 +7,6 @@ two texts drift until they stand on the same character at the same step, and agr
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -130,20 +129,22 @@ def within_edits(first: str, second: str, most: int) -> bool:
 
     Follows the furthest point on each diagonal (Ukkonen, 1985), so equal stretches cost little.
     """
-    goal = len(second) - len(first)
-    furthest = {0: -1}
+    n_first, n_second = len(first), len(second)
+    if abs(goal := n_second - n_first) > most:
+        return False
+    # Negative diagonals are counted from the end of the list.
+    furthest = [-1] + [-2] * (2 * most + 2)
     for edits in range(most + 1):
-        before, furthest, spare = furthest, {}, most - edits
-        lowest, highest = max(-edits, goal - spare), min(edits, goal + spare)
-        for diagonal in range(max(lowest, -len(first)), min(highest, len(second)) + 1):
-            row = max(
-                before.get(diagonal, -2) + 1,
-                before.get(diagonal + 1, -2) + 1,
-                before.get(diagonal - 1, -2),
-            )
-            row = min(row, len(first), len(second) - diagonal)
-            furthest[diagonal] = row + _common_run(first, row, second, row + diagonal)
-        if furthest.get(goal) == len(first):
+        before, furthest, spare = furthest, [-2] * len(furthest), most - edits
+        lowest, highest = max(-edits, goal - spare, -n_first), min(edits, goal + spare, n_second)
+        for diagonal in range(lowest, highest + 1):
+            row = max(before[diagonal] + 1, before[diagonal + 1] + 1, before[diagonal - 1])
+            if row >= n_first or row + diagonal >= n_second:
+                row = min(n_first, n_second - diagonal)
+            elif first[row] == second[row + diagonal]:
+                row += _common_run(first, row, second, row + diagonal)
+            furthest[diagonal] = row
+        if furthest[goal] == n_first:
             return True
     return False
 
@@ -160,20 +161,30 @@ def _common_run(first: str, at_first: int, second: str, at_second: int) -> int:
 
 
 def link_by_edits(texts: pa.Array, groups: np.ndarray, edit_share: float) -> np.ndarray:
-    """Merge the groups of texts whose edit distance is at most a share of the longer one."""
-    points, bounds = code_points(texts)
-    pairs = (points[:-1] * 31 + points[1:]) % 1024
-    profiles = [
-        np.bincount(pairs[start : max(start, end - 1)], minlength=1024)
-        for start, end in zip(bounds, bounds[1:])
-    ]
+    """Merge the groups of texts whose edit distance is at most a share of the longer one.
+
+    The likeliest pairs are tried first, since each link spares the other pairs of its two groups.
+    """
     strings, groups = texts.to_pylist(), groups.copy()
-    for a, b in combinations(range(len(strings)), 2):
-        most = int(edit_share * max(len(strings[a]), len(strings[b])))
-        if groups[a] == groups[b] or abs(len(strings[a]) - len(strings[b])) > most:
-            continue
-        # An edit removes at most two pairs of neighbouring characters and adds at most two.
-        may_be_near = np.abs(profiles[a] - profiles[b]).sum() <= 4 * most
-        if may_be_near and within_edits(strings[a], strings[b], most):
+    for _, a, b, most in sorted(_possible_pairs(texts, groups, edit_share)):
+        if groups[a] != groups[b] and within_edits(strings[a], strings[b], most):
             groups[groups == max(groups[a], groups[b])] = min(groups[a], groups[b])
     return groups
+
+
+def _possible_pairs(
+    texts: pa.Array, groups: np.ndarray, edit_share: float
+) -> Iterator[tuple[int, int, int, int]]:
+    """For texts of two groups that may be near: their unlikeness, numbers and allowed edits."""
+    points, bounds = code_points(texts)
+    pairs, lengths = (points[:-1] * 31 + points[1:]) % 1024, np.diff(bounds)
+    of_each = (pairs[start : max(start, end - 1)] for start, end in zip(bounds, bounds[1:]))
+    profiles = np.array([np.bincount(own, minlength=1024) for own in of_each], np.int32)
+    for b in range(1, len(texts)):
+        most = (edit_share * np.maximum(lengths[:b], lengths[b])).astype(np.int64)
+        others = np.flatnonzero((groups[:b] != groups[b]) & (abs(lengths[:b] - lengths[b]) <= most))
+        gaps = np.abs(profiles[others] - profiles[b]).sum(axis=1)
+        # An edit removes at most two pairs of neighbouring characters and adds at most two.
+        may_be_near = gaps <= 4 * most[others]
+        for gap, a in zip(gaps[may_be_near].tolist(), others[may_be_near].tolist()):
+            yield gap, a, b, int(most[a])

@@ -1,15 +1,18 @@
 """Fingerprints follow edit distance, and groups hold verified links only."""
 
 import random
-from itertools import groupby
+from collections import Counter
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridsheaf.llm import EditEmbedding, edit_groups, with_fingerprint
+from gridsheaf.llm.kernels.edit_pieces import EditPieces
 from gridsheaf.llm.kernels.edit_walks import EditWalks, link_by_edits, within_edits
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose
 
@@ -38,6 +41,16 @@ def likeness(texts, others):
     return (WALKS.fingerprints(pa.array(texts)) == WALKS.fingerprints(pa.array(others))).mean()
 
 
+def piece_buckets(texts, edit_share):
+    pieces = EditPieces(edit_share)
+    samples = [pieces.sample(text) for text in texts]
+    counts = Counter(key for keys, _ in samples for key in set(keys))
+    return [
+        set(pieces.buckets(len(text), keys, starts, np.array([counts[key] for key in keys])))
+        for text, (keys, starts) in zip(texts, samples)
+    ]
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 12))
 def test_the_bounded_distance_equals_the_full_table(first, second, most):
@@ -90,6 +103,46 @@ def test_groups_find_light_edits_and_link_nothing_else(spark):
     assert [found[key] for key in (300, 301, 302, None)] == [300, 300, 5, None]
 
 
+def test_groups_link_long_texts_right_up_to_the_share_and_no_further(spark):
+    # The texts and the damage done to them are made up for the test.
+    pairs = []
+    for n_chars in (2_000, 5_000, 20_000, 100_000):
+        for n_edits in (n_chars // 100, n_chars // 100 + 1):
+            head, body, strewn = (prose(len(pairs) + n, n_chars // 4)[:n_chars] for n in range(3))
+            block, marked = "#" * n_edits, list(strewn)
+            marked[40 : 90 * n_edits : 90] = block
+            is_near = n_edits <= n_chars // 100
+            pairs += [
+                (head[n_edits:], block + head[n_edits:], is_near),
+                (body[n_edits:], body[n_edits:1500] + block + body[1500:], is_near),
+                (strewn, "".join(marked), is_near),
+            ]
+    texts = [text for pair in pairs for text in pair[:2]]
+    found = by_id(edit_groups(documents(spark, enumerate(texts))), "component_id")
+    assert found == {n: n - n % 2 if pairs[n // 2][2] else n for n in range(len(texts))}
+
+
+@pytest.mark.parametrize("edit_share", [0.01, 0.05, 0.2, 1 / 3, 0.5, 1])
+def test_all_near_texts_share_the_bucket_of_a_piece(edit_share):
+    chance, n_near = random.Random(0), 0
+    for seed in range(150):
+        # Made-up texts, some of them periodic, with made-up damage.
+        whole = chance.choice([prose(seed, 200), prose(seed, 3) * 200, "x" * 900])
+        text = whole[: chance.randint(2, int(8 / edit_share))]
+        most = min(int(edit_share * len(text)) + 1, len(text) - 1)
+        texts = sorted({text, *(edited(text, seed + n, chance.randint(1, most)) for n in range(6))})
+        for (a, ours), (b, theirs) in combinations(zip(texts, piece_buckets(texts, edit_share)), 2):
+            if within_edits(a, b, int(edit_share * max(len(a), len(b)))):
+                n_near += 1
+                assert ours & theirs
+    assert n_near > 300
+
+
+def test_a_common_line_puts_no_texts_into_one_bucket():
+    texts = [f"{prose(0, 20)}\n{prose(seed, 120)}" for seed in range(1, 200)]
+    assert not any(piece_buckets(texts, 0.01))
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
     printed = with_fingerprint(documents(spark, rows))
