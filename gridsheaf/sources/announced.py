@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
 from gridsheaf.plans.partitioning import BYTES_PER_BATCH, n_cores
-from gridsheaf.plans.projections import local_frame, measure
+from gridsheaf.plans.projections import measure
 from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.sources.binary import BinarySource
 from gridsheaf.sources.byte_ranges import UnreadableFile
-from gridsheaf.sources.listing import list_files, open_store
+from gridsheaf.sources.listing import listing_frame, open_store
 
 _LEDGER_SCHEMA = "path string, size bigint"
 _TASKS_PER_CORE = 2
@@ -42,7 +42,7 @@ def announce_files(
     stored = Folder(spark, ledger)
     if stored.child("").startswith(Folder(spark, folder).child("")):
         raise ValueError(f"the ledger {stored.path} must lie outside the folder that it lists")
-    new = local_frame(spark, list_files(spark, pattern, folder).sizes.items(), _LEDGER_SCHEMA)
+    new = listing_frame(spark, pattern, folder)
     if is_started := stored.exists():
         known = spark.read.schema(_LEDGER_SCHEMA).parquet(globs.escape(stored.path))
         new = checkpoint(new.join(known, "path", "left_anti"))

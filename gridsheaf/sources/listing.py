@@ -1,30 +1,36 @@
 """Finds the files that a path or glob pattern names, and a way for tasks to open them.
 
 Spark's own listing is of no use here: it passes over empty files and names that start with ``_``
-or ``.``, and it descends into matched folders. Like Spark's, this listing is held where the job is
-planned, at one name and size for each matched file.
+or ``.``, and it descends into matched folders. Like Spark's, ``list_files`` is held where the job
+is planned, at one name and size for each matched file. ``listing_frame`` is made and kept by tasks.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import Accumulator, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsheaf import globs
 from gridsheaf.filesystem import Folder
+from gridsheaf.plans.partitioning import n_cores
+from gridsheaf.plans.projections import has_rows, local_frame
+from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.sources.byte_ranges import Store
 
 _log = logging.getLogger(__name__)
 
+_SCHEMA = "path string, size bigint"
 _FOLDERS_AT_ONCE = 16
 # Arrow's names for the settings of Hadoop's S3 connector.
 _S3_OPTIONS = {
@@ -52,15 +58,7 @@ class Listing(NamedTuple):
 
 def list_files(spark: SparkSession, pattern: str, base_path: str | None = None) -> Listing:
     """List a file, all files below a folder, or a pattern's matches. See ``open_files``."""
-    root = "" if base_path is None else Folder(spark, base_path).child("")
-    if root and not Folder(spark, root).exists():
-        raise FileNotFoundError(f"there is no folder {root}")
-    base, rest = globs.split_base(pattern)
-    if not globs.has_wildcards(rest) and Folder(spark, root + base + globs.unescape(rest)).exists():
-        base, rest = base + globs.unescape(rest), "**"
-    top = Folder(spark, root + base or ".")
-    prefix = top.child("").removeprefix(root)
-    store = open_store(spark, top, prefix) if top.exists() else None
+    top, prefix, store, rest = _locate(spark, pattern, base_path)
     if globs.has_wildcards(rest):
         sizes = dict(sorted(_walk(store or top, rest))) if top.exists() else {}
     elif (size := (store or top).size_of(globs.unescape(rest))) is not None:
@@ -70,6 +68,19 @@ def list_files(spark: SparkSession, pattern: str, base_path: str | None = None)
     return Listing(top, prefix, store, sizes)
 
 
+def listing_frame(spark: SparkSession, pattern: str, base_path: str | None = None) -> DataFrame:
+    """The ``path``, as results show it, and ``size`` of the files that ``list_files`` would find.
+
+    Tasks list the folders of each level, unless only Hadoop has a connector for the file system.
+    """
+    _, prefix, store, rest = _locate(spark, pattern, base_path)
+    if store is None or not globs.has_wildcards(rest):
+        files = local_frame(spark, list_files(spark, pattern, base_path).sizes.items(), _SCHEMA)
+    else:
+        files = _walk_in_tasks(spark, store, rest)
+    return files.withColumn("path", F.concat(F.lit(prefix), "path"))
+
+
 def bytes_read(spark: SparkSession) -> int:
     """How many bytes this application's tasks have read by path. Spark's metrics miss those."""
     return _meter(spark.sparkContext).value
@@ -80,19 +91,60 @@ def _meter(context: SparkContext) -> Accumulator:
     return context.accumulator(0)
 
 
+def _locate(
+    spark: SparkSession, pattern: str, base_path: str | None
+) -> tuple[Folder, str, Store | None, str]:
+    """The ``top``, ``prefix`` and ``store`` of a listing, and the pattern for the names below."""
+    root = "" if base_path is None else Folder(spark, base_path).child("")
+    if root and not Folder(spark, root).exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+    base, rest = globs.split_base(pattern)
+    if not globs.has_wildcards(rest) and Folder(spark, root + base + globs.unescape(rest)).exists():
+        base, rest = base + globs.unescape(rest), "**"
+    top = Folder(spark, root + base or ".")
+    prefix = top.child("").removeprefix(root)
+    store = open_store(spark, top, prefix) if top.exists() else None
+    return top, prefix, store, rest
+
+
+def _lister(top: Store | Folder, pattern: str) -> Callable[[str], list[tuple[str, int | None]]]:
+    """Gives the matching files of a folder and, without a size, the folders that can hold more."""
+    is_match, leads_on = globs.matcher(pattern), globs.matcher(*globs.folder_patterns(pattern))
+    return lambda folder: [
+        (f"{folder}{name}/" if size is None else folder + name, size)
+        for name, size in top.entries(folder)
+        if (leads_on if size is None else is_match)(folder + name)
+    ]
+
+
 def _walk(top: Store | Folder, pattern: str) -> Iterator[tuple[str, int]]:
     """The matching files, found level by level in only those folders that can lead to one."""
-    is_match, leads_on = globs.matcher(pattern), globs.matcher(*globs.folder_patterns(pattern))
-    level = [""]
+    entries, level = _lister(top, pattern), [""]
     with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
         while level:
-            listed, level = zip(level, pool.map(top.entries, level)), []
-            for folder, entries in listed:
-                for name, size in entries:
-                    if size is None and leads_on(folder + name):
-                        level.append(f"{folder}{name}/")
-                    elif size is not None and is_match(folder + name):
-                        yield folder + name, size
+            listed, level = pool.map(entries, level), []
+            for path, size in chain.from_iterable(listed):
+                if size is None:
+                    level.append(path)
+                else:
+                    yield path, size
+
+
+def _walk_in_tasks(spark: SparkSession, store: Store, pattern: str) -> DataFrame:
+    """The same walk with one job for each level, whose result is stored."""
+    entries = _lister(store, pattern)
+    entry_type = pa.struct([("path", pa.string()), ("size", pa.int64())])
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in filter(None, map(entries, batch["path"].to_pylist())):
+                yield pa.RecordBatch.from_struct_array(pa.array(found, entry_type))
+
+    files, level = local_frame(spark, [], _SCHEMA), local_frame(spark, [("", None)], _SCHEMA)
+    while has_rows(level):
+        listed = checkpoint(level.repartition(n_cores(spark)).mapInArrow(list_folders, _SCHEMA))
+        files, level = files.union(listed.where("size IS NOT NULL")), listed.where("size IS NULL")
+    return files
 
 
 def open_store(spark: SparkSession, top: Folder, prefix: str = "") -> Store | None:

@@ -1,5 +1,6 @@
 """Streams over several batches, with stops and replays in between."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from gridsheaf import RowSource, announce_files, get_report, watch_announced, watch_files
 from gridsheaf.definitions import definition_of, ready_made_queries
 from gridsheaf.plans import partitioning
+from gridsheaf.sources.byte_ranges import Store
 from gridsheaf.sources.landing import Landing
 from gridsheaf.sources.lines import LINE_SCHEMA
 from gridsheaf.streaming import ingest
@@ -104,6 +106,28 @@ def test_many_empty_files_are_announced_in_bounded_batches(spark, tmp_path):
     assert max(n for _, n in batches) <= 64 and sum(n for _, n in batches) == 1000
 
 
+def test_announced_folders_are_listed_by_tasks_only(spark, tmp_path, monkeypatch):
+    planner, entries = os.getpid(), Store.entries
+
+    def entries_in_a_task(store, subfolder):
+        assert os.getpid() != planner and subfolder != "other/"
+        return entries(store, subfolder)
+
+    wanted = {"a/_b.CSV": b"12", "a/.c/d/é [1].CSV": b""}
+    folder = write_files(tmp_path / "download", {**wanted, "a/e.txt": b"1", "other/f.CSV": b"1"})
+    monkeypatch.setattr(Store, "entries", entries_in_a_task)
+    assert announce_files(spark, folder, f"{tmp_path}/ledger", "{a,b}/**.CSV") == 2
+    expected = [(path, len(content)) for path, content in wanted.items()]
+    assert_rows(spark.read.parquet(f"{tmp_path}/ledger"), expected)
+
+
+def test_a_file_is_announced_by_one_path_whatever_pattern_finds_it(spark, tmp_path):
+    folder = write_files(tmp_path / "download", {"daily/a.CSV": b"1"})
+    ledger, patterns = f"{tmp_path}/ledger", ["none/*", "daily/*", "daily/a.CSV", "daily", "**"]
+    assert [announce_files(spark, folder, ledger, each) for each in patterns] == [0, 1, 0, 0, 0]
+    assert_rows(spark.read.parquet(ledger), [("daily/a.CSV", 1)])
+
+
 def test_a_late_arrival_joins_two_bursts_across_midnight(spark, tmp_path):
     times = [datetime(2025, 3, 1, 23, 45), datetime(2025, 3, 2, 0, 15), datetime(2025, 3, 2)]
     notices = [(number, "feed/file", time) for number, time in enumerate(times)]
