@@ -200,8 +200,11 @@ class PathSource(FileSource):
             return self._stored_pieces
         opens = "startswith(record, 'I')"
         record_no = f"sum(n_rows + int(record IS NOT NULL)) {_SO_FAR_IN_FILE} - n_rows"
+        # Outlines repeat their file's values and compress so well that Spark would crowd them
+        # into a few tasks.
         placed = (
             self._outlines()
+            .repartition(self._n_tasks, "path")
             .selectExpr(
                 "*",
                 f"sum(n_lines) {_SO_FAR_IN_FILE} - n_lines + 1 AS first_line",
