@@ -1,12 +1,11 @@
 """Operators on large groups of rows: their totals, their lists of values, and their repeats."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from gridsheaf.plans.joins import total_bytes
+from gridsheaf.plans.partitioning import n_tasks_for
 from gridsheaf.plans.projections import named
 
 # Aggregates whose value for a group follows in the same way from its rows or from its parts.
@@ -44,30 +43,27 @@ def with_group_totals(
     return salted.join(of_group.hint("merge"), part).select(*frame.columns, *totals)
 
 
-def collect_in_order(frame: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+def collect_in_order(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    column: str,
+    shared: Sequence[str] = (),
+    n_bytes: int | None = None,
+) -> DataFrame:
     """One row per group of non-null keys, with ``column`` as the array of its values in order.
 
     This is for groups that are bounded but large. ``collect_list`` holds over a hundred groups on
-    a task's heap at once; here they are sorted, with spilling, and gathered one after the other.
-    """
-    keys = list(keys)
-
-    def as_lists(rows: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
-        lists = pa.ListArray.from_arrays(bounds, rows[column])
-        return rows.select(keys).take(bounds[:-1]).append_column(column, lists)
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_group = []
-        for batch in batches:
-            rows = pa.concat_batches([*open_group, batch])
-            differs = reduce(pc.or_, (pc.not_equal(rows[key][:-1], rows[key][1:]) for key in keys))
-            starts = [0, *(index + 1 for index in pc.indices_nonzero(differs).to_pylist())]
-            if len(starts) > 1:
-                yield as_lists(rows, starts)
-            open_group = [rows[starts[-1] :]]
-        yield from (as_lists(rows, [0, len(rows)]) for rows in open_group)
+    a task's heap at once, so the groups are first dealt to as many tasks as their size calls for.
 
+    Args:
+        shared: further columns, each with one value for a group, which any of its rows may hold.
+        n_bytes: about the size of the rows in memory. Without it, they are read twice.
+    """
+    n_tasks = n_tasks_for(frame.sparkSession, total_bytes(frame) if n_bytes is None else n_bytes)
+    gathered = {name: f"any_value({name}) IGNORE NULLS" for name in shared}
+    gathered[column] = f"sort_array(collect_list(struct({order}, {column}))).{column}"
     # Keys with long common prefixes, such as paths, sort faster behind their hash.
-    by_group = [*named(group_id=f"xxhash64({', '.join(keys)})"), *keys]
-    in_order = frame.repartition(*keys).sortWithinPartitions(*by_group, order).select(*keys, column)
-    return in_order.mapInArrow(gather, frame.selectExpr(*keys, f"array({column}) {column}").schema)
+    by_group = [*named(_group_id=f"xxhash64({', '.join(keys)})"), *keys]
+    dealt = frame.repartition(n_tasks, *keys)
+    return dealt.groupBy(*by_group).agg(*named(**gathered)).drop("_group_id")
