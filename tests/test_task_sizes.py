@@ -1,9 +1,14 @@
 """What one task holds, and what is shuffled, does not outgrow the data. All files are made up."""
 
+from gridsheaf.loading.queries import quarantine_bad_lines
+from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
+from tests.support.compare import assert_rows
 from tests.support.files import line_source, report_file
+from tests.support.messy_market import write_landing
 from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS, changed_settings
+from tests.support.work import line_rows, watched_work
 
 
 def test_gathered_chunks_are_not_shuffled_again_nor_sent_to_python(spark):
@@ -15,3 +20,18 @@ def test_gathered_chunks_are_not_shuffled_again_nor_sent_to_python(spark):
     expected = [(1, "X", range(10)), (2, "Y", range(10, 9000)), (3, "Y", range(9000, 12_000))]
     assert sorted(found) == [(no, [name], [[str(n)] for n in ns]) for no, name, ns in expected]
     assert "MapInArrow" not in plan and "collect_list" in plan.partition("Exchange")[0]
+
+
+def test_lines_are_screened_in_place_although_their_headers_outgrow_a_broadcast(spark, tmp_path):
+    opening = "I,T,S,1," + ",".join(f"COLUMN_{n}" for n in range(100))
+    files = {f"{n}.CSV": report_file(opening, *["D,T,S,1,1"] * 200) for n in range(100)}
+    files["late.CSV"] = [*report_file(opening, "D,T,S,1,1"), opening]
+    files["bare.CSV"] = [opening, "D,T,OTHER,1,1"]
+    lines = [row for file in files.items() for row in line_rows(*file)]
+    folder = write_landing(tmp_path, {"report_lines": lines})
+    with changed_settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}), watched_work(spark) as work:
+        faulty = quarantine_bad_lines(spark, folder, f"{folder}/out").select("path", "reason")
+    assert_rows(faulty, [("late.CSV", "after_footer"), ("bare.CSV", "mislabelled")])
+    accepted = spark.read.parquet(f"{folder}/out/accepted").groupBy("column_names").count()
+    assert_rows(accepted, [(opening.removeprefix("I,T,S,1,"), 20_001)])
+    assert work.shuffled_rows < len(lines) / 2
