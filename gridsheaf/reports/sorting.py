@@ -10,11 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsheaf.plans.joins import broadcast_if_small, total_bytes
+from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, total_bytes
 from gridsheaf.plans.scratch import checkpoint, scratch_table
 from gridsheaf.reports.flatten import ReportKey
 from gridsheaf.sources.base import SECTION_PLACE, FileSource, Filter, ReportSource, split_lines
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 128
+# What the open files of one task may buffer together.
+_BUFFER_BYTES = 128 << 20
+
 
 def sort_by_report(
     source: FileSource, reports: Sequence[ReportKey]
@@ -25,7 +30,7 @@ def sort_by_report(
     cases = (f"WHEN {report.is_section} THEN {number}" for number, report in enumerate(reports))
     report_no = f"CASE {' '.join(cases)} END"
     source = source.where(f"{report_no} IS NOT NULL")
-    lines = scratch_table(source.data_lines(f"{report_no} AS report_no"), "reports", "report_no")
+    lines = _stored_apart(source.data_lines(f"{report_no} AS report_no"), len(reports))
     sections = checkpoint(source.sections().selectExpr("*", f"{report_no} AS report_no"))
     section_bytes = total_bytes(sections)
     return {
@@ -38,6 +43,25 @@ def sort_by_report(
     }
 
 
+def _stored_apart(lines: DataFrame, n_reports: int) -> DataFrame:
+    """Store lines by ``report_no``, with a file open for each report.
+
+    By default a task first sorts all the text that it has read, some ten times its split.
+    """
+    conf, n_files = lines.sparkSession.conf, min(n_reports, _MOST_OPEN_FILES)
+    options = {"parquet.block.size": str(_BUFFER_BYTES // n_files)}
+    before = conf.get(_OPEN_FILES_SETTING, None)
+    # Spark turns to sorting as soon as the limit is reached, so it is set one higher.
+    conf.set(_OPEN_FILES_SETTING, n_files + 1)
+    try:
+        return scratch_table(lines, "reports", "report_no", **options)
+    finally:
+        if before is None:
+            conf.unset(_OPEN_FILES_SETTING)
+        else:
+            conf.set(_OPEN_FILES_SETTING, before)
+
+
 class _StoredReport(ReportSource):
     """Data lines that already know their section, and those sections."""
 
@@ -58,5 +82,8 @@ class _StoredReport(ReportSource):
 
     def rows(self, *columns: str) -> DataFrame:
         described = self._sections.selectExpr(*SECTION_PLACE, *columns)
-        lookup = broadcast_if_small(described, self._section_bytes)
+        all_fit = fits_broadcast(described, self._section_bytes)
+        n_bytes = self._section_bytes if all_fit else total_bytes(described)
+        # A hash join lets the lines stream past; a merge would sort a whole section in one task.
+        lookup = broadcast_if_small(described, n_bytes, "shuffle_hash")
         return split_lines(self._lines.join(lookup, list(SECTION_PLACE)))

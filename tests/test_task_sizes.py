@@ -1,7 +1,10 @@
 """What one task holds, and what is shuffled, does not outgrow the data. All files are made up."""
 
+from gridsheaf import Landing
 from gridsheaf.loading.queries import quarantine_bad_lines
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
+from gridsheaf.reports.flatten import ReportKey
+from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from tests.support.compare import assert_rows
 from tests.support.files import line_source, report_file
@@ -35,3 +38,16 @@ def test_lines_are_screened_in_place_although_their_headers_outgrow_a_broadcast(
     accepted = spark.read.parquet(f"{folder}/out/accepted").groupBy("column_names").count()
     assert_rows(accepted, [(opening.removeprefix("I,T,S,1,"), 20_001)])
     assert work.shuffled_rows < len(lines) / 2
+
+
+def test_reports_are_stored_apart_and_read_without_sorting_their_text(spark, tmp_path):
+    sections = ([f"I,T,S,{n},X", *[f"D,T,S,{n},{'x' * 4000}"] * 10_000] for n in (1, 2))
+    lines = line_rows("a.CSV", report_file(*(line for section in sections for line in section)))
+    source = Landing(spark, write_landing(tmp_path, {"report_lines": lines})).plain_files()
+    with watched_work(spark) as work:
+        parts = sort_by_report(source, [ReportKey("T", "S", 1), ReportKey("T", "S", 2)])
+    assert work.most_bytes < 8 << 20
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    with changed_settings(spark, NO_BROADCASTS):
+        for rows in (part.rows() for part in parts.values()):
+            assert "Sort" not in plan_of(rows) and rows.count() == 10_000
