@@ -11,13 +11,12 @@ share a common line do not meet.
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from gridsheaf.llm.kernels.arrays import bounds_from, hash_pairs, lists
+from gridsheaf.llm.kernels.arrays import bounds_from, hash_pairs, lists, mix, random_bits
 from gridsheaf.llm.kernels.text import slabs
 
 PIECES_SCHEMA = "n_chars int, keys array<bigint>, starts array<int>"
@@ -29,6 +28,7 @@ _WIDEST_PIECE = 32
 _FEWEST_SAMPLED = 48
 _KEY_BITS = 64
 _POWERS_OF_TWO = np.uint64(1) << np.arange(_KEY_BITS, dtype=np.uint64)
+_MULTIPLIERS = random_bits(0, _WIDEST_PIECE) | np.uint64(1)
 _NO_KEYS = np.empty(0, np.uint64)
 
 
@@ -62,12 +62,15 @@ class EditPieces:
             return np.zeros(1, np.uint64)
         if not (counts > 1).any():
             return _NO_KEYS
-        n_bits, found = np.searchsorted(_POWERS_OF_TWO, keys, "right"), []
+        n_bits, shared, found = np.searchsorted(_POWERS_OF_TWO, keys, "right"), {}, []
         for length_class in self._length_classes(n_chars):
-            order = np.lexsort((keys, counts, np.maximum(n_bits, self._sampled_bits(length_class))))
-            taken = order[: self._n_needed(starts[order], self._most_edits(n_chars))]
-            found.append(hash_pairs(keys[taken[counts[taken] > 1]], np.uint64(length_class)))
-        return np.unique(np.concatenate(found))
+            if (sampled_bits := self._sampled_bits(length_class)) not in shared:
+                order = np.lexsort((keys, counts, np.maximum(n_bits, sampled_bits)))
+                taken = order[: self._n_needed(starts[order], self._most_edits(n_chars))]
+                shared[sampled_bits] = keys[taken[counts[taken] > 1]]
+            if len(shared[sampled_bits]):
+                found.append(hash_pairs(shared[sampled_bits], np.uint64(length_class)))
+        return np.unique(np.concatenate(found)) if found else _NO_KEYS
 
     def _most_edits(self, n_chars: int) -> int:
         """How far the longest text near one of this length may be from it, despite rounding."""
@@ -87,8 +90,12 @@ class EditPieces:
 
     def _n_needed(self, starts: np.ndarray, n_edits: int) -> int:
         """How many of the first pieces it takes for one to outlast so many edits."""
-        sizes = range(len(starts) + 1)
-        return bisect_left(sizes, n_edits + 1, key=lambda n: self._n_disjoint(np.sort(starts[:n])))
+        n_taken, n_missing = 0, n_edits + 1
+        # A further piece adds at most one that is disjoint, so these steps never overshoot.
+        while n_missing and n_taken < len(starts):
+            n_taken += n_missing
+            n_missing = n_edits + 1 - self._n_disjoint(np.sort(starts[:n_taken]))
+        return n_taken
 
     def _n_disjoint(self, sorted_starts: np.ndarray) -> int:
         n_pieces = free_from = 0
@@ -102,8 +109,8 @@ def _piece_keys(text: str, width: int) -> np.ndarray:
     """A hash of the piece at each position, made from pieces that double in length."""
     keys, covered = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64), 1
     while step := min(covered, width - covered):
-        keys, covered = hash_pairs(keys[:-step], keys[step:]), covered + step
-    return keys
+        keys, covered = keys[:-step] * _MULTIPLIERS[covered] + keys[step:], covered + step
+    return mix(keys)
 
 
 def piece_batches(batches: Iterable[pa.Array], edit_share: float) -> Iterator[pa.RecordBatch]:
@@ -127,16 +134,17 @@ def bucket_batches(batches: Iterable[pa.Array], edit_share: float) -> Iterator[p
     That lists the ``place`` in the sample and the count ``n`` of each piece that others hold too.
     """
     pieces = EditPieces(edit_share)
-
-    def buckets_of(row: pa.StructScalar) -> np.ndarray:
-        keys, starts = row["keys"].values.to_numpy(), row["starts"].values.to_numpy()
-        counts = np.ones(len(keys), np.int64)
-        if (shared := row["shared"].values) is not None:
-            counts[shared.field("place").to_numpy()] = shared.field("n").to_numpy()
-        return pieces.buckets(row["n_chars"].as_py(), keys.view(np.uint64), starts, counts)
-
     for rows in filter(len, batches):
-        yield pa.record_batch({"buckets": _as_lists(list(map(buckets_of, rows)), np.int64)})
+        keys, starts = (rows.field(name).flatten().to_numpy() for name in ("keys", "starts"))
+        bounds = bounds_from(rows.field("keys").value_lengths().to_numpy())
+        shared = rows.field("shared")
+        places, shared_counts = (field.to_numpy() for field in shared.flatten().flatten())
+        n_shared = shared.value_lengths().fill_null(0).to_numpy()
+        keys, counts = keys.view(np.uint64), np.ones(len(keys), np.int64)
+        counts[np.repeat(bounds[:-1], n_shared) + places] = shared_counts
+        of_each = zip(rows.field("n_chars").to_pylist(), map(slice, bounds, bounds[1:]))
+        found = [pieces.buckets(n, keys[own], starts[own], counts[own]) for n, own in of_each]
+        yield pa.record_batch({"buckets": _as_lists(found, np.int64)})
 
 
 def _as_lists(items: Sequence[np.ndarray], dtype: type) -> pa.ListArray:

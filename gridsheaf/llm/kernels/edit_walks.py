@@ -7,12 +7,14 @@ two texts drift until they stand on the same character at the same step, and agr
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from gridsheaf.llm.kernels.arrays import bounds_from, hash_pairs, random_bits
+from gridsheaf.llm.kernels.edit_bounds import pairs_within_edits
 from gridsheaf.llm.kernels.text import code_points, slabs
 
 _SLAB_BYTES = 6 << 20
@@ -23,6 +25,8 @@ _N_SYMBOLS = 256
 _PERIOD = 2048
 # For fewer texts than this, a numpy call per character costs more than a plain loop.
 _FEWEST_IN_LOCKSTEP = 16
+# Likewise for the edits that all pairs of a tile are allowed together.
+_FEWEST_EDITS_IN_LOCKSTEP = 400
 _N_RUNGS = 96
 _LONGEST_WALK = 2.0**40
 
@@ -164,11 +168,26 @@ def link_by_edits(texts: pa.Array, groups: np.ndarray, edit_share: float) -> np.
     """Merge the groups of texts whose edit distance is at most a share of the longer one.
 
     The likeliest pairs are tried first, since each link spares the other pairs of its two groups.
+    Once one fails, most of the rest will too, and these are ruled out together.
     """
     strings, groups = texts.to_pylist(), groups.copy()
-    for _, a, b, most in sorted(_possible_pairs(texts, groups, edit_share)):
+
+    def link(a: int, b: int, most: int) -> bool:
         if groups[a] != groups[b] and within_edits(strings[a], strings[b], most):
             groups[groups == max(groups[a], groups[b])] = min(groups[a], groups[b])
+        return groups[a] == groups[b]
+
+    pairs = (pair[1:] for pair in sorted(_possible_pairs(texts, groups, edit_share)))
+    for pair in pairs:
+        if not link(*pair):
+            break
+    rest = [(a, b, most) for a, b, most in pairs if groups[a] != groups[b]]
+    if sum(most for _, _, most in rest) >= _FEWEST_EDITS_IN_LOCKSTEP:
+        # Two characters may share a symbol. That can only let a pair through to the exact test.
+        bounds = bounds_from(pc.utf8_length(texts).to_numpy())
+        rest = compress(rest, pairs_within_edits(_symbols(texts), bounds, *np.array(rest).T))
+    for pair in rest:
+        link(*pair)
     return groups
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, groupby
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridsheaf.llm import EditEmbedding, edit_groups, with_fingerprint
+from gridsheaf.llm.kernels.edit_bounds import pairs_within_edits
 from gridsheaf.llm.kernels.edit_pieces import EditPieces
 from gridsheaf.llm.kernels.edit_walks import EditWalks, link_by_edits, within_edits
+from gridsheaf.llm.kernels.text import code_points
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose
 
 WALKS = EditWalks(4, 32, 0)
@@ -67,6 +70,26 @@ def test_a_tile_is_linked_as_by_all_pairs(texts):
     assert found.tolist() == list(least.values())
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abé", max_size=12), min_size=2, max_size=5), st.sampled_from([0, 20, 600]))
+def test_pairs_in_lockstep_equal_the_full_table(ends, n_common):
+    texts = pa.array(["x" * n_common + end for end in ends])
+    pairs = [(a, b, most) for a, b in combinations(range(len(ends)), 2) for most in range(13)]
+    found = pairs_within_edits(*code_points(texts), *np.array(pairs).T)
+    assert found.tolist() == [edit_distance(ends[a], ends[b]) <= most for a, b, most in pairs]
+
+
+def test_a_crowd_of_alike_texts_is_not_compared_pair_by_pair():
+    # Made-up texts: each moves some words of one original, and every tenth has a near copy.
+    words = prose(0, 400).split()
+    moved = (words[:at] + words[at + 8 :] + words[at : at + 8] for at in range(0, 360, 9))
+    texts = [" ".join(each) for each in moved]
+    texts += [edited(text, 1, 12) for text in texts[::10]]
+    with patch("gridsheaf.llm.kernels.edit_walks.within_edits", wraps=within_edits) as exact:
+        found = link_by_edits(pa.array(texts), np.arange(len(texts)), 0.01)
+    assert found.tolist() == [*range(40), 0, 10, 20, 30] and exact.call_count == 5
+
+
 def test_a_walk_writes_every_character_in_order_about_twice():
     text = "abcdefg" * 300
     for written, _ in WALKS.embed(pa.array([text])):
