@@ -1,9 +1,12 @@
 """What one task holds, and what is shuffled, does not outgrow the data. All files are made up."""
 
-from gridsheaf import Landing
-from gridsheaf.loading.queries import quarantine_bad_lines
+import pytest
+
+from gridsheaf import Landing, current_rows
+from gridsheaf.loading.queries import load_unit_solution_typed, quarantine_bad_lines
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
 from gridsheaf.reports.flatten import ReportKey
+from gridsheaf.reports.model import UNIT_SOLUTION
 from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from tests.support.compare import assert_rows
@@ -11,7 +14,7 @@ from tests.support.files import line_source, report_file
 from tests.support.messy_market import write_landing
 from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS, changed_settings
-from tests.support.work import line_rows, watched_work
+from tests.support.work import SMALL_TASKS, line_rows, unit_file, watched_work
 
 
 def test_gathered_chunks_are_not_shuffled_again_nor_sent_to_python(spark):
@@ -51,3 +54,36 @@ def test_reports_are_stored_apart_and_read_without_sorting_their_text(spark, tmp
     with changed_settings(spark, NO_BROADCASTS):
         for rows in (part.rows() for part in parts.values()):
             assert "Sort" not in plan_of(rows) and rows.count() == 10_000
+
+
+@pytest.fixture(scope="module")
+def thousand_units(tmp_path_factory):
+    report = "PARTICIPANT_REGISTRATION,DUDETAILSUMMARY,4"
+    register = [f"I,{report},DUID,START_DATE,REGIONID", f"D,{report},U7,2025/01/01 00:00:00,R1"]
+    lines = line_rows("units.CSV", unit_file(range(1000))) + line_rows("register.CSV", register)
+    return write_landing(tmp_path_factory.mktemp("units"), {"report_lines": lines})
+
+
+def in_small_tasks(spark, job, folder, settings=SMALL_TASKS):
+    """The result of a job over 48,000 rows, of which no task may receive a quarter."""
+    with changed_settings(spark, settings), watched_work(spark) as work:
+        result = job(spark, folder).toArrow()
+    assert work.most_rows < 12_000
+    return result
+
+
+def test_unit_output_is_loaded_in_tasks_of_bounded_size(spark, thousand_units):
+    settings = SMALL_TASKS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    loaded = in_small_tasks(spark, load_unit_solution_typed, thousand_units, settings)
+    expected = [(f"U{n}", float(n)) for n in range(1000)] * 48
+    assert_rows(loaded.select(["duid", "totalcleared"]), expected)
+
+
+def test_the_revisions_of_one_key_are_shared_by_many_tasks(spark, tmp_path):
+    def current(spark, folder):
+        return current_rows(Landing(spark, folder).plain_files(), UNIT_SOLUTION, "totalcleared")
+
+    _, opening, row, *_ = unit_file(range(1))
+    lines = line_rows("a.CSV", report_file(opening, *(f"{row}{n}" for n in range(48_000))))
+    found = in_small_tasks(spark, current, write_landing(tmp_path, {"report_lines": lines}))
+    assert_rows(found.select(["duid", "totalcleared"]), [("U0", 47_999.0)])
