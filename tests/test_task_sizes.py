@@ -4,13 +4,14 @@ import pytest
 
 from gridsheaf import Landing, current_rows
 from gridsheaf.loading.queries import load_unit_solution_typed, quarantine_bad_lines
+from gridsheaf.market.queries import final_offer_bands
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
 from gridsheaf.reports.flatten import ReportKey
 from gridsheaf.reports.model import UNIT_SOLUTION
 from gridsheaf.reports.sorting import sort_by_report
 from gridsheaf.sources.chunks import ChunkLimits, to_chunks
 from tests.support.compare import assert_rows
-from tests.support.files import line_source, report_file
+from tests.support.files import line_source, report_file, zipped
 from tests.support.messy_market import write_landing
 from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS, changed_settings
@@ -87,3 +88,19 @@ def test_the_revisions_of_one_key_are_shared_by_many_tasks(spark, tmp_path):
     lines = line_rows("a.CSV", report_file(opening, *(f"{row}{n}" for n in range(48_000))))
     found = in_small_tasks(spark, current, write_landing(tmp_path, {"report_lines": lines}))
     assert_rows(found.select(["duid", "totalcleared"]), [("U0", 47_999.0)])
+
+
+def test_offers_are_resolved_in_tasks_of_bounded_size(spark, tmp_path):
+    key, periods = "SETTLEMENTDATE,DUID,VERSIONNO", range(1, 49)
+    offers = [(f"2025/03/01 00:00:00,U{n % 10},{n // 10}", n) for n in range(1000)]
+    file = report_file(
+        f"I,OFFER,BIDDAYOFFER,1,{key},PRICEBAND1",
+        *(f"D,OFFER,BIDDAYOFFER,1,{offer},{n}" for offer, n in offers),
+        f"I,OFFER,BIDPEROFFER,1,{key},PERIODID,BANDAVAIL1",
+        *(f"D,OFFER,BIDPEROFFER,1,{offer},{p},{n * p}" for offer, n in offers for p in periods),
+    )
+    folder = write_landing(tmp_path, {"report_zips": [("a.zip", zipped("a.zip", file))]})
+    with changed_settings(spark, SMALL_TASKS), watched_work(spark) as work:
+        bands = final_offer_bands(spark, folder).select("periodid", "price", "mw").toArrow()
+    assert_rows(bands, [(p, float(n), float(n * p)) for n in range(990, 1000) for p in periods])
+    assert work.most_bytes < 6 << 20
