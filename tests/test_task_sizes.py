@@ -3,6 +3,7 @@
 import pytest
 
 from gridsheaf import Landing, current_rows
+from gridsheaf.learning.queries import approx_output_quantiles
 from gridsheaf.loading.queries import load_unit_solution_typed, quarantine_bad_lines
 from gridsheaf.market.queries import final_offer_bands
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
@@ -104,3 +105,10 @@ def test_offers_are_resolved_in_tasks_of_bounded_size(spark, tmp_path):
         bands = final_offer_bands(spark, folder).select("periodid", "price", "mw").toArrow()
     assert_rows(bands, [(p, float(n), float(n * p)) for n in range(990, 1000) for p in periods])
     assert work.most_bytes < 6 << 20
+
+
+def test_quantiles_are_estimated_in_tasks_of_bounded_size(spark, thousand_units):
+    with changed_settings(spark, SMALL_TASKS), watched_work(spark) as work:
+        curves = approx_output_quantiles(spark, thousand_units).where("percentile = 50").toArrow()
+    assert_rows(curves, [(f"U{n}", 50, 48, float(n)) for n in range(1000)])
+    assert work.most_bytes < 4 << 20
