@@ -5,7 +5,7 @@ import pytest
 from gridsheaf import Landing, current_rows
 from gridsheaf.learning.queries import approx_output_quantiles
 from gridsheaf.loading.queries import load_unit_solution_typed, quarantine_bad_lines
-from gridsheaf.market.queries import final_offer_bands
+from gridsheaf.market.queries import final_offer_bands, unit_output_with_registration
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
 from gridsheaf.reports.flatten import ReportKey
 from gridsheaf.reports.model import UNIT_SOLUTION
@@ -112,3 +112,9 @@ def test_quantiles_are_estimated_in_tasks_of_bounded_size(spark, thousand_units)
         curves = approx_output_quantiles(spark, thousand_units).where("percentile = 50").toArrow()
     assert_rows(curves, [(f"U{n}", 50, 48, float(n)) for n in range(1000)])
     assert work.most_bytes < 4 << 20
+
+
+def test_registrations_are_attached_in_tasks_of_bounded_size(spark, thousand_units):
+    output = in_small_tasks(spark, unit_output_with_registration, thousand_units)
+    expected = [(f"U{n}", "R1" if n == 7 else None) for n in range(1000)] * 48
+    assert_rows(output.select(["duid", "regionid"]), expected)
