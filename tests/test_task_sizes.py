@@ -3,10 +3,11 @@
 import pytest
 
 from gridsheaf import Landing, current_rows
-from gridsheaf.learning.queries import approx_output_quantiles
+from gridsheaf.learning.queries import approx_output_quantiles, unit_profile_clusters
 from gridsheaf.loading.queries import load_unit_solution_typed, quarantine_bad_lines
 from gridsheaf.market.queries import final_offer_bands, unit_output_with_registration
 from gridsheaf.plans.joins import BROADCAST_LIMIT_SETTING
+from gridsheaf.plans.partitioning import TASK_BYTES_SETTING
 from gridsheaf.reports.flatten import ReportKey
 from gridsheaf.reports.model import UNIT_SOLUTION
 from gridsheaf.reports.sorting import sort_by_report
@@ -118,3 +119,13 @@ def test_registrations_are_attached_in_tasks_of_bounded_size(spark, thousand_uni
     output = in_small_tasks(spark, unit_output_with_registration, thousand_units)
     expected = [(f"U{n}", "R1" if n == 7 else None) for n in range(1000)] * 48
     assert_rows(output.select(["duid", "regionid"]), expected)
+
+
+def test_profiles_are_averaged_in_tasks_of_bounded_size(spark, tmp_path):
+    day = unit_file(range(1, 3))
+    files = {f"{y}.CSV": [line.replace("2025", str(y)) for line in day] for y in range(2000, 2500)}
+    lines = [row for file in files.items() for row in line_rows(*file)]
+    folder = write_landing(tmp_path, {"report_lines": lines})
+    settings = SMALL_TASKS | {TASK_BYTES_SETTING: "200000"}
+    clusters = in_small_tasks(spark, unit_profile_clusters, folder, settings)
+    assert_rows(clusters, [("U1", 1.0, 0), ("U2", 2.0, 0)])
