@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.functions.values import CONVERSIONS, identifier
 from gridsheaf.plans.concurrency import run_together
+from gridsheaf.plans.partitioning import with_shuffles_for
 from gridsheaf.reports.flatten import ReportKey, discover_reports, flatten
 from gridsheaf.sources.base import ReportSource
 from gridsheaf.sources.chunks import as_source
@@ -16,6 +17,9 @@ from gridsheaf.sources.files import ReaderOptions, open_files
 
 _log = logging.getLogger(__name__)
 
+# What rows take in a hash table or a sort, as a multiple of their text.
+_MEMORY_FACTOR = 2
+
 
 class ReportView(NamedTuple):
     """A registered view and the report that it shows."""
@@ -61,11 +65,12 @@ def query_reports(data: ReportSource | DataFrame, statement: str) -> DataFrame:
     """Register the reports and the typing functions, and answer a SQL statement.
 
     Like any temporary views, those of earlier calls stay until they are replaced or dropped.
+    The statement's groupings, joins and sorts get as many tasks as the size of the data calls for.
     """
-    spark = as_source(data).spark
-    register_reports(data)
-    register_typing_functions(spark)
-    return spark.sql(statement)
+    source = as_source(data)
+    register_reports(source)
+    register_typing_functions(source.spark)
+    return with_shuffles_for(source.spark.sql(statement), _MEMORY_FACTOR * source.text_bytes())
 
 
 def query_files(spark: SparkSession, path: str, statement: str, **options: str | int) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import DataType
 
 from gridsheaf.functions import records
 from gridsheaf.operators.ordered import SO_FAR, over
+from gridsheaf.plans.partitioning import USUAL_COMPRESSION
 from gridsheaf.plans.projections import compute_once, local_frame, named
 from gridsheaf.plans.scratch import checkpoint
 from gridsheaf.sources import byte_ranges, unpack
@@ -49,7 +50,6 @@ from gridsheaf.sources.byte_ranges import Store
 cloudpickle.register_pickle_by_value(byte_ranges)
 cloudpickle.register_pickle_by_value(unpack)
 
-_USUAL_COMPRESSION = 16
 # Opening a file costs about as much as parsing so many bytes.
 _OPENING_BYTES = 8 << 10
 _IS_ZIP = is_archive("path")
@@ -61,7 +61,7 @@ _SO_FAR_IN_FILE = over(_FILE, ["first_byte"], SO_FAR)
 
 def work_for(path: str, size: int) -> int:
     """About how many bytes of text reading a file amounts to."""
-    return _OPENING_BYTES + size * (_USUAL_COMPRESSION if path.endswith(".zip") else 1)
+    return _OPENING_BYTES + size * (USUAL_COMPRESSION if path.endswith(".zip") else 1)
 
 
 class PathSource(FileSource):
@@ -87,6 +87,7 @@ class PathSource(FileSource):
         schema = "path string, size_bytes bigint, work_before bigint"
         self._listing = local_frame(spark, zip(sizes, sizes.values(), before), schema)
         self._store = store
+        self._text_bytes = total
         self._split_bytes = split_bytes
         self._n_tasks = max(2, -(-total // split_bytes))
         self._deal_out = deal_out
@@ -120,6 +121,9 @@ class PathSource(FileSource):
         prepared._stored_pieces = None if self._filters else prepared._stored_kept
         return prepared
 
+    def text_bytes(self) -> int:
+        return self._text_bytes
+
     def paths(self) -> DataFrame:
         return self._listing.select("path")
 
