@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsheaf.plans.joins import broadcast_if_small, fits_broadcast, total_bytes
-from gridsheaf.plans.scratch import checkpoint, scratch_table
+from gridsheaf.plans.scratch import checkpoint, scratch_table_apart
 from gridsheaf.reports.flatten import ReportKey
 from gridsheaf.sources.base import SECTION_PLACE, FileSource, Filter, ReportSource, split_lines
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _MOST_OPEN_FILES = 128
 # What the open files of one task may buffer together.
 _BUFFER_BYTES = 128 << 20
@@ -44,22 +43,10 @@ def sort_by_report(
 
 
 def _stored_apart(lines: DataFrame, n_reports: int) -> DataFrame:
-    """Store lines by ``report_no``, with a file open for each report.
-
-    By default a task first sorts all the text that it has read, some ten times its split.
-    """
-    conf, n_files = lines.sparkSession.conf, min(n_reports, _MOST_OPEN_FILES)
+    """Store lines by ``report_no``, with a file open for each report."""
+    n_files = min(n_reports, _MOST_OPEN_FILES)
     options = {"parquet.block.size": str(_BUFFER_BYTES // n_files)}
-    before = conf.get(_OPEN_FILES_SETTING, None)
-    # Spark turns to sorting as soon as the limit is reached, so it is set one higher.
-    conf.set(_OPEN_FILES_SETTING, n_files + 1)
-    try:
-        return scratch_table(lines, "reports", "report_no", **options)
-    finally:
-        if before is None:
-            conf.unset(_OPEN_FILES_SETTING)
-        else:
-            conf.set(_OPEN_FILES_SETTING, before)
+    return scratch_table_apart(lines, "reports", "report_no", n_files, **options)
 
 
 class _StoredReport(ReportSource):
