@@ -8,17 +8,23 @@ from gridsheaf.functions.market_time import INTERVALS_PER_DAY
 from gridsheaf.learning import behaviour
 from gridsheaf.learning.demand import backtest
 from gridsheaf.learning.spikes import spike_risk
+from gridsheaf.plans.partitioning import with_shuffles_for
 from gridsheaf.reports.model import PRICE, REGION_SUMMARY, UNIT_SOLUTION, current_rows, prepared_for
 from gridsheaf.sources.landing import Landing
 
 # Unless told otherwise, models learn from the intervals up to this time and predict later ones.
 TRAINING_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 
+# A task meets few rows of each unit, so its partial results merge little. They take up to one part
+# in so many of the rows' text.
+_TEXT_PER_PARTIAL = 2
+
 
 def approx_output_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five points of each unit's output duration curve over its whole history."""
     files = Landing(spark, folder).plain_files()
-    return behaviour.duration_curves(current_rows(files, UNIT_SOLUTION, "totalcleared"))
+    curves = behaviour.duration_curves(current_rows(files, UNIT_SOLUTION, "totalcleared"))
+    return with_shuffles_for(curves, files.text_bytes() // _TEXT_PER_PARTIAL)
 
 
 def unit_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

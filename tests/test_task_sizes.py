@@ -115,6 +115,12 @@ def test_quantiles_are_estimated_in_tasks_of_bounded_size(spark, thousand_units)
     assert work.most_bytes < 4 << 20
 
 
+def test_the_sketches_of_many_units_are_merged_by_many_tasks(spark, thousand_units):
+    curves = in_small_tasks(spark, approx_output_quantiles, thousand_units)
+    percentiles = (5, 25, 50, 75, 95)
+    assert_rows(curves, [(f"U{n}", p, 48, float(n)) for n in range(1000) for p in percentiles])
+
+
 def test_registrations_are_attached_in_tasks_of_bounded_size(spark, thousand_units):
     output = in_small_tasks(spark, unit_output_with_registration, thousand_units)
     expected = [(f"U{n}", "R1" if n == 7 else None) for n in range(1000)] * 48
