@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsheaf.operators.ordered import SO_FAR, first_rows, over
-from gridsheaf.plans.joins import broadcast_if_small, row_bytes
+from gridsheaf.plans.joins import hashed_side, row_bytes, total_bytes
+from gridsheaf.plans.partitioning import n_tasks_for
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint, scratch_table
 
@@ -45,12 +46,13 @@ def with_period_in_force(
     is_crowded = f"size(_periods) > {most_to_list:d}"
     found = measure(lists, n_bytes="coalesce(sum(_bytes), 0)", any_crowded=f"any({is_crowded})")
     # A period gives at most two segments, each a little larger than itself.
-    segments = broadcast_if_small(_segments(lists, key, start, end), 3 * found.n_bytes)
+    segments = hashed_side(_segments(lists, key, start, end), 3 * found.n_bytes, "_key")
     if not found.any_crowded:
         return _join_segments(events, segments, key, time)
 
     events = scratch_table(events, "events")
-    crowded = broadcast_if_small(lists.where(is_crowded).select(key), found.n_bytes)
+    crowded_keys = lists.where(is_crowded).select(key)
+    crowded = hashed_side(crowded_keys, total_bytes(crowded_keys), key)
     of_few = events.join(crowded, key, "left_anti")
     of_many = events.join(crowded, key, "left_semi")
     many = checkpoint(periods.join(crowded, key, "left_semi"))
@@ -97,14 +99,17 @@ def _sweep(
     marks = _latest_starts(instants, periods, key, start, end).selectExpr(
         key, "_second", f"struct({start}) AS _mark"
     )
-    stretch = [key, f"shiftright(_second, {_STRETCH_BITS})"]
+    stretch, period_bytes = [key, "_stretch"], total_bytes(periods)
+    n_tasks = n_tasks_for(events.sparkSession, total_bytes(timed) + 2 * period_bytes)
     carried = f"last(_mark) IGNORE NULLS {over(stretch, ['_second', '_mark IS NULL'], SO_FAR)}"
     return (
         timed.unionByName(marks, allowMissingColumns=True)
+        .selectExpr("*", f"shiftright(_second, {_STRETCH_BITS}) AS _stretch")
+        .repartition(n_tasks, *stretch)
         .selectExpr("*", f"({carried}).{start} AS {start}")
         .where("_mark IS NULL")
-        .drop("_second", "_mark")
-        .join(periods.hint("merge"), [key, start], "left")
+        .drop("_second", "_stretch", "_mark")
+        .join(hashed_side(periods, period_bytes, key, start), [key, start], "left")
     )
 
 
