@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gridsheaf.functions.arithmetic import denoised
 from gridsheaf.functions.market_time import INTERVALS_PER_DAY, slot_of_day
 from gridsheaf.plans.concurrency import run_together
+from gridsheaf.plans.joins import row_bytes
+from gridsheaf.plans.partitioning import n_tasks_for
 from gridsheaf.plans.projections import measure, named
 from gridsheaf.plans.scratch import checkpoint
 
@@ -62,7 +64,14 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 6, n_starts: int = 3
     # Rounding makes profiles that differ only by the order of adding one and the same point.
     point = f"transform(profile, share -> {denoised('share')}) AS point"
     points = checkpoint(profiles.selectExpr("*", point))
-    k = min(n_clusters, measure(points, n_points="count(DISTINCT xxhash64(point))").n_points)
+    found = measure(
+        points,
+        n_points="count(DISTINCT xxhash64(point))",
+        n_bytes=f"coalesce(sum({row_bytes(points)}), 0)",
+    )
+    # Fitting makes dozens of passes, which need far fewer tasks than the averaging did.
+    points = points.coalesce(n_tasks_for(points.sparkSession, found.n_bytes))
+    k = min(n_clusters, found.n_points)
     if k < 2:
         return points.selectExpr("* EXCEPT (point)", "0 AS cluster_id")
     vectors = points.select(*profiles.columns, array_to_vector(F.col("point")).alias("features"))

@@ -31,6 +31,7 @@ def unit_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Units clustered by the shape of their average day: steady, peaking, solar and so on."""
     files = Landing(spark, folder).plain_files()
     profiles = behaviour.daily_profiles(current_rows(files, UNIT_SOLUTION, "totalcleared"))
+    profiles = with_shuffles_for(profiles, files.text_bytes() // _TEXT_PER_PARTIAL)
     return behaviour.cluster_profiles(profiles).drop("profile")
 
 

@@ -135,3 +135,8 @@ def test_profiles_are_averaged_in_tasks_of_bounded_size(spark, tmp_path):
     settings = SMALL_TASKS | {TASK_BYTES_SETTING: "200000"}
     clusters = in_small_tasks(spark, unit_profile_clusters, folder, settings)
     assert_rows(clusters, [("U1", 1.0, 0), ("U2", 2.0, 0)])
+
+
+def test_the_means_of_many_units_are_merged_by_many_tasks(spark, thousand_units):
+    clusters = in_small_tasks(spark, unit_profile_clusters, thousand_units)
+    assert_rows(clusters, [(f"U{n}", float(n), 0) for n in range(1, 1000)])
